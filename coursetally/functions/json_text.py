@@ -43,12 +43,15 @@ def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     """Parse exactly one standard JSON object; null for anything else.
 
     The text is parsed as the first of two array elements. The second holds the text's own hash,
-    so it is found in second place only if nothing trails the object.
+    so it is found in second place only if nothing trails the object. The parser also recovers from
+    some errors inside a value; it then reports the record as damaged.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON)
-    return F.get(parsed, F.when(F.get(parsed, 1)[_SEAL] == seal, 0))
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    envelope = T.StructType().add("pair", T.ArrayType(shape)).add("damage", T.StringType())
+    parsed = F.from_json(sealed, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
+    intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[_SEAL] == seal)
+    return F.get(parsed["pair"], F.when(intact, 0))
 
 
 def parse_fields(text: Column, keys: Sequence[str]) -> Column:

@@ -43,9 +43,10 @@ def load_marts(spark: SparkSession, tables_by_file: Mapping[str, str]) -> dict[s
         except FileNotFoundError:
             logger.warning("%s is missing, so %s stays as it is", path, table)
             statuses[table] = MISSING
-        else:
-            replace_table(rows, table)
-            statuses[table] = LOADED
+            continue
+        # Parsed to the end first, so that a broken record does not cost the old table.
+        replace_table(cut_lineage(rows), table)
+        statuses[table] = LOADED
     return statuses
 
 

@@ -33,5 +33,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a column's expression into every filter that it pushes down, which would parse
     a message once for each condition on it. Filters do not move below the generator used here.
     """
-    fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    packed = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
+    return rows.withColumn("_packed", packed).select(*rows.columns, F.inline_outer("_packed"))

@@ -3,8 +3,7 @@
 import calendar
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,19 +57,22 @@ def _course_months(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def _learn_blend(past: DataFrame) -> list[float]:
-    """The weights of the paces that best predicted past months; without any, the pace so far."""
+    """The weights of the paces that best predicted past months; without any, the pace so far.
+
+    This is weighted least squares: Spark sums the normal equations, which are twelve numbers.
+    """
     # Revenue varies more for bigger courses; unweighted, the best seller alone would decide the fit.
     size = sum(F.abs(pace) for pace in _PACES)
     examples = past.where(F.col("pace_after").isNotNull() & (size > 0))
-    (typical,) = examples.agg(F.avg(size)).first()
-    if typical is None:
-        return [1.0, 0.0, 0.0]
-    weighted = examples.withColumn("weight", typical / (size + typical))
-    regression = LinearRegression(
-        labelCol="pace_after", weightCol="weight", fitIntercept=False, solver="normal"
+    weighted = examples.withColumn("weight", 1 / (size + examples.agg(F.avg(size)).scalar()))
+    equations = (
+        F.array(*(F.sum(F.col("weight") * F.col(pace) * F.col(term)) for term in (*_PACES, "pace_after")))
+        for pace in _PACES
     )
-    features = VectorAssembler(inputCols=_PACES, outputCol="features")
-    return regression.fit(features.transform(weighted)).coefficients.toArray().tolist()
+    sums = np.array(weighted.agg(*equations).first(), dtype=float)
+    if np.isnan(sums).any():
+        return [1.0, 0.0, 0.0]
+    return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)[0].tolist()
 
 
 def month_end_revenue(orders: DataFrame, as_of: date) -> DataFrame:

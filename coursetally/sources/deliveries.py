@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetally.sources.periods import Partitioning, Period
-from coursetally.sources.warehouse import create_table, read_table
+from coursetally.sources.warehouse import create_table, partitioned_table_properties, read_table
 
 DELIVERY = "delivery"
 
@@ -34,6 +34,7 @@ class DeliveryLog:
         labelled = arranged.withColumn(DELIVERY, F.lit(label))
         spark = rows.sparkSession
         create_table(spark, self.name, labelled.schema, self._partition_columns)
+        partitioned_table_properties(spark, self.name, self._partition_columns)
         labelled.select(spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
 
     def read(

@@ -15,7 +15,13 @@ from pyspark.sql import types as T
 from coursetally.functions.columns import ColumnOrName
 from coursetally.functions.times import DAY, day_of, month_start
 from coursetally.operators.joins import lookup
-from coursetally.sources.warehouse import create_table, read_table, replace_table, sql_pairs
+from coursetally.sources.warehouse import (
+    create_table,
+    partitioned_table_properties,
+    read_table,
+    replace_table,
+    sql_pairs,
+)
 
 Grain = Literal["day", "month"]
 Period = date | None
@@ -93,13 +99,10 @@ class PeriodTable:
         self.spark, self.name, self.partitioning = spark, name, partitioning
         if create_as is not None:
             schema = T.StructType([*create_as, T.StructField(partitioning.column, T.DateType())])
-            initial = {_STATE: json.dumps({"marks": {}})}
-            create_table(spark, name, schema, [partitioning.column], properties=initial)
-        properties = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
-        if _STATE not in properties:
-            raise ValueError(f"{name} was not created as a period table")
-        state = json.loads(properties[_STATE])
-        self.marks: dict[str, str] = state["marks"]
+            create_table(spark, name, schema, [partitioning.column])
+        properties = partitioned_table_properties(spark, name, [partitioning.column])
+        state = json.loads(properties.get(_STATE, "{}"))
+        self.marks: dict[str, str] = state.get("marks", {})
         if "publish" in state:
             self._publish(_decode(state["publish"]))
         elif "first_load" in state:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
+_PARTITIONED_BY = "coursetally.partitioned_by"
 
 
 def declare_columns(schema: T.StructType, text_limits: Mapping[str, int]) -> str:
@@ -23,7 +23,6 @@ def create_table(
     schema: T.StructType,
     partition_by: Sequence[str] = (),
     text_limits: Mapping[str, int] | None = None,
-    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create an empty Parquet table unless it exists.
 
@@ -32,13 +31,26 @@ def create_table(
     columns = declare_columns(schema, text_limits or {})
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
     if partition_by:
-        statement += f" OPTIONS ({sql_pairs(DYNAMIC_OVERWRITE)})"
-        statement += f" PARTITIONED BY ({', '.join(partition_by)})"
-    if properties:
-        statement += f" TBLPROPERTIES ({sql_pairs(properties)})"
+        statement += f"""
+            OPTIONS (partitionOverwriteMode = 'dynamic')
+            PARTITIONED BY ({", ".join(partition_by)})
+            TBLPROPERTIES ({sql_pairs({_PARTITIONED_BY: ", ".join(partition_by)})})"""
     spark.sql(statement, {"name": name})
 
 
+def partitioned_table_properties(
+    spark: SparkSession, name: str, partition_by: Sequence[str]
+) -> dict[str, str]:
+    """A table's properties. Raises unless `create_table` made it with these partition columns.
+
+    In any other table, overwriting some partitions could empty all the rest.
+    """
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
+    if properties.get(_PARTITIONED_BY) != ", ".join(partition_by):
+        raise ValueError(f"{name} was not created by this library with partitions by {partition_by}")
+    return properties
+
+
 def sql_pairs(pairs: Mapping[str, str]) -> str:
     """Keys and values as the body of an OPTIONS or TBLPROPERTIES clause."""
 

@@ -1,11 +1,20 @@
 """Helpers shared by the tests."""
 
+import io
+import itertools
 import math
 import os
+import re
+from collections import defaultdict
+from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 
 def data_folder(scale: str) -> str:
@@ -56,3 +65,82 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def sql_cases(*pairs):
+    """Parametrises a test by (query, statement) pairs, named after the queries."""
+    return pytest.mark.parametrize(("query", "statement"), pairs, ids=[query.__name__ for query, _ in pairs])
+
+
+def frame_of(spark: SparkSession, schema: StructType, text: str) -> DataFrame:
+    """Typed rows from comma-separated lines; empty or absent fields are null."""
+    lines = [line.strip().split(",") for line in text.strip().splitlines()]
+    padded = [[value or None for value in line] + [None] * (len(schema) - len(line)) for line in lines]
+    texts = spark.createDataFrame(padded, ", ".join(f"{name} string" for name in schema.names))
+    return texts.select(*(texts[column.name].cast(column.dataType) for column in schema))
+
+
+def files_of(spark: SparkSession, table: str) -> dict[str, set[str]]:
+    """The names of a partitioned table's files, by their innermost partition value."""
+    spark.catalog.refreshTable(table)
+    found = defaultdict(set)
+    for file in map(Path, spark.table(table).inputFiles()):
+        found[file.parent.name.partition("=")[2]].add(file.name)
+    return dict(found)
+
+
+def rewritten(before: dict[str, set[str]], after: dict[str, set[str]]) -> set[str]:
+    """The partitions whose files differ between two results of `files_of`."""
+    return {value for value in {*before, *after} if before.get(value) != after.get(value)}
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+class Interruption(Exception):
+    """A stop that a test has provoked."""
+
+
+@contextmanager
+def _stop_after(n_writes: int):
+    """Raise right after the n-th write of files or change to the catalog."""
+    remaining = n_writes
+
+    def counted(method, is_write):
+        def wrapper(self, first, *args, **kwargs):
+            nonlocal remaining
+            result = method(self, first, *args, **kwargs)
+            if is_write(first):
+                remaining -= 1
+                if remaining == 0:
+                    raise Interruption
+            return result
+
+        return wrapper
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("insertInto", "saveAsTable", "parquet"):
+            patch.setattr(DataFrameWriter, name, counted(getattr(DataFrameWriter, name), lambda _: True))
+        patch.setattr(SparkSession, "sql", counted(SparkSession.sql, re.compile("ALTER|INSERT").match))
+        yield
+
+
+def run_with_interruptions(job: Callable[[], object]) -> None:
+    """Stop a job after its first write, rerun and stop it after its second, and so on to its end."""
+    for n_writes in itertools.count(1):
+        try:
+            with _stop_after(n_writes):
+                job()
+        except Interruption:
+            continue
+        except StreamingQueryException as error:
+            if Interruption.__name__ not in str(error):
+                raise
+        else:
+            assert n_writes > 1, "the job wrote nothing"
+            return
