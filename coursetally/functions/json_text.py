@@ -3,9 +3,12 @@
 `from_json` alone is too forgiving for money: it ignores whatever follows the first value, and it
 passes decimals through a double, so that 12345678.90 comes back as `1.23456789E7`. The
 expressions here close both gaps.
+
+Nearly all events are *plain*: flat, on one line, and free of escapes and empty strings. One pattern
+proves such a text valid and its values can be cut straight out, so only the rest go to the parser.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,27 +19,75 @@ _SEAL = "_seal"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
+_DECIMAL = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+_PLAIN_MEMBER = rf'"\w++": ?+(?:"[^"\\\x00-\x1f]++"|{_DECIMAL}|null|true|false)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 # In a message nested deeper than this, values other than strings keep the parser's spelling.
 _VERBATIM_DEPTH = 32
 
 
-def _value_pattern(depth: int) -> str:
-    """Matches one value of a text that is already known to be valid JSON."""
-    nested = _STRING
-    for _ in range(depth):
-        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    return rf"(?:[-+.\w]++|{nested})"
+def utf8_text(payload: Column) -> Column:
+    """Bytes as text; null if they are not valid UTF-8."""
+    return F.try_validate_utf8(payload.cast("string"))
 
 
-def _key_pattern(key: str) -> str:
-    """Matches a key, whether its characters are written plainly or as Unicode escapes."""
-    return '"' + "".join(rf"(?:\Q{char}\E|\\u(?i:{ord(char):04x}))" for char in key) + '"'
+def text_fields(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of top-level values; null unless `text` is exactly one standard JSON object.
 
+    A string gives its content, any other value its spelling, and null or an absent key gives null.
+    Of a repeated key the last counts. Keys must consist of ASCII letters, digits and underscores.
+    """
 
-def utf8_text(payload: Column) -> Column:
-    """Bytes as text; null if they are not valid UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
+    def as_written(parsed: Column) -> Column:
+        fields = (_as_written(text, key, parsed[key]).alias(key) for key in keys)
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+
+    shape = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _SEAL)])
+    cut_out = F.struct(*(_plain_value(text, key).alias(key) for key in keys))
+    return F.when(text.rlike(_PLAIN_OBJECT), cut_out).otherwise(_let(_parse_object(text, shape), as_written))
+
+
+def outline(text: Column) -> Column:
+    """A text with the same `member_types`. Plain objects that differ only in values share it."""
+    emptied = F.regexp_replace(text, ': ?+"[^"]++"', ':""')
+    zeroed = F.regexp_replace(emptied, f": ?+{_DECIMAL}", ":0")
+    return F.when(text.rlike(_PLAIN_OBJECT), zeroed).otherwise(text)
+
+
+def member_types(text: Column) -> Column:
+    """An array of an object's top-level `json_key`s, each with the `json_type` of its last value.
+
+    Null unless `text` is exactly one standard JSON object.
+    """
+
+    def describe(member: Column) -> Column:
+        first = F.substring(member["value"], 1, 1)
+        kind = (
+            F.when(first.isNull(), "null")
+            .when(first == "s", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("json_key"), kind.alias("json_type"))
+
+    # Every string gets a leading `s`, which keeps "17" apart from 17 once both are read as text.
+    tagged = F.regexp_replace(text, rf'\G([^"]*+")({_STRING_BODY}")', "$1s$2")
+    members = F.map_entries(_parse_object(tagged, T.MapType(T.StringType(), T.StringType())))
+    return F.transform(_let(members, _last_of_each_key), describe)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often `body` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _plain_value(text: Column, key: str) -> Column:
+    """A value of a plain object, in which a quoted word before a colon can only be a key."""
+    rest = F.substring_index(text, f'"{key}":', -1)
+    return F.nullif(F.regexp_extract(rest, r'\A ?+"?+((?<=")[^"]++|[-0-9tf][^,}]*+)', 1), F.lit(""))
 
 
 def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
@@ -47,27 +98,19 @@ def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     some errors inside a value; it then reports the record as damaged.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    envelope = T.StructType().add("pair", T.ArrayType(shape)).add("damage", T.StringType())
-    parsed = F.from_json(sealed, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"})
-    intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[_SEAL] == seal)
-    return F.get(parsed["pair"], F.when(intact, 0))
 
+    def unsealed(parsed: Column) -> Column:
+        intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[_SEAL] == seal)
+        return F.when(intact, F.get(parsed["pair"], 0))
 
-def parse_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of top-level values as text; null unless `text` is exactly one JSON object.
-
-    Of a repeated key the last counts. Pass each field through `as_written` before using it.
-    """
-    shape = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _SEAL)])
-    return _parse_object(text, shape)
-
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    envelope = T.StructType().add("pair", T.ArrayType(shape)).add("damage", T.StringType())
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
+    return _let(F.from_json(sealed, envelope, options), unsealed)
 
-def as_written(text: Column, key: str, parsed_value: Column) -> Column:
-    """A field from `parse_fields`, with a number or nested value spelled as it is in `text`.
 
-    The text is searched again only for the few values that the parser may have respelled.
-    """
+def _as_written(text: Column, key: str, parsed_value: Column) -> Column:
+    """A parsed value as it is spelled in `text`, which is searched only if the two might differ."""
     value = _value_pattern(_VERBATIM_DEPTH)
     member = rf"\s*+(?:{_key_pattern(key)}\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value})\s*+,?"
     token = F.regexp_extract(text, rf"\A\s*+\{{(?:{member})*+\}}", 1)
@@ -75,37 +118,23 @@ def as_written(text: Column, key: str, parsed_value: Column) -> Column:
     return F.when(maybe_respelled & token.rlike(r'\A[^"]'), token).otherwise(parsed_value)
 
 
-def tagged_members(text: Column) -> Column:
-    """An array of an object's top-level members, for `member_key` and `member_type`.
+def _value_pattern(depth: int) -> str:
+    """Matches one value of a text that is already known to be valid JSON."""
+    nested = _STRING
+    for _ in range(depth):
+        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    return rf"(?:[-+.\w]++|{nested})"
 
-    Null unless `text` is exactly one JSON object. Every string is given a leading `s` before
-    parsing, which keeps "17" apart from 17 once both are text.
-    """
-    tagged = F.regexp_replace(text, rf'\G([^"]*+")({_STRING_BODY}")', "$1s$2")
-    return F.map_entries(_parse_object(tagged, T.MapType(T.StringType(), T.StringType())))
 
+def _key_pattern(key: str) -> str:
+    """Matches a key, whether its characters are written plainly or as Unicode escapes."""
+    return '"' + "".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in key) + '"'
 
-def last_of_each_key(members: Column) -> Column:
-    """`tagged_members` without those that a later member of the same key overrides."""
+
+def _last_of_each_key(members: Column) -> Column:
     keys = F.array_distinct(members["key"])
     backwards = F.reverse(members)
     survivors = F.transform(
         keys, lambda key: F.element_at(backwards, F.array_position(backwards["key"], key).cast("int"))
     )
     return F.when(F.size(keys) == F.size(members), members).otherwise(survivors)
-
-
-def member_key(member: Column) -> Column:
-    return F.substr(member["key"], F.lit(2))
-
-
-def member_type(member: Column) -> Column:
-    first = F.substring(member["value"], 1, 1)
-    return (
-        F.when(first.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )

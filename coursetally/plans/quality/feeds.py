@@ -7,7 +7,6 @@ from coursetally.functions import json_text
 from coursetally.functions.columns import filled
 from coursetally.functions.money import ratio
 from coursetally.functions.times import day_of
-from coursetally.operators.evaluation import with_columns_once
 from coursetally.plans.staging.events import PUBLISHED_FIELDS
 
 
@@ -60,19 +59,24 @@ def late_arrivals(orders: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def key_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level keys and JSON types the readable messages carry, how often and when."""
-    members = json_text.tagged_members(json_text.utf8_text(F.col("payload")))
-    member = F.col("member")
+    """Which top-level keys and JSON types the readable messages carry, how often and when.
+
+    Messages are counted by their outline first, so that each outline is parsed only once.
+    """
+    outline = json_text.outline(F.col("text")).alias("outline")
     return (
-        with_columns_once(messages, members=members)
-        .select("received_at", F.explode(json_text.last_of_each_key(F.col("members"))).alias("member"))
-        .groupBy(
-            json_text.member_key(member).alias("json_key"),
-            json_text.member_type(member).alias("json_type"),
-        )
+        messages.withColumn("text", json_text.utf8_text(F.col("payload")))
+        .groupBy(outline)
         .agg(
             F.count("*").alias("n_messages"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
+        .select("*", F.inline(json_text.member_types(F.col("outline"))))
+        .groupBy("json_key", "json_type")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

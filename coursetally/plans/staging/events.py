@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursetally.functions.formats import parse_day, parse_price
 from coursetally.functions.identifiers import order_label
-from coursetally.functions.json_text import as_written, parse_fields, utf8_text
+from coursetally.functions.json_text import text_fields, utf8_text
 from coursetally.operators.evaluation import with_columns_once
 from coursetally.plans.staging.sales import SALE_FIELDS
 
@@ -23,16 +23,15 @@ def encode_events(sales: DataFrame) -> DataFrame:
 
 def _with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named top-level fields as text, and `unreadable`: why there are none, or null."""
-    text, parsed = F.col("_text"), F.col("_parsed")
+    text, fields = F.col("_text"), F.col("_fields")
     unreadable = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
         .when(text.isNull(), "not_utf8")
-        .when(parsed.isNull(), "not_object")
+        .when(fields.isNull(), "not_object")
     )
-    fields = {name: as_written(text, name, parsed[name]) for name in names}
     texts = messages.withColumn("_text", utf8_text(F.col("payload")))
-    objects = with_columns_once(texts, _parsed=parse_fields(text, names))
-    return with_columns_once(objects, unreadable=unreadable, **fields).drop("_text", "_parsed")
+    read = with_columns_once(texts, _fields=text_fields(text, names))
+    return read.select(*messages.columns, unreadable.alias("unreadable"), "_fields.*")
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

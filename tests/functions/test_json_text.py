@@ -12,6 +12,7 @@ KEYS = ["price", "id"]
 VALUES = [
     *("1", "-0", "0", "1.50", "12345678.90", "9999999999999999.99", "1e2", "1E+999", "0.0000001"),
     *("true", "false", "null", '""', '"17"', '"1.50"', r'"é\"\\\n"', '"서예"', '"{[,"', r'"\"price\": 3"'),
+    *('"null"', '"price"', '":"', '": 5, "', '" "', '"}"', '"\U0001f3a8\u2028"'),
     *('{"price" : 1.0}', '[ 1.10, {"id": "]"} ]', "[]", '{"a":1,"a":2}'),
 ]
 NAMES = ['"price"', '"id"', r'"price"', '"Price"', '"memo"', '""', '"_seal"']
@@ -22,6 +23,7 @@ HANDMADE = [
     '{"id": 1} // note',
     '{"memo": "' + r"\"A" * 50_000 + '", "price": 1.50}',
     '{"memo": "' + r"\"" * 50_000,
+    "{" + '"id": 1, ' * 50_000 + '"id": 2}',
     '{"memo": ' + "[" * 200 + "]" * 200 + ', "price": 1.25}',
 ]
 
@@ -51,10 +53,10 @@ def members_of(text):
 def texts(spark):
     rng = random.Random(0)
     made = list(HANDMADE)
-    for _ in range(4000):
-        gap = rng.choice(["", " ", "\n\t"])
-        pairs = [f"{rng.choice(NAMES)}{gap}:{gap}{rng.choice(VALUES)}" for _ in range(rng.randrange(5))]
-        text = "{" + gap + f"{gap},{gap}".join(pairs) + gap + "}"
+    for _ in range(12_000):
+        gap, after = rng.choice([("", ""), ("", " "), (" ", " "), ("\n\t", "\n\t")])
+        pairs = [f"{rng.choice(NAMES)}{gap}:{after}{rng.choice(VALUES)}" for _ in range(rng.randrange(5))]
+        text = "{" + gap + f"{gap},{after}".join(pairs) + gap + "}"
         if rng.random() < 0.5:
             at = rng.randrange(len(text) + 1)
             text = text[:at] + rng.choice(["", *'"{}[],:\\0.e- x']) + text[at + rng.randrange(2) :]
@@ -63,20 +65,18 @@ def texts(spark):
 
 
 def test_fields_are_read_strictly_and_as_written(texts):
-    text = F.col("text")
-    parsed = json_text.parse_fields(text, KEYS)
-    fields = F.array(*(json_text.as_written(text, key, parsed[key]) for key in KEYS))
-    for source, found in texts.select(text, F.when(parsed.isNotNull(), fields)).collect():
+    for source, found in texts.select("text", json_text.text_fields(F.col("text"), KEYS)).collect():
         members, expected = members_of(source), None
         if members is not None:
             pairs = (members.get(key, (None, None)) for key in KEYS)
-            expected = [value if isinstance(value, str | None) else spelled for value, spelled in pairs]
+            expected = tuple(value if isinstance(value, str | None) else spelled for value, spelled in pairs)
         assert found == expected, source[:200]
 
 
-def test_members_have_their_json_types(texts):
-    members = json_text.last_of_each_key(json_text.tagged_members(F.col("text")))
-    typed = F.transform(members, lambda m: F.struct(json_text.member_key(m), json_text.member_type(m)))
+@pytest.mark.parametrize("outlined", [False, True])
+def test_members_have_their_json_types(texts, outlined):
+    text = F.col("text")
+    typed = json_text.member_types(json_text.outline(text) if outlined else text)
     for source, found in texts.select("text", typed).collect():
         expected = members_of(source)
         assert (found is None) == (expected is None), source[:200]
