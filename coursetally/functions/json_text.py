@@ -4,24 +4,32 @@
 passes decimals through a double, so that 12345678.90 comes back as `1.23456789E7`. The
 expressions here close both gaps.
 
-Nearly all events are *plain*: flat, on one line, and free of escapes and empty strings. One pattern
-proves such a text valid and its values can be cut straight out, so only the rest go to the parser.
+Nearly all events are *flat*: they hold no arrays or objects, and no escapes in their keys. One
+pattern both proves such a text valid and cuts its values out, so only the rest go to the parser.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursetally.functions.columns import let
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The tokens of RFC 8259.
+_SPACE = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _STRING = f'"{_STRING_BODY}"'
-_DECIMAL = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
-_PLAIN_MEMBER = rf'"\w++": ?+(?:"[^"\\\x00-\x1f]++"|{_DECIMAL}|null|true|false)'
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+_SCALAR = f"(?:{_STRING}|{_NUMBER}|null|true|false)"
+_COLON = f"{_SPACE}:{_SPACE}"
+
+# Valid JSON never holds this character, so it can stand between values.
+_SEPARATOR = "\x1f"
 
 # In a message nested deeper than this, values other than strings keep the parser's spelling.
 _VERBATIM_DEPTH = 32
@@ -38,21 +46,14 @@ def text_fields(text: Column, keys: Sequence[str]) -> Column:
     A string gives its content, any other value its spelling, and null or an absent key gives null.
     Of a repeated key the last counts. Keys must consist of ASCII letters, digits and underscores.
     """
-
-    def as_written(parsed: Column) -> Column:
-        fields = (_as_written(text, key, parsed[key]).alias(key) for key in keys)
-        return F.when(parsed.isNotNull(), F.struct(*fields))
-
-    shape = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _SEAL)])
-    cut_out = F.struct(*(_plain_value(text, key).alias(key) for key in keys))
-    return F.when(text.rlike(_PLAIN_OBJECT), cut_out).otherwise(_let(_parse_object(text, shape), as_written))
+    return F.coalesce(_flat_fields(text, keys), _parsed_fields(text, keys))
 
 
 def outline(text: Column) -> Column:
-    """A text with the same `member_types`. Plain objects that differ only in values share it."""
-    emptied = F.regexp_replace(text, ': ?+"[^"]++"', ':""')
-    zeroed = F.regexp_replace(emptied, f": ?+{_DECIMAL}", ":0")
-    return F.when(text.rlike(_PLAIN_OBJECT), zeroed).otherwise(text)
+    """A text with the same `member_types`. Flat objects that differ only in values share it."""
+    up_to_value = rf'\G([^"]*+{_STRING}{_COLON})'
+    string_or_number = rf'(?:("){_STRING_BODY}"|(?=-?+([0-9])){_NUMBER}(?={_SPACE}[,}}]))'
+    return F.regexp_replace(text, up_to_value + string_or_number, "$1$2$2$3")
 
 
 def member_types(text: Column) -> Column:
@@ -76,18 +77,43 @@ def member_types(text: Column) -> Column:
     # Every string gets a leading `s`, which keeps "17" apart from 17 once both are read as text.
     tagged = F.regexp_replace(text, rf'\G([^"]*+")({_STRING_BODY}")', "$1s$2")
     members = F.map_entries(_parse_object(tagged, T.MapType(T.StringType(), T.StringType())))
-    return F.transform(_let(members, _last_of_each_key), describe)
+    return F.transform(let(members, _last_of_each_key), describe)
+
+
+def _flat_fields(text: Column, keys: Sequence[str]) -> Column:
+    """`text_fields` of a flat object; null for any other text."""
+    wanted = "|".join(f'{key}"{_COLON}({_SCALAR})' for key in keys)
+    member = f'"(?:{wanted}|{_UNESCAPED}"{_COLON}{_SCALAR}){_SPACE}'
+    flat_object = rf'{_SPACE}\{{{_SPACE}(?:{member}(?:,{_SPACE}(?=")|(?=\}})))*+(\}}){_SPACE}\z'
+    # One group per key, and a last one that holds the closing brace only if the whole text matched.
+    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(keys) + 2))
+    tokens = F.split(F.regexp_replace(text, rf"(?s)\A(?:{flat_object}|.*+)", groups), _SEPARATOR)
 
+    def named(values: Column) -> Column:
+        fields = (values[place].alias(key) for place, key in enumerate(keys))
+        return F.when(values[len(keys)].isNotNull(), F.struct(*fields))
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.transform(tokens, _scalar_text), named)
 
 
-def _plain_value(text: Column, key: str) -> Column:
-    """A value of a plain object, in which a quoted word before a colon can only be a key."""
-    rest = F.substring_index(text, f'"{key}":', -1)
-    return F.nullif(F.regexp_extract(rest, r'\A ?+"?+((?<=")[^"]++|[-0-9tf][^,}]*+)', 1), F.lit(""))
+def _scalar_text(token: Column) -> Column:
+    decoded = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
+    return (
+        F.when(token.contains("\\"), decoded)
+        .when(token.startswith('"'), F.substr(token, F.lit(2), F.length(token) - 2))
+        .when(~token.isin("", "null"), token)
+    )
+
+
+def _parsed_fields(text: Column, keys: Sequence[str]) -> Column:
+    """`text_fields` of any text, by way of Spark's parser."""
+
+    def as_written(parsed: Column) -> Column:
+        fields = (_as_written(text, key, parsed[key]).alias(key) for key in keys)
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+
+    shape = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _SEAL)])
+    return let(_parse_object(text, shape), as_written)
 
 
 def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
@@ -106,23 +132,23 @@ def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     envelope = T.StructType().add("pair", T.ArrayType(shape)).add("damage", T.StringType())
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
-    return _let(F.from_json(sealed, envelope, options), unsealed)
+    return let(F.from_json(sealed, envelope, options), unsealed)
 
 
 def _as_written(text: Column, key: str, parsed_value: Column) -> Column:
     """A parsed value as it is spelled in `text`, which is searched only if the two might differ."""
     value = _value_pattern(_VERBATIM_DEPTH)
-    member = rf"\s*+(?:{_key_pattern(key)}\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value})\s*+,?"
-    token = F.regexp_extract(text, rf"\A\s*+\{{(?:{member})*+\}}", 1)
+    member = f"{_SPACE}(?:{_key_pattern(key)}{_COLON}({value})|{_STRING}{_COLON}{value}){_SPACE},?"
+    token = F.regexp_extract(text, rf"\A{_SPACE}\{{(?:{member})*+\}}", 1)
     maybe_respelled = parsed_value.rlike(r'\A(?:[\[{"]|-?[0-9]++\.|0\z)')
     return F.when(maybe_respelled & token.rlike(r'\A[^"]'), token).otherwise(parsed_value)
 
 
 def _value_pattern(depth: int) -> str:
     """Matches one value of a text that is already known to be valid JSON."""
-    nested = _STRING
+    nested = string = r'"(?:[^"\\]++|\\.)*+"'
     for _ in range(depth):
-        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+        nested = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
     return rf"(?:[-+.\w]++|{nested})"
 
 
