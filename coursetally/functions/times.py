@@ -79,7 +79,7 @@ def cell_start(cell: ColumnOrName, width: timedelta) -> Column:
 
 
 def hour_start(moment: ColumnOrName) -> Column:
-    return shift(day_of(moment), hours=F.hour(moment))
+    return cell_start(time_cell(moment, HOUR), HOUR)
 
 
 def within_days(moment: ColumnOrName, first: date, last: date) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursetally.functions.columns import too_long
 from coursetally.functions.money import or_zero
 from coursetally.functions.times import time_or_now
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import cut_lineage, materialize
 from coursetally.operators.joins import lookup
 from coursetally.operators.ordering import with_position
 from coursetally.plans.quality.constraints import repeated_keys
@@ -77,9 +77,9 @@ def load_visits(visits: DataFrame, target: Target, rejects: str) -> None:
     )
     valid = visits.where(reason.isNull())
     # Most ids occur once and need no choice, so only the contested rows are shuffled and sorted.
-    contested_ids = cut_lineage(repeated_keys(valid, *key).select(key))
-    contested = cut_lineage(lookup(valid, contested_ids, key, "left_semi"))
-    winners = first_per_connection(contested)
+    contested_ids = materialize(repeated_keys(valid, *key).select(key))
+    contested = materialize(lookup(valid, contested_ids, key, "left_semi"))
+    winners = materialize(first_per_connection(contested))
     losers = lookup(contested, winners, visits.columns, "left_anti")
 
     rejected = visits.where(reason.isNotNull()).union(losers)

@@ -10,7 +10,7 @@ from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Partitioning, PeriodTable
 from coursetally.sources.warehouse import read_table
 
-BY_DAY = Partitioning("hour_start", "day")
+BY_DAY = Partitioning("hour_start", "day", small=True)
 
 
 def refresh_hourly_traffic(visits: DataFrame, delivery: str, hourly: str, visitors: str) -> None:

@@ -12,7 +12,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     """The first row of every key in the given order.
 
     Spark applies the rank filter inside each input partition before the shuffle, so even the
-    hottest key sends one row per partition.
+    hottest key sends one row per partition. The key's hash leads the sort, because Spark compares
+    only eight bytes quickly and ids tend to begin alike.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

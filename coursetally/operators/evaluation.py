@@ -1,22 +1,41 @@
 """Control over how often a result is computed."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetally.sources.workspace import shared_folder
 
 
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's own folder for checkpoints, inside the shared one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(spark))
+    return context.getCheckpointDir()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in shared storage, where a lost executor cannot take them."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """`cut_lineage` for rows that are joined later, by way of Parquet files beside the checkpoints.
+
+    Spark then picks the join from their measured size. A checkpoint keeps the estimate of the plan
+    behind it, which every join multiplies, and in a loop that number grows without end.
+    """
+    spark = rows.sparkSession
+    path = f"{_checkpoint_folder(spark)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost parts are recomputed from their lineage."""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import cut_lineage, materialize
 from coursetally.operators.joins import lookup
+from coursetally.session import shuffle_partitions
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -32,12 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor per pass, so even a long chain needs only logarithmically many.
     Returns `node`, `component` and `component_size`.
     """
-    edges = cut_lineage(edges.select("a", "b"))
+    edges = materialize(edges.select("a", "b"))
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        leaders = cut_lineage(_choose_leaders(edges, seed=len(passes)))
+        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = cut_lineage(
+        edges = materialize(
             _follow(_follow(edges, "a", leaders), "b", leaders)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -53,7 +54,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, ["leader"]).drop("leader")
 
 
-def _walk(scores: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+def _has_hub(edges: DataFrame) -> bool:
+    """Whether one node has more outgoing edges than a task's fair share of them all."""
+    most, overall = edges.groupBy("source").count().agg(F.max("count"), F.sum("count")).first()
+    return most is not None and most * shuffle_partitions(edges.sparkSession) > overall
+
+
+def _along_links(links: DataFrame, state: DataFrame, has_hub: bool) -> DataFrame:
+    """Each link with the state of its source. Unless a hub must be split, the state stays put."""
+    sources = state.withColumnRenamed("node", "source")
+    if has_hub:
+        return lookup(links, sources, ["source"])
+    return links.join(sources.hint("shuffle_hash"), "source")
+
+
+def _walk(scores: DataFrame, links: DataFrame, steps: int, has_hub: bool) -> DataFrame:
     """Advance the walk by several steps without needing a grand total in between.
 
     `walked` is the probability that followed links all the way. `jumped` is proportional to where
@@ -68,7 +83,7 @@ def _walk(scores: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     ]
     sums = [F.sum(part).alias(part) for part in ("score", "walked", "jumped")]
     for _ in range(steps):
-        flow = lookup(links, state.withColumnRenamed("node", "source"), ["source"]).select(moved)
+        flow = _along_links(links, state, has_hub).select(moved)
         state = flow.union(restarts).groupBy("node").agg(*sums)
     return state
 
@@ -91,10 +106,11 @@ def page_rank(
     links = cut_lineage(lookup(edges, leaving, ["source"]).select("source", "target", chance))
     scores = nodes.select("node", F.lit(1.0 / max(nodes.count(), 1)).alias("score"))
 
+    has_hub = _has_hub(edges)
     contraction = damping**steps_per_checkpoint
     error = 2.0
     while error > tolerance:
-        state = cut_lineage(_walk(scores, links, steps_per_checkpoint))
+        state = cut_lineage(_walk(scores, links, steps_per_checkpoint, has_hub))
         (scale,) = state.agg((1 - F.sum("walked")) / F.sum("jumped")).first()
         new_score = F.col("walked") + F.col("jumped") * F.lit(scale)
         (change,) = state.agg(F.sum(F.abs(new_score - F.col("score")))).first()

@@ -1,18 +1,19 @@
 """Look back in time from rows to the events of the same key, without pairing them all up.
 
 A range join produces every matching pair, which is quadratic in a busy key. These operators merge
-questions and events into one timeline per key and time cell, and read the answers off it.
+questions and events into one timeline, and read the answers off it.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
 from coursetally.functions.times import HOUR, time_cell
 from coursetally.operators.joins import lookup
+from coursetally.operators.skew import hot_key_filter
 
 
 def join_latest_event(
@@ -27,46 +28,73 @@ def join_latest_event(
     """As-of join: give every row the columns of its key's latest event at or before its time.
 
     Events more than `reach` earlier do not count, and null keys or times never match; such rows
-    get nulls. Of simultaneous events the least by their other columns wins, nulls last.
+    get nulls. Of simultaneous events the least by their other columns wins, nulls last. The
+    timeline of a hot key is cut into pieces as long as `cell`.
     """
     details = [name for name in events.columns if name not in (*on, event_time)]
-    questions = rows.where(filled(*on, row_time)).select(
-        *on, F.col(row_time).alias(event_time), F.lit(True).alias("_asks")
-    )
+    questions = rows.select(*on, F.col(row_time).alias("_at"), F.struct(*rows.columns).alias("_row"))
     timeline = (
         events.where(filled(*on, event_time))
-        .join(questions.select(*on), list(on), "left_semi")
-        .withColumn("_asks", F.lit(False))
+        .select(*on, F.col(event_time).alias("_at"), F.struct(event_time, *details).alias("_event"))
         .unionByName(questions, allowMissingColumns=True)
-        .distinct()
-        .withColumn("_cell", time_cell(event_time, cell))
     )
+    # At one instant the winning event comes last among the events, and the questions follow.
+    order = ["_at", F.col("_event").isNull(), *(F.desc_nulls_first(f"_event.{name}") for name in details)]
 
-    winner_last = [F.desc_nulls_first(name) for name in details]
-    in_cell = Window.partitionBy(*on, "_cell").orderBy(event_time, "_asks", *winner_last)
-    event = F.when(~F.col("_asks"), F.struct(event_time, *details))
-    swept = timeline.withColumns(
-        {
-            "_latest": F.last(event, ignorenulls=True).over(in_cell),
-            "_asked": F.max("_asks").over(in_cell),
-            "_closes": F.lead("_cell").over(in_cell).isNull(),
-        }
+    hot = hot_key_filter(timeline, on)
+    answered = _sweep_whole(timeline.where(~hot), on, order).union(
+        _sweep_in_cells(timeline.where(hot), on, order, cell)
     )
+    in_reach = F.col("_row")[row_time] - F.col("_latest")[event_time] <= F.lit(reach)
+    return answered.withColumn("_latest", F.when(in_reach, F.col("_latest"))).select("_row.*", "_latest.*")
+
+
+def _last_filled(column: str, window: WindowSpec) -> Column:
+    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    before = Window.partitionBy(*on).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+
+def _sweep_whole(timeline: DataFrame, on: Sequence[str], order: list) -> DataFrame:
+    """Every question's `_row` and the `_latest` event up to it, with each key in one task."""
+    history = Window.partitionBy(F.xxhash64(*on), *on).orderBy(*order)
+    return timeline.select("_row", _last_filled("_event", history).alias("_latest")).where(filled("_row"))
+
+
+def _sweep_in_cells(timeline: DataFrame, on: Sequence[str], order: list, cell: timedelta) -> DataFrame:
+    """`_sweep_whole` for keys of any size: each time cell alone, inheriting from the cells before."""
+    asks = F.col("_event").isNull()
+    in_cell = Window.partitionBy("_cell", *on).orderBy(*order)
+    swept = (
+        timeline.where(filled(*on, "_at"))
+        .drop("_row")
+        .distinct()
+        .withColumn("_cell", time_cell("_at", cell))
+        .withColumn("_latest", _last_filled("_event", in_cell))
+        .withColumn("_closes", F.lead("_cell").over(in_cell).isNull())
+    )
+    cells = Window.partitionBy(*on).orderBy("_cell")
     inherited = (
         swept.where("_closes")
-        .withColumn("_inherited", F.last("_latest", ignorenulls=True).over(before))
-        .where(F.col("_asked") & filled("_inherited"))
-        .select(*on, "_cell", "_inherited")
+        .withColumn("_before", F.lag("_latest").over(cells))
+        .select(*on, "_cell", _last_filled("_before", cells).alias("_inherited"))
     )
-    latest = F.coalesce("_latest", "_inherited")
-    answers = (
-        lookup(swept.where("_asks"), inherited, [*on, "_cell"], "left")
-        .where(F.col(event_time) - latest[event_time] <= F.lit(reach))
-        .select(*on, F.col(event_time).alias(row_time), latest.alias("_event"))
+    answers = lookup(swept.where(asks), inherited, [*on, "_cell"]).select(
+        *on, "_at", F.coalesce("_latest", "_inherited").alias("_latest")
     )
-    return lookup(rows, answers, [*on, row_time], "left").select(*rows.columns, "_event.*")
+    return lookup(timeline.where(filled("_row")), answers, ["_at", *on], "left").select("_row", "_latest")
+
+
+def _near_some_row(
+    events: DataFrame, rows: DataFrame, on: Sequence[str], row_time: str, event_time: str, reach: timedelta
+) -> DataFrame:
+    """The events in a time cell that a row of their key looks back into; most events are in none.
+
+    Cells are compared by a hash, which keeps the join narrow. A collision only keeps a spare event.
+    """
+    cell = time_cell(row_time, reach)
+    tags = F.array(F.xxhash64(*on, cell - 1), F.xxhash64(*on, cell))
+    asked = rows.select(F.explode(tags).alias("_tag")).distinct()
+    tagged = events.withColumn("_tag", F.xxhash64(*on, time_cell(event_time, reach)))
+    return lookup(tagged, asked, ["_tag"], "left_semi").drop("_tag")
 
 
 def join_recent_events(
@@ -83,21 +111,21 @@ def join_recent_events(
     `last_event`. With cells as wide as `reach`, a stretch is the tail of one cell followed by the
     head of the next, so each row asks two cells.
     """
+    rows, events = rows.where(filled(*on, row_time)), events.where(filled(*on, event_time))
     start = F.col(row_time) - F.lit(reach)
     ends = F.array(
         F.struct(start.alias("_at"), F.lit(-1).alias("_side")),
         F.struct(F.col(row_time).alias("_at"), F.lit(1).alias("_side")),
     )
-    questions = rows.where(filled(*on, row_time)).select(*on, F.inline(ends))
     timeline = (
-        events.where(filled(*on, event_time))
+        _near_some_row(events, rows, on, row_time, event_time, reach)
         .select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
-        .union(questions)
+        .union(rows.select(*on, F.inline(ends)))
         .distinct()
         .withColumn("_cell", time_cell("_at", reach))
     )
 
-    in_cell = Window.partitionBy(*on, "_cell")
+    in_cell = Window.partitionBy("_cell", *on)
     event = F.when(F.col("_side") == 0, F.col("_at"))
 
     def seen(*order):
@@ -121,4 +149,4 @@ def join_recent_events(
             F.max("_seen.last").alias("last_event"),
         )
     )
-    return lookup(rows, answers, [*on, row_time])
+    return lookup(rows, answers, [row_time, *on])

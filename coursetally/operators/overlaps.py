@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.functions.money import or_zero
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 
 # The pairs of one busy member are spread over at most this many tasks.
@@ -89,7 +89,7 @@ def overlapping_sets(memberships: DataFrame, rule: OverlapRule, busy_above: int
     are cheaper to pair up than to look up, and are never held back; the result does not depend on
     that number. `memberships` is read several times, so it should be stored.
     """
-    described = cut_lineage(_describe(memberships, rule, busy_above))
+    described = materialize(_describe(memberships, rule, busy_above))
     is_held = F.coalesce(F.col("degree") >= F.col("held_from"), F.lit(False))
 
     # The set that holds back from the lower degree holds every common member not yet counted.

@@ -1,7 +1,6 @@
 """Neighbours and runs in each key's history, without sorting a whole history in one task.
 
-Both operators cut a history into cells, work inside every cell in parallel, and then stitch the
-cells together from their first and last rows alone.
+Both operators cut a history into cells and work inside every cell in parallel.
 """
 
 from collections.abc import Sequence
@@ -21,28 +20,23 @@ def consecutive_pairs(
     time: str,
     then_by: Sequence[str],
     max_gap: timedelta,
-    cell: timedelta = HOUR,
+    cell: timedelta = 2 * HOUR,
 ) -> DataFrame:
     """Every two neighbouring events of a key that lie at most `max_gap` apart.
 
     Events are ordered by the non-null `time` and then by the `then_by` columns. The result has the
-    key and two structs of these columns, `earlier` and `later`.
+    key and two structs of these columns, `earlier` and `later`. Each cell is lent the events of the
+    `max_gap` before it, so one shuffle finds the pairs across cell borders too.
     """
-    in_cell = Window.partitionBy(key, "_cell").orderBy("later")
-    linked = events.select(
-        key, time_cell(time, cell).alias("_cell"), F.struct(time, *then_by).alias("later")
-    ).withColumns(
-        {"earlier": F.lag("later").over(in_cell), "_last": F.lead("_cell").over(in_cell).isNull()}
-    )
-    across_cells = (
-        linked.withColumn("_first", F.col("earlier").isNull())
-        .where(F.col("_first") | F.col("_last"))
-        .withColumn("earlier", F.lag("later").over(Window.partitionBy(key).orderBy("later")))
-        .where("_first")
+    cells = F.sequence(time_cell(time, cell), time_cell(F.col(time) + F.lit(max_gap), cell))
+    in_cell = Window.partitionBy("_cell", key).orderBy(time, *then_by)
+    event = F.struct(time, *then_by)
+    return (
+        events.select(key, time, *then_by, F.posexplode(cells).alias("_cells_on", "_cell"))
+        .withColumn("earlier", F.lag(event).over(in_cell))
+        .where((F.col("_cells_on") == 0) & (F.col(time) - F.col("earlier")[time] <= F.lit(max_gap)))
+        .select(key, "earlier", event.alias("later"))
     )
-    columns = [key, "earlier", "later"]
-    gap = F.col("later")[time] - F.col("earlier")[time]
-    return linked.select(columns).union(across_cells.select(columns)).where(gap <= F.lit(max_gap))
 
 
 def _with_run_start(rows: DataFrame, state: str, window: WindowSpec) -> DataFrame:

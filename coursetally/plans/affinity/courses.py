@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
 from coursetally.functions.money import ratio
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import materialize
 from coursetally.operators.graph import connected_components
 from coursetally.operators.overlaps import OverlapRule, overlapping_sets
 from coursetally.plans.staging.sales import completed
@@ -20,7 +20,7 @@ SIMILAR_AUDIENCE = OverlapRule(min_jaccard=Fraction(3, 10))
 def _user_sets(rows: DataFrame) -> DataFrame:
     """Every course as the stored set of its distinct users."""
     memberships = rows.select(F.col("course_id").alias("set"), F.col("user_id").alias("member"))
-    return cut_lineage(memberships.distinct())
+    return materialize(memberships.distinct())
 
 
 def bought_together(orders: DataFrame, min_common: int = 3) -> DataFrame:

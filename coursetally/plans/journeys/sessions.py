@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled, nulls_last_key
@@ -11,6 +11,7 @@ from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.graph import page_rank
 from coursetally.operators.joins import lookup
 from coursetally.operators.sequences import consecutive_pairs
+from coursetally.operators.skew import hot_key_filter
 from coursetally.operators.spans import cell_spans, with_chain_number
 from coursetally.plans.traffic.audience import signed_in
 
@@ -20,16 +21,37 @@ SESSION_GAP = timedelta(minutes=30)
 def visit_sessions(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each user's sessions, with their size and their entry and exit pages.
 
-    A pause of more than `gap` starts a new session. No such pause fits inside a time cell of that
-    width, so sessions are numbered on a user's cells and not on the visits themselves.
+    A pause of more than `gap` starts a new session.
     """
     timed = signed_in(visits).select("user_id", "visit_time", "viewed_page")
+    hot = hot_key_filter(timed, ["user_id"])
+    return _ordinary_sessions(timed.where(~hot), gap).union(_hot_sessions(timed.where(hot), gap))
+
+
+def _ordinary_sessions(timed: DataFrame, gap: timedelta) -> DataFrame:
+    """Sessions in one shuffle, with each user's visits in one task."""
+    history = Window.partitionBy("user_id").orderBy("visit_time")
+    pause = F.col("visit_time") - F.lag("visit_time").over(history)
+    marked = timed.withColumn("starts", F.when(pause <= F.lit(gap), 0).otherwise(1))
+    return _summarise(marked.withColumn("session_no", F.sum("starts").over(history)))
+
+
+def _hot_sessions(timed: DataFrame, gap: timedelta) -> DataFrame:
+    """Sessions of users of any size, such as a shared account.
+
+    No pause of more than `gap` fits inside a time cell of that width, so sessions are numbered on
+    a user's cells and not on the visits themselves.
+    """
     cells = with_chain_number(cell_spans(timed, "user_id", "visit_time", gap), "user_id", gap)
     numbered = lookup(
         timed.withColumn("cell", time_cell("visit_time", gap)),
         cells.select("user_id", "cell", F.col("chain_no").alias("session_no")),
-        ["user_id", "cell"],
+        ["cell", "user_id"],
     )
+    return _summarise(numbered)
+
+
+def _summarise(numbered: DataFrame) -> DataFrame:
     pages = numbered.groupBy("user_id", "session_no", "viewed_page").agg(
         F.min("visit_time").alias("first"), F.max("visit_time").alias("last"), F.count("*").alias("n")
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 from coursetally.operators.ordering import with_position
 from coursetally.operators.overlaps import OverlapRule, overlapping_sets
@@ -32,6 +32,19 @@ def _rules(owned: DataFrame, min_common: int, min_confidence: float) -> DataFram
     return both_ways.where(F.col("confidence") >= min_confidence)
 
 
+def _best_sellers(owned: DataFrame, k: int) -> DataFrame:
+    """For every user, places on the chart that include the best `k` they do not own.
+
+    Whoever owns n courses finds these among the first n + k, each at most `k` places below the top
+    or below a course of their own. So no row has to list the whole chart for a shared account.
+    """
+    counts = owned.groupBy("member").count()
+    near_the_top = lookup(owned, counts, ["member"]).where(F.col("set") < F.col("count") + k)
+    anchors = near_the_top.select("member", "set").union(counts.select("member", F.lit(0)))
+    following = F.sequence(F.col("set") + 1, F.col("set") + k)
+    return anchors.select("member", F.explode(following).alias("suggested"))
+
+
 def next_courses(
     orders: DataFrame, before: date, k: int = 5, min_common: int = 3, min_confidence: float = 0.02
 ) -> DataFrame:
@@ -41,22 +54,17 @@ def next_courses(
     best sellers fill up short lists and break ties.
     """
     history = completed(orders, "user_id", "course_id").where(F.col("sale_date") < before)
-    bought = cut_lineage(history.select(F.col("user_id").alias("member"), "course_id").distinct())
+    bought = materialize(history.select(F.col("user_id").alias("member"), "course_id").distinct())
     # From here on a course is known by its place among the best sellers.
-    chart = with_position(bought.groupBy("course_id").count(), [F.desc("count"), "course_id"], "set")
-    owned = cut_lineage(lookup(bought, chart, ["course_id"]).select("set", "member"))
+    buyers = bought.groupBy("course_id").count()
+    chart = materialize(with_position(buyers, [F.desc("count"), "course_id"], "set"))
+    owned = materialize(lookup(bought, chart, ["course_id"]).select("set", "member"))
 
     by_rule = lookup(owned, _rules(owned, min_common, min_confidence), ["set"]).drop("set")
-    # Whoever owns n courses finds k others among the first n + k best sellers.
-    best_sellers = (
-        owned.groupBy("member")
-        .count()
-        .select("member", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("suggested"))
-    )
     vetoes = owned.select("member", F.col("set").alias("suggested"), F.lit(True).alias("owns"))
     best_first = Window.partitionBy("member").orderBy(F.desc_nulls_last("score"), "suggested")
     chosen = (
-        by_rule.unionByName(best_sellers, allowMissingColumns=True)
+        by_rule.unionByName(_best_sellers(owned, k), allowMissingColumns=True)
         .unionByName(vetoes, allowMissingColumns=True)
         .groupBy("member", "suggested")
         .agg(F.sum("confidence").alias("score"), F.count("owns").alias("owns"))

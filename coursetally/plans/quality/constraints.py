@@ -18,12 +18,15 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_key_versions(rows: DataFrame, key: str) -> DataFrame:
-    """`repeated_keys` with `n_versions`, the number of different rows; 1 means plain copies.
-
-    Keys are counted first, so that only the few rows with a repeated key are compared whole.
-    """
-    versions = lookup(rows.where(filled(key)), repeated_keys(rows, key), [key]).distinct()
-    return versions.groupBy(key, "n").agg(F.count("*").alias("n_versions"))
+    """`repeated_keys` with `n_versions`, the number of different rows; 1 means plain copies."""
+    return (
+        rows.where(filled(key))
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(key)
+        .agg(F.sum("_copies").alias("n"), F.count("*").alias("n_versions"))
+        .where(F.col("n") > 1)
+    )
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -63,6 +63,13 @@ POPULARITY_MART = (
 
 TRAFFIC_MART = T.StructType().add("visit_hour", T.IntegerType()).add("total_visits", T.LongType())
 
+DEVICE_HOURS = (
+    T.StructType()
+    .add("hour_start", T.TimestampNTZType())
+    .add("device", T.StringType())
+    .add("total_visits", T.LongType())
+)
+
 # Payment statuses with a meaning of their own; they compare exactly.
 COMPLETED = "COMPLETED"
 CANCELLED = "CANCELLED"

@@ -32,3 +32,8 @@ def build_session(
         if key not in given:
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from coursetally.functions.columns import ColumnOrName
 from coursetally.functions.times import DAY, day_of, month_start
 from coursetally.operators.joins import lookup
+from coursetally.session import shuffle_partitions
 from coursetally.sources.warehouse import (
     create_table,
     partitioned_table_properties,
@@ -31,10 +32,14 @@ _STATE = "coursetally.state"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Division of rows by the day or month of one column. Undated rows form the period None."""
+    """Division of rows by the day or month of one column. Undated rows form the period None.
+
+    Periods are `small` if the clock bounds their rows, as in a table with one row per hour.
+    """
 
     dated_by: str
     grain: Grain
+    small: bool = False
 
     @property
     def column(self) -> str:
@@ -52,13 +57,13 @@ class Partitioning:
         self, periods: Collection[date], before: timedelta = timedelta(), after: timedelta = timedelta()
     ) -> set[date]:
         """`periods` and all others that lie within `before` of a start or `after` of an end."""
-        widened = set()
+        days = set()
         for period in periods:
             n_days = 1 if self.grain == "day" else monthrange(period.year, period.month)[1]
-            for offset in range(-math.ceil(before / DAY), n_days + math.ceil(after / DAY)):
-                day = period + offset * DAY
-                widened.add(day if self.grain == "day" else day.replace(day=1))
-        return widened
+            first = period.toordinal() - math.ceil(before / DAY)
+            last = period.toordinal() + n_days - 1 + math.ceil(after / DAY)
+            days.update(map(date.fromordinal, range(max(first, 1), min(last, date.max.toordinal()) + 1)))
+        return days if self.grain == "day" else {day.replace(day=1) for day in days}
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter on the partition column, which prunes all other periods from a scan."""
@@ -66,12 +71,16 @@ class Partitioning:
         return dated | F.col(self.column).isNull() if None in periods else dated
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and regroup for writing: few files, and large periods split."""
-        return (
-            rows.withColumn(self.column, self.period_of(self.dated_by))
-            .hint("rebalance", self.column)
-            .sortWithinPartitions(self.column, self.dated_by)
-        )
+        """Add the partition column and regroup for writing: few files, and large periods split.
+
+        Rebalancing would leave all small periods to one task, which then opens file after file.
+        """
+        dated = rows.withColumn(self.column, self.period_of(self.dated_by))
+        if self.small:
+            grouped = dated.repartition(shuffle_partitions(rows.sparkSession), self.column)
+        else:
+            grouped = dated.hint("rebalance", self.column)
+        return grouped.sortWithinPartitions(self.column, self.dated_by)
 
 
 def read_period_table(spark: SparkSession, name: str) -> DataFrame:

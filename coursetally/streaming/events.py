@@ -33,6 +33,15 @@ def follow_orders(
     return run.start(writer.options(**(sink_options or {})))
 
 
+def _judged(messages: DataFrame, needs_order_id: bool = False) -> DataFrame:
+    """Decoded messages. Only those bound for the quarantine keep their payload."""
+    decoded, usable = events.decode_events(messages), F.col("verdict") == events.OK
+    if needs_order_id:
+        anonymous = usable & F.col("order_id").isNull()
+        decoded = decoded.withColumn("verdict", F.when(anonymous, "no_order_id").otherwise(F.col("verdict")))
+    return decoded.withColumn("payload", F.when(~usable, F.col("payload")))
+
+
 def _quarantine(batch: Batch, table: str) -> None:
     DeliveryLog(table).store(events.set_aside(batch.rows), batch.label)
 
@@ -45,7 +54,7 @@ def append_events(messages: DataFrame, table: str, quarantine: str, run: StreamR
         staged = stage_sales(events.well_formed(batch.rows), "msg_offset")
         DeliveryLog(table).store(staged, batch.label)
 
-    return run.each_batch(events.decode_events(messages), load)
+    return run.each_batch(_judged(messages), load)
 
 
 def deduplicate_events(
@@ -67,9 +76,7 @@ def deduplicate_events(
             fresh = lookup(fresh, seen.drop("msg_offset"), events.PUBLISHED_FIELDS, "left_anti")
         log.store(fresh, batch.label)
 
-    anonymous = (F.col("verdict") == events.OK) & F.col("order_id").isNull()
-    verdict = F.when(anonymous, "no_order_id").otherwise(F.col("verdict"))
-    return run.each_batch(events.decode_events(messages).withColumn("verdict", verdict), append_new)
+    return run.each_batch(_judged(messages, needs_order_id=True), append_new)
 
 
 def maintain_mart(messages: DataFrame, mart: str, quarantine: str, run: StreamRun) -> StreamingQuery:
@@ -85,4 +92,4 @@ def maintain_mart(messages: DataFrame, mart: str, quarantine: str, run: StreamRu
         daily = add_daily_sales(table.read(months), daily_sales(sales))
         table.replace(months, month_to_date(daily), batch.marks)
 
-    return run.each_batch(events.decode_events(messages), add_sales)
+    return run.each_batch(_judged(messages), add_sales)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
-from coursetally.functions.times import HOUR
+from coursetally.functions.times import DAY, HOUR
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.spans import cell_spans, merge_spans
 from coursetally.plans.journeys.conversion import (
@@ -77,13 +77,14 @@ def match_views_to_purchases(
     and emit every matching pair. Instead they are logged in `<table>_views` and
     `<table>_purchases`, and the periods that a batch can affect are matched again.
     """
+    if reach > DAY:
+        raise ValueError("A view can reach at most one day ahead")
     by_view, by_purchase = Partitioning("visit_time", grain), Partitioning("created_at", grain)
     views = DeliveryLog(f"{table}_views", by_view)
     bought = DeliveryLog(f"{table}_purchases", by_purchase)
+    seen = signed_in(visits).select("user_id", "visit_time", "viewed_page")
     viewed_at = F.col("visit_time")
     affected_times = F.explode(F.array("created_at", viewed_at, viewed_at + F.lit(reach)))
-    if reach > timedelta(days=1):
-        raise ValueError("A view can reach at most one day ahead")
 
     def match(batch: Batch) -> None:
         views.store(course_views(batch.rows.select(seen.columns), catalog), batch.label)
@@ -96,5 +97,4 @@ def match_views_to_purchases(
         )
         PeriodTable(batch.spark, table, by_purchase, matches.schema).overwrite(matches)
 
-    seen = signed_in(visits).select("user_id", "visit_time", "viewed_page")
     return run.each_batch(seen.unionByName(purchases(orders), allowMissingColumns=True), match)

@@ -18,7 +18,7 @@ from coursetally.plans.staging.sales import SALE_FIELDS
 from coursetally.schemas import COMPLETED
 from coursetally.sources.periods import Grain, Partitioning, Period, PeriodTable
 from coursetally.sources.warehouse import replace_table
-from coursetally.streaming.runner import Batch, StreamRun, keep_state_on_disk
+from coursetally.streaming.runner import Batch, StreamRun, state_on_disk
 
 ORDER_STATE_COLUMNS = [*SALE_FIELDS, "change_id", "changed_at"]
 
@@ -28,7 +28,6 @@ def _latest_versions(versions: DataFrame, serial: str, is_kept: Column) -> DataF
 
     `dates_held` lists the sale dates under which any version of the order may have been stored.
     """
-    keep_state_on_disk(versions.sparkSession)
     marked = versions.where(filled("order_id")).withColumn("is_kept", is_kept)
     version = F.struct(*(name for name in marked.columns if name != "order_id"))
     return (
@@ -58,7 +57,8 @@ def maintain_order_state(
 ) -> StreamingQuery:
     """Keep one row per living order, from a change feed with redeliveries, disorder and deletes."""
     latest = _latest_versions(changes, "change_id", ~is_delete())
-    return run.each_batch(latest, lambda batch: _store_versions(batch, table, ORDER_STATE_COLUMNS, grain))
+    with state_on_disk(changes.sparkSession):
+        return run.each_batch(latest, lambda batch: _store_versions(batch, table, ORDER_STATE_COLUMNS, grain))
 
 
 def maintain_leaderboard(
@@ -89,4 +89,5 @@ def maintain_leaderboard(
 
     versions = well_formed(decode_events(messages)).select(*PUBLISHED_FIELDS, "msg_offset")
     is_sale = F.col("payment_status") == COMPLETED
-    return run.each_batch(_latest_versions(versions, "msg_offset", is_sale), rank)
+    with state_on_disk(messages.sparkSession):
+        return run.each_batch(_latest_versions(versions, "msg_offset", is_sale), rank)

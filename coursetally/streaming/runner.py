@@ -1,6 +1,7 @@
 """Starting streams, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coursetally.operators.evaluation import cached
 from coursetally.sources.periods import PeriodTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -58,18 +63,30 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
-        """Pass on the rows that each batch adds or, for an aggregate, changes; computed once."""
+    def each_batch(
+        self, stream: DataFrame, handle: Callable[[Batch], None], cache: bool = True
+    ) -> StreamingQuery:
+        """Pass on the rows that each batch adds or, for an aggregate, changes.
+
+        They are computed once. Turn `cache` off for plain source rows, which are cheaper to reread.
+        """
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 handle(Batch(rows, stream_id, number))
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have later streams keep their state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless the session says otherwise."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
 from coursetally.functions.times import HOUR, cell_start, hour_start, time_cell, wall_clock
+from coursetally.operators.evaluation import cut_lineage
+from coursetally.schemas import DEVICE_HOURS
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Grain, Partitioning, PeriodTable
 from coursetally.streaming.runner import Batch, StreamRun
@@ -33,8 +35,8 @@ def maintain_hourly_traffic(
     )
 
     def store(batch: Batch) -> None:
-        hours = PeriodTable(batch.spark, table, Partitioning("hour_start", grain), counts.schema)
-        hours.upsert(batch.rows, ["hour_start"])
+        by_hour = Partitioning("hour_start", grain, small=True)
+        PeriodTable(batch.spark, table, by_hour, counts.schema).upsert(batch.rows, ["hour_start"])
 
     return run.each_batch(counts, store)
 
@@ -48,35 +50,46 @@ def publish_closed_hours(
     would under a watermark. Hours still open are kept in `<table>_open`. Visits are quarantined as
     `untimed`, as `late`, or as `hour_closed` if the feed was not in `received_at` order.
     """
-    hour, deadline = F.col("hour_start"), HOUR + wait
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(hour, "device").agg(F.sum("total_visits").alias("total_visits"))
+    deadline = HOUR + wait
 
     def advance(batch: Batch) -> None:
-        rows = batch.rows.withColumns({"hour_start": hour_start("visit_time"), "total_visits": F.lit(1)})
-        open_hours = PeriodTable(batch.spark, f"{table}_open", _OPEN_HOURS, count(rows).schema)
+        open_hours = PeriodTable(batch.spark, f"{table}_open", _OPEN_HOURS, create_as=DEVICE_HOURS)
         if batch.is_applied_to(open_hours):
             return
         was_closed = datetime.fromisoformat(open_hours.marks.get(_CLOSED_UP_TO, str(datetime.min)))
-        (latest,) = rows.agg(F.max("received_at")).first()
-        now_closed = max(was_closed, latest - deadline) if latest else was_closed
+        judged = batch.rows.withColumn("reason", _why_not_counted(deadline, was_closed))
+        DeliveryLog(quarantine).store(judged.where(filled("reason")), batch.label)
 
-        reason = (
-            F.when(hour.isNull(), "untimed")
-            .when(F.col("received_at") >= hour + F.lit(deadline), "late")
-            .when(hour <= wall_clock(was_closed), "hour_closed")
+        # Quarantined visits are tallied under a null hour, because they move the clock too.
+        counted_hour = F.when(F.col("reason").isNull(), hour_start("visit_time")).alias("hour_start")
+        tallies = judged.groupBy(counted_hour, "device").agg(
+            F.count("*").alias("total_visits"), F.max("received_at").alias("latest")
         )
-        rejected = rows.select(*visits.columns, reason.alias("reason")).where(filled("reason"))
-        DeliveryLog(quarantine).store(rejected, batch.label)
+        tallies = cut_lineage(tallies)
+        (latest,) = tallies.agg(F.max("latest")).first()
+        now_closed = max(was_closed, latest - deadline) if latest else was_closed
 
-        waiting = open_hours.read()
-        counts = count(rows.where(reason.isNull()).select(waiting.columns).union(waiting))
-        closes = hour <= wall_clock(now_closed)
+        counts = (
+            tallies.where(filled("hour_start"))
+            .drop("latest")
+            .union(open_hours.read())
+            .groupBy("hour_start", "device")
+            .agg(F.sum("total_visits").alias("total_visits"))
+        )
+        closes = F.col("hour_start") <= wall_clock(now_closed)
         DeliveryLog(table).store(counts.where(closes), batch.label)
         open_hours.replace_all(counts.where(~closes), {**batch.marks, _CLOSED_UP_TO: str(now_closed)})
 
-    return run.each_batch(visits, advance)
+    return run.each_batch(visits, advance, cache=False)
+
+
+def _why_not_counted(deadline: timedelta, closed_up_to: datetime) -> Column:
+    hour = hour_start("visit_time")
+    return (
+        F.when(F.col("visit_time").isNull(), "untimed")
+        .when(F.col("received_at") >= hour + F.lit(deadline), "late")
+        .when(hour <= wall_clock(closed_up_to), "hour_closed")
+    )
 
 
 def close_open_hours(spark: SparkSession, table: str) -> None:
@@ -116,16 +129,17 @@ def maintain_trending_pages(
 
     def rank(batch: Batch) -> None:
         counts = PeriodTable(batch.spark, f"{table}_counts", by_step, batch.rows.schema)
+        touched = by_period.periods_in(batch.rows.select("step_start").distinct(), starts)
         if not batch.is_applied_to(counts):
-            touched = by_step.periods_in(batch.rows)
             both = counts.read(touched).union(batch.rows).groupBy("step_start", "viewed_page")
             counts.replace(touched, both.agg(F.sum("n_views").alias("n_views")), batch.marks)
 
-        reranked = by_period.periods_in(batch.rows, starts)
+        # A page has at most one row per step. Shuffled now, the rows move before they multiply.
         top = (
-            counts.read(by_step.widen(reranked, after=length))
+            counts.read(by_step.widen(touched, after=length))
+            .repartition("viewed_page")
             .select(starts, "viewed_page", "n_views")
-            .where(by_period.period_of("period_start").isin(reranked))
+            .where(by_period.period_of("period_start").isin(touched))
             .groupBy("period_start", "viewed_page")
             .agg(F.sum("n_views").alias("n_views"))
             .withColumn("position", F.row_number().over(best_first))
@@ -139,4 +153,4 @@ def maintain_trending_pages(
         "viewed_page",
         F.lit(1).cast("bigint").alias("n_views"),
     )
-    return run.each_batch(views, rank)
+    return run.each_batch(views, rank, cache=False)

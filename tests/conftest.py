@@ -1,5 +1,6 @@
 import pytest
 
+from coursetally.operators.skew import HOT_KEY_ROWS_SETTING
 from coursetally.session import build_session
 from coursetally.sources.workspace import Workspace
 from tests.awkward import awkward_tables, write_tables
@@ -50,11 +51,12 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Makes small data run like large data: in many partitions, and with no automatic broadcast."""
+    """Makes small data run like large data: in many partitions, with hot keys and no broadcast."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            HOT_KEY_ROWS_SETTING: "20",
         }
     )
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from coursetally.operators.graph import connected_components, page_rank
 from tests.support import assert_rows
@@ -25,7 +26,9 @@ def test_components_follow_long_chains_stars_and_loops(spark):
     assert_rows(connected_components(edges), expected)
 
 
-def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark):
+@pytest.mark.parametrize("partitions", ["2", "8"], ids=["no_hub", "hub"])
+def test_page_rank_meets_its_tolerance_on_a_slowly_mixing_graph(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     nodes = list("abcdefgh")
     cycle, trap = [("a", "b", 1), ("b", "c", 1), ("c", "a", 1)], [("d", "e", 1), ("e", "d", 1)]
     edges = [*cycle, *trap, ("f", "a", 5), ("f", "g", 1)]

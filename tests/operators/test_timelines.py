@@ -8,6 +8,7 @@ import pytest
 
 from coursetally.operators.lookback import join_latest_event, join_recent_events
 from coursetally.operators.sequences import consecutive_pairs, state_runs
+from coursetally.operators.skew import HOT_KEY_ROWS_SETTING
 from coursetally.operators.spans import cell_spans, merge_spans, presence_levels
 from tests.support import assert_rows
 
@@ -74,8 +75,10 @@ def test_runs_do_not_depend_on_the_cell(events, cell_size):
     assert_rows(state_runs(events, "key", "serial", "tag", "at", cell_size), expected)
 
 
+@pytest.mark.parametrize("hot_above", ["0", "150"])
 @pytest.mark.parametrize("cell", [3 * MINUTE, 60 * MINUTE])
-def test_latest_event_is_found_across_cells(events, questions, cell):
+def test_latest_event_is_found_across_cells(events, questions, configure, cell, hot_above):
+    configure({HOT_KEY_ROWS_SETTING: hot_above})
     reach, expected = 20 * MINUTE, []
     for key, asked in QUESTIONS:
         found = sorted(in_reach(key, asked, reach), key=lambda e: (asked - e[0], e[2] is None, e[2]))

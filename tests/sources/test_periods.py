@@ -84,6 +84,7 @@ def test_periods_widen_to_their_neighbours():
     hour = timedelta(hours=1)
     assert BY_MONTH.widen([FEBRUARY], after=hour) == {FEBRUARY, MARCH}
     assert Partitioning("day", "day").widen([MARCH], before=hour) == {date(2026, 2, 28), MARCH}
+    assert Partitioning("day", "day").widen([date.max], after=hour) == {date.max}
 
 
 @pytest.mark.parametrize("partitioning", [None, BY_MONTH])
