@@ -204,6 +204,7 @@ COMMANDS = [
     marts.daily_refresh,
     marts.backfill_late_sales,
     marts.correct_mart,
+    marts.audit_mart,
     extracts.extract_recorded_yesterday,
     trend,
     export_mart,

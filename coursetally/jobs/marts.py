@@ -16,11 +16,13 @@ from coursetally.functions.times import DAY, wall_clock
 from coursetally.jobs.extracts import land, sold_on
 from coursetally.operators.evaluation import cached
 from coursetally.operators.joins import lookup
+from coursetally.plans.quality.audits import mart_differences
 from coursetally.plans.sales import mart as plans
 from coursetally.plans.sales.popularity import popularity_mart
 from coursetally.plans.staging.changes import affected_rows, apply_changes, deciding_changes
 from coursetally.plans.staging.sales import completed, stage_sales
 from coursetally.schemas import SALES_MART
+from coursetally.session import shuffle_partitions
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Partitioning, Period, PeriodTable
 from coursetally.sources.warehouse import read_table, replace_table
@@ -142,9 +144,17 @@ def correct_mart(spark: SparkSession, source: str, changes: str, mart: str) -> N
         open_mart(spark, mart).replace(months, plans.sales_mart(corrected))
 
 
+def audit_mart(spark: SparkSession, source: str, mart: str) -> DataFrame:
+    """The rows in which the stored mart differs from a full build; none if it is up to date."""
+    rebuilt = plans.sales_mart(stage_sales(read_table(spark, source)))
+    return mart_differences(read_mart(spark, mart), rebuilt)
+
+
 def export_by_date(mart: DataFrame, path: str) -> None:
     """Replace `path` by the mart in one folder per `sale_date`; no stale date is left behind."""
-    arranged = mart.hint("rebalance", "sale_date").sortWithinPartitions(*plans.MART_KEY)
+    # Ranges of date and course give each date few files, and still split a busy one.
+    ranges = mart.repartitionByRange(shuffle_partitions(mart.sparkSession), *plans.MART_KEY)
+    arranged = ranges.sortWithinPartitions(*plans.MART_KEY)
     writer = arranged.write.option("partitionOverwriteMode", "static").partitionBy("sale_date")
     writer.mode("overwrite").parquet(path)
 

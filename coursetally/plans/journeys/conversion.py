@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
 from coursetally.functions.money import or_zero, ratio, total_or_zero
-from coursetally.functions.times import HOUR, WEEK, day_of
+from coursetally.functions.times import HOUR, WEEK, day_of, month_start
 from coursetally.operators.joins import lookup
 from coursetally.operators.lookback import join_latest_event, join_recent_events
 from coursetally.plans.sales.mart import daily_sales
@@ -40,6 +40,56 @@ def view_conversion(visits: DataFrame, orders: DataFrame, catalog: DataFrame) ->
     )
 
 
+def hourly_conversion(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visits and sales by hour of day, to see whether people buy at the hours at which they browse.
+
+    A sale recorded on another day than it counts for has lost its hour, and is left out.
+    """
+    seen = visits.where(filled("visit_time")).select(F.hour("visit_time").alias("hour_of_day"), "visit_time")
+    sold = (
+        completed(orders)
+        .where(day_of("created_at") == F.col("sale_date"))
+        .select(F.hour("created_at").alias("hour_of_day"), "order_id", "price")
+    )
+    return (
+        seen.unionByName(sold, allowMissingColumns=True)
+        .groupBy("hour_of_day")
+        .agg(
+            F.count("visit_time").alias("total_visits"),
+            F.count("order_id").alias("sales_count"),
+            total_or_zero("price").alias("revenue"),
+        )
+        .withColumn("sales_per_visit", ratio("sales_count", "total_visits"))
+    )
+
+
+def first_purchase_delays(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each month's new visitors, how many make their first purchase how many days later.
+
+    `converted_share` is the part of the cohort that has bought by then. Whoever had bought before
+    their first visit is no new visitor.
+    """
+    seen = visits.where(filled("user_id", "visit_time")).select("user_id", day_of("visit_time").alias("seen"))
+    bought = completed(orders, "user_id", "sale_date").select("user_id", "sale_date")
+    delay, cohort = F.col("days_to_purchase"), Window.partitionBy("cohort_month")
+    size = F.sum("count").over(cohort)
+    converted = F.sum("count").over(cohort.orderBy(delay.asc_nulls_last()))
+    return (
+        seen.unionByName(bought, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            month_start(F.min("seen")).alias("cohort_month"),
+            F.datediff(F.min("sale_date"), F.min("seen")).alias("days_to_purchase"),
+        )
+        .where(filled("cohort_month") & (or_zero(delay) >= 0))
+        .groupBy("cohort_month", delay)
+        .count()
+        .withColumns({"cohort_size": size, "converted_share": ratio(converted, size)})
+        .where(delay.isNotNull())
+        .withColumnRenamed("count", "first_buyers")
+    )
+
+
 def last_view_attribution(
     orders: DataFrame, visits: DataFrame, catalog: DataFrame, reach: timedelta = WEEK
 ) -> DataFrame:

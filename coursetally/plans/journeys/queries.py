@@ -25,6 +25,18 @@ def course_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_sales_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, sales and sales per visit by hour of day."""
+    visits = load(spark, data_dir, "user_connections")
+    return conversion.hourly_conversion(visits, load(spark, data_dir, "course_orders"))
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's new visitors become buyers."""
+    visits = load(spark, data_dir, "user_connections")
+    return conversion.first_purchase_delays(visits, load(spark, data_dir, "course_orders"))
+
+
 def order_visit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale credited to the buyer's last view of the course in the week before."""
     return conversion.last_view_attribution(

@@ -41,6 +41,34 @@ SELECT course_id, activity_date, coalesce(n, 0) AS n_views, coalesce(users, 0) A
 FROM viewed FULL JOIN sold USING (course_id, activity_date) WHERE activity_date IS NOT NULL
 """
 
+HOURLY_CONVERSION = f"""
+WITH seen AS (
+    SELECT hour(visit_time)::INT AS hour_of_day, count(*) AS n
+    FROM user_connections WHERE visit_time IS NOT NULL GROUP BY 1
+), sold AS (
+    SELECT hour(created_at)::INT AS hour_of_day, count(order_id) AS sales, sum(price) AS paid
+    FROM ({COMPLETED_PAYMENTS}) WHERE created_at::DATE = sale_date GROUP BY 1
+)
+SELECT hour_of_day, coalesce(n, 0) AS total_visits, coalesce(sales, 0) AS sales_count,
+       coalesce(paid, 0) AS revenue, sales_count / n AS sales_per_visit
+FROM seen FULL JOIN sold USING (hour_of_day)
+"""
+
+FIRST_PURCHASE_DELAYS = f"""
+WITH newcomers AS (
+    SELECT date_trunc('month', seen)::DATE AS cohort_month, (bought - seen)::INT AS days_to_purchase,
+           count(*) OVER (PARTITION BY date_trunc('month', seen)) AS cohort_size
+    FROM (SELECT user_id, min(visit_time)::DATE AS seen FROM ({SIGNED_IN_VISITS}) GROUP BY 1)
+    LEFT JOIN (SELECT user_id, min(sale_date) AS bought FROM ({COMPLETED_PAYMENTS}) GROUP BY 1)
+    USING (user_id)
+    WHERE bought IS NULL OR bought >= seen
+)
+SELECT cohort_month, days_to_purchase, count(*) AS first_buyers, cohort_size,
+       sum(count(*)) OVER (PARTITION BY cohort_month ORDER BY days_to_purchase) / cohort_size
+           AS converted_share
+FROM newcomers WHERE days_to_purchase IS NOT NULL GROUP BY cohort_month, days_to_purchase, cohort_size
+"""
+
 LAST_VIEW_ATTRIBUTION = f"""
 SELECT o.order_id, o.user_id, o.course_id, o.price, o.created_at, v.visit_time, v.device
 FROM (SELECT *, row_number() OVER () AS row_no FROM ({COMPLETED_PAYMENTS})) o

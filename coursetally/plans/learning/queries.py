@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetally.plans.learning import accounts, forecasts, propensity, recommendations, segments
+from coursetally.plans.traffic.hours import busiest_first, hourly_audience
 from coursetally.report_dates import PREVIOUS_MONTH, REPORT_DATE, REPORT_MONTH
 from coursetally.sources.datasets import load
 
@@ -45,3 +46,10 @@ def unusual_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How automated or shared each account looks, so that traffic reports can leave some out."""
     visits = load(spark, data_dir, "user_connections")
     return accounts.score_accounts(visits, load(spark, data_dir, "activity_log"))
+
+
+def regular_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak-hour report without the accounts that look automated or shared."""
+    visits = load(spark, data_dir, "user_connections")
+    regular = accounts.without_unusual_accounts(visits, unusual_account_scores(spark, data_dir))
+    return busiest_first(hourly_audience(regular), "total_views", "connection_hour")

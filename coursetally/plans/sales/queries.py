@@ -149,6 +149,11 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cancellation_rates(_orders(spark, data_dir))
 
 
+def net_course_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course's monthly sales before and after copies and later cancellations are taken out."""
+    return revenue.net_revenue(_orders(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals by day, month, year and course."""
     return revenue.revenue_rollup(_orders(spark, data_dir))

@@ -5,8 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetally.functions.columns import filled
 from coursetally.functions.money import or_zero, ratio, total, total_or_zero
 from coursetally.functions.times import month_number, month_start
+from coursetally.operators.dedup import first_per_key
 from coursetally.operators.joins import lookup
 from coursetally.plans.sales.mart import MART_KEY, month_to_date
 from coursetally.plans.staging.sales import completed, with_year_and_month
@@ -79,6 +81,34 @@ def cancellation_rates(orders: DataFrame) -> DataFrame:
     )
 
 
+def standing_payments(orders: DataFrame) -> DataFrame:
+    """The row recorded last for every order, and all rows without an order id.
+
+    Of rows recorded at once, one that is not completed wins: a sale comes before its cancellation.
+    """
+    is_sale = F.col("payment_status").eqNullSafe(COMPLETED)
+    ties = (F.asc_nulls_last(name) for name in ("sale_date", "course_id", "price"))
+    order, identified = [F.desc_nulls_last("created_at"), is_sale, *ties], filled("order_id")
+    return first_per_key(orders.where(identified), ["order_id"], order).union(orders.where(~identified))
+
+
+def net_revenue(orders: DataFrame) -> DataFrame:
+    """Per course and month, the sales that the marts count (gross) and those that stand (net).
+
+    The marts count every completed row, so copies and orders that were cancelled later inflate them.
+    """
+    sides = {"gross": orders, "net": standing_payments(orders)}
+    gross, net = (completed(rows).withColumn("side", F.lit(side)) for side, rows in sides.items())
+    measures = []
+    for side in sides:
+        on_side = F.col("side") == side
+        measures += [
+            F.count(F.when(on_side, F.col("order_id"))).alias(f"{side}_sales_count"),
+            total_or_zero(F.when(on_side, F.col("price"))).alias(f"{side}_revenue"),
+        ]
+    return gross.union(net).groupBy("course_id", month_start("sale_date").alias("month_start")).agg(*measures)
+
+
 def revenue_rollup(orders: DataFrame) -> DataFrame:
     """Sales, revenue and exact distinct buyers at each of the `ROLLUP_GRAINS`, in one pass."""
 

@@ -192,6 +192,21 @@ SELECT course_id, date_trunc('month', sale_date)::DATE AS month_start,
 FROM course_orders GROUP BY 1, 2
 """
 
+NET_REVENUE = """
+WITH judged AS (
+    SELECT *, order_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY created_at DESC, coalesce(payment_status = 'COMPLETED', false), sale_date, course_id, price
+    ) AS stands
+    FROM course_orders
+)
+SELECT course_id, date_trunc('month', sale_date)::DATE AS month_start,
+       count(order_id) AS gross_sales_count, coalesce(sum(price), 0) AS gross_revenue,
+       count(order_id) FILTER (stands) AS net_sales_count,
+       coalesce(sum(price) FILTER (stands), 0) AS net_revenue
+FROM judged WHERE payment_status = 'COMPLETED' GROUP BY 1, 2
+"""
+
 _GRAINS = {
     "total": "NULL::INT, NULL::INT, NULL::DATE, NULL::VARCHAR",
     "year": "year(sale_date)::INT, NULL, NULL, NULL",

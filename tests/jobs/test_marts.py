@@ -88,6 +88,20 @@ def test_a_backfill_keeps_its_marks_when_it_is_repeated(spark, space, shop):
     assert rewritten(before, files_of(spark, shop.mart)) == {"2026-01-01", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_an_audit_names_each_way_in_which_the_mart_is_out_of_date(spark, shop):
+    assert marts.audit_mart(spark, shop.source, shop.mart).isEmpty()
+    late = frame_of(spark, ORDERS, "O12,U7,A,5,COMPLETED,2026-01-01 \n O13,U7,,,COMPLETED")
+    replace_table(clean_orders(spark).where("course_id <> 'B'").union(late), shop.source)
+    expected = [
+        (date(2026, 1, 1), "A", "wrong_day"),
+        (date(2026, 1, 31), "A", "wrong_total"),
+        (date(2026, 1, 15), "B", "surplus"),
+        (None, None, "missing"),
+    ]
+    findings = marts.audit_mart(spark, shop.source, shop.mart)
+    assert_rows(findings.select("sale_date", "course_id", "finding"), expected)
+
+
 def test_changes_correct_the_months_they_leave_and_enter(spark, space, shop, feed):
     changes, after = feed
     replace_table(changes, space.table("changes"))

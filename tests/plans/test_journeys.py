@@ -9,6 +9,8 @@ from tests.support import assert_matches_sql, assert_rows, run_sql, sql_cases
 @sql_cases(
     (queries.visit_sessions, sql.VISIT_SESSIONS),
     (queries.course_view_conversion, sql.VIEW_CONVERSION),
+    (queries.hourly_sales_conversion, sql.HOURLY_CONVERSION),
+    (queries.time_to_first_purchase, sql.FIRST_PURCHASE_DELAYS),
     (queries.order_visit_attribution, sql.LAST_VIEW_ATTRIBUTION),
     (queries.activity_funnel, sql.BANNER_FUNNEL),
     (queries.activity_next_steps, sql.NEXT_STEPS),

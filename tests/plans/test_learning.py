@@ -194,3 +194,16 @@ def test_a_crawler_and_the_shared_account_stand_out(spark):
     assert {"crawler", "USER_00000000"} <= flagged and len(flagged) <= 0.002 * scores.count()
     kept = accounts.without_unusual_accounts(visits, scores)
     assert kept.count() == visits.count() - visits.where(F.col("user_id").isin(flagged)).count()
+
+
+def test_regular_peak_hours_leave_out_just_the_flagged_accounts(spark, folder):
+    scores = queries.unusual_account_scores(spark, folder).collect()
+    flagged, views, users = {row.user_id for row in scores if row.is_unusual}, Counter(), defaultdict(set)
+    statement = "SELECT hour(visit_time), connection_id, user_id FROM user_connections"
+    for hour, connection, user in sql_rows(statement, folder):
+        if user not in flagged:
+            views[hour] += connection is not None
+            users[hour].add(user)
+    ranked = sorted(views, key=lambda hour: (-views[hour], hour is None, hour))
+    expected = [(hour, views[hour], len(users[hour] - {None}), n) for n, hour in enumerate(ranked, 1)]
+    assert_rows(queries.regular_peak_hours(spark, folder), expected)

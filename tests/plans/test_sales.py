@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coursetally.plans.sales import mart, popularity, queries, series, sql
-from coursetally.schemas import SALES_MART
+from coursetally.plans.sales import mart, popularity, queries, revenue, series, sql
+from coursetally.schemas import ORDERS, SALES_MART
 from tests.examples import clean_orders, dirty_orders
 from tests.support import (
     assert_matches_sql,
@@ -42,6 +42,7 @@ from tests.support import (
     (queries.list_price_revenue, sql.LIST_PRICE_REVENUE),
     (queries.mtd_target_attainment, sql.TARGET_ATTAINMENT),
     (queries.cancellation_rates, sql.CANCELLATION_RATES),
+    (queries.net_course_revenue, sql.NET_REVENUE),
     (queries.revenue_rollup, sql.REVENUE_ROLLUP),
     (queries.buyer_cohort_revenue, sql.BUYER_COHORTS),
 )
@@ -119,3 +120,19 @@ def test_the_mart_filters_at_the_scan_and_aggregates_before_its_one_window(spark
     assert "user_id" not in plan and "created_at" not in plan
     assert plan.count("Window [") == 1 and plan.count("Exchange ") == 2
     assert plan.index("Window [") < plan.index("partial_count")
+
+
+def test_copies_and_later_cancellations_leave_the_net_revenue(spark):
+    orders = frame_of(
+        spark,
+        ORDERS,
+        """
+        O1,U1,A,100,COMPLETED,2026-03-01,2026-03-01 10:00:00
+        O1,U1,A,100,COMPLETED,2026-03-01,2026-03-01 10:00:00
+        O2,U2,A,20,COMPLETED,2026-03-02,2026-03-02 10:00:00
+        O2,U2,A,20,REFUNDED,2026-03-02,2026-04-09 10:00:00
+        ,U3,A,3,COMPLETED,2026-03-03
+        ,U3,A,3,COMPLETED,2026-03-03
+        """,
+    )
+    assert_rows(revenue.net_revenue(orders), [("A", date(2026, 3, 1), 3, Decimal(226), 1, Decimal(106))])
