@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import ColumnOrName
+from coursetally.operators.ordering import by_key
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of every key in the given order.
 
     Spark applies the rank filter inside each input partition before the shuffle, so even the
-    hottest key sends one row per partition. The key's hash leads the sort, because Spark compares
-    only eight bytes quickly and ids tend to begin alike.
+    hottest key sends one row per partition.
     """
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
+    place = F.row_number().over(by_key(*key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -7,13 +7,13 @@ questions and events into one timeline, and read the answers off it.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetally.functions.columns import filled
-from coursetally.functions.times import HOUR, time_cell
+from coursetally.functions.columns import ColumnOrName, filled
+from coursetally.functions.times import time_cell
 from coursetally.operators.joins import lookup
-from coursetally.operators.skew import hot_key_filter
+from coursetally.operators.skew import History, for_each_history
 
 
 def join_latest_event(
@@ -23,13 +23,11 @@ def join_latest_event(
     row_time: str,
     event_time: str,
     reach: timedelta,
-    cell: timedelta = HOUR,
 ) -> DataFrame:
     """As-of join: give every row the columns of its key's latest event at or before its time.
 
     Events more than `reach` earlier do not count, and null keys or times never match; such rows
-    get nulls. Of simultaneous events the least by their other columns wins, nulls last. The
-    timeline of a hot key is cut into pieces as long as `cell`.
+    get nulls. Of simultaneous events the least by their other columns wins, nulls last.
     """
     details = [name for name in events.columns if name not in (*on, event_time)]
     questions = rows.select(*on, F.col(row_time).alias("_at"), F.struct(*rows.columns).alias("_row"))
@@ -40,61 +38,17 @@ def join_latest_event(
     )
     # At one instant the winning event comes last among the events, and the questions follow.
     order = ["_at", F.col("_event").isNull(), *(F.desc_nulls_first(f"_event.{name}") for name in details)]
+    in_reach = F.col("_at") - F.col("_latest")[event_time] <= F.lit(reach)
+
+    def answer(entries: DataFrame, history: History) -> DataFrame:
+        return (
+            history.with_previous(entries, "_event", order, "_latest")
+            .where(filled("_row"))
+            .withColumn("_latest", F.when(in_reach, F.col("_latest")))
+            .select("_row.*", "_latest.*")
+        )
 
-    hot = hot_key_filter(timeline, on)
-    answered = _sweep_whole(timeline.where(~hot), on, order).union(
-        _sweep_in_cells(timeline.where(hot), on, order, cell)
-    )
-    in_reach = F.col("_row")[row_time] - F.col("_latest")[event_time] <= F.lit(reach)
-    return answered.withColumn("_latest", F.when(in_reach, F.col("_latest"))).select("_row.*", "_latest.*")
-
-
-def _last_filled(column: str, window: WindowSpec) -> Column:
-    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _sweep_whole(timeline: DataFrame, on: Sequence[str], order: list) -> DataFrame:
-    """Every question's `_row` and the `_latest` event up to it, with each key in one task."""
-    history = Window.partitionBy(F.xxhash64(*on), *on).orderBy(*order)
-    return timeline.select("_row", _last_filled("_event", history).alias("_latest")).where(filled("_row"))
-
-
-def _sweep_in_cells(timeline: DataFrame, on: Sequence[str], order: list, cell: timedelta) -> DataFrame:
-    """`_sweep_whole` for keys of any size: each time cell alone, inheriting from the cells before."""
-    asks = F.col("_event").isNull()
-    in_cell = Window.partitionBy("_cell", *on).orderBy(*order)
-    swept = (
-        timeline.where(filled(*on, "_at"))
-        .drop("_row")
-        .distinct()
-        .withColumn("_cell", time_cell("_at", cell))
-        .withColumn("_latest", _last_filled("_event", in_cell))
-        .withColumn("_closes", F.lead("_cell").over(in_cell).isNull())
-    )
-    cells = Window.partitionBy(*on).orderBy("_cell")
-    inherited = (
-        swept.where("_closes")
-        .withColumn("_before", F.lag("_latest").over(cells))
-        .select(*on, "_cell", _last_filled("_before", cells).alias("_inherited"))
-    )
-    answers = lookup(swept.where(asks), inherited, [*on, "_cell"]).select(
-        *on, "_at", F.coalesce("_latest", "_inherited").alias("_latest")
-    )
-    return lookup(timeline.where(filled("_row")), answers, ["_at", *on], "left").select("_row", "_latest")
-
-
-def _near_some_row(
-    events: DataFrame, rows: DataFrame, on: Sequence[str], row_time: str, event_time: str, reach: timedelta
-) -> DataFrame:
-    """The events in a time cell that a row of their key looks back into; most events are in none.
-
-    Cells are compared by a hash, which keeps the join narrow. A collision only keeps a spare event.
-    """
-    cell = time_cell(row_time, reach)
-    tags = F.array(F.xxhash64(*on, cell - 1), F.xxhash64(*on, cell))
-    asked = rows.select(F.explode(tags).alias("_tag")).distinct()
-    tagged = events.withColumn("_tag", F.xxhash64(*on, time_cell(event_time, reach)))
-    return lookup(tagged, asked, ["_tag"], "left_semi").drop("_tag")
+    return for_each_history(timeline, on, answer)
 
 
 def join_recent_events(
@@ -118,8 +72,7 @@ def join_recent_events(
         F.struct(F.col(row_time).alias("_at"), F.lit(1).alias("_side")),
     )
     timeline = (
-        _near_some_row(events, rows, on, row_time, event_time, reach)
-        .select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
+        events.select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
         .union(rows.select(*on, F.inline(ends)))
         .distinct()
         .withColumn("_cell", time_cell("_at", reach))
@@ -128,8 +81,8 @@ def join_recent_events(
     in_cell = Window.partitionBy("_cell", *on)
     event = F.when(F.col("_side") == 0, F.col("_at"))
 
-    def seen(*order):
-        window = in_cell.orderBy(*order)
+    def seen(*order: ColumnOrName) -> Column:
+        window = in_cell.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.struct(
             F.count(event).over(window).alias("n"),
             F.min(event).over(window).alias("first"),

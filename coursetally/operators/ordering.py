@@ -1,67 +1,96 @@
-"""Positions and running totals over tables of any size.
+"""Positions, running totals and previous values over groups of any size.
 
-A window without a partition key sorts the whole table in one task. Here Spark's parallel sort cuts
-the table into slices; every slice is worked on alone and then offset by the slices before it.
+A window sorts each group in one task. Here Spark's parallel sort cuts the table into slices; every
+slice is worked on alone, and then told what the slices before it came to.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coursetally.functions.columns import ColumnOrName
+from coursetally.functions.columns import ColumnOrName, as_column, filled
 from coursetally.functions.money import or_zero
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.joins import lookup
 
 
+def by_key(*key: str) -> WindowSpec:
+    """A window per key, for keys that fit in one task.
+
+    The key's hash leads the sort: Spark compares only eight bytes quickly, and ids begin alike.
+    """
+    return Window.partitionBy(F.xxhash64(*key), *key)
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort, and pin the slices: a repeated sort might cut them elsewhere."""
+    """Sort, and pin the slices: a repeated sort might cut them elsewhere.
+
+    Ties are broken by the partition that a row comes from, so even copies spread over slices.
+    """
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return cut_lineage(rows.orderBy(*order).withColumns(marks))
+    return cut_lineage(ordered.drop("_origin").withColumns(marks))
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
-) -> DataFrame:
+def _earlier_slices(within: Sequence[str] = ()) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _in_slice(within: Sequence[str], up_to: int) -> WindowSpec:
+    window = Window.partitionBy("_slice", *within).orderBy("_serial")
+    return window.rowsBetween(Window.unboundedPreceding, up_to)
+
+
+def _with_carried(sliced: DataFrame, within: Sequence[str], summary: Column, carry: Column) -> DataFrame:
+    """Add `_carried`: what `carry` makes of the `_summary` of a group in each earlier slice."""
+    # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
+    carried = (
+        sliced.groupBy("_slice", *within)
+        .agg(summary.alias("_summary"))
+        .select("_slice", *within, carry.over(_earlier_slices(within)).alias("_carried"))
+        .where(filled("_carried"))
+    )
+    return lookup(sliced, F.broadcast(carried), ["_slice", *within], "left")
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order. The result comes back in that order too."""
     sliced = _sorted_slices(rows, order)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = or_zero(F.sum("_rows").over(_earlier_slices()))
     # One row per shuffle partition, whatever the size of the table.
     offsets = (
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select("_slice", (or_zero(F.sum("_rows").over(earlier)) - F.col("_first")).alias("_offset"))
+        .select("_slice", (rows_before - F.col("_first")).alias("_offset"))
     )
     position = F.col("_serial") + F.col("_offset") + 1
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, position.alias(name))
 
 
 def with_running_total(
-    rows: DataFrame,
-    value: str,
-    order: Sequence[ColumnOrName],
-    name: str,
-    within: Sequence[str] = (),
+    rows: DataFrame, value: str, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Total the non-null column `value` up to each row, within groups of any size."""
+    """Add the total of the non-null column `value` up to each row of its group."""
     sliced = _sorted_slices(rows, [*within, *order])
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
-    carried = (
-        sliced.groupBy("_slice", *within)
-        .agg(F.sum(value).alias("_subtotal"))
-        .select("_slice", *within, F.sum("_subtotal").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    so_far = Window.partitionBy("_slice", *within).orderBy("_serial")
-    running = F.sum(value).over(so_far) + or_zero("_carried")
-    joined = lookup(sliced, F.broadcast(carried), ["_slice", *within], "left")
-    return joined.select(*rows.columns, running.alias(name))
+    running = F.sum(value).over(_in_slice(within, 0)) + or_zero("_carried")
+    carried = _with_carried(sliced, within, F.sum(value), F.sum("_summary"))
+    return carried.select(*rows.columns, running.alias(name))
+
+
+def with_previous(
+    rows: DataFrame, value: ColumnOrName, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the last non-null `value` before each row of its group."""
+    sliced = _sorted_slices(rows, [*within, *order])
+    last_in_slice = F.max_by(value, F.when(as_column(value).isNotNull(), F.col("_serial")))
+    previous = F.coalesce(F.last(value, ignorenulls=True).over(_in_slice(within, -1)), "_carried")
+    carried = _with_carried(sliced, within, last_in_slice, F.last("_summary", ignorenulls=True))
+    return carried.select(*rows.columns, previous.alias(name))
 
 
 def with_rank(rows: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Rank rows by a measure, highest first, within groups of any size; ties share a rank."""
+    """Rank rows by a measure, highest first, within their group; ties share a rank."""
     levels = rows.groupBy(*within, measure).agg(F.count("*").alias("_tied"))
     counted = with_running_total(levels, "_tied", [F.desc(measure)], "_through", within)
     ranks = counted.select(*within, measure, (F.col("_through") - F.col("_tied") + 1).alias(name))

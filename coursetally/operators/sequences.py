@@ -1,97 +1,54 @@
-"""Neighbours and runs in each key's history, without sorting a whole history in one task.
-
-Both operators cut a history into cells and work inside every cell in parallel.
-"""
+"""Neighbours and runs in each key's history."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetally.functions.money import or_zero
-from coursetally.functions.times import HOUR, time_cell
-from coursetally.operators.joins import lookup
+from coursetally.operators.skew import History, for_each_history
 
 
 def consecutive_pairs(
-    events: DataFrame,
-    key: str,
-    time: str,
-    then_by: Sequence[str],
-    max_gap: timedelta,
-    cell: timedelta = 2 * HOUR,
+    events: DataFrame, key: str, time: str, then_by: Sequence[str], max_gap: timedelta
 ) -> DataFrame:
     """Every two neighbouring events of a key that lie at most `max_gap` apart.
 
     Events are ordered by the non-null `time` and then by the `then_by` columns. The result has the
-    key and two structs of these columns, `earlier` and `later`. Each cell is lent the events of the
-    `max_gap` before it, so one shuffle finds the pairs across cell borders too.
+    key and two structs of these columns, `earlier` and `later`.
     """
-    cells = F.sequence(time_cell(time, cell), time_cell(F.col(time) + F.lit(max_gap), cell))
-    in_cell = Window.partitionBy("_cell", key).orderBy(time, *then_by)
-    event = F.struct(time, *then_by)
-    return (
-        events.select(key, time, *then_by, F.posexplode(cells).alias("_cells_on", "_cell"))
-        .withColumn("earlier", F.lag(event).over(in_cell))
-        .where((F.col("_cells_on") == 0) & (F.col(time) - F.col("earlier")[time] <= F.lit(max_gap)))
-        .select(key, "earlier", event.alias("later"))
-    )
-
-
-def _with_run_start(rows: DataFrame, state: str, window: WindowSpec) -> DataFrame:
-    """Add `_starts`: 1 on the window's first row and wherever the state changes, else 0."""
-    wrapped = F.struct(state)
-    return rows.withColumn("_starts", (~wrapped.eqNullSafe(F.lag(wrapped).over(window))).cast("int"))
-
+    order = [time, *then_by]
 
-def _runs_in_cells(events: DataFrame, key: str, serial: str, state: str, time: str, cell: Column):
-    by_serial = Window.partitionBy(key, "_cell").orderBy(serial)
-    by_run = Window.partitionBy(key, "_cell").orderBy("_run")
-    return (
-        _with_run_start(events.withColumn("_cell", cell), state, by_serial)
-        .withColumn("_run", F.sum("_starts").over(by_serial))
-        .groupBy(key, "_cell", "_run", state)
-        .agg(F.min_by(time, serial).alias("run_start"), F.count("*").alias("run_length"))
-        .withColumns(
-            {
-                "next_start": F.lead("run_start").over(by_run),
-                "_outer": (F.col("_run") == 1) | F.lead("_run").over(by_run).isNull(),
-            }
+    def pairs(rows: DataFrame, history: History) -> DataFrame:
+        return (
+            history.with_previous(rows, F.struct(*order), order, "earlier")
+            .where(F.col(time) - F.col("earlier")[time] <= F.lit(max_gap))
+            .select(key, "earlier", F.struct(*order).alias("later"))
         )
-    )
 
+    return for_each_history(events.select(key, *order), [key], pairs)
 
-def state_runs(
-    events: DataFrame, key: str, serial: str, state: str, time: str, cell_size: int = 2**14
-) -> DataFrame:
+
+def state_runs(events: DataFrame, key: str, serial: str, state: str, time: str) -> DataFrame:
     """Collapse each key's events into unbroken runs of one state, null equal to null.
 
-    `serial` is an integer that orders a key's events and does not repeat among them, so a cell of
-    `cell_size` serials holds at most that many rows. Returns the key, `run_no` from 1, the state,
-    `run_start` (the time of the run's first event), `next_start` and `run_length`.
+    `serial` orders a key's events, and rows with the same one are copies that count once. Returns
+    the key, `run_no` from 1, the state, `run_start` (the non-null `time` of the run's first event),
+    `next_start` and `run_length`.
     """
-    cell = F.call_function("div", F.col(serial), F.lit(cell_size))
-    pieces = _runs_in_cells(events, key, serial, state, time, cell)
+    # In a struct, a null state is a value like any other.
+    wrapped = F.struct(state)
+    starts = (~wrapped.eqNullSafe(F.col("_before"))).cast("int")
+
+    def runs(rows: DataFrame, history: History) -> DataFrame:
+        compared = history.with_previous(rows.distinct(), wrapped, [serial], "_before")
+        marked = compared.withColumn("_starts", starts)
+        collapsed = (
+            history.with_running_total(marked, "_starts", [serial], "run_no")
+            .groupBy(key, "run_no", state)
+            .agg(F.min_by(time, serial).alias("run_start"), F.count("*").alias("run_length"))
+        )
+        return history.with_previous(collapsed, "run_start", [F.desc("run_no")], "next_start")
 
-    # Only the outer runs of a cell can continue in another cell. The number of a cell's last run
-    # tells how many runs began after its first, so the outer runs suffice to number all of them.
-    history = Window.partitionBy(key).orderBy("_cell", "_run")
-    runs_begun = F.when(F.col("_run") == 1, F.col("_starts")).otherwise(F.col("_run") - 1)
-    outer = _with_run_start(pieces.where("_outer"), state, history).withColumns(
-        {
-            "run_no": F.sum(runs_begun).over(history),
-            "next_start": F.coalesce("next_start", F.lead("run_start").over(history)),
-            "_has_inner": or_zero(F.lead("_run").over(history)) > 2,
-        }
-    )
-    stitched = outer.groupBy(key, "run_no", state).agg(
-        F.min_by("run_start", "_cell").alias("run_start"),
-        F.max_by("next_start", "_cell").alias("next_start"),
-        F.sum("run_length").alias("run_length"),
-    )
-    first_runs = outer.where("_has_inner").select(key, "_cell", "run_no")
-    inner = lookup(pieces.where(~F.col("_outer")), first_runs, [key, "_cell"]).withColumn(
-        "run_no", F.col("run_no") + F.col("_run") - 1
-    )
-    return stitched.union(inner.select(stitched.columns))
+    found = for_each_history(events.select(key, serial, state, time), [key], runs)
+    return found.select(key, "run_no", state, "run_start", "next_start", "run_length")

@@ -1,14 +1,18 @@
-"""Tell the few keys that are too big for one task from all the others.
+"""Work through each key's history in order, even where one key is too big for one task.
 
-Work on a key's whole history takes one shuffle, while the same work cut into time cells takes
-several. Operators use this split so that only the hot keys pay for the cells.
+A window over a key takes one shuffle, but puts all its rows in one task. The few hot keys are
+therefore told from the others, and only they pay for a parallel sort.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coursetally.functions.columns import ColumnOrName
+from coursetally.operators import ordering
+
 # A key with no more rows than this session setting is never treated as hot.
 HOT_KEY_ROWS_SETTING = "spark.coursetally.hotKeyRows"
 _HOT_KEY_ROWS = 2_000
@@ -17,15 +21,53 @@ _BUCKETS = 2**16
 _ONE_IN = 10_000
 
 
-def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A condition that is true for all rows of the hot keys; it depends on the key columns alone.
+def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, partitioned by key, and those of hot keys if there are any.
 
-    Any other key is small, or has at most one in 10,000 of the rows. Rows are counted by hash
-    bucket, which bounds both the shuffle and the list that is collected. The ordinary keys that
-    share a bucket with a hot one count as hot too.
+    An ordinary key is small, or has at most one in 10,000 of the rows. Rows are counted by hash
+    bucket, which bounds both the shuffle and the list that is collected; keys that share a bucket
+    with a hot one count as hot too.
     """
     least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > least).collect())
     fair_size = sum(sizes.values()) / _ONE_IN
-    return bucket.isin([number for number, size in sizes.items() if size > fair_size])
+    hot_buckets = [number for number, size in sizes.items() if size > fair_size]
+    is_hot = bucket.isin(hot_buckets)
+    return rows.where(~is_hot).repartition(*key), rows.where(is_hot) if hot_buckets else None
+
+
+@dataclass(frozen=True)
+class History:
+    """Ordered passes over each key's rows: in one task per key, or `sliced` over many."""
+
+    key: Sequence[str]
+    sliced: bool
+
+    def with_previous(
+        self, rows: DataFrame, value: ColumnOrName, order: Sequence[ColumnOrName], name: str
+    ) -> DataFrame:
+        """Add the last non-null `value` before each row."""
+        if self.sliced:
+            return ordering.with_previous(rows, value, order, name, self.key)
+        return rows.withColumn(name, F.last(value, ignorenulls=True).over(self._rows_up_to(-1, order)))
+
+    def with_running_total(
+        self, rows: DataFrame, value: str, order: Sequence[ColumnOrName], name: str
+    ) -> DataFrame:
+        """Add the total of the non-null column `value` up to each row."""
+        if self.sliced:
+            return ordering.with_running_total(rows, value, order, name, self.key)
+        return rows.withColumn(name, F.sum(value).over(self._rows_up_to(0, order)))
+
+    def _rows_up_to(self, offset: int, order: Sequence[ColumnOrName]) -> WindowSpec:
+        return ordering.by_key(*self.key).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
+
+
+def for_each_history(
+    rows: DataFrame, key: Sequence[str], work: Callable[[DataFrame, History], DataFrame]
+) -> DataFrame:
+    """Apply `work` to the ordinary keys and to the hot ones, each with the passes that suit them."""
+    ordinary, hot = split_hot_keys(rows, key)
+    result = work(ordinary, History(key, sliced=False))
+    return result if hot is None else result.union(work(hot, History(key, sliced=True)))

@@ -11,7 +11,7 @@ from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.graph import page_rank
 from coursetally.operators.joins import lookup
 from coursetally.operators.sequences import consecutive_pairs
-from coursetally.operators.skew import hot_key_filter
+from coursetally.operators.skew import split_hot_keys
 from coursetally.operators.spans import cell_spans, with_chain_number
 from coursetally.plans.traffic.audience import signed_in
 
@@ -23,14 +23,17 @@ def visit_sessions(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
     A pause of more than `gap` starts a new session.
     """
-    timed = signed_in(visits).select("user_id", "visit_time", "viewed_page")
-    hot = hot_key_filter(timed, ["user_id"])
-    return _ordinary_sessions(timed.where(~hot), gap).union(_hot_sessions(timed.where(hot), gap))
+    # Users are sorted by their hash first, which is much quicker than by ids that begin alike.
+    user_hash = F.xxhash64("user_id").alias("user_hash")
+    timed = signed_in(visits).select(user_hash, "user_id", "visit_time", "viewed_page")
+    ordinary, hot = split_hot_keys(timed, ["user_id"])
+    sessions = _ordinary_sessions(ordinary, gap)
+    return sessions if hot is None else sessions.union(_hot_sessions(hot, gap))
 
 
 def _ordinary_sessions(timed: DataFrame, gap: timedelta) -> DataFrame:
     """Sessions in one shuffle, with each user's visits in one task."""
-    history = Window.partitionBy("user_id").orderBy("visit_time")
+    history = Window.partitionBy("user_hash", "user_id").orderBy("visit_time")
     pause = F.col("visit_time") - F.lag("visit_time").over(history)
     marked = timed.withColumn("starts", F.when(pause <= F.lit(gap), 0).otherwise(1))
     return _summarise(marked.withColumn("session_no", F.sum("starts").over(history)))
@@ -52,10 +55,11 @@ def _hot_sessions(timed: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _summarise(numbered: DataFrame) -> DataFrame:
-    pages = numbered.groupBy("user_id", "session_no", "viewed_page").agg(
+    session = ["user_hash", "user_id", "session_no"]
+    pages = numbered.groupBy(*session, "viewed_page").agg(
         F.min("visit_time").alias("first"), F.max("visit_time").alias("last"), F.count("*").alias("n")
     )
-    return pages.groupBy("user_id", "session_no").agg(
+    sessions = pages.groupBy(*session).agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         F.sum("n").alias("n_visits"),
@@ -63,14 +67,14 @@ def _summarise(numbered: DataFrame) -> DataFrame:
         F.min(nulls_last_key("first", "viewed_page"))["viewed_page"].alias("entry_page"),
         F.max(nulls_last_key("last", "viewed_page"))["viewed_page"].alias("exit_page"),
     )
+    return sessions.drop("user_hash")
 
 
 def page_moves(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often (`weight`) users go from page `source` straight to another page, `target`."""
     views = signed_in(visits).where(filled("viewed_page"))
-    distinct_views = views.select("user_id", "visit_time", "viewed_page").distinct()
     return (
-        consecutive_pairs(distinct_views, "user_id", "visit_time", ["viewed_page"], gap)
+        consecutive_pairs(views, "user_id", "visit_time", ["viewed_page"], gap)
         .select(F.col("earlier.viewed_page").alias("source"), F.col("later.viewed_page").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
-from coursetally.functions.money import or_zero
 from coursetally.functions.times import day_of
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.joins import lookup

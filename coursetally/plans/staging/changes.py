@@ -41,7 +41,7 @@ def status_history(changes: DataFrame) -> DataFrame:
     """One row per stretch in which an order kept its payment status; DELETED is a status too."""
     state = F.when(is_delete(), "DELETED").otherwise(F.col("payment_status")).alias("state")
     states = changes.where(filled("order_id")).select("order_id", "change_id", state, "changed_at")
-    return state_runs(states.distinct(), "order_id", "change_id", "state", "changed_at").select(
+    return state_runs(states, "order_id", "change_id", "state", "changed_at").select(
         "order_id",
         F.col("run_no").cast("int").alias("version_no"),
         "state",

@@ -14,7 +14,6 @@ from coursetally.functions.times import (
     HOUR,
     WEEK,
     day_of,
-    hour_start,
     iso_weekday,
     units_between,
     wall_clock,

@@ -26,7 +26,8 @@ def test_pairs_equal_brute_force_whoever_counts_as_busy(spark, spread_out, rule,
     ]
     rows = [(name, member) for name, members in sets.items() for member in members]
     assert expected
-    assert_rows(overlapping_sets(spark.createDataFrame(rows, "set int, member int"), rule, busy_above), expected)
+    memberships = spark.createDataFrame(rows, "set int, member int")
+    assert_rows(overlapping_sets(memberships, rule, busy_above), expected)
 
 
 @pytest.mark.parametrize("rule", RULES, ids=["count", "both", "share"])

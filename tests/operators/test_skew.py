@@ -1,18 +1,30 @@
 from pyspark.sql import functions as F
 
-from coursetally.operators.skew import hot_key_filter
+from coursetally.operators.skew import for_each_history, split_hot_keys
+from tests.support import executed_plan
+
+
+def numbered(rows, history):
+    return history.with_running_total(rows, "one", ["one"], "n")
 
 
 def test_hot_keys_are_found_whole_and_null_is_a_key_too(spark):
     third = F.col("id") % 3
     key = F.when(third == 0, "shared").when(third == 1, F.col("id").cast("string"))
-    rows = spark.range(30_000).select(key.alias("key"))
-    hot = hot_key_filter(rows, ["key"])
-    found = dict(rows.where(hot).groupBy("key").count().collect())
+    ordinary, hot = split_hot_keys(spark.range(30_000).select(key.alias("key")), ["key"])
+    found = dict(hot.groupBy("key").count().collect())
     assert found["shared"] == found[None] == 10_000
-    assert rows.where(~hot).count() == 30_000 - sum(found.values()) > 9_990
+    assert ordinary.count() == 30_000 - sum(found.values()) > 9_990
+
+
+def test_even_keys_take_one_shuffle(spark):
+    rows = spark.range(30_000).select((F.col("id") % 100).alias("key"), F.lit(1).alias("one"))
+    assert executed_plan(for_each_history(rows, ["key"], numbered)).count("Exchange") == 1
 
 
-def test_even_keys_are_not_hot(spark):
-    rows = spark.range(30_000).select((F.col("id") % 100).alias("key"))
-    assert rows.where(hot_key_filter(rows, ["key"])).isEmpty()
+def test_copies_of_one_row_are_spread_over_the_tasks(spark, spread_out):
+    copies = spark.range(0, 16_000, 1, 16).select(F.lit("shared").alias("key"), F.lit(1).alias("one"))
+    result = for_each_history(copies, ["key"], numbered).select("n", F.spark_partition_id().alias("task"))
+    rows = result.collect()
+    assert sorted(row.n for row in rows) == list(range(1, 16_001))
+    assert len({row.task for row in rows}) >= 4

@@ -1,4 +1,4 @@
-"""The operators that work in time cells, against brute force over whole histories."""
+"""The operators that cut histories into pieces, against brute force over whole histories."""
 
 import itertools
 import random
@@ -15,6 +15,7 @@ from tests.support import assert_rows
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 MINUTE = timedelta(minutes=1)
+EVENING = datetime(2026, 3, 7, 22)
 SCHEMA = "key string, at timestamp_ntz, serial bigint, tag string"
 
 
@@ -23,7 +24,7 @@ def make_events(seed, count):
     return [
         (
             rng.choice(["hot"] * 5 + ["a", "b", "c"]),
-            datetime(2026, 3, 7, 22) + rng.randrange(600) * MINUTE + timedelta(microseconds=rng.choice([0, 0, 1])),
+            EVENING + timedelta(minutes=rng.randrange(600), microseconds=rng.choice([0, 0, 1])),
             serial,
             rng.choice(["x", "x", "x", "y", None]),
         )
@@ -46,12 +47,16 @@ def questions(spark):
     return spark.createDataFrame(QUESTIONS, "key string, asked timestamp_ntz")
 
 
+@pytest.fixture(params=["0", "100", "1000000"], ids=["all_hot", "one_hot", "none_hot"])
+def any_keys_hot(request, configure):
+    configure({HOT_KEY_ROWS_SETTING: request.param})
+
+
 def in_reach(key, asked, reach):
     return [event for event in HISTORIES.get(key, []) if asked and asked - reach <= event[0] <= asked]
 
 
-@pytest.mark.parametrize("cell", [MINUTE, 45 * MINUTE, 5000 * MINUTE])
-def test_pairs_do_not_depend_on_the_cell(events, cell):
+def test_pairs_do_not_depend_on_the_slices(events, any_keys_hot):
     gap = 10 * MINUTE
     expected = [
         (key, earlier[1], later[1])
@@ -59,12 +64,11 @@ def test_pairs_do_not_depend_on_the_cell(events, cell):
         for earlier, later in itertools.pairwise(history)
         if later[0] - earlier[0] <= gap
     ]
-    pairs = consecutive_pairs(events, "key", "at", ["serial"], gap, cell)
+    pairs = consecutive_pairs(events, "key", "at", ["serial"], gap)
     assert_rows(pairs.select("key", "earlier.serial", "later.serial"), expected)
 
 
-@pytest.mark.parametrize("cell_size", [1, 4, 25, 10**6])
-def test_runs_do_not_depend_on_the_cell(events, cell_size):
+def test_runs_do_not_depend_on_the_slices_or_on_copies(events, any_keys_hot):
     expected = []
     for key, history in HISTORIES.items():
         ordered = sorted(history, key=lambda event: event[1])
@@ -72,21 +76,26 @@ def test_runs_do_not_depend_on_the_cell(events, cell_size):
         ends = [run[0][0] for run in runs[1:]] + [None]
         for number, (run, end) in enumerate(zip(runs, ends), 1):
             expected.append((key, number, run[0][2], run[0][0], end, len(run)))
-    assert_rows(state_runs(events, "key", "serial", "tag", "at", cell_size), expected)
+    assert_rows(state_runs(events.union(events), "key", "serial", "tag", "at"), expected)
 
 
-@pytest.mark.parametrize("hot_above", ["0", "150"])
-@pytest.mark.parametrize("cell", [3 * MINUTE, 60 * MINUTE])
-def test_latest_event_is_found_across_cells(events, questions, configure, cell, hot_above):
-    configure({HOT_KEY_ROWS_SETTING: hot_above})
+def test_latest_event_is_found_across_slices(events, questions, any_keys_hot):
     reach, expected = 20 * MINUTE, []
     for key, asked in QUESTIONS:
         found = sorted(in_reach(key, asked, reach), key=lambda e: (asked - e[0], e[2] is None, e[2]))
         expected.append((key, asked, *((found[0][0], found[0][2]) if found else (None, None))))
-    joined = join_latest_event(questions, events.drop("serial"), ["key"], "asked", "at", reach, cell)
+    joined = join_latest_event(questions, events.drop("serial"), ["key"], "asked", "at", reach)
     assert_rows(joined, expected)
 
 
+def test_one_event_answers_questions_many_slices_later(spark, any_keys_hot):
+    at = EVENTS[0][1]
+    event = spark.createDataFrame([("hot", at)], "key string, at timestamp_ntz")
+    copies = spark.createDataFrame([("hot", at + MINUTE)] * 400, "key string, asked timestamp_ntz")
+    joined = join_latest_event(copies, event, ["key"], "asked", "at", MINUTE)
+    assert_rows(joined, [("hot", at + MINUTE, at)] * 400)
+
+
 def test_recent_events_include_both_ends(events, questions):
     reach, expected = 7 * MINUTE, []
     for key, asked in QUESTIONS:
