@@ -33,6 +33,9 @@ REPORTS = [
     if function.__module__ == module.__name__ and not name.startswith("_")
 ]
 
+# Jobs keep their tables in the cluster's metastore, or else in one that Spark makes in this folder.
+_LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -61,7 +64,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def _add_command(group, function: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(function)
-    parser = group.add_parser(function.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+    name = function.__name__.replace("_", "-")
+    parser = group.add_parser(name, help=text.splitlines()[0], description=text)
     parser.set_defaults(function=function)
     for parameter in _parameters(function):
         _add_option(parser, parameter)
@@ -102,4 +106,5 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    run_command(build_session(), options)
+    settings = _LASTING_CATALOG if options.function in COMMANDS else {}
+    run_command(build_session(settings=settings), options)

@@ -50,7 +50,10 @@ def text_fields(text: Column, keys: Sequence[str]) -> Column:
 
 
 def outline(text: Column) -> Column:
-    """A text with the same `member_types`. Flat objects that differ only in values share it."""
+    """A text with the same `member_types`, in which strings are emptied and numbers cut to a digit.
+
+    Most messages of a topic share one of a few outlines.
+    """
     up_to_value = rf'\G([^"]*+{_STRING}{_COLON})'
     string_or_number = rf'(?:("){_STRING_BODY}"|(?=-?+([0-9])){_NUMBER}(?={_SPACE}[,}}]))'
     return F.regexp_replace(text, up_to_value + string_or_number, "$1$2$2$3")

@@ -4,7 +4,8 @@
 around daylight-saving changes. The expressions here never do.
 """
 
-from datetime import date, datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +22,13 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. `lit` fails before the year 1000, and a mistyped date in the data may lie there."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def day_or_today(day: date | None) -> Column:
-    return F.current_date() if day is None else F.lit(day)
+    return F.current_date() if day is None else calendar_day(day)
 
 
 def time_or_now(moment: datetime | None) -> Column:
@@ -84,5 +90,8 @@ def hour_start(moment: ColumnOrName) -> Column:
 
 def within_days(moment: ColumnOrName, first: date, last: date) -> Column:
     """True for timestamps on the days from `first` to `last`, in a form a scan can push down."""
-    moment = as_column(moment)
-    return (moment >= wall_clock(first)) & (moment < wall_clock(last + DAY))
+    return as_column(moment).between(wall_clock(first), wall_clock(datetime.combine(last, time.max)))
+
+
+def on_days(day: ColumnOrName, days: Iterable[date]) -> Column:
+    return as_column(day).isin([calendar_day(wanted) for wanted in days])

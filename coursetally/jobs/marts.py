@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursetally.functions.columns import any_of
-from coursetally.functions.times import DAY, wall_clock
+from coursetally.functions.times import DAY, calendar_day, wall_clock
 from coursetally.jobs.extracts import land, sold_on
 from coursetally.operators.evaluation import cached
 from coursetally.operators.joins import lookup
@@ -89,8 +89,9 @@ def daily_refresh(
 def _in_months(orders: DataFrame, months: Collection[Period]) -> DataFrame:
     """The payments of some months, selected by date ranges that reach the source's scan."""
     day = F.col("sale_date")
-    ranges = (day.between(first, F.last_day(F.lit(first))) if first else day.isNull() for first in months)
-    return orders.where(any_of(ranges))
+    firsts = [calendar_day(first) for first in months if first is not None]
+    dated = any_of(day.between(first, F.last_day(first)) for first in firsts)
+    return orders.where(dated | day.isNull() if None in months else dated)
 
 
 def _restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
-from coursetally.functions.times import day_of, hour_start, within_days
+from coursetally.functions.times import day_of, hour_start, on_days, within_days
 from coursetally.plans.sketches.reach import course_reach, daily_audience_sketches
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Partitioning, PeriodTable
@@ -34,7 +34,7 @@ def refresh_hourly_traffic(visits: DataFrame, delivery: str, hourly: str, visito
     if days:
         touched = touched.where(within_days("hour_start", min(days), max(days)))
     recounted = (
-        touched.where(day_of("hour_start").isin(days))
+        touched.where(on_days(day_of("hour_start"), days))
         .groupBy("hour_start")
         .agg(F.sum("views").alias("total_views"), F.count_distinct("user_id").alias("unique_users"))
     )

@@ -97,7 +97,10 @@ def write_mart_csv(mart: DataFrame, path: str) -> None:
 
 
 def read_mart_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read mart files, failing on any broken record. Without a schema, types are detected."""
+    """Read mart files, failing on any broken record. Without a schema, types are detected.
+
+    A value may hold a line break, so files are read in parallel but a single file is not split.
+    """
     # A bare empty field is null either way; with a null marker set, a quoted one stays empty text.
     reader = spark.read.options(
         **_MART_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0null\0"

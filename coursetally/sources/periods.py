@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursetally.functions.columns import ColumnOrName
-from coursetally.functions.times import DAY, day_of, month_start
+from coursetally.functions.times import DAY, day_of, month_start, on_days
 from coursetally.operators.joins import lookup
 from coursetally.session import shuffle_partitions
 from coursetally.sources.warehouse import (
@@ -67,7 +67,7 @@ class Partitioning:
 
     def among(self, periods: Collection[Period]) -> Column:
         """A filter on the partition column, which prunes all other periods from a scan."""
-        dated = F.col(self.column).isin([period for period in periods if period is not None])
+        dated = on_days(self.column, set(periods) - {None})
         return dated | F.col(self.column).isNull() if None in periods else dated
 
     def arrange(self, rows: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Live sessions, and purchases matched to the views that led to them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
-from coursetally.functions.times import DAY, HOUR
+from coursetally.functions.times import DAY, HOUR, wall_clock
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.spans import cell_spans, merge_spans
 from coursetally.plans.journeys.conversion import (
@@ -41,7 +41,7 @@ def maintain_sessions(
         sessions = PeriodTable(batch.spark, table, by_end, arrived.toDF(*SESSION_COLUMNS).schema)
         if batch.is_applied_to(sessions):
             return
-        reached = by_end.periods_in(batch.rows, F.col("visit_time") - slack)
+        reached = by_end.widen(by_end.periods_in(batch.rows, "visit_time"), before=gap)
         if not reached:
             return
         recent = sessions.read([end for end in sessions.stored_periods() if end >= min(reached)])
@@ -83,8 +83,8 @@ def match_views_to_purchases(
     views = DeliveryLog(f"{table}_views", by_view)
     bought = DeliveryLog(f"{table}_purchases", by_purchase)
     seen = signed_in(visits).select("user_id", "visit_time", "viewed_page")
-    viewed_at = F.col("visit_time")
-    affected_times = F.explode(F.array("created_at", viewed_at, viewed_at + F.lit(reach)))
+    reached = F.least(F.col("visit_time"), wall_clock(datetime.max - reach)) + F.lit(reach)
+    affected_times = F.explode(F.array("created_at", "visit_time", F.when(filled("visit_time"), reached)))
 
     def match(batch: Batch) -> None:
         views.store(course_views(batch.rows.select(seen.columns), catalog), batch.label)

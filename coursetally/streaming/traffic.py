@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
-from coursetally.functions.times import HOUR, cell_start, hour_start, time_cell, wall_clock
+from coursetally.functions.times import HOUR, cell_start, hour_start, on_days, time_cell, wall_clock
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.schemas import DEVICE_HOURS
 from coursetally.sources.deliveries import DeliveryLog
@@ -102,9 +102,11 @@ def close_open_hours(spark: SparkSession, table: str) -> None:
         open_hours.replace_all(waiting.where("false"), {_CLOSED_UP_TO: str(last_hour)})
 
 
-def _period_starts(step_start: Column, length: timedelta, step: timedelta) -> Column:
-    """One row for each sliding period that covers a step."""
-    return F.explode(F.array(*(step_start - F.lit(back * step) for back in range(length // step))))
+def _in_periods(steps: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
+    """Each row once for every sliding period that covers its step and starts inside the calendar."""
+    starts = F.array(*(F.col("step_start") - F.lit(back * step) for back in range(length // step)))
+    covered = steps.withColumn("period_start", F.explode(starts))
+    return covered.where(F.col("period_start") >= wall_clock(datetime.min))
 
 
 def maintain_trending_pages(
@@ -124,22 +126,20 @@ def maintain_trending_pages(
     if length % step:
         raise ValueError(f"A period of {length} is not a whole number of steps of {step}")
     by_step, by_period = Partitioning("step_start", grain), Partitioning("period_start", grain)
-    starts = _period_starts(F.col("step_start"), length, step).alias("period_start")
     best_first = Window.partitionBy("period_start").orderBy(F.desc("n_views"), "viewed_page")
 
     def rank(batch: Batch) -> None:
         counts = PeriodTable(batch.spark, f"{table}_counts", by_step, batch.rows.schema)
-        touched = by_period.periods_in(batch.rows.select("step_start").distinct(), starts)
+        touched = by_period.periods_in(_in_periods(batch.rows.select("step_start").distinct(), length, step))
         if not batch.is_applied_to(counts):
             both = counts.read(touched).union(batch.rows).groupBy("step_start", "viewed_page")
             counts.replace(touched, both.agg(F.sum("n_views").alias("n_views")), batch.marks)
 
         # A page has at most one row per step. Shuffled now, the rows move before they multiply.
+        steps = counts.read(by_step.widen(touched, after=length)).repartition("viewed_page")
         top = (
-            counts.read(by_step.widen(touched, after=length))
-            .repartition("viewed_page")
-            .select(starts, "viewed_page", "n_views")
-            .where(by_period.period_of("period_start").isin(touched))
+            _in_periods(steps, length, step)
+            .where(on_days(by_period.period_of("period_start"), touched))
             .groupBy("period_start", "viewed_page")
             .agg(F.sum("n_views").alias("n_views"))
             .withColumn("position", F.row_number().over(best_first))

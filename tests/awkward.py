@@ -106,6 +106,10 @@ class _Maker:
     def order(self) -> tuple:
         return *self.sale(), self.mostly(self.moment())
 
+    def foreign_order(self, key: int, amount: float | None) -> tuple:
+        customer, status = self.mostly(-key), self.pick(["F", "P", "f", None])
+        return key, customer, status, amount, self.mostly(self.moment()), "1-URGENT"
+
     def visit(self) -> tuple:
         at = self.moment()
         delay = timedelta(minutes=self.pick([0, 0, 0, 30, 60, 90, 120, 4000, -300]))
@@ -125,7 +129,8 @@ class _Maker:
             fields |= self.pick([{"price": "1,0"}, {"sale_date": "2026-02-30"}, {"order_id": 7}])
         if not self.mostly(True):
             fields |= self.pick([{"gift": True}, {"tags": ["}"]}, {"coupon": {"price": "free"}}])
-        return self.moment(), self.mostly(json.dumps(fields, default=str).encode()) or self.pick(BROKEN_PAYLOADS)
+        payload = self.mostly(json.dumps(fields, default=str).encode())
+        return self.moment(), payload or self.pick(BROKEN_PAYLOADS)
 
     def line(self, values: tuple) -> str:
         def field(value) -> str:
@@ -134,7 +139,8 @@ class _Maker:
             return '"' + text.replace('"', '""') + '"' if quoted else text
 
         line = ",".join(map(field, values))
-        return self.mostly(line) or self.pick(["", " ", line + ",", line.rpartition(",")[0] + ',"open', "x,y"])
+        broken = ["", " ", line + ",", line.rpartition(",")[0] + ',"open', "x,y"]
+        return self.mostly(line) or self.pick(broken)
 
     def files(self, header: list[str], make) -> list[tuple]:
         heading, lines = ",".join(header), []
@@ -166,10 +172,7 @@ class _Maker:
             "revenue_targets": [
                 (course, month.year, month.month, self.money()) for course in LISTED for month in months
             ],
-            "orders": [
-                (key, self.mostly(-key), self.pick(["F", "P", "f", None]), amount, self.mostly(self.moment()), "1-URGENT")
-                for key, amount in enumerate(amounts * 3)
-            ],
+            "orders": [self.foreign_order(key, amount) for key, amount in enumerate(amounts * 3)],
         }
 
 

@@ -9,7 +9,11 @@ from coursetally.functions import times
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_wall_clock_arithmetic_ignores_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
-    moments = [datetime(2026, 3, 8, 2, 44, 59, 999999), datetime(2025, 11, 2, 1, 30), datetime(1969, 12, 31, 23, 59)]
+    moments = [
+        datetime(2026, 3, 8, 2, 44, 59, 999999),
+        datetime(2025, 11, 2, 1, 30),
+        datetime(1969, 12, 31, 23, 59),
+    ]
     quarter = timedelta(minutes=15)
     rows = spark.createDataFrame([(moment,) for moment in moments], "at timestamp_ntz").select(
         "at",

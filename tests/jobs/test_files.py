@@ -63,11 +63,13 @@ def test_course_analytics_writes_seven_daily_columns_and_the_ranking(spark, path
         "2026-01-02,2026,1,A,1,10.00,10.00",
         "2026-01-09,2026,1,A,1,20.50,30.50",
     ]
-    assert written(arguments[2])[1:] == ["B,500.00,1,500.0,1", '"C, ""live""",100.00,1,100.0,2', "A,30.50,2,15.25,3"]
+    ranking = ["B,500.00,1,500.0,1", '"C, ""live""",100.00,1,100.0,2', "A,30.50,2,15.25,3"]
+    assert written(arguments[2])[1:] == ranking
 
 
 @pytest.mark.parametrize(
-    ("orders", "strict", "error"), [("absent", False, FileNotFoundError), ("orders_csv", True, MalformedInputError)]
+    ("orders", "strict", "error"),
+    [("absent", False, FileNotFoundError), ("orders_csv", True, MalformedInputError)],
 )
 def test_a_refused_run_writes_nothing(spark, paths, tmp_path, orders, strict, error):
     with pytest.raises(error):
@@ -77,10 +79,13 @@ def test_a_refused_run_writes_nothing(spark, paths, tmp_path, orders, strict, er
 
 @pytest.mark.parametrize(
     ("stage", "name", "mended"),
-    [(files.stage_sales_files, "orders_csv", ORDERS_CSV), (files.stage_visit_files, "visits_csv", VISITS_CSV)],
+    [
+        (files.stage_sales_files, "orders_csv", ORDERS_CSV),
+        (files.stage_visit_files, "visits_csv", VISITS_CSV),
+    ],
     ids=["orders", "visits"],
 )
-def test_staging_a_mended_file_replaces_the_table_and_the_quarantine(spark, space, paths, stage, name, mended):
+def test_a_mended_file_replaces_the_table_and_the_quarantine(spark, space, paths, stage, name, mended):
     source, quarantine = paths(name, "quarantine")
     stage(spark, source, space.table("staged"), quarantine)
     assert spark.read.parquet(f"{quarantine}/*").count() == 1

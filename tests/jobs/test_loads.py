@@ -74,6 +74,7 @@ def test_appending_twice_continues_the_ids_and_keeps_the_stored_files(spark, spa
 
     loads.append_activity(inbox, log, rejects)
     assert stored_files < set(spark.table(log).inputFiles())
-    just_now = spark.table(log).where("logged_at BETWEEN localtimestamp() - INTERVAL 2 HOURS AND localtimestamp()")
+    recently = "logged_at BETWEEN localtimestamp() - INTERVAL 2 HOURS AND localtimestamp()"
+    just_now = spark.table(log).where(recently)
     assert [row.log_id for row in just_now.collect()] == [4]
     assert_rows(spark.table(rejects).select("inbox_seq", "reason"), [(5, "too_long")] * 2)

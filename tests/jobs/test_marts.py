@@ -57,7 +57,9 @@ def test_the_nightly_job_repairs_one_month_wherever_it_stops(spark, space, shop)
     before, ranking = files_of(spark, shop.mart), space.table("ranking")
 
     run_with_interruptions(
-        lambda: marts.daily_refresh(spark, shop.source, space.path("landing"), shop.mart, ranking, date(2026, 1, 16))
+        lambda: marts.daily_refresh(
+            spark, shop.source, space.path("landing"), shop.mart, ranking, date(2026, 1, 16)
+        )
     )
     assert_rows(marts.read_mart(spark, shop.mart), sales_mart(settled))
     assert_rows(read_table(spark, ranking), popularity_mart(daily_sales(settled)))
@@ -67,7 +69,9 @@ def test_the_nightly_job_repairs_one_month_wherever_it_stops(spark, space, shop)
 def test_a_failed_extract_stops_the_nightly_job(spark, space, shop):
     before = files_of(spark, shop.mart)
     with pytest.raises(AnalysisException):
-        marts.daily_refresh(spark, space.table("absent"), space.path("landing"), shop.mart, space.table("ranking"))
+        marts.daily_refresh(
+            spark, space.table("absent"), space.path("landing"), shop.mart, space.table("ranking")
+        )
     assert files_of(spark, shop.mart) == before
     assert not spark.catalog.tableExists(space.table("ranking"))
 
@@ -88,6 +92,14 @@ def test_a_backfill_keeps_its_marks_when_it_is_repeated(spark, space, shop):
     assert rewritten(before, files_of(spark, shop.mart)) == {"2026-01-01", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_a_backfill_takes_placeholder_dates(spark, space, shop):
+    first, last = "O12,U7,A,5,COMPLETED,0001-01-01,2026-03-01", "O13,U7,A,5,COMPLETED,9999-12-31,2026-03-01"
+    everything = clean_orders(spark).union(frame_of(spark, ORDERS, f"{first}\n{last}"))
+    replace_table(everything, shop.source)
+    marts.backfill_late_sales(spark, shop.source, shop.mart, space.table("log"), datetime(2026, 3, 1))
+    assert_rows(marts.read_mart(spark, shop.mart), sales_mart(everything))
+
+
 def test_an_audit_names_each_way_in_which_the_mart_is_out_of_date(spark, shop):
     assert marts.audit_mart(spark, shop.source, shop.mart).isEmpty()
     late = frame_of(spark, ORDERS, "O12,U7,A,5,COMPLETED,2026-01-01 \n O13,U7,,,COMPLETED")
@@ -133,7 +145,8 @@ def test_an_export_leaves_no_stale_dates(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     marts.export_by_date(sales_mart(clean_orders(spark)), str(tmp_path))
     marts.export_by_date(sales_mart(dirty_orders(spark)), str(tmp_path))
-    assert {path.name for path in tmp_path.glob("sale_date=*")} == {"sale_date=2026-03-01", "sale_date=2026-03-02"}
+    folders = {path.name for path in tmp_path.glob("sale_date=*")}
+    assert folders == {"sale_date=2026-03-01", "sale_date=2026-03-02"}
 
 
 def test_an_extract_replaces_only_its_own_folder(spark, shop, tmp_path):
@@ -154,7 +167,12 @@ def test_a_model_build_keeps_violations_and_replaces_everything(spark, space, sh
     assert_rows(report.groupBy("status").count(), [("built", 2), ("fail", 4)])
     assert_rows(
         spark.table(space.table(models.VIOLATIONS)).select("test", "order_id"),
-        [("unique_order_id", "O20"), ("not_null_order_id", None), ("not_null_course_id", "O21"), ("not_null_price", "O22")],
+        [
+            ("unique_order_id", "O20"),
+            ("not_null_order_id", None),
+            ("not_null_course_id", "O21"),
+            ("not_null_price", "O22"),
+        ],
     )
     report = models.build_sales_models(spark, shop.source, space.database)
     assert_rows(report.select("status", "n_rows"), [("built", 11), ("built", 7), *[("pass", 0)] * 4])

@@ -33,8 +33,16 @@ def test_a_late_delivery_recounts_only_its_days(spark, space):
     assert_rows(read_period_table(spark, hourly), expected)
 
 
+def test_a_delivery_may_hold_placeholder_times(spark, space):
+    visits = frame_of(spark, VISITS, "C1,U1,0001-01-01 00:00:00 \n C2,U1,9999-12-31 23:59:59")
+    traffic.refresh_hourly_traffic(visits, "first", space.table("hourly"), space.table("visitors"))
+    expected = [(datetime.min, 1, 1), (datetime(9999, 12, 31, 23), 1, 1)]
+    assert_rows(read_period_table(spark, space.table("hourly")), expected)
+
+
 def test_a_viewer_in_two_deliveries_is_reached_once(spark, space):
-    catalog, table = spark.createDataFrame([("A", "/a")], ["course_id", "detail_page"]), space.table("sketches")
+    catalog = spark.createDataFrame([("A", "/a")], ["course_id", "detail_page"])
+    table = space.table("sketches")
     late = frame_of(spark, VISITS, LATE_VISITS)
     for label, visits in [("first", few_visits(spark)), ("second", late), ("second", late)]:
         traffic.store_audience_sketches(visits, catalog, label, table)

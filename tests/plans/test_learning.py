@@ -66,13 +66,15 @@ def test_month_end_forecast_beats_the_run_rate(spark, history):
 def test_steady_sales_are_forecast_exactly(spark, as_of):
     days = F.explode(F.sequence(F.lit(date(2026, 1, 1)), F.lit(date(2026, 3, 31))))
     orders = clean_orders(spark).where("order_id = 'O01'").withColumn("sale_date", days)
-    assert forecasts.month_end_revenue(orders, as_of).first().forecast_revenue == pytest.approx(3100, rel=1e-3)
+    forecast = forecasts.month_end_revenue(orders, as_of).first()
+    assert forecast.forecast_revenue == pytest.approx(3100, rel=1e-3)
 
 
 def test_every_hour_gets_a_forecast_and_last_weeks_count(spark, folder):
     actual, start = Counter(dict(sql_rows(CLOCK_HOUR_TRAFFIC, folder))), datetime(2026, 6, 1)
     rows = queries.hourly_traffic_forecast(spark, folder).collect()
-    expected = [(start + timedelta(hours=n), actual[start + timedelta(hours=n % 168 - 168)]) for n in range(672)]
+    hours = [start + timedelta(hours=n) for n in range(672)]
+    expected = [(hour, actual[hours[n % 168] - timedelta(weeks=1)]) for n, hour in enumerate(hours)]
     assert_rows([row[:2] for row in rows], expected)
     assert all(0 <= row.forecast_visits < math.inf for row in rows)
 
@@ -96,7 +98,8 @@ def test_traffic_forecast_follows_growth_and_ignores_a_campaign(spark):
 
 def test_every_viewer_gets_a_segment(spark, folder):
     counts, rows = hour_counts(folder), queries.viewer_time_segments(spark, folder).collect()
-    assert_rows([row[:3] for row in rows], [(user, int(n.sum()), int(n.argmax())) for user, n in counts.items()])
+    expected = [(user, int(n.sum()), int(n.argmax())) for user, n in counts.items()]
+    assert_rows([row[:3] for row in rows], expected)
     segment_of = {}
     for user, n_visits, _, segment in rows:
         assert segment in range(4)
@@ -109,7 +112,8 @@ def test_segments_are_tight_and_settled(spark, history):
     labels = np.array([row.segment for row in rows])
     means = np.array([profiles[labels == segment].mean(axis=0) for segment in range(4)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
-    assert distances[np.arange(len(rows)), labels].sum() <= 0.87 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    overall_spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert distances[np.arange(len(rows)), labels].sum() <= 0.87 * overall_spread
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
 
 

@@ -68,6 +68,7 @@ def test_heavy_hitters_equal_exact_counts(spark, folder):
 
 def test_a_value_right_at_the_threshold_is_found_in_a_long_tail(spark):
     number = F.col("id")
-    user = F.when(number % 200 == 0, "heavy").when(number % 201 == 1, "almost").otherwise(number.cast("string"))
+    frequent = F.when(number % 200 == 0, "heavy").when(number % 201 == 1, "almost")
+    user = frequent.otherwise(number.cast("string"))
     visits = spark.range(0, 100_000, 1, 16).select(user.alias("user_id"))
     assert_rows(distributions.heavy_hitters(visits, {"user": "user_id"}), [("user", "heavy", 500)])

@@ -52,7 +52,8 @@ def test_payments_held_as_text_are_typed(spark):
 
 def test_a_foreign_layout_is_all_parameters(spark):
     columns = ["number", "who", "item", "paid", "state", "day"]
-    foreign = spark.createDataFrame([(1, 2, 3, 0.125, "ok", "2026-01-02"), (4, 5, 6, -2.675, "?", None)], columns)
+    rows = [(1, 2, 3, 0.125, "ok", "2026-01-02"), (4, 5, 6, -2.675, "?", None)]
+    foreign = spark.createDataFrame(rows, columns)
     layout = ForeignLayout(*columns, {"ok": "COMPLETED"}, "FAILED", order_prefix="o-", user_prefix="")
     staged = stage_foreign_orders(foreign, layout).drop("sale_date", "sale_month")
     expected = [

@@ -44,7 +44,8 @@ def test_every_data_line_is_a_row_or_a_reject(spark, tmp_path):
 
 
 def test_columns_are_found_by_name(spark, tmp_path):
-    lines = ['viewed_page,extra,"device",visit_time,user_id,connection_id', ",x, MOBILE,2026-03-08 02:30:00,NA,C1"]
+    header = 'viewed_page,extra,"device",visit_time,user_id,connection_id'
+    lines = [header, ",x, MOBILE,2026-03-08 02:30:00,NA,C1"]
     assert_rows(deliver(spark, tmp_path, shuffled=lines).rows, [ROW])
 
 
@@ -74,7 +75,8 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_mart_files_keep_any_text(spark, space):
-    texts = [None, "", " padded ", 'a, "b"', "back\\slash", 'end\\",', "two\nlines", "cr\rlf\r\n", "NA", "#", "서예"]
+    quoted = ['a, "b"', 'end\\",', "two\nlines", "cr\rlf\r\n"]
+    texts = [None, "", " padded ", "back\\slash", "NA", "#", "서예", *quoted]
     mart = spark.createDataFrame([(text, n) for n, text in enumerate(texts)], "course_id string, n int")
     write_mart_csv(mart.coalesce(2), space.path("mart"))
     assert_rows(read_mart_csv(spark, space.path("mart"), mart.schema), mart)

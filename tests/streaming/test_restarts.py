@@ -82,14 +82,16 @@ def test_publishing_resumes_and_a_new_subscriber_replays(spark, space, shop, awk
 
     feed, newcomer = space.path("feed"), StreamRun(space.path("newcomer"))
     events.follow_orders(topic.subscribe(spark), newcomer, "parquet", {"path": feed}).awaitTermination()
-    assert_rows(spark.read.parquet(feed).select("order_id", "course_id"), source.select("order_id", "course_id"))
+    columns = ["order_id", "course_id"]
+    assert_rows(spark.read.parquet(feed).select(columns), source.select(columns))
 
 
 def test_every_message_ends_up_once_in_the_table_or_the_quarantine(shop):
     shop.play("sale_messages", lambda rows: events.append_events(rows, shop.table, shop.quarantine, shop.run))
     shop.assert_stored(sql.APPENDED_EVENTS)
     loaded = {row.msg_offset for row in shop.stored().collect()}
-    assert_rows(shop.set_aside().drop("reason"), [row for row in TABLES["sale_messages"] if row[0] not in loaded])
+    others = [row for row in TABLES["sale_messages"] if row[0] not in loaded]
+    assert_rows(shop.set_aside().drop("reason"), others)
 
 
 def test_resent_events_are_remembered_across_restarts(shop):
@@ -111,7 +113,8 @@ def test_the_mart_equals_one_batch_build(shop):
 
 def test_a_late_sale_rewrites_only_its_month_and_a_lost_checkpoint_is_refused(spark, space, shop):
     def catch_up(run):
-        events.maintain_mart(shop.follow("sale_messages"), shop.table, shop.quarantine, run).awaitTermination()
+        messages = shop.follow("sale_messages")
+        events.maintain_mart(messages, shop.table, shop.quarantine, run).awaitTermination()
 
     shop.deliver("sale_messages", [sale(1, "2026-01-31"), sale(2, "2026-02-01")])
     catch_up(shop.run)
@@ -153,7 +156,8 @@ def test_closed_hours_add_up_with_the_quarantine(spark, shop):
     )
     traffic.close_open_hours(spark, shop.table)
     shop.assert_stored(sql.CLOSED_HOUR_TRAFFIC)
-    assert sum(row.total_visits for row in shop.stored().collect()) + shop.set_aside().count() == len(in_order)
+    counted = sum(row.total_visits for row in shop.stored().collect())
+    assert counted + shop.set_aside().count() == len(in_order)
 
 
 def test_an_hour_is_published_when_its_wait_is_over_and_never_revised(spark, shop):
@@ -190,7 +194,8 @@ def test_a_late_visit_joins_two_sessions_and_leaves_other_days_alone(spark, shop
 def test_views_and_purchases_match_whichever_comes_first(spark, shop, awkward_folder):
     def start(visits):
         catalog = load(spark, awkward_folder, "course_catalog")
-        return journeys.match_views_to_purchases(visits, shop.follow("course_orders"), catalog, shop.table, shop.run)
+        payments = shop.follow("course_orders")
+        return journeys.match_views_to_purchases(visits, payments, catalog, shop.table, shop.run)
 
     shop.deliver("course_orders", TABLES["course_orders"][::2])
     shop.play("user_connections", start)
