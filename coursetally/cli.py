@@ -5,6 +5,7 @@ Every job and query is a function of a session; its other parameters become its
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import UnionType
@@ -106,5 +107,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("coursetally").setLevel(logging.INFO)
     settings = _LASTING_CATALOG if options.function in COMMANDS else {}
     run_command(build_session(settings=settings), options)

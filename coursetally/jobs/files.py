@@ -1,12 +1,15 @@
 """Jobs that start from the raw CSV deliveries of payments and visits.
 
-A missing input stops a job before it writes anything. Malformed lines go to a Parquet quarantine
-with their file name and the reason; with `strict` the first one stops the job instead.
+A missing input stops a job before it writes anything, and so do paths that overlap. Malformed lines
+go to a Parquet quarantine with their file name and the reason; with `strict` the first one stops
+the job instead.
 """
 
 from collections.abc import Mapping
+from itertools import permutations
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from coursetally.operators.evaluation import cached
 from coursetally.plans.sales import mart
@@ -19,6 +22,13 @@ from coursetally.sources.csv_files import Delivery, read_delivery, write_mart_cs
 from coursetally.sources.warehouse import replace_table
 
 
+def _require_apart(*paths: str) -> None:
+    """Outputs are replaced whole, so none may hold an input or another output, or lie inside one."""
+    for inner, outer in permutations(paths, 2):
+        if PurePosixPath(inner).is_relative_to(outer):
+            raise ValueError(f"{inner} lies in {outer}; inputs and outputs need paths of their own")
+
+
 def _screen(deliveries: Mapping[str, Delivery], quarantine: str, strict: bool) -> None:
     """Replace each delivery's folder in the quarantine by its malformed lines."""
     if strict:
@@ -29,14 +39,11 @@ def _screen(deliveries: Mapping[str, Delivery], quarantine: str, strict: bool) -
         rejects.write.mode("overwrite").parquet(f"{quarantine}/{name}")
 
 
-def _write_series(rows: DataFrame, path: str) -> None:
-    write_mart_csv(rows.orderBy(mart.series_order()), path)
-
-
 def stage_sales_files(
     spark: SparkSession, orders_csv: str, table: str, quarantine: str, strict: bool = False
 ) -> None:
     """Replace a staging table by the typed payments of every status."""
+    _require_apart(orders_csv, quarantine)
     orders = read_delivery(spark, orders_csv, ORDERS)
     _screen({"orders": orders}, quarantine, strict)
     replace_table(stage_sales(orders.rows), table)
@@ -46,6 +53,7 @@ def stage_visit_files(
     spark: SparkSession, visits_csv: str, table: str, quarantine: str, strict: bool = False
 ) -> None:
     """Replace a staging table by the typed visits, each with its hour."""
+    _require_apart(visits_csv, quarantine)
     visits = read_delivery(spark, visits_csv, VISITS)
     _screen({"visits": visits}, quarantine, strict)
     replace_table(stage_visits(visits.rows), table)
@@ -61,12 +69,13 @@ def traffic_and_sales(
     strict: bool = False,
 ) -> None:
     """Write the hourly traffic mart, busiest hour first, and the month-to-date mart, as CSV."""
+    _require_apart(visits_csv, orders_csv, traffic_out, sales_out, quarantine)
     visits = read_delivery(spark, visits_csv, VISITS)
     orders = read_delivery(spark, orders_csv, ORDERS)
     _screen({"visits": visits, "orders": orders}, quarantine, strict)
     traffic = busiest_first(hourly_traffic(visits.rows), "total_visits", "visit_hour")
     write_mart_csv(traffic.orderBy("position").drop("position"), traffic_out)
-    _write_series(mart.sales_mart(orders.rows), sales_out)
+    write_mart_csv(mart.ordered_month_to_date(mart.daily_sales(orders.rows)), sales_out)
 
 
 def course_analytics(
@@ -78,8 +87,9 @@ def course_analytics(
     strict: bool = False,
 ) -> None:
     """Write daily sales with month-to-date revenue, and the popularity ranking, as CSV."""
+    _require_apart(orders_csv, daily_out, popularity_out, quarantine)
     orders = read_delivery(spark, orders_csv, ORDERS)
     _screen({"orders": orders}, quarantine, strict)
     with cached(mart.daily_sales(orders.rows)) as daily:
-        _write_series(mart.month_to_date(daily).drop("mtd_cumulative_sales_count"), daily_out)
+        write_mart_csv(mart.ordered_month_to_date(daily).drop("mtd_cumulative_sales_count"), daily_out)
         write_mart_csv(popularity_mart(daily), popularity_out)

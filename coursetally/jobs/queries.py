@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursetally.functions.times import DAY
 from coursetally.jobs import extracts, loads, marts, models, traffic
-from coursetally.plans.sales.mart import sales_mart, sales_trend, series_order
+from coursetally.plans.sales.mart import daily_sales, ordered_month_to_date, sales_mart, sales_trend
 from coursetally.plans.staging.sales import stage_sales
 from coursetally.report_dates import RECENT_START, REPORT_DATE, REPORT_START
 from coursetally.schemas import SALES_MART
@@ -65,7 +65,7 @@ def date_partitioned_mart(
 def mart_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after a trip through headed CSV files."""
     path = Workspace.create(spark).path("mart_csv")
-    write_mart_csv(sales_mart(load(spark, data_dir, "course_orders")).orderBy(series_order()), path)
+    write_mart_csv(ordered_month_to_date(daily_sales(load(spark, data_dir, "course_orders"))), path)
     return read_mart_csv(spark, path, SALES_MART)
 
 

@@ -93,6 +93,12 @@ def series_order() -> list[Column]:
     return [F.asc_nulls_last("course_id"), F.asc_nulls_last("sale_date")]
 
 
+def ordered_month_to_date(daily: DataFrame) -> DataFrame:
+    """`month_to_date` in `series_order`. One shuffle by course serves the totals and the sort."""
+    by_course = daily.repartitionByRange(F.asc_nulls_last("course_id"))
+    return month_to_date(by_course).sortWithinPartitions(series_order())
+
+
 def sales_trend(mart: DataFrame, start: date, as_of: date | None = None) -> DataFrame:
     """Each course's revenue curve in a date range, numbered by course and date.
 

@@ -1,5 +1,6 @@
 """Append-only catalog tables in which storing the same delivery twice is harmless."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from coursetally.sources.periods import Partitioning, Period
 from coursetally.sources.warehouse import create_table, partitioned_table_properties, read_table
 
+logger = logging.getLogger(__name__)
+
 DELIVERY = "delivery"
 
 
@@ -30,6 +33,7 @@ class DeliveryLog:
     def store(self, rows: DataFrame, label: str) -> None:
         if not label:
             raise ValueError("A delivery needs a label")
+        logger.info("Storing delivery %s in %s", label, self.name)
         arranged = self.partitioning.arrange(rows) if self.partitioning else rows
         labelled = arranged.withColumn(DELIVERY, F.lit(label))
         spark = rows.sparkSession

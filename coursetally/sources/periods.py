@@ -1,6 +1,7 @@
 """Catalog tables partitioned by day or month, of which a job replaces a few periods at a time."""
 
 import json
+import logging
 import math
 from calendar import monthrange
 from collections.abc import Collection, Mapping, Sequence
@@ -24,6 +25,8 @@ from coursetally.sources.warehouse import (
     sql_pairs,
 )
 
+logger = logging.getLogger(__name__)
+
 Grain = Literal["day", "month"]
 Period = date | None
 
@@ -113,8 +116,10 @@ class PeriodTable:
         state = json.loads(properties.get(_STATE, "{}"))
         self.marks: dict[str, str] = state.get("marks", {})
         if "publish" in state:
+            logger.warning("Completing an interrupted write to %s", name)
             self._publish(_decode(state["publish"]))
         elif "first_load" in state:
+            logger.warning("Undoing an interrupted first load of %s", name)
             self._sql("MSCK REPAIR TABLE IDENTIFIER(:name)")
             self._clear(self.stored_periods())
             self._record()
@@ -184,6 +189,7 @@ class PeriodTable:
 
     def _load_first(self, rows: DataFrame, marks: Mapping[str, str] | None = None) -> None:
         """Fill an empty table directly; if this is cut short, the next opening empties it again."""
+        logger.info("Filling %s", self.name)
         self._record(first_load=True)
         self.overwrite(rows)
         self._record(marks)
@@ -191,6 +197,7 @@ class PeriodTable:
     def _stage_and_publish(
         self, periods: Collection[Period], rows: DataFrame, marks: Mapping[str, str] | None = None
     ) -> None:
+        logger.info("Replacing %d %s(s) of %s", len(periods), self.partitioning.grain, self.name)
         replace_table(self.partitioning.arrange(rows), self._pending)
         self._record(marks, publish=_encode(periods))
         self._publish(periods)

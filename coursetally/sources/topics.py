@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coursetally.schemas import MESSAGES
+from coursetally.session import shuffle_partitions
 
 
 class Topic(Protocol):
@@ -42,7 +43,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        # Without `minPartitions`, one task would decode all of a busy Kafka partition.
+        tasks = str(shuffle_partitions(spark))
+        options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def writer(self, payloads: DataFrame) -> DataStreamWriter:

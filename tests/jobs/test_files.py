@@ -93,3 +93,10 @@ def test_a_mended_file_replaces_the_table_and_the_quarantine(spark, space, paths
     stage(spark, source, space.table("staged"), quarantine, strict=True)
     assert spark.read.parquet(f"{quarantine}/*").isEmpty()
     assert spark.table(space.table("staged")).count() == len(mended.splitlines()) - 1
+
+
+@pytest.mark.parametrize("daily", ["", "orders_csv", "popularity", "quarantine/orders"])
+def test_an_output_may_not_replace_an_input_or_another_output(spark, paths, tmp_path, daily):
+    with pytest.raises(ValueError, match="paths of their own"):
+        files.course_analytics(spark, *paths("orders_csv", daily, "popularity", "quarantine"))
+    assert {path.name for path in tmp_path.iterdir()} == {"orders_csv", "visits_csv"}

@@ -136,3 +136,10 @@ def test_copies_and_later_cancellations_leave_the_net_revenue(spark):
         """,
     )
     assert_rows(revenue.net_revenue(orders), [("A", date(2026, 3, 1), 3, Decimal(226), 1, Decimal(106))])
+
+
+def test_the_ordered_mart_needs_no_shuffle_of_its_own(spark, awkward_folder, spread_out):
+    daily = queries.daily_course_sales(spark, awkward_folder)
+    ordered = mart.ordered_month_to_date(daily)
+    assert rows_of(ordered) == rows_of(mart.month_to_date(daily).orderBy(mart.series_order()))
+    assert executed_plan(ordered).count("Exchange") == 2
