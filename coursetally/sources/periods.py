@@ -209,11 +209,12 @@ class PeriodTable:
         self._record()
 
     def _clear(self, periods: Collection[Period]) -> None:
-        """Empty some periods: an overwrite leaves alone those for which it has no rows."""
+        """Empty those of some periods that hold rows; an overwrite skips any that it has none for."""
         if not periods:
             return
-        nothing = ", ".join("NULL" for _ in self.read().columns)
-        for period in periods:
+        stale = self.read(periods)
+        nothing = ", ".join("NULL" for _ in stale.columns)
+        for period in self.partitioning.periods_in(stale):
             value = "NULL" if period is None else f"'{period}'"
             self._sql(
                 f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.partitioning.column} = {value})"

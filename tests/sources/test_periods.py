@@ -41,6 +41,14 @@ def test_periods_left_without_rows_are_emptied(table):
     assert_rows(table.read(), ROWS[:2])
 
 
+def test_periods_that_are_empty_already_are_not_written_again(spark, table):
+    table.replace([FEBRUARY], table.read().where("false"))
+    before = files_of(spark, table.name)
+    table.replace([FEBRUARY, MARCH], table.read().where("false"))
+    assert files_of(spark, table.name) == before
+    assert MARCH not in table.stored_periods()
+
+
 def test_replacing_everything_leaves_nothing_stale(spark, table):
     table.replace_all(spark.createDataFrame([(MARCH, 9)], "day date, n int"))
     assert_rows(read_period_table(spark, table.name), [(MARCH, 9)])

@@ -132,6 +132,15 @@ def test_order_state_ignores_arrival_order(shop):
     shop.assert_stored(sql.ORDER_STATE)
 
 
+def test_order_state_is_kept_on_disk_without_changing_the_session(spark, shop):
+    shop.deliver("order_changes", TABLES["order_changes"][:5])
+    query = orders.maintain_order_state(shop.follow("order_changes"), shop.table, shop.run)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert not any("stateStore" in key for key in spark.conf.getAll)
+
+
 def test_the_leaderboard_takes_sales_back(shop):
     shop.play("sale_messages", lambda rows: orders.maintain_leaderboard(rows, shop.table, shop.run))
     shop.assert_stored(sql.LEADERBOARD)
