@@ -31,8 +31,8 @@ _COLON = f"{_SPACE}:{_SPACE}"
 # Valid JSON never holds this character, so it can stand between values.
 _SEPARATOR = "\x1f"
 
-# In a message nested deeper than this, values other than strings keep the parser's spelling.
-_VERBATIM_DEPTH = 32
+# Cuts valid JSON into pieces: a key takes its colon along, and a closing mark the space before it.
+_PIECE = rf'{_STRING}(?:{_COLON})?+|{_SPACE}[,\]}}]|[\[{{]|[-+.\w]++|\s++'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -140,19 +140,32 @@ def _parse_object(text: Column, shape: T.StructType | T.MapType) -> Column:
 
 def _as_written(text: Column, key: str, parsed_value: Column) -> Column:
     """A parsed value as it is spelled in `text`, which is searched only if the two might differ."""
-    value = _value_pattern(_VERBATIM_DEPTH)
-    member = f"{_SPACE}(?:{_key_pattern(key)}{_COLON}({value})|{_STRING}{_COLON}{value}){_SPACE},?"
-    token = F.regexp_extract(text, rf"\A{_SPACE}\{{(?:{member})*+\}}", 1)
     maybe_respelled = parsed_value.rlike(r'\A(?:[\[{"]|-?[0-9]++\.|0\z)')
-    return F.when(maybe_respelled & token.rlike(r'\A[^"]'), token).otherwise(parsed_value)
+    spelling = let(F.regexp_extract_all(text, F.lit(_PIECE), 0), lambda pieces: _last_value(pieces, key))
+    unless_string = let(spelling, lambda value: F.when(~value.startswith('"'), value))
+    return F.coalesce(F.when(maybe_respelled, unless_string), parsed_value)
+
+
+def _last_value(pieces: Column, key: str) -> Column:
+    """The spelling of a top-level key's last value, however deep the object is nested."""
+
+    def step(walk: Column, piece: Column) -> Column:
+        mark, place, on_top = F.right(piece, F.lit(1)), walk["place"] + 1, walk["depth"] == 1
+        is_key = on_top & piece.rlike(rf"\A{_key_pattern(key)}{_COLON}")
+        ends_value = on_top & mark.isin(",", "}") & (walk["end"] < walk["start"])
+        descent = F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
+        return F.struct(
+            place.alias("place"),
+            (walk["depth"] + descent).alias("depth"),
+            F.when(is_key, place + 1).otherwise(walk["start"]).alias("start"),
+            F.when(ends_value, place).otherwise(walk["end"]).alias("end"),
+        )
 
+    def cut_out(walk: Column) -> Column:
+        return F.array_join(F.slice(pieces, walk["start"], walk["end"] - walk["start"]), "")
 
-def _value_pattern(depth: int) -> str:
-    """Matches one value of a text that is already known to be valid JSON."""
-    nested = string = r'"(?:[^"\\]++|\\.)*+"'
-    for _ in range(depth):
-        nested = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    return rf"(?:[-+.\w]++|{nested})"
+    origin = F.expr("named_struct('place', 0, 'depth', 0, 'start', 1, 'end', 1)")
+    return F.aggregate(pieces, origin, step, cut_out)
 
 
 def _key_pattern(key: str) -> str:

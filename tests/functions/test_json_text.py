@@ -24,7 +24,12 @@ HANDMADE = [
     '{"memo": "' + r"\"A" * 50_000 + '", "price": 1.50}',
     '{"memo": "' + r"\"" * 50_000,
     "{" + '"id": 1, ' * 50_000 + '"id": 2}',
-    '{"memo": ' + "[" * 200 + "]" * 200 + ', "price": 1.25}',
+    *(
+        '{"id": %s, "memo": %s, "price": %s}' % (number, '[{"price": ' * pairs + "7.0" + "}]" * pairs, number)
+        for number in ("12345678.90", "1e2", "1.500")
+        for pairs in (0, 17, 250)
+    ),
+    '{"price": ' + "[ " * 500 + "1.50" + "]" * 500 + " }",
 ]
 
 
