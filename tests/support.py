@@ -16,19 +16,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_SPARK_TYPES = {
+    "BLOB": "binary",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB query over the Parquet tables in a folder."""
+def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's type names, and the rows of a DuckDB query over a folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -63,7 +72,7 @@ def assert_rows(actual, expected) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, set(frame.dtypes) ^ set(columns)
     assert_rows(frame, rows)
 
 
@@ -126,7 +135,7 @@ def _stop_after(n_writes: int):
     with pytest.MonkeyPatch.context() as patch:
         for name in ("insertInto", "saveAsTable", "parquet"):
             patch.setattr(DataFrameWriter, name, counted(getattr(DataFrameWriter, name), lambda _: True))
-        patch.setattr(SparkSession, "sql", counted(SparkSession.sql, re.compile("ALTER|INSERT").match))
+        patch.setattr(SparkSession, "sql", counted(SparkSession.sql, re.compile("ALTER|INSERT|DROP").match))
         yield
 
 
