@@ -1,11 +1,13 @@
 """Exact search for pairs of sets with many members in common.
 
 Pairing up all sets of every member is quadratic in the member that belongs to the most sets, such
-as a shared account that has seen the whole catalog. Prefix filtering (Chaudhuri, Ganti and Kaushik,
-"A Primitive Operator for Similarity Joins in Data Cleaning", 2006) avoids that without losing a
-pair: a set that needs k common members can hold back its k - 1 busiest, because one of the others
-must then be common too. Held members produce no pairs. They are only looked up afterwards, for the
-pairs that can still qualify.
+as a shared account that has seen the whole catalog. Positional filtering (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008) avoids that without losing a pair. Take each
+set's members from the rarest to the busiest, and call a member's `reach` the number of members from
+it on. Two sets have no more in common than the reach of their first common member in either.
+
+A busy member's sets are therefore grouped by size and reach, and only groups that could meet the
+rule are paired up. What this skips is looked up afterwards, for the pairs that can still qualify.
 """
 
 from dataclasses import dataclass
@@ -18,8 +20,7 @@ from coursetally.functions.money import or_zero
 from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 
-# The pairs of one busy member are spread over at most this many tasks.
-_MAX_SALTS = 256
+_PAIR = ["set_a", "set_b", "size_a", "size_b"]
 
 
 @dataclass(frozen=True)
@@ -38,47 +39,60 @@ class OverlapRule:
 
 
 def _describe(memberships: DataFrame, rule: OverlapRule, busy_above: int) -> DataFrame:
-    """Add each member's `degree`, and each set's `size` and what it holds back.
+    """Add each member's `degree` and `reach`, and each set's `size` and the length of its `tail`.
 
-    A set holds back its `n_held` members of degree `held_from` or more. They are chosen from a
-    histogram of degrees, which is small even for a set that has most of the members.
+    The tail holds the members that are far cheaper to look up than to pair up. All others are given
+    the whole set as their reach, so they are never skipped. Reaches come from a histogram of
+    degrees, which is small even for a set that has most of the members.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    weighted = lookup(memberships, degrees, ["member"])
-    busy_degree = F.when(F.col("degree") > busy_above, F.col("degree")).alias("degree")
+    level = F.when(F.col("degree") > busy_above, F.col("degree")).otherwise(0)
+    weighted = lookup(memberships, degrees, ["member"]).withColumn("level", level)
     per_set = Window.partitionBy("set")
-    histogram = weighted.groupBy("set", busy_degree).count().withColumns(
-        {
-            "size": F.sum("count").over(per_set),
-            "busiest": F.sum("count").over(per_set.orderBy(F.desc_nulls_last("degree"))),
-        }
+    as_busy = F.sum("count").over(per_set.orderBy(F.desc("level")))
+    histogram = (
+        weighted.groupBy("set", "level")
+        .count()
+        .withColumn("reach", F.when(F.col("level") > busy_above * as_busy, as_busy))
+        .withColumns({"size": F.sum("count").over(per_set), "tail": or_zero(F.max("reach").over(per_set))})
     )
-    can_hold = F.col("degree").isNotNull() & ~rule.holds(F.col("busiest"), F.col("size"))
-    sets = histogram.groupBy("set", "size").agg(
-        F.min(F.when(can_hold, F.col("degree"))).alias("held_from"),
-        or_zero(F.max(F.when(can_hold, F.col("busiest")))).alias("n_held"),
+    return (
+        lookup(weighted, histogram, ["set", "level"])
+        .where((F.col("degree") > 1) & (F.col("size") >= rule.min_common))
+        .select("set", "member", "degree", "size", "tail", F.coalesce("reach", "size").alias("reach"))
     )
-    described = lookup(weighted, sets, ["set"])
-    return described.where((F.col("degree") > 1) & (F.col("size") >= rule.min_common))
 
 
-def _count_open_members(open_rows: DataFrame, rule: OverlapRule, busy_above: int) -> DataFrame:
-    """Per pair of sets of compatible size, the common members that neither holds back."""
-    traits = ("set", "size", "held_from", "n_held")
-    salts = F.least(F.ceil(F.col("degree") / busy_above), F.lit(_MAX_SALTS))
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "member"})
+
 
-    def side(suffix: str, salt: Column) -> DataFrame:
-        named = (F.col(trait).alias(f"{trait}_{suffix}") for trait in traits)
-        return open_rows.select("member", salt.alias("salt"), *named)
+def _pairs_by_group(rows: DataFrame, within_reach: Column) -> DataFrame:
+    """The pairs of each member's sets that are within reach, without building any other.
 
-    one_salt = F.pmod(F.xxhash64("set"), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    A large group is salted, so that its pairs are spread over many tasks.
+    """
+    group = ["member", "size", "reach"]
+    groups = rows.groupBy(group).agg(F.ceil(F.sqrt(F.count("*"))).alias("salts"))
+    meetings = _side(groups, "a").join(_side(groups, "b"), "member").where(within_reach)
+    guests = lookup(_side(rows, "a"), meetings, ["member", "size_a", "reach_a"])
+    guests = guests.withColumn("salt_b", F.explode(F.sequence(F.lit(0), F.col("salts_b") - 1)))
+    hosts = lookup(rows, groups, group).withColumn("salt", F.pmod(F.xxhash64("set"), "salts"))
+    return guests.join(_side(hosts.drop("salts"), "b"), ["member", "size_b", "reach_b", "salt_b"])
+
+
+def _count_within_reach(described: DataFrame, rule: OverlapRule, busy_above: int) -> DataFrame:
+    """The pairs that can qualify, with the common members `counted` that are within reach in both."""
+    within_reach = rule.holds_for_pair(F.least("reach_a", "reach_b"))
+    quiet = described.where(F.col("degree") <= busy_above)
+    busy = described.where((F.col("degree") > busy_above) & rule.holds(F.col("reach"), F.col("size")))
+    pairs = _side(quiet, "a").join(_side(quiet, "b"), "member").where(within_reach)
     return (
-        side("a", one_salt)
-        .join(side("b", every_salt), ["member", "salt"])
-        .where((F.col("set_a") < F.col("set_b")) & rule.holds_for_pair(F.least("size_a", "size_b")))
-        .groupBy(*(f"{trait}_{suffix}" for suffix in "ab" for trait in traits))
+        pairs.union(_pairs_by_group(busy, within_reach).select(pairs.columns))
+        .where(F.col("set_a") < F.col("set_b"))
+        .groupBy(*_PAIR, F.greatest("tail_a", "tail_b").alias("most_skipped"))
         .agg(F.count("*").alias("counted"))
+        .where(rule.holds_for_pair(F.col("counted") + F.col("most_skipped")))
     )
 
 
@@ -86,36 +100,22 @@ def overlapping_sets(memberships: DataFrame, rule: OverlapRule, busy_above: int
     """All pairs of sets that meet `rule`, from distinct non-null (`set`, `member`) rows.
 
     Returns `set_a` < `set_b`, `size_a`, `size_b` and `common`. Members of at most `busy_above` sets
-    are cheaper to pair up than to look up, and are never held back; the result does not depend on
-    that number. `memberships` is read several times, so it should be stored.
+    are simply paired up; the result does not depend on that number. `memberships` is read several
+    times, so it should be stored.
     """
     described = materialize(_describe(memberships, rule, busy_above))
-    is_held = F.coalesce(F.col("degree") >= F.col("held_from"), F.lit(False))
-
-    # The set that holds back from the lower degree holds every common member not yet counted.
-    a_holds = F.col("held_from_a").eqNullSafe(F.least("held_from_a", "held_from_b"))
-
-    def pick(if_a_holds: str, otherwise: str) -> Column:
-        return F.when(a_holds, F.col(if_a_holds)).otherwise(F.col(otherwise))
-
-    pair = ["set_a", "set_b", "size_a", "size_b"]
-    candidates = (
-        _count_open_members(described.where(~is_held), rule, busy_above)
-        .where(rule.holds_for_pair(F.col("counted") + pick("n_held_a", "n_held_b")))
-        .select(
-            *pair,
-            "counted",
-            pick("set_a", "set_b").alias("holder"),
-            pick("set_b", "set_a").alias("partner"),
-        )
-    )
-    held = described.where(is_held).select(F.col("set").alias("holder"), "member")
-    busy = described.where(F.col("degree") > busy_above).select(
-        F.col("set").alias("partner"), "member", F.lit(True).alias("found")
-    )
-    looked_up = lookup(lookup(candidates, held, ["holder"], "left"), busy, ["partner", "member"], "left")
+    busy = described.where(F.col("degree") > busy_above)
+    tails = busy.where(F.col("reach") <= F.col("tail")).select(F.col("set").alias("own"), "member", "reach")
+    partners = busy.select(F.col("set").alias("other"), "member", F.col("reach").alias("other_reach"))
+
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("own", "other")
+    asking = _count_within_reach(described, rule, busy_above).select("*", both_ways)
+    looked_up = lookup(lookup(asking, tails, ["own"], "left"), partners, ["other", "member"], "left")
+    # A member that is out of reach in both sets is found from either side, and counts from the first.
+    skipped_here = F.col("other_reach").isNotNull() & ~rule.holds_for_pair(F.col("reach"))
+    once = rule.holds_for_pair(F.col("other_reach")) | (F.col("own") < F.col("other"))
     return (
-        looked_up.groupBy(*pair)
-        .agg((F.max("counted") + F.count("found")).alias("common"))
+        looked_up.groupBy(*_PAIR)
+        .agg((F.max("counted") + F.count_if(skipped_here & once)).alias("common"))
         .where(rule.holds_for_pair(F.col("common")))
     )

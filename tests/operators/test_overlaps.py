@@ -38,3 +38,13 @@ def test_a_member_of_every_set_is_counted_but_never_paired_up(spark, rule):
     rows = spark.range(100_000).select(F.col("id").alias("set"), F.explode(members).alias("member"))
     found = overlapping_sets(rows, rule).groupBy(F.col("set_b") - F.col("set_a"), "common").count()
     assert_rows(found, [(1, 4, 50_000)])
+
+
+@pytest.mark.parametrize(("rule", "n_shared", "n_own"), [(RULES[2], 1, 2), (RULES[1], 2, 6)])
+def test_small_sets_that_share_too_little_are_not_paired_up(spark, rule, n_shared, n_own):
+    """Only set 0, which has nothing but the shared members, is close enough to the others."""
+    shared = F.sequence(F.lit(-n_shared), F.lit(-1))
+    own = F.when(F.col("id") > 0, F.sequence(F.col("id") * 10 + 1, F.col("id") * 10 + n_own))
+    members = F.concat(shared, F.coalesce(own, F.array()))
+    rows = spark.range(100_000).select(F.col("id").alias("set"), F.explode(members).alias("member"))
+    assert_rows(overlapping_sets(rows, rule).groupBy("set_a", "common").count(), [(0, n_shared, 99_999)])
