@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.functions.money import or_zero, ratio, total_or_zero
-from coursetally.functions.times import DAY, WEEK, month_number, month_start, wall_clock
+from coursetally.functions.times import HOUR, month_number, month_start, time_cell, wall_clock
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.plans.staging.sales import completed
-from coursetally.plans.traffic.hours import HOURS_PER_DAY, HOURS_PER_WEEK, clock_hour_series
+from coursetally.plans.traffic.hours import HOURS_PER_DAY, HOURS_PER_WEEK
 
 _PACES = ["pace_so_far", "pace_recently", "pace_last_year"]
 
@@ -98,8 +98,8 @@ def _with_fit(hours: DataFrame, observed: Column) -> DataFrame:
     Hours in which `observed` is null are predicted but not learned from.
     """
     everything = Window.partitionBy()
-    same_weekday = Window.partitionBy(F.col("day") % 7)
-    same_hour = Window.partitionBy(F.col("slot") % HOURS_PER_WEEK)
+    same_weekday = Window.partitionBy(F.pmod("day", 7))
+    same_hour = Window.partitionBy(F.pmod("slot", HOURS_PER_WEEK))
     line = F.regr_intercept("relative", "week").over(everything) + F.col("week") * F.regr_slope(
         "relative", "week"
     ).over(everything)
@@ -113,31 +113,47 @@ def _with_fit(hours: DataFrame, observed: Column) -> DataFrame:
     )
 
 
-def hourly_traffic(
-    visits: DataFrame, start: date, weeks: int = 4, history_weeks: int = 52
-) -> DataFrame:
+def _hours_of_active_weeks(visits: DataFrame, start: date, weeks: int) -> DataFrame:
+    """`total_visits` in every hour of the weeks before `start` that had any, and of the `weeks` ahead.
+
+    `slot`, `day` and `week` count from `start`. The week just before it is always there.
+    """
+    slot = time_cell("visit_time", HOUR) - time_cell(wall_clock(start), HOUR)
+    counts = visits.where(F.col("visit_time") < wall_clock(start)).groupBy(slot.alias("slot")).count()
+    wanted = visits.sparkSession.range(-1, weeks, 1, 1).select(F.col("id") * HOURS_PER_WEEK, F.lit(None))
+    by_slot = F.collect_list(F.when(F.col("count") > 0, F.struct("slot", "count")))
+    first_slot = F.col("week") * HOURS_PER_WEEK
+    return (
+        counts.union(wanted)
+        .groupBy(F.floor(F.col("slot") / HOURS_PER_WEEK).alias("week"))
+        .agg(F.map_from_entries(by_slot).alias("counts"))
+        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + HOURS_PER_WEEK - 1)))
+        .select(
+            "week",
+            F.floor(F.col("slot") / HOURS_PER_DAY).alias("day"),
+            "slot",
+            (wall_clock(start) + F.lit(HOUR) * F.col("slot")).alias("hour_start"),
+            or_zero(F.col("counts")[F.col("slot")]).alias("total_visits"),
+        )
+    )
+
+
+def hourly_traffic(visits: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Expected visits in every clock hour of the `weeks` from `start`, beside last week's count.
 
     The model is fitted twice, the second time without the days that were far off the first fit, so
-    that a campaign or an outage does not leak into the weekly pattern. Visits are counted per hour
-    first; the fit then works on `history_weeks` of hours, whatever the size of the log.
+    that a campaign or an outage does not leak into the weekly pattern. All earlier visits are
+    counted per hour first, so the calendar bounds the rows of the fit, whatever the size of the log.
     """
-    known = visits.where(F.col("visit_time") < wall_clock(start))
-    series = clock_hour_series(known, start - history_weeks * WEEK, start + weeks * WEEK - DAY)
     count, day = F.col("total_visits"), F.col("day")
-    opening_day = F.min(F.when(count > 0, day)).over(Window.partitionBy())
-    hours = series.withColumns(
-        {
-            "day": F.floor(F.col("slot") / HOURS_PER_DAY),
-            "week": F.floor(F.col("slot") / HOURS_PER_WEEK) - history_weeks,
-        }
-    ).withColumn("history", F.when((day >= opening_day) & (F.col("week") < 0), count))
+    hours = _hours_of_active_weeks(visits, start, weeks)
+    hours = hours.withColumn("history", F.when(F.col("week") < 0, count))
 
     seen, expected = (F.sum(name).over(Window.partitionBy(day)) for name in ("history", "fitted"))
     far_off = F.abs(seen - expected) > F.greatest(expected / 2, 4 * F.sqrt(expected + 1))
     refitted = _with_fit(_with_fit(hours, F.col("history")), F.when(~far_off, F.col("history")))
 
-    same_hour = Window.partitionBy(F.col("slot") % HOURS_PER_WEEK)
+    same_hour = Window.partitionBy(F.pmod("slot", HOURS_PER_WEEK))
     last_week = F.max(F.when(F.col("week") == -1, count)).over(same_hour)
     return (
         refitted.withColumn("baseline_visits", last_week)

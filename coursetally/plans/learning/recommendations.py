@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 from coursetally.operators.ordering import with_position
-from coursetally.operators.overlaps import OverlapRule, overlapping_sets
+from coursetally.operators.skew import History, for_each_history
 from coursetally.plans.staging.sales import completed
 
 # Imagined buyers of nothing else; they keep a course with very few buyers from looking decisive.
 _PRIOR_BUYERS = 5
 
 
-def _rules(owned: DataFrame, min_common: int, min_confidence: float) -> DataFrame:
-    """Association rules: the share (`confidence`) of a course's buyers who bought `suggested`."""
+def _in_order_of_purchase(bought: DataFrame, history: History) -> DataFrame:
+    counted = bought.withColumn("one", F.lit(1))
+    return history.with_running_total(counted, "one", ["bought_on", "course_id"], "turn")
 
-    def rule(given: str, suggested: str):
-        # Decimals add up to the same score in any order, so that ties break the same in every run.
-        share = (F.col("common") / (F.col(f"size_{given}") + _PRIOR_BUYERS)).cast("decimal(7,6)")
-        return F.struct(
-            F.col(f"set_{given}").alias("set"),
-            F.col(f"set_{suggested}").alias("suggested"),
-            share.alias("confidence"),
-        )
 
-    pairs = overlapping_sets(owned, OverlapRule(min_common))
-    both_ways = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return both_ways.where(F.col("confidence") >= min_confidence)
+def _rules(owned: DataFrame, chart: DataFrame, span: int, n_rules: int, min_common: int) -> DataFrame:
+    """Each course's strongest rules: the share (`confidence`) of its buyers who bought `suggested` near it.
+
+    Near means within `span` purchases, so a buyer's pairs grow with their purchases, not their square.
+    """
+    later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + span)).alias("turn")
+    neighbours = owned.join(owned.select("member", later_turns, F.col("set").alias("near")), ["member", "turn"])
+    pairs = neighbours.select(F.stack(F.lit(2), "set", "near", "near", "set").alias("set", "suggested"))
+    common = pairs.groupBy("set", "suggested").agg(F.count("*").alias("common"))
+    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("common"), "suggested"))
+    strongest = common.where(F.col("common") >= min_common).withColumn("place", place)
+    # Decimals add up to the same score in any order, so that ties break the same in every run.
+    share = (F.col("common") / (F.col("count") + _PRIOR_BUYERS)).cast("decimal(7,6)").alias("confidence")
+    return lookup(strongest.where(F.col("place") <= n_rules), chart, ["set"]).select("set", "suggested", share)
 
 
 def _best_sellers(owned: DataFrame, k: int) -> DataFrame:
@@ -46,21 +50,24 @@ def _best_sellers(owned: DataFrame, k: int) -> DataFrame:
 
 
 def next_courses(
-    orders: DataFrame, before: date, k: int = 5, min_common: int = 3, min_confidence: float = 0.02
+    orders: DataFrame, before: date, k: int = 5, span: int = 5, n_rules: int = 20, min_common: int = 3
 ) -> DataFrame:
     """For everyone who bought something `before` a date, the best `k` courses they do not own.
 
     A course scores the summed confidence of the rules that lead to it from the user's courses. The
-    best sellers fill up short lists and break ties.
+    best sellers fill up short lists and break ties. Every purchase of every buyer is learned from
+    and scored, and the work is linear in their number.
     """
     history = completed(orders, "user_id", "course_id").where(F.col("sale_date") < before)
-    bought = materialize(history.select(F.col("user_id").alias("member"), "course_id").distinct())
+    by_buyer = history.groupBy(F.col("user_id").alias("member"), "course_id")
+    bought = materialize(by_buyer.agg(F.min("sale_date").alias("bought_on")))
     # From here on a course is known by its place among the best sellers.
     buyers = bought.groupBy("course_id").count()
     chart = materialize(with_position(buyers, [F.desc("count"), "course_id"], "set"))
-    owned = materialize(lookup(bought, chart, ["course_id"]).select("set", "member"))
+    in_turn = for_each_history(bought, ["member"], _in_order_of_purchase)
+    owned = materialize(lookup(in_turn, chart, ["course_id"]).select("set", "member", "turn"))
 
-    by_rule = lookup(owned, _rules(owned, min_common, min_confidence), ["set"]).drop("set")
+    by_rule = lookup(owned, _rules(owned, chart, span, n_rules, min_common), ["set"]).drop("set", "turn")
     vetoes = owned.select("member", F.col("set").alias("suggested"), F.lit(True).alias("owns"))
     best_first = Window.partitionBy("member").orderBy(F.desc_nulls_last("score"), "suggested")
     chosen = (

@@ -96,6 +96,14 @@ def test_traffic_forecast_follows_growth_and_ignores_a_campaign(spark):
     assert found == pytest.approx([200] * 7 + [205] * 7, rel=0.01)
 
 
+def test_traffic_forecast_learns_from_visits_of_any_age(spark):
+    noon = shift(F.lit(REPORT_MONTH), days=(-7 * F.col("id")).cast("int"), hours=12)
+    moment = F.when(F.col("id") > 100, shift(noon, hours=1)).otherwise(noon)
+    rows = forecasts.hourly_traffic(spark.range(1, 201).select(moment.alias("visit_time")), REPORT_MONTH, 1)
+    found = {row.hour_start.hour: row.forecast_visits for row in rows.where("forecast_visits > 0").collect()}
+    assert found == pytest.approx({12: 0.5, 13: 0.5})
+
+
 def test_every_viewer_gets_a_segment(spark, folder):
     counts, rows = hour_counts(folder), queries.viewer_time_segments(spark, folder).collect()
     expected = [(user, int(n.sum()), int(n.argmax())) for user, n in counts.items()]
@@ -140,6 +148,19 @@ def test_recommendations_beat_the_best_sellers(spark, history):
     assert len({user for user, _, course in rows if course in later.get(user, ())}) >= 1.25 * chart_hits
 
 
+def test_bulk_buyers_are_learned_from_without_pairing_up_their_courses(spark):
+    """Pairing up the 100,000 courses of each would take fifteen billion rows."""
+    bulk = spark.range(300_000).select(F.col("id") % 3, F.expr("id div 3"))
+    orders = bulk.union(spark.range(1).select(F.lit(9), F.lit(50_000))).toDF("user", "course").select(
+        F.col("user").cast("string").alias("user_id"),
+        F.format_string("%06d", "course").alias("course_id"),
+        F.lit("COMPLETED").alias("payment_status"),
+        F.lit(date(2026, 1, 1)).alias("sale_date"),
+    )
+    found = recommendations.next_courses(orders, REPORT_MONTH)
+    assert_rows(found, [("9", place, f"{49_994 + place:06}") for place in range(1, 6)])
+
+
 def test_every_visitor_gets_a_chance_of_buying(spark, folder):
     rows = queries.purchase_propensity(spark, folder).collect()
     recent = f"""SELECT user_id, count(*) FILTER (visit_time >= DATE '{PREVIOUS_MONTH}')
