@@ -65,7 +65,7 @@ def _along_links(links: DataFrame, state: DataFrame, has_hub: bool) -> DataFrame
     sources = state.withColumnRenamed("node", "source")
     if has_hub:
         return lookup(links, sources, ["source"])
-    return links.join(sources.hint("shuffle_hash"), "source")
+    return links.join(sources, "source")
 
 
 def _walk(scores: DataFrame, links: DataFrame, steps: int, has_hub: bool) -> DataFrame:

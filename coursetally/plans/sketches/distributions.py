@@ -10,25 +10,13 @@ from coursetally.plans.staging.sales import completed
 
 TRAFFIC_DIMENSIONS = {"user": "user_id", "page": "viewed_page"}
 
-# Spark's quantile sketch holds doubles, which tell all cents apart only below this price.
-_SKETCHABLE_PRICE = 10**13
 
+def price_quantiles(orders: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+    """Per course and `pct`, the price paid at that percentile.
 
-def price_quantiles(
-    orders: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), accuracy: int = 1000
-) -> DataFrame:
-    """Per course and `pct`, a price that was paid, at most 1 / `accuracy` off in rank."""
-    prices = completed(orders, "course_id", "price")
-    if prices.where(~F.col("price").between(-_SKETCHABLE_PRICE, _SKETCHABLE_PRICE)).isEmpty():
-        estimates = F.percentile_approx("price", [pct / 100 for pct in percents], accuracy)
-        quantiles = (
-            prices.groupBy("course_id")
-            .agg(F.count("*").alias("n"), estimates.alias("price"))
-            .withColumn("pct", F.lit(list(percents)))
-            .select("course_id", "n", F.inline(F.arrays_zip("pct", "price")))
-        )
-    else:
-        quantiles = exact_percentiles(prices, "price", ["course_id"], percents)
+    A course has few distinct prices, so counting them costs no more than a sketch and is exact.
+    """
+    quantiles = exact_percentiles(completed(orders, "course_id", "price"), "price", ["course_id"], percents)
     return quantiles.select(
         "course_id", "pct", F.col("n").alias("n_prices"), F.col("price").alias("approx_price")
     )
