@@ -43,19 +43,17 @@ def view_conversion(visits: DataFrame, orders: DataFrame, catalog: DataFrame) ->
 def hourly_conversion(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Visits and sales by hour of day, to see whether people buy at the hours at which they browse.
 
-    A sale recorded on another day than it counts for has lost its hour, and is left out.
+    Untimed visits fall under a null hour. So do sales recorded on another day than they count for,
+    which have lost theirs.
     """
-    seen = visits.where(filled("visit_time")).select(F.hour("visit_time").alias("hour_of_day"), "visit_time")
-    sold = (
-        completed(orders)
-        .where(day_of("created_at") == F.col("sale_date"))
-        .select(F.hour("created_at").alias("hour_of_day"), "order_id", "price")
-    )
+    seen = visits.select(F.hour("visit_time").alias("hour_of_day"), F.lit(True).alias("is_visit"))
+    sale_hour = F.when(day_of("created_at") == F.col("sale_date"), F.hour("created_at"))
+    sold = completed(orders).select(sale_hour.alias("hour_of_day"), "order_id", "price")
     return (
         seen.unionByName(sold, allowMissingColumns=True)
         .groupBy("hour_of_day")
         .agg(
-            F.count("visit_time").alias("total_visits"),
+            F.count("is_visit").alias("total_visits"),
             F.count("order_id").alias("sales_count"),
             total_or_zero("price").alias("revenue"),
         )

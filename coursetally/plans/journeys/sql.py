@@ -43,15 +43,15 @@ FROM viewed FULL JOIN sold USING (course_id, activity_date) WHERE activity_date
 
 HOURLY_CONVERSION = f"""
 WITH seen AS (
-    SELECT hour(visit_time)::INT AS hour_of_day, count(*) AS n
-    FROM user_connections WHERE visit_time IS NOT NULL GROUP BY 1
+    SELECT hour(visit_time)::INT AS seen_at, count(*) AS n FROM user_connections GROUP BY 1
 ), sold AS (
-    SELECT hour(created_at)::INT AS hour_of_day, count(order_id) AS sales, sum(price) AS paid
-    FROM ({COMPLETED_PAYMENTS}) WHERE created_at::DATE = sale_date GROUP BY 1
+    SELECT CASE WHEN created_at::DATE = sale_date THEN hour(created_at)::INT END AS sold_at,
+           count(order_id) AS sales, sum(price) AS paid
+    FROM ({COMPLETED_PAYMENTS}) GROUP BY 1
 )
-SELECT hour_of_day, coalesce(n, 0) AS total_visits, coalesce(sales, 0) AS sales_count,
-       coalesce(paid, 0) AS revenue, sales_count / n AS sales_per_visit
-FROM seen FULL JOIN sold USING (hour_of_day)
+SELECT coalesce(seen_at, sold_at) AS hour_of_day, coalesce(n, 0) AS total_visits,
+       coalesce(sales, 0) AS sales_count, coalesce(paid, 0) AS revenue, sales_count / n AS sales_per_visit
+FROM seen FULL JOIN sold ON seen_at IS NOT DISTINCT FROM sold_at
 """
 
 FIRST_PURCHASE_DELAYS = f"""

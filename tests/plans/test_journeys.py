@@ -30,3 +30,11 @@ def test_page_importance_solves_the_walk(spark, folder):
     scores = solve_page_rank(pages, moves) if pages else {}
     expected = [(page, moves_in[page], moves_out[page], float(score)) for page, score in scores.items()]
     assert_rows(queries.page_importance(spark, folder), expected)
+
+
+def test_hourly_conversion_adds_up_to_all_visits_and_sales(spark, folder):
+    rows = queries.hourly_sales_conversion(spark, folder).collect()
+    totals = """SELECT (SELECT count(*) FROM user_connections), count(order_id)
+                FROM course_orders WHERE payment_status = 'COMPLETED'"""
+    found = sum(row.total_visits for row in rows), sum(row.sales_count for row in rows)
+    assert [found] == run_sql(totals, folder)[1]
