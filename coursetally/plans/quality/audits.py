@@ -1,9 +1,9 @@
 """Checks of stored results against the data that they were built from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetally.functions.columns import all_of
+from coursetally.functions.columns import all_of, filled
 from coursetally.plans.sales.mart import DAILY_MEASURES, MART_KEY, MART_MEASURES
 
 
@@ -11,16 +11,19 @@ def mart_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The days and courses on which a stored mart is wrong, with the daily revenue on both sides.
 
     The `finding` is `missing` or `surplus` if only one side has the row, `wrong_day` if the day's
-    own figures differ, and `wrong_total` if only the month-to-date totals do.
+    own figures differ, and `wrong_total` if only the month-to-date totals do. Where several rows are
+    stored for one day and course, the closest to the truth is judged and the others are `surplus`.
     """
     old, new = F.col("stored"), F.col("rebuilt")
 
     def same(names: list[str]):
         return all_of(old[name].eqNullSafe(new[name]) for name in names)
 
+    key = [F.coalesce(old[name], new[name]).alias(name) for name in MART_KEY]
+    closest_first = Window.partitionBy(*MART_KEY).orderBy(~same(MART_MEASURES), ~same(DAILY_MEASURES), old)
     finding = (
         F.when(old.isNull(), "missing")
-        .when(new.isNull(), "surplus")
+        .when(new.isNull() | (F.row_number().over(closest_first) > 1), "surplus")
         .when(~same(DAILY_MEASURES), "wrong_day")
         .when(~same(MART_MEASURES), "wrong_total")
     )
@@ -28,11 +31,12 @@ def mart_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return (
         stored.select(row.alias("stored"))
         .join(rebuilt.select(row.alias("rebuilt")), same(MART_KEY), "full")
-        .where(finding.isNotNull())
+        .select(*key, old, new)
         .select(
-            *(F.coalesce(old[name], new[name]).alias(name) for name in MART_KEY),
+            *MART_KEY,
             finding.alias("finding"),
             old["daily_revenue"].alias("stored_revenue"),
             new["daily_revenue"].alias("source_revenue"),
         )
+        .where(filled("finding"))
     )

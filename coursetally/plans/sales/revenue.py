@@ -12,7 +12,7 @@ from coursetally.operators.dedup import first_per_key
 from coursetally.operators.joins import lookup
 from coursetally.plans.sales.mart import MART_KEY, month_to_date
 from coursetally.plans.staging.sales import completed, with_year_and_month
-from coursetally.schemas import AMOUNT, CANCELLED, COMPLETED, PRICE
+from coursetally.schemas import AMOUNT, CANCELLED, COMPLETED, PRICE, REFUNDED
 
 # The price of a course that has none in the catalog.
 DEFAULT_LIST_PRICE = Decimal(90000)
@@ -82,20 +82,22 @@ def cancellation_rates(orders: DataFrame) -> DataFrame:
 
 
 def standing_payments(orders: DataFrame) -> DataFrame:
-    """The row recorded last for every order, and all rows without an order id.
+    """Each order's last sale, cancellation or refund, and all such rows without an order id.
 
-    Of rows recorded at once, one that is not completed wins: a sale comes before its cancellation.
+    Ids get reused, so an order is known by its id, buyer and course. Of rows recorded at once, one
+    that takes the sale back wins. A row without a recording time counts as the earliest.
     """
-    is_sale = F.col("payment_status").eqNullSafe(COMPLETED)
-    ties = (F.asc_nulls_last(name) for name in ("sale_date", "course_id", "price"))
-    order, identified = [F.desc_nulls_last("created_at"), is_sale, *ties], filled("order_id")
-    return first_per_key(orders.where(identified), ["order_id"], order).union(orders.where(~identified))
+    settled = orders.where(F.col("payment_status").isin(COMPLETED, CANCELLED, REFUNDED))
+    ties = (F.asc_nulls_last(name) for name in ("sale_date", "price"))
+    last_first = [F.desc_nulls_last("created_at"), F.col("payment_status") == COMPLETED, *ties]
+    last = first_per_key(settled.where(filled("order_id")), ["order_id", "user_id", "course_id"], last_first)
+    return last.union(settled.where(~filled("order_id")))
 
 
 def net_revenue(orders: DataFrame) -> DataFrame:
     """Per course and month, the sales that the marts count (gross) and those that stand (net).
 
-    The marts count every completed row, so copies and orders that were cancelled later inflate them.
+    The marts count every completed row, so copies and orders taken back later inflate them.
     """
     sides = {"gross": orders, "net": standing_payments(orders)}
     gross, net = (completed(rows).withColumn("side", F.lit(side)) for side, rows in sides.items())

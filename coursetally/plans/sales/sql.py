@@ -195,16 +195,21 @@ FROM course_orders GROUP BY 1, 2
 NET_REVENUE = """
 WITH judged AS (
     SELECT *, order_id IS NULL OR 1 = row_number() OVER (
-        PARTITION BY order_id
-        ORDER BY created_at DESC, coalesce(payment_status = 'COMPLETED', false), sale_date, course_id, price
+        PARTITION BY order_id, user_id, course_id ORDER BY created_at DESC, sale_date, price
+    ) AND NOT EXISTS (
+        FROM course_orders back
+        WHERE back.payment_status IN ('CANCELLED', 'REFUNDED') AND back.order_id = sale.order_id
+          AND back.user_id IS NOT DISTINCT FROM sale.user_id
+          AND back.course_id IS NOT DISTINCT FROM sale.course_id
+          AND (back.created_at >= sale.created_at OR sale.created_at IS NULL)
     ) AS stands
-    FROM course_orders
+    FROM course_orders sale WHERE payment_status = 'COMPLETED'
 )
 SELECT course_id, date_trunc('month', sale_date)::DATE AS month_start,
        count(order_id) AS gross_sales_count, coalesce(sum(price), 0) AS gross_revenue,
        count(order_id) FILTER (stands) AS net_sales_count,
        coalesce(sum(price) FILTER (stands), 0) AS net_revenue
-FROM judged WHERE payment_status = 'COMPLETED' GROUP BY 1, 2
+FROM judged GROUP BY 1, 2
 """
 
 _GRAINS = {

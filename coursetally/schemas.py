@@ -70,9 +70,14 @@ DEVICE_HOURS = (
     .add("total_visits", T.LongType())
 )
 
+DEVICE_HOUR_AUDIENCE = (
+    T.StructType([*DEVICE_HOURS]).add("total_views", T.LongType()).add("unique_users", T.LongType())
+)
+
 # Payment statuses with a meaning of their own; they compare exactly.
 COMPLETED = "COMPLETED"
 CANCELLED = "CANCELLED"
+REFUNDED = "REFUNDED"
 
 # The fields that every payment is expected to have.
 REQUIRED_SALE_FIELDS = ["order_id", "course_id", "price"]

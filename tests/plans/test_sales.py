@@ -143,3 +143,23 @@ def test_the_ordered_mart_needs_no_shuffle_of_its_own(spark, awkward_folder, spr
     ordered = mart.ordered_month_to_date(daily)
     assert rows_of(ordered) == rows_of(mart.month_to_date(daily).orderBy(mart.series_order()))
     assert executed_plan(ordered).count("Exchange") == 2
+
+
+def test_only_a_later_cancellation_or_refund_of_the_same_order_takes_a_sale_back(spark):
+    payments = frame_of(
+        spark,
+        ORDERS,
+        """
+        shared,U1,A,1,COMPLETED,2026-01-01,2026-01-01 08:00:00
+        shared,U2,A,2,COMPLETED,2026-01-01,2026-01-01 09:00:00
+        shared,U3,A,2,CANCELLED,2026-01-01,2026-01-01 10:00:00
+        pending,U1,A,4,COMPLETED,2026-01-01,2026-01-01 08:00:00
+        pending,U1,A,4,COMPLETED,2026-01-01,2026-01-01 08:00:00
+        pending,U1,A,4,PENDING,2026-01-01,2026-01-01 09:00:00
+        refunded,U1,A,8,COMPLETED,2026-01-01,2026-01-01 08:00:00
+        refunded,U1,A,8,REFUNDED,2026-02-01,2026-02-01 08:00:00
+        retried,U1,A,16,CANCELLED,2026-01-01,2026-01-01 08:00:00
+        retried,U1,A,16,COMPLETED,2026-01-01,2026-01-01 09:00:00
+        """,
+    )
+    assert rows_of(revenue.net_revenue(payments)) == [("A", date(2026, 1, 1), 6, 35, 4, 1 + 2 + 4 + 16)]
