@@ -7,11 +7,11 @@ questions and events into one timeline, and read the answers off it.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetally.functions.columns import ColumnOrName, filled
-from coursetally.functions.times import time_cell
+from coursetally.functions.columns import filled
+from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.joins import lookup
 from coursetally.operators.skew import History, for_each_history
 
@@ -62,44 +62,34 @@ def join_recent_events(
     """The rows with events of their key from `reach` before their time up to it, both included.
 
     Adds `n_events`, the number of distinct event times in that stretch, and `first_event` and
-    `last_event`. With cells as wide as `reach`, a stretch is the tail of one cell followed by the
-    head of the next, so each row asks two cells.
+    `last_event`. Both ends of each stretch are put on the timeline, where they learn how many events
+    came before them and which one is next to them.
     """
     rows, events = rows.where(filled(*on, row_time)), events.where(filled(*on, event_time))
-    start = F.col(row_time) - F.lit(reach)
-    ends = F.array(
-        F.struct(start.alias("_at"), F.lit(-1).alias("_side")),
-        F.struct(F.col(row_time).alias("_at"), F.lit(1).alias("_side")),
-    )
+    ends = F.stack(F.lit(2), F.col(row_time) - F.lit(reach), F.lit(-1), row_time, F.lit(1))
     timeline = (
         events.select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
-        .union(rows.select(*on, F.inline(ends)))
+        .union(rows.select(*on, ends))
         .distinct()
-        .withColumn("_cell", time_cell("_at", reach))
     )
+    side, at = F.col("_side"), F.col("_at")
+    event = F.when(side == 0, at)
 
-    in_cell = Window.partitionBy("_cell", *on)
-    event = F.when(F.col("_side") == 0, F.col("_at"))
-
-    def seen(*order: ColumnOrName) -> Column:
-        window = in_cell.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.struct(
-            F.count(event).over(window).alias("n"),
-            F.min(event).over(window).alias("first"),
-            F.max(event).over(window).alias("last"),
-        )
+    def ask(entries: DataFrame, history: History) -> DataFrame:
+        entries = entries.withColumn("_is_event", (side == 0).cast("int"))
+        entries = history.with_running_total(entries, "_is_event", [at, side], "_n_before")
+        entries = history.with_previous(entries, event, [at, side], "_earlier")
+        return history.with_previous(entries, event, [at.desc(), side.desc()], "_later")
 
-    asks_head = F.col("_side") == 1
-    head, tail = seen("_at", "_side"), seen(F.desc("_at"), F.desc("_side"))
-    asked_at = F.when(asks_head, F.col("_at")).otherwise(F.col("_at") + F.lit(reach))
     answers = (
-        timeline.withColumn("_seen", F.when(asks_head, head).otherwise(tail))
-        .where((F.col("_side") != 0) & (F.col("_seen.n") > 0))
-        .groupBy(*on, asked_at.alias(row_time))
+        for_each_history(cut_lineage(timeline), on, ask)
+        .where(side != 0)
+        .groupBy(*on, F.when(side > 0, at).otherwise(at + F.lit(reach)).alias(row_time))
         .agg(
-            F.sum("_seen.n").alias("n_events"),
-            F.min("_seen.first").alias("first_event"),
-            F.max("_seen.last").alias("last_event"),
+            F.sum(side * F.col("_n_before")).alias("n_events"),
+            F.min_by("_later", side).alias("first_event"),
+            F.max_by("_earlier", side).alias("last_event"),
         )
+        .where(F.col("n_events") > 0)
     )
     return lookup(rows, answers, [row_time, *on])
