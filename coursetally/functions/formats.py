@@ -34,4 +34,9 @@ def parse_time(text: Column) -> Column:
     return _cast_if_matching(text, f"{_DAY} {_CLOCK}", T.TimestampNTZType())
 
 
+def parse_precise_time(text: Column) -> Column:
+    """A time with up to six decimals on its seconds."""
+    return _cast_if_matching(text, rf"{_DAY} {_CLOCK}(?:\.[0-9]{{1,6}})?", T.TimestampNTZType())
+
+
 PARSERS = {PRICE: parse_price, T.DateType(): parse_day, T.TimestampNTZType(): parse_time}

@@ -3,11 +3,14 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetally.sources.workspace import shared_folder
+from coursetally.sources.workspace import hadoop_path, shared_folder
+
+_scratch_in_use: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_in_use")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -32,10 +35,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_checkpoint_folder(spark)}/rows-{uuid.uuid4().hex}"
+    _scratch_in_use.get([]).append((spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of a block or job, free the folders that `materialize` has made for it."""
+    token = _scratch_in_use.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_in_use.reset(token)
+        for spark, folder in made:
+            files, path = hadoop_path(spark, folder)
+            files.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost parts are recomputed from their lineage."""

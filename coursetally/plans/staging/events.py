@@ -1,24 +1,34 @@
-"""JSON sale events. Everything here works on streams as well as on stored messages."""
+"""JSON sale events and visits. Everything here works on streams as well as on stored messages."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetally.functions.formats import parse_day, parse_price
+from coursetally.functions.formats import parse_day, parse_precise_time, parse_price
 from coursetally.functions.identifiers import order_label
 from coursetally.functions.json_text import text_fields, utf8_text
 from coursetally.operators.evaluation import with_columns_once
 from coursetally.plans.staging.sales import SALE_FIELDS
+from coursetally.schemas import VISITS
 
 PUBLISHED_FIELDS = ["order_id", "course_id", "price", "payment_status", "sale_date"]
 OK = "ok"
 
 
+def _encode(rows: DataFrame) -> DataFrame:
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.select(text.cast("binary").alias("payload"))
+
+
 def encode_events(sales: DataFrame) -> DataFrame:
     """One `payload` per payment: a flat UTF-8 JSON object that spells out its nulls."""
-    text = F.to_json(F.struct(*PUBLISHED_FIELDS), {"ignoreNullFields": "false"})
-    return sales.select(text.cast("binary").alias("payload"))
+    return _encode(sales.select(PUBLISHED_FIELDS))
+
+
+def encode_visits(visits: DataFrame) -> DataFrame:
+    """One such `payload` per visit, with its time to the microsecond."""
+    return _encode(visits.select(VISITS.names).withColumn("visit_time", F.col("visit_time").cast("string")))
 
 
 def _with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -56,6 +66,20 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return judged.select(*messages.columns, "verdict", *SALE_FIELDS)
 
 
+def decode_visits(messages: DataFrame) -> DataFrame:
+    """Add the typed visit fields and a `verdict`: why the message is unreadable, `bad_time` or `ok`."""
+    read, time = _with_text_fields(messages, VISITS.names), F.col("_time")
+    typed = with_columns_once(read, _time=parse_precise_time(F.col("visit_time")))
+    misfit = F.when(F.col("visit_time").isNotNull() & time.isNull(), "bad_time").otherwise(OK)
+    judged = typed.withColumns({"verdict": F.coalesce("unreadable", misfit), "visit_time": time})
+    return judged.select(*messages.columns, "verdict", *VISITS.names)
+
+
+def only_bad_payloads(events: DataFrame) -> DataFrame:
+    """All decoded messages, of which only those bound for the quarantine keep their payload."""
+    return events.withColumn("payload", F.when(F.col("verdict") != OK, F.col("payload")))
+
+
 def well_formed(events: DataFrame) -> DataFrame:
     return events.where(F.col("verdict") == OK)
 

@@ -1,7 +1,7 @@
 """Headed CSV files: raw deliveries coming in, and marts going out."""
 
 import csv
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursetally.operators.evaluation import materialize
 from coursetally.sources.csv_lines import parse_lines
 
+_HEADER = "header"
+
 # RFC 4180 quoting, with white space kept as it is.
 _MART_DIALECT = {
     "header": "true",
@@ -39,21 +42,25 @@ def _must_exist(path: str) -> Iterator[None]:
 class Delivery:
     """The data lines of some CSV files. Each is in exactly one of the two parts."""
 
-    rows: DataFrame
+    rows_with_file: DataFrame
     rejects: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.rows_with_file.drop("file_name")
+
     def require_well_formed(self) -> None:
         reject = self.rejects.first()
         if reject is not None:
             raise MalformedInputError(f"{reject.file_name}: {reject.reason}: {reject.line_text!r}")
 
 
-def _repeated_headers(lines: DataFrame, header_line: str) -> DataFrame:
+def _repeated_headers(judged: DataFrame, header_line: str) -> DataFrame:
     """Every copy of the header but one per file. Evaluating this fails if a file has none."""
-    copies = F.count_if(F.col("line_text") == header_line)
+    copies = F.count_if(F.col("reason") == _HEADER)
     complaint = F.concat("file_name", F.lit(f" lacks the header {header_line}"))
     checked = F.when(copies == 0, F.raise_error(complaint)).otherwise(copies)
-    per_file = lines.groupBy("file_name").agg((checked - 1).cast("int").alias("repeats"))
+    per_file = judged.groupBy("file_name").agg((checked - 1).cast("int").alias("repeats"))
     return per_file.select(
         "file_name",
         F.explode(F.array_repeat(F.lit(header_line), F.col("repeats"))).alias("line_text"),
@@ -61,15 +68,28 @@ def _repeated_headers(lines: DataFrame, header_line: str) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, path: str, layout: T.StructType) -> Delivery:
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of all non-empty files below a folder. None of them is opened."""
+    with _must_exist(path):
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def read_delivery(
+    spark: SparkSession, path: str, layout: T.StructType, only: Sequence[str] | None = None
+) -> Delivery:
     """Read a CSV file, or all files below a folder, and type the layout's columns.
 
     All files must have the same header. Columns are found by name, so their order is free and
-    others are ignored. Rejects have `file_name`, `line_text` and `reason`. Raises
-    `FileNotFoundError` at once if the path is missing.
+    others are ignored. Rejects have `file_name`, `line_text` and `reason`. With `only`, all other
+    `delivered_files` stay unopened. Raises `FileNotFoundError` if the path is missing.
+
+    The text is read and parsed once, into shared scratch space, from which both parts are taken.
     """
     with _must_exist(path):
         text = spark.read.option("recursiveFileLookup", "true").text(path)
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(list(only)))
     lines = text.where(F.col("value") != "").select(
         F.col("_metadata.file_path").alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
@@ -83,11 +103,16 @@ def read_delivery(spark: SparkSession, path: str, layout: T.StructType) -> Deliv
     if absent:
         raise MalformedInputError(f"{top.file_name} has no column {', '.join(absent)}")
 
-    parsed = parse_lines(lines.where(F.col("line_text") != header_line), layout, header)
-    malformed = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason")
+    line, reason = F.col("line_text"), F.col("reason")
+    judged = materialize(
+        parse_lines(lines, layout, header)
+        .withColumn("reason", F.when(line == header_line, _HEADER).otherwise(reason))
+        .select(*layout.names, "file_name", F.when(reason.isNotNull(), line).alias("line_text"), reason)
+    )
+    malformed = judged.where(reason != _HEADER).select("file_name", line, reason)
     return Delivery(
-        rows=parsed.where(F.col("reason").isNull()).select(layout.names),
-        rejects=malformed.union(_repeated_headers(lines, header_line)),
+        rows_with_file=judged.where(reason.isNull()).select(*layout.names, "file_name"),
+        rejects=malformed.union(_repeated_headers(judged, header_line)),
     )
 
 

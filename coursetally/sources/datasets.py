@@ -17,12 +17,19 @@ def register(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
     return table
 
 
-def follow(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A raw table as a stream of its files, present and future.
+def files_per_batch(batch_size: int | None) -> dict[str, str]:
+    """The option that holds Spark's file source to so many files a batch, if any."""
+    return {"maxFilesPerTrigger": str(batch_size)} if batch_size else {}
+
+
+def follow(
+    spark: SparkSession, data_dir: str, name: str, batch_size: int | None = None, **options: str
+) -> DataFrame:
+    """A raw table as a stream of its files, present and future, at most `batch_size` at a time.
 
     `options` go to Spark's file source, for example `maxBytesPerTrigger`.
     """
     # The file source takes a directory or a pattern; as a pattern, the table may be a single file.
     pattern = dataset_path(data_dir, f"{{{name}}}")
     schema = load(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return spark.readStream.schema(schema).options(**files_per_batch(batch_size), **options).parquet(pattern)

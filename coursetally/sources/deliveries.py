@@ -1,19 +1,32 @@
 """Append-only catalog tables in which storing the same delivery twice is harmless."""
 
+import json
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from coursetally.sources.periods import Partitioning, Period
-from coursetally.sources.warehouse import create_table, partitioned_table_properties, read_table
+from coursetally.sources.periods import Partitioning, Period, from_texts
+from coursetally.sources.warehouse import (
+    create_table,
+    drop_partitions,
+    partitioned_table_properties,
+    partitions_of,
+    read_table,
+    replace_table,
+    set_property,
+)
 
 logger = logging.getLogger(__name__)
 
 DELIVERY = "delivery"
 
+_MERGED, _UNFINISHED_MERGE = "merged-", "coursetally.unfinished_merge"
+
 
 @dataclass(frozen=True)
 class DeliveryLog:
@@ -21,15 +34,23 @@ class DeliveryLog:
 
     A repeated delivery overwrites its own partitions, which makes an append exactly-once. With a
     `partitioning`, rows are divided by period first, so that some periods can be read alone.
+    `condense` may turn the rows of whole periods into fewer that mean the same, such as their sums.
     """
 
     name: str
     partitioning: Partitioning | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partitioning.column, DELIVERY] if self.partitioning else [DELIVERY]
 
+    def create(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Create the table for rows of this schema, unless it exists."""
+        period = [T.StructField(self.partitioning.column, T.DateType())] if self.partitioning else []
+        columns = T.StructType([*schema, *period]).add(DELIVERY, T.StringType())
+        create_table(spark, self.name, columns, self._partition_columns)
+
     def store(self, rows: DataFrame, label: str) -> None:
         if not label:
             raise ValueError("A delivery needs a label")
@@ -37,7 +58,7 @@ class DeliveryLog:
         arranged = self.partitioning.arrange(rows) if self.partitioning else rows
         labelled = arranged.withColumn(DELIVERY, F.lit(label))
         spark = rows.sparkSession
-        create_table(spark, self.name, labelled.schema, self._partition_columns)
+        self.create(spark, rows.schema)
         partitioned_table_properties(spark, self.name, self._partition_columns)
         labelled.select(spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
 
@@ -55,6 +76,52 @@ class DeliveryLog:
             rows = rows.where(F.col(DELIVERY) != without)
         return rows.drop(*self._partition_columns)
 
+    def stored_periods(self, spark: SparkSession) -> set[Period]:
+        return from_texts(period for period, _ in partitions_of(spark, self.name))
+
+    def labels(self, spark: SparkSession) -> set[str]:
+        """Those of the stored deliveries and merges; none if there is no table."""
+        stored = partitions_of(spark, self.name) if spark.catalog.tableExists(self.name) else []
+        return {values[-1] for values in stored}
+
     def read_delivery(self, spark: SparkSession, label: str) -> DataFrame:
         rows = read_table(spark, self.name).where(F.col(DELIVERY) == label)
         return rows.drop(*self._partition_columns)
+
+    def compact(self, spark: SparkSession, without: str) -> None:
+        """Merge all deliveries but one, period by period. None of them may be stored again afterwards.
+
+        Periods without a new delivery are left alone, and so are earlier merges unless they can be
+        condensed. The merged rows are staged first, so a stop loses nothing; the next call completes
+        the merge, and must come before the next read.
+        """
+        if not spark.catalog.tableExists(self.name):
+            return
+        unfinished = partitioned_table_properties(spark, self.name, self._partition_columns).get(_UNFINISHED_MERGE)
+        if unfinished:
+            self._publish_merge(spark, json.loads(unfinished))
+
+        stored = [values for values in partitions_of(spark, self.name) if values[-1] != without]
+        replaced = [values for values in stored if not values[-1].startswith(_MERGED)]
+        if not replaced:
+            return
+        periods = {values[:-1] for values in replaced}
+        if self.condense:
+            replaced = [values for values in stored if values[:-1] in periods]
+        rows = read_table(spark, self.name).where(F.col(DELIVERY).isin({values[-1] for values in replaced}))
+        if self.partitioning:
+            rows = rows.where(self.partitioning.among(from_texts(period for (period,) in periods)))
+        rows = rows.drop(*self._partition_columns)
+        rows = self.condense(rows) if self.condense else rows
+        arranged = self.partitioning.arrange(rows) if self.partitioning else rows.hint("rebalance")
+
+        logger.info("Merging %d partitions of %s", len(replaced), self.name)
+        replace_table(arranged.withColumn(DELIVERY, F.lit(_MERGED + uuid.uuid4().hex)), f"{self.name}_pending")
+        set_property(spark, self.name, _UNFINISHED_MERGE, json.dumps(replaced))
+        self._publish_merge(spark, replaced)
+
+    def _publish_merge(self, spark: SparkSession, replaced: Collection[Sequence[str | None]]) -> None:
+        staged = read_table(spark, f"{self.name}_pending").select(spark.table(self.name).columns)
+        staged.write.insertInto(self.name, overwrite=True)
+        drop_partitions(spark, self.name, [dict(zip(self._partition_columns, values)) for values in replaced])
+        set_property(spark, self.name, _UNFINISHED_MERGE, "")

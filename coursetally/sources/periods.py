@@ -4,9 +4,10 @@ import json
 import logging
 import math
 from calendar import monthrange
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,10 @@ from coursetally.session import shuffle_partitions
 from coursetally.sources.warehouse import (
     create_table,
     partitioned_table_properties,
+    partitions_of,
     read_table,
     replace_table,
-    sql_pairs,
+    set_property,
 )
 
 logger = logging.getLogger(__name__)
@@ -31,6 +33,7 @@ Grain = Literal["day", "month"]
 Period = date | None
 
 _STATE = "coursetally.state"
+_FILE_NUMBER = "_file_number"
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,11 @@ class Partitioning:
         dated = on_days(self.column, set(periods) - {None})
         return dated | F.col(self.column).isNull() if None in periods else dated
 
+    def within(self, rows: DataFrame, periods: Collection[Period]) -> DataFrame:
+        """Those of some rows, which need not be stored ones, that fall in the periods."""
+        dated = rows.withColumn(self.column, self.period_of(self.dated_by))
+        return dated.where(self.among(periods)).drop(self.column)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and regroup for writing: few files, and large periods split.
 
@@ -117,7 +125,7 @@ class PeriodTable:
         self.marks: dict[str, str] = state.get("marks", {})
         if "publish" in state:
             logger.warning("Completing an interrupted write to %s", name)
-            self._publish(_decode(state["publish"]))
+            self._publish(from_texts(state["publish"]))
         elif "first_load" in state:
             logger.warning("Undoing an interrupted first load of %s", name)
             self._sql("MSCK REPAIR TABLE IDENTIFIER(:name)")
@@ -133,9 +141,7 @@ class PeriodTable:
 
     def stored_periods(self) -> set[Period]:
         """The periods that have a partition, according to the catalog."""
-        listing = self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()
-        values = (row.partition.removeprefix(f"{self.partitioning.column}=") for row in listing)
-        return _decode([None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values])
+        return from_texts([value for (value,) in partitions_of(self.spark, self.name)])
 
     def replace(
         self, periods: Collection[Period], rows: DataFrame, marks: Mapping[str, str] | None = None
@@ -148,7 +154,7 @@ class PeriodTable:
         if not periods:
             self._record(marks)
         elif self.stored_periods():
-            self._stage_and_publish(periods, rows, marks)
+            self._stage_and_publish(periods, self.partitioning.arrange(rows), marks)
         else:
             self._load_first(rows, marks)
 
@@ -156,7 +162,7 @@ class PeriodTable:
         """Make `rows` the whole table. The old rows stay readable until the new are computed."""
         periods = self.stored_periods()
         if periods:
-            self._stage_and_publish(periods, rows, marks)
+            self._stage_and_publish(periods, self.partitioning.arrange(rows), marks)
         else:
             self._load_first(rows, marks)
 
@@ -170,6 +176,33 @@ class PeriodTable:
         """Replace the periods that `rows` fall in, unstaged: for rows that a rerun can rebuild."""
         self._insert(self.partitioning.arrange(rows))
 
+    def mark(self, marks: Mapping[str, str]) -> None:
+        """Change some notes and no rows."""
+        self._record(marks)
+
+    def layout(self) -> DataFrame:
+        """The `n_rows` and `n_files` of every stored `period`."""
+        rows = read_table(self.spark, self.name)
+        files = rows.groupBy(F.col(self.partitioning.column).alias("period"), "_metadata.file_path").count()
+        return files.groupBy("period").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_files"))
+
+    def compact(self, rows_per_file: int) -> set[Period]:
+        """Rewrite, and return, the periods whose files are more than they need or over twice too large."""
+        wanted = {
+            period: math.ceil(n_rows / rows_per_file)
+            for period, n_rows, n_files in self.layout().collect()
+            if not math.ceil(n_rows / rows_per_file / 2) <= n_files <= math.ceil(n_rows / rows_per_file)
+        }
+        if wanted:
+            period = F.coalesce(F.col(self.partitioning.column).cast("string"), F.lit(str(None)))
+            place = F.array_position(F.lit([*map(str, wanted)]), period).cast("int")
+            first_numbers = F.lit([*accumulate(wanted.values(), initial=0)])
+            first, end = F.get(first_numbers, place - 1), F.get(first_numbers, place)
+            number = first + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), end - first)
+            rows = read_table(self.spark, self.name).where(self.partitioning.among(wanted))
+            self._stage_and_publish(wanted, rows.withColumn(_FILE_NUMBER, number))
+        return set(wanted)
+
     @property
     def _pending(self) -> str:
         return f"{self.name}_pending"
@@ -179,8 +212,7 @@ class PeriodTable:
 
     def _record(self, marks: Mapping[str, str] | None = None, **unfinished) -> None:
         marks = {**self.marks, **(marks or {})}
-        state = sql_pairs({_STATE: json.dumps({"marks": marks, **unfinished})})
-        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({state})")
+        set_property(self.spark, self.name, _STATE, json.dumps({"marks": marks, **unfinished}))
         self.marks = marks
 
     def _insert(self, arranged: DataFrame) -> None:
@@ -195,16 +227,20 @@ class PeriodTable:
         self._record(marks)
 
     def _stage_and_publish(
-        self, periods: Collection[Period], rows: DataFrame, marks: Mapping[str, str] | None = None
+        self, periods: Collection[Period], arranged: DataFrame, marks: Mapping[str, str] | None = None
     ) -> None:
         logger.info("Replacing %d %s(s) of %s", len(periods), self.partitioning.grain, self.name)
-        replace_table(self.partitioning.arrange(rows), self._pending)
-        self._record(marks, publish=_encode(periods))
+        replace_table(arranged, self._pending)
+        self._record(marks, publish=to_texts(periods))
         self._publish(periods)
 
     def _publish(self, periods: Collection[Period]) -> None:
         staged = read_table(self.spark, self._pending)
-        self._insert(staged)
+        if _FILE_NUMBER in staged.columns:
+            (last_number,) = staged.agg(F.max(_FILE_NUMBER)).first()
+            self._insert(staged.repartitionById(last_number + 1, F.col(_FILE_NUMBER)))
+        else:
+            self._insert(staged)
         self._clear(set(periods) - self.partitioning.periods_in(staged, self.partitioning.column))
         self._record()
 
@@ -222,9 +258,9 @@ class PeriodTable:
             )
 
 
-def _encode(periods: Collection[Period]) -> list[str | None]:
+def to_texts(periods: Collection[Period]) -> list[str | None]:
     return [period and period.isoformat() for period in periods]
 
 
-def _decode(texts: Collection[str | None]) -> set[Period]:
+def from_texts(texts: Iterable[str | None]) -> set[Period]:
     return {text and date.fromisoformat(text) for text in texts}

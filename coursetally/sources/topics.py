@@ -3,24 +3,28 @@
 Either is read as a stream of `msg_offset`, `received_at` and `payload`.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from coursetally.schemas import MESSAGES
 from coursetally.session import shuffle_partitions
+from coursetally.sources.datasets import files_per_batch
+from coursetally.sources.workspace import hadoop_path
+
+_OFFSET_DIGITS = 19
 
 
 class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, or from where the reader's checkpoint left off."""
 
-    def writer(self, payloads: DataFrame) -> DataStreamWriter:
-        """A writer that publishes each `payload` of a stream as one unkeyed message."""
+    def publish(self, payloads: DataFrame, label: str) -> None:
+        """Publish each `payload` as one unkeyed message. A retry of the same rows has the same label."""
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -28,16 +32,30 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("payload"),
+        F.col("partition").alias("msg_partition"),
+        F.unix_micros("timestamp").alias("record_micros"),
     )
 
 
+def message_position(messages: DataFrame) -> Column:
+    """Rises from message to message. Evaluating it fails on a message without an offset.
+
+    Kafka's offsets count within one of its partitions, so its records go by their time first.
+    """
+    offset = F.coalesce("msg_offset", F.raise_error("A message has no offset, so its order is unknown"))
+    if "msg_partition" in messages.columns:
+        return F.struct("record_micros", offset.alias("msg_offset"), "msg_partition")
+    return offset
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector. Offsets order messages only within one Kafka partition."""
+    """Needs Spark's Kafka connector. A retry publishes its messages again."""
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_size: int | None = None
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
@@ -46,31 +64,56 @@ class KafkaTopic:
         # Without `minPartitions`, one task would decode all of a busy Kafka partition.
         tasks = str(shuffle_partitions(spark))
         options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
+        if self.batch_size:
+            options["maxOffsetsPerTrigger"] = str(self.batch_size)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def writer(self, payloads: DataFrame) -> DataStreamWriter:
+    def publish(self, payloads: DataFrame, label: str) -> None:
         records = payloads.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self._options(topic=self.name))
+        records.write.format("kafka").options(**self._options(topic=self.name)).save()
+
+
+def _next_offset(messages: DataFrame, if_none: int) -> int:
+    return messages.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(if_none))).first()[0]
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder keeps the offsets of an archived topic, but gives none to what is published to it."""
+    """Archived messages in Parquet files, and a subfolder for each batch that its one publisher adds.
+
+    Published messages get rising offsets, with gaps, in the order of their rows. A batch appears all
+    at once by a rename, and a retry that finds it there does nothing.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_size: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(MESSAGES).options(**self.options).parquet(self.path)
-
-    def writer(self, payloads: DataFrame) -> DataStreamWriter:
-        messages = payloads.select(
-            F.lit(None).cast("bigint").alias("msg_offset"),
-            F.localtimestamp().alias("received_at"),
-            "payload",
-        )
-        return messages.writeStream.format("parquet").option("path", self.path)
+        reader = spark.readStream.schema(MESSAGES).options(**files_per_batch(self.batch_size) | self.options)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spark.read.schema(MESSAGES).parquet(self.path)
+        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+
+    def publish(self, payloads: DataFrame, label: str) -> None:
+        spark = payloads.sparkSession
+        files, root = hadoop_path(spark, self.path)
+        files.mkdirs(root)
+        if len(files.globStatus(root.suffix(f"/batch-{'?' * _OFFSET_DIGITS}-{label}"))):
+            return
+        batches = files.globStatus(root.suffix("/batch-*"))
+        if len(batches):
+            first_offset = int(batches[len(batches) - 1].getPath().getName().split("-")[1])
+        else:
+            first_offset = _next_offset(self.read(spark), 0)
+
+        offset, hidden = F.monotonically_increasing_id() + first_offset, f"/_{uuid.uuid4().hex}"
+        messages = payloads.select(offset, F.localtimestamp(), "payload").toDF(*MESSAGES.names)
+        messages.write.parquet(f"{self.path}{hidden}/messages")
+        written = spark.read.schema(MESSAGES).parquet(f"{self.path}{hidden}/messages")
+        # A batch is named after the offset that follows it.
+        final = f"/batch-{_next_offset(written, first_offset):0{_OFFSET_DIGITS}}-{label}"
+        if not files.rename(root.suffix(hidden), root.suffix(final)):
+            raise OSError(f"Could not publish {self.path}{final}")

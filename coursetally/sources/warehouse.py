@@ -1,13 +1,19 @@
 """Whole tables in the Spark catalog or in a database reached through JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import Protocol
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PARTITIONED_BY = "coursetally.partitioned_by"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_SUFFIXES = ("-a", "-b")
 
 
 def declare_columns(schema: T.StructType, text_limits: Mapping[str, int]) -> str:
@@ -34,7 +40,7 @@ def create_table(
         statement += f"""
             OPTIONS (partitionOverwriteMode = 'dynamic')
             PARTITIONED BY ({", ".join(partition_by)})
-            TBLPROPERTIES ({sql_pairs({_PARTITIONED_BY: ", ".join(partition_by)})})"""
+            TBLPROPERTIES ({_literal(_PARTITIONED_BY)} = {_literal(", ".join(partition_by))})"""
     spark.sql(statement, {"name": name})
 
 
@@ -51,13 +57,26 @@ def partitioned_table_properties(
     return properties
 
 
-def sql_pairs(pairs: Mapping[str, str]) -> str:
-    """Keys and values as the body of an OPTIONS or TBLPROPERTIES clause."""
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def quoted(text: str) -> str:
-        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    return ", ".join(f"{quoted(key)} = {quoted(value)}" for key, value in pairs.items())
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    pair = f"{_literal(key)} = {_literal(value)}"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({pair})", {"name": name})
+
+
+def partitions_of(spark: SparkSession, name: str) -> list[tuple[str | None, ...]]:
+    """The values, as text, of every partition that the catalog knows."""
+    listing = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name}).collect()
+    texts = ([unquote(level.partition("=")[2]) for level in row.partition.split("/")] for row in listing)
+    return [tuple(None if text == _NULL_PARTITION else text for text in values) for values in texts]
+
+
+def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str | None]]) -> None:
+    specs = (", ".join(f"{key} = {_literal(text)}" for key, text in values.items()) for values in partitions)
+    clauses = ", ".join(f"PARTITION ({spec})" for spec in specs)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {clauses}", {"name": name})
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -66,40 +85,72 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create a table, or replace its layout and all its rows.
+def _describe(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A table's column list in lower case and its location; both are empty if it is absent."""
+    if not spark.catalog.tableExists(name):
+        return "", ""
+    lines = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    columns = ", ".join(f"`{line[0]}` {line[1]}" for line in takewhile(lambda line: line[0], lines))
+    return columns.lower(), {line[0]: line[1] for line in lines}.get("Location", "")
+
+
+def replace_table(
+    rows: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    text_limits: Mapping[str, int] | None = None,
+) -> None:
+    """Create a table, or replace its layout and all its rows. If the write fails, the old rows stay.
 
-    The location is spelled out because Spark refuses to create a managed table over the files of a
-    write that was killed, which would block the rerun.
+    A table alternates between two folders. The new rows go to the one that is not in use, and only
+    then is the catalog switched, so readers that have already started can finish too.
     """
-    catalog = rows.sparkSession.catalog
+    spark, text_limits = rows.sparkSession, text_limits or {}
     database, _, table = name.rpartition(".")
-    folder = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-    writer = rows.write.format("parquet").option("path", f"{folder}/{table.strip('`').lower()}")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    old_columns, old_folder = _describe(spark, name)
+    folder = f"{home}/{table.strip('`').lower()}{_FOLDER_SUFFIXES[old_folder.endswith(_FOLDER_SUFFIXES[0])]}"
+
+    checked = {
+        column: F.when(F.length(column) > limit, F.raise_error(f"{column} exceeds the length {limit}"))
+        .otherwise(F.col(column))
+        for column, limit in text_limits.items()
+    }
+    writer = rows.withColumns(checked).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite", list(partition_by) or None)
+
+    columns, arguments = declare_columns(rows.schema, text_limits), {"name": name, "folder": folder}
+    if old_columns == columns.lower() and old_folder.endswith(_FOLDER_SUFFIXES) and not partition_by:
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
+        spark.catalog.refreshTable(name)
+        return
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitions} LOCATION :folder", arguments)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
 
 
 class Target(Protocol):
     """Where a load job puts its table."""
 
     def recreate(self, rows: DataFrame, text_limits: Mapping[str, int]) -> None:
-        """Replace the table by one with declared column types that holds `rows`."""
+        """Replace the table by one with declared column types that holds `rows`, or else leave it."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
 
 
+# Finds the target for a table name, in a catalog or a database.
+Warehouse = Callable[[str], Target]
+
+
 @dataclass(frozen=True)
 class CatalogTarget:
     name: str
 
     def recreate(self, rows: DataFrame, text_limits: Mapping[str, int]) -> None:
-        spark = rows.sparkSession
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
-        create_table(spark, self.name, rows.schema, text_limits=text_limits)
-        rows.write.insertInto(self.name, overwrite=True)
+        replace_table(rows, self.name, text_limits=text_limits)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.name)
@@ -109,6 +160,7 @@ class CatalogTarget:
 class JdbcTarget:
     """A database table, filled in batches over at most `connections` parallel connections.
 
+    The rows go to `<table>_pending`, which takes the table's place once it is complete.
     Decimals are narrowed to `max_precision` digits with their scale intact: given a wider type than
     it supports, a database may drop the cents instead. `options` go to Spark's JDBC source.
     """
@@ -131,7 +183,28 @@ class JdbcTarget:
         if text_limits:
             options["createTableColumnTypes"] = declare_columns(T.StructType(), text_limits)
         writer = rows.withColumns(narrowed).write.options(**{**options, **self.options})
-        writer.jdbc(self.url, self.table, mode="overwrite")
+        writer.jdbc(self.url, f"{self.table}_pending", mode="overwrite")
+        self._switch(rows.sparkSession, f"{self.table}_pending")
+
+    def _switch(self, spark: SparkSession, pending: str) -> None:
+        """Put a filled table in the place of the old one, in one transaction."""
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            try:
+                connection.createStatement().execute(f"DROP TABLE {self.table}")
+            except Py4JJavaError:
+                # There is no old table yet. If the drop failed for another reason, so does the rename.
+                connection.rollback()
+            connection.createStatement().execute(rename.format(pending, self.table.rpartition(".")[2]))
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.options(**{"preferTimestampNTZ": "true", **self.options})

@@ -3,7 +3,10 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,6 +24,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared_warehouse(spark: SparkSession) -> None:
+    """On a cluster, refuse Spark's default warehouse, which lies in the submitting machine's folder."""
+    address = urlsplit(spark.conf.get("spark.sql.warehouse.dir"))
+    is_default = address.scheme in ("", "file") and Path(unquote(address.path)).parent == Path.cwd()
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share.")
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and the location as its path."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A new folder and a new database in the shared folder, for the files and tables of one run."""

@@ -11,6 +11,7 @@ from coursetally.operators.joins import lookup
 from coursetally.plans.sales.mart import add_daily_sales, daily_sales, month_to_date
 from coursetally.plans.staging import events
 from coursetally.plans.staging.sales import completed, stage_sales
+from coursetally.schemas import COMPLETED
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Grain, Partitioning
 from coursetally.sources.topics import Topic
@@ -18,8 +19,16 @@ from coursetally.streaming.runner import Batch, StreamRun
 
 
 def publish_sales(orders: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
-    """Publish every payment as a JSON event: exactly once to a folder, at least once to Kafka."""
-    return run.start(topic.writer(events.encode_events(orders)))
+    """Publish every payment as a JSON event: exactly once to a folder, at least once to Kafka.
+
+    A batch goes out order by order as it was recorded, so that a cancellation follows its sale.
+    """
+    as_recorded = ["order_id", "created_at", ~F.col("payment_status").eqNullSafe(COMPLETED)]
+
+    def publish(batch: Batch) -> None:
+        topic.publish(events.encode_events(batch.rows.orderBy(as_recorded)), batch.label)
+
+    return run.each_batch(orders, publish, cache=False)
 
 
 def follow_orders(
@@ -39,7 +48,7 @@ def _judged(messages: DataFrame, needs_order_id: bool = False) -> DataFrame:
     if needs_order_id:
         anonymous = usable & F.col("order_id").isNull()
         decoded = decoded.withColumn("verdict", F.when(anonymous, "no_order_id").otherwise(F.col("verdict")))
-    return decoded.withColumn("payload", F.when(~usable, F.col("payload")))
+    return events.only_bad_payloads(decoded)
 
 
 def _quarantine(batch: Batch, table: str) -> None:
@@ -54,7 +63,7 @@ def append_events(messages: DataFrame, table: str, quarantine: str, run: StreamR
         staged = stage_sales(events.well_formed(batch.rows), "msg_offset")
         DeliveryLog(table).store(staged, batch.label)
 
-    return run.each_batch(_judged(messages), load)
+    return run.each_batch(_judged(messages), load, logs=[DeliveryLog(table), DeliveryLog(quarantine)])
 
 
 def deduplicate_events(
@@ -76,7 +85,8 @@ def deduplicate_events(
             fresh = lookup(fresh, seen.drop("msg_offset"), events.PUBLISHED_FIELDS, "left_anti")
         log.store(fresh, batch.label)
 
-    return run.each_batch(_judged(messages, needs_order_id=True), append_new)
+    judged = _judged(messages, needs_order_id=True)
+    return run.each_batch(judged, append_new, logs=[log, DeliveryLog(quarantine)])
 
 
 def maintain_mart(messages: DataFrame, mart: str, quarantine: str, run: StreamRun) -> StreamingQuery:
@@ -92,4 +102,4 @@ def maintain_mart(messages: DataFrame, mart: str, quarantine: str, run: StreamRu
         daily = add_daily_sales(table.read(months), daily_sales(sales))
         table.replace(months, month_to_date(daily), batch.marks)
 
-    return run.each_batch(_judged(messages), add_sales)
+    return run.each_batch(_judged(messages), add_sales, logs=[DeliveryLog(quarantine)])

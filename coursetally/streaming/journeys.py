@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
 from coursetally.functions.times import DAY, HOUR, wall_clock
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.operators.evaluation import materialize
+from coursetally.operators.joins import lookup
 from coursetally.operators.spans import cell_spans, merge_spans
 from coursetally.plans.journeys.conversion import (
     PURCHASE_KEY,
@@ -19,11 +20,14 @@ from coursetally.plans.journeys.conversion import (
 from coursetally.plans.journeys.sessions import SESSION_GAP
 from coursetally.plans.traffic.audience import signed_in
 from coursetally.sources.deliveries import DeliveryLog
-from coursetally.sources.periods import Grain, Partitioning, PeriodTable
+from coursetally.sources.periods import Grain, Partitioning
+from coursetally.sources.versions import VersionedTable
 from coursetally.streaming.runner import Batch, StreamRun
 
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "n_visits"]
 
+_INTEREST = ["user_id", "course_id"]
+
 
 def maintain_sessions(
     visits: DataFrame, table: str, run: StreamRun, grain: Grain = "day", gap: timedelta = SESSION_GAP
@@ -31,35 +35,40 @@ def maintain_sessions(
     """Keep every user's sessions, open ones included; a late visit may join two into one.
 
     Spark's `session_window` emits a session only once a watermark has closed it, and drops later
-    visits. Here the stored sessions are merged with each batch instead. They are partitioned by
-    their end, so that a batch never reads sessions that were over before its first visit.
+    visits. Here a batch merges its visits with the stored sessions of its own users that lie near
+    them, and writes only those. Sessions are partitioned by their end, so that a batch never reads
+    any that were over before its first visit.
     """
     by_end, slack = Partitioning("session_end", grain), F.lit(gap)
+    timed = signed_in(visits).select("user_id", "visit_time")
+
+    def as_spans(rows: DataFrame) -> DataFrame:
+        return cell_spans(rows, "user_id", "visit_time", gap).drop("cell")
+
+    sessions = VersionedTable(table, by_end, ["user_id", "session_start", "session_end"])
+    sessions.create(visits.sparkSession, as_spans(timed).toDF(*SESSION_COLUMNS).schema)
 
     def merge(batch: Batch) -> None:
-        arrived = cell_spans(batch.rows, "user_id", "visit_time", gap).drop("cell")
-        sessions = PeriodTable(batch.spark, table, by_end, arrived.toDF(*SESSION_COLUMNS).schema)
-        if batch.is_applied_to(sessions):
-            return
-        reached = by_end.widen(by_end.periods_in(batch.rows, "visit_time"), before=gap)
-        if not reached:
+        first, last = batch.rows.agg(by_end.period_of(F.min("visit_time")), F.max("visit_time")).first()
+        if first is None:
             return
-        recent = sessions.read([end for end in sessions.stored_periods() if end >= min(reached)])
+        oldest = min(by_end.widen([first], before=gap))
+        periods = [period for period in sessions.log.stored_periods(batch.spark) if period >= oldest]
         reach = batch.rows.groupBy("user_id").agg(
             (F.min("visit_time") - slack).alias("earliest"),
             (F.max("visit_time") + slack).alias("latest"),
         )
-        nearby = (
-            recent.join(reach, "user_id")
+        nearby = materialize(
+            sessions.find(reach.select("user_id"), periods, without=batch.label)
+            .where(F.col("session_start") <= wall_clock(last) + slack)
+            .join(reach, "user_id")
             .where("session_end >= earliest AND session_start <= latest")
             .select(SESSION_COLUMNS)
         )
-        merged = cut_lineage(merge_spans(arrived.union(nearby), "user_id", gap).toDF(*SESSION_COLUMNS))
-        touched = by_end.periods_in(merged.union(nearby))
-        others = sessions.read(touched).join(nearby, ["user_id", "session_start"], "left_anti")
-        sessions.replace(touched, others.unionByName(merged), batch.marks)
+        merged = merge_spans(as_spans(batch.rows).union(nearby), "user_id", gap).toDF(*SESSION_COLUMNS)
+        sessions.write(merged, batch.label, batch.number, deleted=nearby)
 
-    return run.each_batch(signed_in(visits).select("user_id", "visit_time"), merge)
+    return run.each_batch(timed, merge, logs=[sessions.log])
 
 
 def match_views_to_purchases(
@@ -75,7 +84,7 @@ def match_views_to_purchases(
 
     A stream-to-stream join without a watermark would hold both streams in executor state for good
     and emit every matching pair. Instead they are logged in `<table>_views` and
-    `<table>_purchases`, and the periods that a batch can affect are matched again.
+    `<table>_purchases`, and a batch matches the purchases of its own users and courses again.
     """
     if reach > DAY:
         raise ValueError("A view can reach at most one day ahead")
@@ -85,16 +94,21 @@ def match_views_to_purchases(
     seen = signed_in(visits).select("user_id", "visit_time", "viewed_page")
     reached = F.least(F.col("visit_time"), wall_clock(datetime.max - reach)) + F.lit(reach)
     affected_times = F.explode(F.array("created_at", "visit_time", F.when(filled("visit_time"), reached)))
+    matches = VersionedTable(table, by_purchase, PURCHASE_KEY)
 
     def match(batch: Batch) -> None:
         views.store(course_views(batch.rows.select(seen.columns), catalog), batch.label)
         bought.store(batch.rows.where(filled("order_id")).select(PURCHASE_KEY), batch.label)
         periods = by_purchase.periods_in(batch.rows, affected_times) - {None}
-        matches = prompt_purchases(
-            bought.read(batch.spark, periods),
-            views.read(batch.spark, by_view.widen(periods, before=reach)),
-            reach,
+        arrived = (log.read_delivery(batch.spark, batch.label).select(_INTEREST) for log in (views, bought))
+        affected = materialize(
+            lookup(bought.read(batch.spark, periods), DataFrame.union(*arrived).distinct(), _INTEREST, "semi")
         )
-        PeriodTable(batch.spark, table, by_purchase, matches.schema).overwrite(matches)
+        earlier_views = views.read(batch.spark, by_view.widen(periods, before=reach))
+        their_views = lookup(earlier_views, affected.select(_INTEREST).distinct(), _INTEREST, "semi")
+        matched = prompt_purchases(affected, their_views, reach)
+        matches.create(batch.spark, matched.schema)
+        matches.write(matched, batch.label, batch.number)
 
-    return run.each_batch(seen.unionByName(purchases(orders), allowMissingColumns=True), match)
+    both = seen.unionByName(purchases(orders), allowMissingColumns=True)
+    return run.each_batch(both, match, logs=[views, bought, matches.log])

@@ -2,7 +2,7 @@
 
 Spark's state store holds the latest version of every order, deleted and cancelled ones included, so
 an older version that arrives later can neither overwrite nor revive an order. A batch then yields
-the orders that it mentions in their current version, which makes writing them twice harmless.
+the orders that it mentions in their current version, and only these are written.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
-from coursetally.functions.money import total, total_or_zero
+from coursetally.functions.money import total_or_zero
 from coursetally.plans.sales.popularity import by_popularity
 from coursetally.plans.staging.changes import is_delete
 from coursetally.plans.staging.events import PUBLISHED_FIELDS, decode_events, well_formed
 from coursetally.plans.staging.sales import SALE_FIELDS
 from coursetally.schemas import COMPLETED
-from coursetally.sources.periods import Grain, Partitioning, Period, PeriodTable
+from coursetally.sources.deliveries import DeliveryLog
+from coursetally.sources.periods import Grain, Partitioning
+from coursetally.sources.topics import message_position
+from coursetally.sources.versions import VersionedTable
 from coursetally.sources.warehouse import replace_table
 from coursetally.streaming.runner import Batch, StreamRun, state_on_disk
 
 ORDER_STATE_COLUMNS = [*SALE_FIELDS, "change_id", "changed_at"]
 
+_SALE_COLUMNS = ["order_id", "course_id", "price", "sale_date"]
+_TOTALS = ["course_id", "total_revenue", "total_sales_count"]
+
 
 def _latest_versions(versions: DataFrame, serial: str, is_kept: Column) -> DataFrame:
     """Per order, the version with the highest `serial`, and whether it belongs in the table.
@@ -40,16 +46,17 @@ def _latest_versions(versions: DataFrame, serial: str, is_kept: Column) -> DataF
     )
 
 
-def _store_versions(
-    batch: Batch, name: str, columns: list[str], grain: Grain
-) -> tuple[PeriodTable, set[Period]]:
-    """Insert, update, move or delete the batch's orders; also returns the periods rewritten."""
-    current = batch.rows.where("is_kept").select(columns)
-    table = PeriodTable(batch.spark, name, Partitioning("sale_date", grain), create_as=current.schema)
-    periods = table.partitioning.periods_in(batch.rows.select(F.inline("dates_held")))
-    others = table.read(periods).join(batch.rows, "order_id", "left_anti")
-    table.replace(periods, others.unionByName(current))
-    return table, periods
+def _order_table(name: str, like: DataFrame, grain: Grain) -> VersionedTable:
+    table = VersionedTable(name, Partitioning("sale_date", grain), ["order_id", "sale_date"])
+    table.create(like.sparkSession, like.schema)
+    return table
+
+
+def _store_versions(batch: Batch, table: VersionedTable, columns: list[str]) -> None:
+    """Insert, update, move or delete the batch's orders."""
+    vacated = F.filter("dates_held", lambda held: ~F.col("is_kept") | (held != F.struct("sale_date")))
+    deleted = batch.rows.select("order_id", F.inline(vacated))
+    table.write(batch.rows.where("is_kept").select(columns), batch.label, batch.number, deleted)
 
 
 def maintain_order_state(
@@ -57,8 +64,18 @@ def maintain_order_state(
 ) -> StreamingQuery:
     """Keep one row per living order, from a change feed with redeliveries, disorder and deletes."""
     latest = _latest_versions(changes, "change_id", ~is_delete())
+    orders = _order_table(table, latest.select(ORDER_STATE_COLUMNS), grain)
+
+    def store(batch: Batch) -> None:
+        _store_versions(batch, orders, ORDER_STATE_COLUMNS)
+
     with state_on_disk(changes.sparkSession):
-        return run.each_batch(latest, lambda batch: _store_versions(batch, table, ORDER_STATE_COLUMNS, grain))
+        return run.each_batch(latest, store, logs=[orders.log])
+
+
+def _per_course(changes: DataFrame) -> DataFrame:
+    sums = total_or_zero("total_revenue"), F.sum("total_sales_count")
+    return changes.groupBy("course_id").agg(*sums).toDF(*_TOTALS)
 
 
 def maintain_leaderboard(
@@ -66,28 +83,24 @@ def maintain_leaderboard(
 ) -> StreamingQuery:
     """Keep a course ranking in which resent events count once and cancellations take sales back.
 
-    The standing sales are kept in `<ranking>_sales` and their sums per period and course in
-    `<ranking>_totals`, so a batch recounts only the periods that it touches.
+    The standing sales are kept in `<ranking>_sales`. A batch looks up what its own orders counted
+    for so far, and adds the difference to each course's figures in `<ranking>_totals`.
     """
+    position = message_position(messages).alias("position")
+    versions = well_formed(decode_events(messages)).select(*PUBLISHED_FIELDS, position)
+    latest = _latest_versions(versions, "position", F.col("payment_status").eqNullSafe(COMPLETED))
+    sales = _order_table(f"{ranking}_sales", latest.select(_SALE_COLUMNS), grain)
+    totals = DeliveryLog(f"{ranking}_totals", condense=_per_course)
 
     def rank(batch: Batch) -> None:
-        columns = ["order_id", "course_id", "price", "sale_date"]
-        sales, periods = _store_versions(batch, f"{ranking}_sales", columns, grain)
-        recounted = (
-            sales.read(periods)
-            .groupBy(sales.partitioning.period_of("sale_date").alias("sale_date"), "course_id")
-            .agg(total_or_zero("price").alias("revenue"), F.count("*").alias("sales"))
-        )
-        totals = PeriodTable(batch.spark, f"{ranking}_totals", sales.partitioning, recounted.schema)
-        totals.replace(periods, recounted)
-        courses = (
-            totals.read()
-            .groupBy("course_id")
-            .agg(total("revenue").alias("total_revenue"), F.sum("sales").alias("total_sales_count"))
-        )
-        replace_table(by_popularity(courses), ranking)
+        held = batch.rows.select("order_id", F.inline("dates_held"))
+        before = sales.find(held, sales.partitioning.periods_in(held), without=batch.label)
+        added = batch.rows.where("is_kept").select("course_id", "price", F.lit(1))
+        differences = added.union(before.select("course_id", -F.col("price"), F.lit(-1))).toDF(*_TOTALS)
+        totals.store(_per_course(differences), batch.label)
+        _store_versions(batch, sales, _SALE_COLUMNS)
+        selling = _per_course(totals.read(batch.spark)).where(F.col("total_sales_count") > 0)
+        replace_table(by_popularity(selling), ranking)
 
-    versions = well_formed(decode_events(messages)).select(*PUBLISHED_FIELDS, "msg_offset")
-    is_sale = F.col("payment_status") == COMPLETED
     with state_on_disk(messages.sparkSession):
-        return run.each_batch(_latest_versions(versions, "msg_offset", is_sale), rank)
+        return run.each_batch(latest, rank, logs=[sales.log, totals])

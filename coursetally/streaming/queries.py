@@ -2,6 +2,7 @@
 
 Each follows its tables as a stream until it has caught up, in a new workspace, and returns what it
 stored. Since that replays a long history at once, the tables are partitioned by month.
+`batch_size` is the most files that a batch takes; it changes no result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from coursetally.sources.warehouse import read_table
 from coursetally.sources.workspace import Workspace
 from coursetally.streaming import events, journeys, orders, traffic
 from coursetally.streaming.runner import StreamRun
+from coursetally.streaming.visits import load_visit_messages, publish_visits
 
 
 def _new_run(spark: SparkSession) -> tuple[Workspace, StreamRun]:
@@ -31,116 +33,139 @@ def _drained(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(space.path("rows"))
 
 
-def stream_publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_sales(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Every payment as published to a topic: the message, and its fields decoded again."""
     space, run = _new_run(spark)
     topic = FolderTopic(space.path("topic"))
-    events.publish_sales(follow(spark, data_dir, "course_orders"), topic, run).awaitTermination()
+    events.publish_sales(follow(spark, data_dir, "course_orders", batch_size), topic, run).awaitTermination()
     published = decode_events(topic.read(spark))
     return published.select(published["payload"].cast("string").alias("message"), *PUBLISHED_FIELDS)
 
 
-def stream_subscribe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscribe_sales(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The sales topic from its earliest message on, as a subscriber receives it."""
-    return _drained(follow(spark, data_dir, "sale_messages"))
+    return _drained(follow(spark, data_dir, "sale_messages", batch_size))
 
 
-def stream_stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_sales(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Well-formed sale events, split into the staging columns on arrival."""
-    return _drained(stage_sales(well_formed(decode_events(follow(spark, data_dir, "sale_messages")))))
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    return _drained(stage_sales(well_formed(decode_events(messages))))
 
 
-def stream_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_feed(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The order and course of every readable message."""
     space, run = _new_run(spark)
-    messages, feed = follow(spark, data_dir, "sale_messages"), space.path("feed")
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    feed = space.path("feed")
     events.follow_orders(messages, run, "parquet", {"path": feed}).awaitTermination()
     return spark.read.parquet(feed)
 
 
-def stream_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_append_table(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The staging table that the sales topic is loaded into."""
     space, run = _new_run(spark)
-    messages, table = follow(spark, data_dir, "sale_messages"), space.table("sale_events")
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    table = space.table("sale_events")
     events.append_events(messages, table, space.table("quarantine"), run).awaitTermination()
     return DeliveryLog(table).read(spark)
 
 
-def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_sales(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Each sale event once, although the topic delivers some several times."""
     space, run = _new_run(spark)
-    messages, table = follow(spark, data_dir, "sale_messages"), space.table("distinct_events")
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    table = space.table("distinct_events")
     events.deduplicate_events(messages, table, space.table("quarantine"), run, "month").awaitTermination()
     return read_table(spark, table).select(*PUBLISHED_FIELDS, "msg_offset")
 
 
-def stream_mtd_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mtd_mart(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The month-to-date mart as kept current from the sales topic."""
     space, run = _new_run(spark)
-    messages, mart = follow(spark, data_dir, "sale_messages"), space.table("mart")
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    mart = space.table("mart")
     events.maintain_mart(messages, mart, space.table("quarantine"), run).awaitTermination()
     return read_mart(spark, mart)
 
 
-def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_state(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Each order's current state according to the change feed."""
     space, run = _new_run(spark)
-    changes, table = follow(spark, data_dir, "order_changes"), space.table("order_state")
+    changes = follow(spark, data_dir, "order_changes", batch_size)
+    table = space.table("order_state")
     orders.maintain_order_state(changes, table, run, "month").awaitTermination()
     return read_period_table(spark, table)
 
 
-def stream_course_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_course_leaderboard(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The live course ranking, net of resends and cancellations."""
     space, run = _new_run(spark)
-    messages, ranking = follow(spark, data_dir, "sale_messages"), space.table("leaderboard")
+    messages = follow(spark, data_dir, "sale_messages", batch_size)
+    ranking = space.table("leaderboard")
     orders.maintain_leaderboard(messages, ranking, run, "month").awaitTermination()
     return read_table(spark, ranking)
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Visits per clock hour, late ones included."""
     space, run = _new_run(spark)
-    visits, table = follow(spark, data_dir, "user_connections"), space.table("hourly_traffic")
+    visits = follow(spark, data_dir, "user_connections", batch_size)
+    table = space.table("hourly_traffic")
     traffic.maintain_hourly_traffic(visits, table, run).awaitTermination()
     return read_period_table(spark, table)
 
 
-def stream_closed_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hour_traffic(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Each hour's traffic by device, as published once an hour after its end."""
     space, run = _new_run(spark)
-    visits, table = follow(spark, data_dir, "user_connections"), space.table("closed_hours")
-    traffic.publish_closed_hours(visits, table, space.table("quarantine"), run).awaitTermination()
+    visits = follow(spark, data_dir, "user_connections", batch_size)
+    table = space.table("closed_hours")
+    quarantine, stored = space.table("quarantine"), load(spark, data_dir, "user_connections").count()
+    traffic.publish_closed_hours(visits, table, quarantine, run, backlog=stored).awaitTermination()
     traffic.close_open_hours(spark, table)
     return DeliveryLog(table).read(spark)
 
 
-def stream_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_pages(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """The three most viewed pages of the last hour, for every quarter hour."""
     space, run = _new_run(spark)
-    visits, table = follow(spark, data_dir, "user_connections"), space.table("trending_pages")
+    visits = follow(spark, data_dir, "user_connections", batch_size)
+    table = space.table("trending_pages")
     traffic.maintain_trending_pages(visits, table, run, "month").awaitTermination()
     return read_period_table(spark, table)
 
 
-def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visit_sessions(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Every user's sessions, as kept current from live visits."""
     space, run = _new_run(spark)
-    visits, table = follow(spark, data_dir, "user_connections"), space.table("sessions")
+    visits = follow(spark, data_dir, "user_connections", batch_size)
+    table = space.table("sessions")
     journeys.maintain_sessions(visits, table, run, "month").awaitTermination()
     return read_period_table(spark, table)
 
 
-def stream_view_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_to_purchase(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
     """Purchases made within an hour of viewing the course, matched across two streams."""
     space, run = _new_run(spark)
     table = space.table("prompt_purchases")
     journeys.match_views_to_purchases(
-        follow(spark, data_dir, "user_connections"),
-        follow(spark, data_dir, "course_orders"),
+        follow(spark, data_dir, "user_connections", batch_size),
+        follow(spark, data_dir, "course_orders", batch_size),
         load(spark, data_dir, "course_catalog"),
         table,
         run,
         "month",
     ).awaitTermination()
     return read_period_table(spark, table)
+
+
+def stream_visit_topic_load(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """Views and distinct users per clock hour and device, from visits that went through a JSON topic."""
+    space, run = _new_run(spark)
+    topic, hourly = FolderTopic(space.path("topic"), batch_size=batch_size), space.table("hourly_audience")
+    visits = follow(spark, data_dir, "user_connections", batch_size)
+    publish_visits(visits, topic, StreamRun(space.path("publisher"))).awaitTermination()
+    tables = space.table("visits"), hourly, space.table("quarantine")
+    load_visit_messages(topic.subscribe(spark), *tables, run, "month").awaitTermination()
+    return read_period_table(spark, hourly)

@@ -1,13 +1,14 @@
 """Starting streams, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coursetally.operators.evaluation import cached
+from coursetally.operators.evaluation import cached, temporary_scratch
+from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import PeriodTable
 
 _STATE_ON_DISK = {
@@ -18,6 +19,10 @@ _STATE_ON_DISK = {
 }
 
 
+def _filled_before(table: str) -> RuntimeError:
+    return RuntimeError(f"{table} was filled under another checkpoint; a replay would count twice.")
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. After a stop, Spark hands over the last one again under the same number."""
@@ -42,9 +47,7 @@ class Batch:
 
     def is_applied_to(self, table: PeriodTable) -> bool:
         if table.marks.get("stream", self.stream_id) != self.stream_id:
-            raise RuntimeError(
-                f"{table.name} was filled under another checkpoint; a replay would count twice."
-            )
+            raise _filled_before(table.name)
         return int(table.marks.get("batch", -1)) >= self.number
 
 
@@ -54,27 +57,43 @@ class StreamRun:
 
     With an `interval` such as "5 minutes" it runs until it is stopped. Without, it works through
     everything that has arrived and ends; the next run continues from there.
+
+    `batch_size` is the most files, or Kafka messages, that its sources should hand to one batch.
+    Every batch adds partitions to the stream's logs, which are merged every `compact_every` batches.
     """
 
     checkpoint: str
     interval: str | None = None
+    batch_size: int | None = None
+    compact_every: int = 50
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[Batch], None], cache: bool = True
+        self,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        cache: bool = True,
+        logs: Sequence[DeliveryLog] = (),
     ) -> StreamingQuery:
         """Pass on the rows that each batch adds or, for an aggregate, changes.
 
         They are computed once. Turn `cache` off for plain source rows, which are cheaper to reread.
+        `logs` are those that this stream alone appends to.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(rows) if cache else nullcontext():
-                handle(Batch(rows, stream_id, number))
+            batch = Batch(rows, stream_id, number)
+            for log in logs:
+                if number == 0 and log.labels(batch.spark) - {batch.label}:
+                    raise _filled_before(log.name)
+                if number and number % self.compact_every == 0:
+                    log.compact(batch.spark, without=batch.label)
+            with temporary_scratch(), cached(rows) if cache else nullcontext():
+                handle(batch)
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 

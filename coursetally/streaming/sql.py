@@ -78,3 +78,9 @@ JOIN user_connections v
  AND visit_time BETWEEN created_at - INTERVAL 1 HOUR AND created_at
 WHERE order_id IS NOT NULL GROUP BY ALL
 """
+
+HOURLY_DEVICE_AUDIENCE = """
+SELECT date_trunc('hour', visit_time) AS hour_start, device, count(*) AS total_visits,
+       count(connection_id) AS total_views, count(DISTINCT user_id) AS unique_users
+FROM user_connections GROUP BY 1, 2
+"""

@@ -1,23 +1,25 @@
 """Live traffic: per hour, per closed hour and device, and the pages trending now."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
-from coursetally.functions.times import HOUR, cell_start, hour_start, on_days, time_cell, wall_clock
-from coursetally.operators.evaluation import cut_lineage
+from coursetally.functions.money import or_zero
+from coursetally.functions.times import HOUR, cell_start, hour_start, time_cell, wall_clock
+from coursetally.operators.evaluation import cut_lineage, materialize
 from coursetally.schemas import DEVICE_HOURS
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Grain, Partitioning, PeriodTable
+from coursetally.sources.versions import VersionedTable
 from coursetally.streaming.runner import Batch, StreamRun
 
 QUARTER_HOUR = timedelta(minutes=15)
 
 _OPEN_HOURS = Partitioning("hour_start", "month")
-_CLOSED_UP_TO = "closed_up_to"
+_CLOSED_UP_TO, _DUE_UP_TO, _ROWS_SEEN = "closed_up_to", "due_up_to", "rows_seen"
 
 
 def maintain_hourly_traffic(
@@ -42,13 +44,16 @@ def maintain_hourly_traffic(
 
 
 def publish_closed_hours(
-    visits: DataFrame, table: str, quarantine: str, run: StreamRun, wait: timedelta = HOUR
+    visits: DataFrame, table: str, quarantine: str, run: StreamRun, wait: timedelta = HOUR, backlog: int = 0
 ) -> StreamingQuery:
     """Append each hour's visits per device once, `wait` after the hour's end, and never revise it.
 
-    The visits' own `received_at` is the clock, so the result does not depend on batch cuts as it
-    would under a watermark. Hours still open are kept in `<table>_open`. Visits are quarantined as
-    `untimed`, as `late`, or as `hour_closed` if the feed was not in `received_at` order.
+    The visits' own `received_at` is the clock. The first `backlog` rows, those that were stored
+    before the stream started, may come in any order and in any batches: the clock waits until all
+    of them are in. Later rows must come in `received_at` order, as a live feed does.
+
+    Hours still open are kept in `<table>_open`. Visits are quarantined as `untimed`, as `late`, or
+    as `hour_closed` if a later row came out of order.
     """
     deadline = HOUR + wait
 
@@ -66,8 +71,12 @@ def publish_closed_hours(
             F.count("*").alias("total_visits"), F.max("received_at").alias("latest")
         )
         tallies = cut_lineage(tallies)
-        (latest,) = tallies.agg(F.max("latest")).first()
-        now_closed = max(was_closed, latest - deadline) if latest else was_closed
+        latest, n_rows = tallies.agg(F.max("latest"), or_zero(F.sum("total_visits"))).first()
+        n_rows += int(open_hours.marks.get(_ROWS_SEEN, 0))
+        due = datetime.fromisoformat(open_hours.marks.get(_DUE_UP_TO, str(datetime.min)))
+        due = max(due + deadline, latest or datetime.min) - deadline
+        now_closed = max(was_closed, due) if n_rows >= backlog else was_closed
+        progress = {_CLOSED_UP_TO: str(now_closed), _DUE_UP_TO: str(due), _ROWS_SEEN: str(n_rows)}
 
         counts = (
             tallies.where(filled("hour_start"))
@@ -78,9 +87,9 @@ def publish_closed_hours(
         )
         closes = F.col("hour_start") <= wall_clock(now_closed)
         DeliveryLog(table).store(counts.where(closes), batch.label)
-        open_hours.replace_all(counts.where(~closes), {**batch.marks, _CLOSED_UP_TO: str(now_closed)})
+        open_hours.replace_all(counts.where(~closes), {**batch.marks, **progress})
 
-    return run.each_batch(visits, advance, cache=False)
+    return run.each_batch(visits, advance, cache=False, logs=[DeliveryLog(table), DeliveryLog(quarantine)])
 
 
 def _why_not_counted(deadline: timedelta, closed_up_to: datetime) -> Column:
@@ -109,6 +118,10 @@ def _in_periods(steps: DataFrame, length: timedelta, step: timedelta) -> DataFra
     return covered.where(F.col("period_start") >= wall_clock(datetime.min))
 
 
+def _views_per(rows: DataFrame, start: str) -> DataFrame:
+    return rows.groupBy(start, "viewed_page").agg(F.sum("n_views").alias("n_views"))
+
+
 def maintain_trending_pages(
     visits: DataFrame,
     table: str,
@@ -120,37 +133,40 @@ def maintain_trending_pages(
 ) -> StreamingQuery:
     """Keep the `k` most viewed pages of every period of `length`; one starts at every `step`.
 
-    Any page can still move up through late visits, so all counts are kept, per step and page, in
-    `<table>_counts`.
+    Any page can still move up through late visits, so every batch appends its counts, per step and
+    page, to `<table>_counts`, and ranks only the periods that cover its own steps again. A period
+    cannot start before the year 1; visits that miss one for that reason are listed in `<table>_cut_short`.
     """
     if length % step:
         raise ValueError(f"A period of {length} is not a whole number of steps of {step}")
-    by_step, by_period = Partitioning("step_start", grain), Partitioning("period_start", grain)
+    by_step = Partitioning("step_start", grain)
+    counts = DeliveryLog(f"{table}_counts", by_step, condense=lambda rows: _views_per(rows, "step_start"))
+    top = VersionedTable(table, Partitioning("period_start", grain), ["period_start", "position"])
+    cut_short = DeliveryLog(f"{table}_cut_short")
     best_first = Window.partitionBy("period_start").orderBy(F.desc("n_views"), "viewed_page")
 
     def rank(batch: Batch) -> None:
-        counts = PeriodTable(batch.spark, f"{table}_counts", by_step, batch.rows.schema)
-        touched = by_period.periods_in(_in_periods(batch.rows.select("step_start").distinct(), length, step))
-        if not batch.is_applied_to(counts):
-            both = counts.read(touched).union(batch.rows).groupBy("step_start", "viewed_page")
-            counts.replace(touched, both.agg(F.sum("n_views").alias("n_views")), batch.marks)
-
-        # A page has at most one row per step. Shuffled now, the rows move before they multiply.
-        steps = counts.read(by_step.widen(touched, after=length)).repartition("viewed_page")
-        top = (
-            _in_periods(steps, length, step)
-            .where(on_days(by_period.period_of("period_start"), touched))
-            .groupBy("period_start", "viewed_page")
-            .agg(F.sum("n_views").alias("n_views"))
+        counts.store(_views_per(batch.rows.withColumn("n_views", F.lit(1)), "step_start"), batch.label)
+        own_steps = counts.read_delivery(batch.spark, batch.label).select("step_start").distinct()
+        touched = materialize(_in_periods(own_steps, length, step).select("period_start").distinct())
+        periods = top.partitioning.periods_in(touched)
+        if date.min in periods:
+            too_early = batch.rows.where(F.col("visit_time") < wall_clock(datetime.min + length - step))
+            cut_short.store(too_early.withColumn("reason", F.lit("period_before_year_1")), batch.label)
+
+        covered = F.array(*(F.col("period_start") + F.lit(ahead * step) for ahead in range(length // step)))
+        needed = touched.select(F.explode(covered).alias("step_start")).distinct()
+        steps = counts.read(batch.spark, by_step.widen(periods, after=length)).join(needed, "step_start", "semi")
+        ranked = (
+            _views_per(_in_periods(steps, length, step).join(touched, "period_start", "semi"), "period_start")
             .withColumn("position", F.row_number().over(best_first))
             .where(F.col("position") <= k)
             .select("period_start", "position", "viewed_page", "n_views")
         )
-        PeriodTable(batch.spark, table, by_period, top.schema).overwrite(top)
+        top.create(batch.spark, ranked.schema)
+        top.write(ranked, batch.label, batch.number)
 
     views = visits.where(filled("visit_time", "viewed_page")).select(
-        cell_start(time_cell("visit_time", step), step).alias("step_start"),
-        "viewed_page",
-        F.lit(1).cast("bigint").alias("n_views"),
+        "visit_time", "viewed_page", cell_start(time_cell("visit_time", step), step).alias("step_start")
     )
-    return run.each_batch(views, rank, cache=False)
+    return run.each_batch(views, rank, cache=False, logs=[counts, top.log, cut_short])

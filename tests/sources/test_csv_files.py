@@ -81,3 +81,9 @@ def test_mart_files_keep_any_text(spark, space):
     write_mart_csv(mart.coalesce(2), space.path("mart"))
     assert_rows(read_mart_csv(spark, space.path("mart"), mart.schema), mart)
     assert_rows(read_mart_csv(spark, space.path("mart")), mart)
+
+
+def test_rows_and_rejects_come_from_one_reading_of_the_text(spark, tmp_path):
+    delivery = deliver(spark, tmp_path, only=[HEADER, LINE, "C2,U1", HEADER])
+    (tmp_path / "only.csv").write_text("")
+    assert (delivery.rows.count(), delivery.rejects.count()) == (1, 2)

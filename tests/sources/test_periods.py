@@ -111,3 +111,34 @@ def test_a_log_made_elsewhere_is_refused_and_left_intact(spark, space, rows):
     with pytest.raises(ValueError, match="foreign"):
         DeliveryLog(name).store(rows, "new")
     assert_rows(DeliveryLog(name).read_delivery(spark, "old"), ROWS)
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
+@pytest.mark.parametrize("adds_up", [False, True])
+def test_deliveries_are_merged_wherever_the_merge_stops(spark, space, rows, partitioning, adds_up):
+    def sums(some):
+        return some.groupBy("day").agg(F.sum("n").cast("int").alias("n"))
+
+    log = DeliveryLog(space.table("log"), partitioning, sums if adds_up else None)
+    for labels in ("abc", "de"):
+        for label in labels:
+            log.store(rows, label)
+        run_with_interruptions(lambda: log.compact(spark, without=labels[-1]))
+    assert_rows(sums(log.read(spark)), [(day, 5 * n) for day, n in ROWS])
+    assert log.read(spark).count() == len(ROWS) * (2 if adds_up else 5)
+    assert len(log.labels(spark)) == (2 if adds_up else 3)
+    assert_rows(log.read_delivery(spark, "e"), ROWS)
+
+
+def test_only_periods_with_too_many_or_too_large_files_are_compacted(spark, reopen):
+    name = reopen().name
+    for period, n_rows, n_files in [(JANUARY, 250, 9), (FEBRUARY, 150, 2), (MARCH, 450, 1), (None, 20, 3)]:
+        day = F.lit(period).cast("date")
+        spark.range(0, n_rows, 1, n_files).select(day, "id", day).write.insertInto(name)
+    stored, before = reopen().read().collect(), files_of(spark, name)
+
+    run_with_interruptions(lambda: reopen().compact(rows_per_file=100))
+    assert_rows(reopen().layout(), [(JANUARY, 250, 3), (FEBRUARY, 150, 2), (MARCH, 450, 5), (None, 20, 1)])
+    assert_rows(reopen().read(), stored)
+    assert str(FEBRUARY) not in rewritten(before, files_of(spark, name))
+    assert reopen().compact(rows_per_file=100) == set()

@@ -21,17 +21,18 @@ def test_kafka_records_become_messages(spark):
     records = spark.range(1).select(
         F.lit(b"{}").alias("value"),
         F.col("id").alias("offset"),
+        F.lit(3).alias("partition"),
         F.lit("2026-06-08 10:00:00").cast("timestamp").alias("timestamp"),
     )
     messages = from_kafka_records(records)
-    assert messages.dtypes == spark.createDataFrame([], MESSAGES).dtypes
-    assert_rows(messages, [(0, datetime(2026, 6, 8, 10), b"{}")])
+    assert messages.dtypes[:3] == spark.createDataFrame([], MESSAGES).dtypes
+    assert_rows(messages.drop("record_micros"), [(0, datetime(2026, 6, 8, 10), b"{}", 3)])
 
 
 def test_a_table_of_many_files_is_followed_in_batches(spark, space):
     spark.range(0, 6, 1, 3).write.parquet(space.path("data/numbers.parquet"))
     batches = []
-    stream = follow(spark, space.path("data"), "numbers", maxFilesPerTrigger="1")
+    stream = follow(spark, space.path("data"), "numbers", batch_size=1)
     run = StreamRun(space.path("progress"))
     run.each_batch(stream, lambda batch: batches.append(batch.rows.count())).awaitTermination()
     assert batches == [2, 2, 2]

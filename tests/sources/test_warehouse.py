@@ -25,9 +25,22 @@ def test_a_target_is_recreated_with_its_cents(spark, target):
     assert_rows(target.read(spark), ROWS)
 
 
-def test_a_target_enforces_its_declared_lengths(spark, target):
+def test_a_target_enforces_its_declared_lengths_and_keeps_its_old_rows(spark, target):
+    target.recreate(spark.range(2), {})
     with pytest.raises(Exception, match="(?i)length"):
         target.recreate(spark.createDataFrame(ROWS, SCHEMA), {"name": 1})
+    assert_rows(target.read(spark), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["n"]])
+def test_a_table_survives_a_failed_write_and_can_be_rebuilt_from_itself(spark, space, partition_by):
+    name = space.table("numbers")
+    replace_table(spark.range(2).selectExpr("id", "id + 1 AS n"), name, partition_by)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_table(spark.range(9).selectExpr("id", "8 div (8 - id) AS n"), name, partition_by)
+    for _ in range(3):
+        replace_table(read_table(spark, name).selectExpr("id", "n * 2 AS n"), name, partition_by)
+    assert_rows(spark.table(name), [(0, 8), (1, 16)])
 
 
 def test_credentials_stay_out_of_a_targets_description():
@@ -36,7 +49,7 @@ def test_credentials_stay_out_of_a_targets_description():
 
 
 def test_a_table_is_replaced_over_the_files_of_a_killed_write(spark, space):
-    spark.range(5).write.parquet(space.path("tables/ranking"))
+    spark.range(5).write.parquet(space.path("tables/ranking-a"))
     replace_table(spark.range(2), space.table("ranking"))
     assert_rows(read_table(spark, space.table("ranking")), [(0,), (1,)])
     replace_table(spark.createDataFrame(ROWS, SCHEMA), space.table("ranking"))

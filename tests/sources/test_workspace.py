@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from coursetally.sources.workspace import Workspace, shared_folder
+from coursetally.operators.evaluation import materialize, temporary_scratch
+from coursetally.sources.workspace import Workspace, require_shared_warehouse, shared_folder
 
 
 def cluster_session(settings):
@@ -24,3 +26,16 @@ def test_every_workspace_is_new_and_in_the_shared_folder(spark, space):
     assert Workspace.create(spark) != space
     assert space.root.startswith(shared_folder(spark).rstrip("/"))
     assert spark.catalog.getDatabase(space.database).locationUri.endswith(f"{space.database}/tables")
+
+
+def test_a_cluster_refuses_a_warehouse_in_the_current_folder():
+    require_shared_warehouse(cluster_session({"spark.sql.warehouse.dir": "hdfs:///warehouse"}))
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        require_shared_warehouse(cluster_session({"spark.sql.warehouse.dir": f"file:{Path.cwd()}/tables"}))
+
+
+def test_a_job_frees_its_own_scratch_and_no_other(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch():
+        (file,) = materialize(kept.coalesce(1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).parent.exists() and kept.count() == 3

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from coursetally.streaming import queries, sql
+from coursetally.sources.datasets import follow
+from coursetally.streaming import queries, sql, traffic
+from coursetally.streaming.runner import StreamRun
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql, sql_cases
+from tests.support import assert_matches_sql, assert_rows, sql_cases
 
 MOMENTS = [datetime.min, datetime(226, 6, 8, 12), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59)]
 RECEIVED = datetime(2026, 6, 8)
@@ -36,9 +38,17 @@ def far_folder(tmp_path_factory):
     (queries.stream_order_state, sql.ORDER_STATE),
     (queries.stream_hourly_traffic, sql.LIVE_HOURLY_TRAFFIC),
     (queries.stream_closed_hour_traffic, sql.CLOSED_HOUR_TRAFFIC),
-    (queries.stream_trending_pages, f"FROM ({sql.TRENDING_PAGES}) WHERE year(period_start) > 0"),
     (queries.stream_visit_sessions, sql.LIVE_SESSIONS),
     (queries.stream_view_to_purchase, sql.PROMPT_PURCHASES),
 )
 def test_rows_at_both_ends_of_the_calendar_count(spark, far_folder, query, statement):
     assert_matches_sql(query(spark, far_folder), statement, far_folder)
+
+
+def test_a_visit_whose_periods_would_start_before_the_calendar_is_listed(spark, space, far_folder):
+    visits, table = follow(spark, far_folder, "user_connections"), space.table("trending")
+    traffic.maintain_trending_pages(visits, table, StreamRun(space.path("progress"))).awaitTermination()
+    periods = spark.sql(f"SELECT year(period_start), count(*) FROM {table} GROUP BY 1")
+    assert_rows(periods, [(1, 1), (226, 4), (1582, 4), (9999, 4)])
+    listed = spark.table(f"{table}_cut_short").select("visit_time", "reason")
+    assert_rows(listed, [(datetime.min, "period_before_year_1")])

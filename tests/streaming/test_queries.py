@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, assert_rows, sql_cases
     (queries.stream_trending_pages, sql.TRENDING_PAGES),
     (queries.stream_visit_sessions, sql.LIVE_SESSIONS),
     (queries.stream_view_to_purchase, sql.PROMPT_PURCHASES),
+    (queries.stream_visit_topic_load, sql.HOURLY_DEVICE_AUDIENCE),
 )
 def test_a_stream_that_has_caught_up_equals_its_sql(spark, folder, query, statement):
     assert_matches_sql(query(spark, folder), statement, folder)

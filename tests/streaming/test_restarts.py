@@ -1,20 +1,30 @@
 """Streams that get their rows in several deliveries, in any order, and are stopped over and over."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coursetally.plans.staging.events import PUBLISHED_FIELDS, decode_events
+from coursetally.plans.staging.events import PUBLISHED_FIELDS, decode_events, encode_visits
+from coursetally.schemas import ORDERS, VISITS
 from coursetally.sources.datasets import follow, load
 from coursetally.sources.deliveries import DELIVERY, DeliveryLog
 from coursetally.sources.periods import read_period_table
-from coursetally.sources.topics import FolderTopic
-from coursetally.streaming import events, journeys, orders, sql, traffic
+from coursetally.sources.topics import FolderTopic, from_kafka_records
+from coursetally.sources.warehouse import read_table, replace_table
+from coursetally.streaming import events, journeys, live_mart, orders, queries, sql, traffic, visits
 from coursetally.streaming.runner import StreamRun
 from tests.awkward import awkward_tables, write_table
-from tests.support import assert_matches_sql, assert_rows, files_of, rewritten, run_with_interruptions
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    files_of,
+    frame_of,
+    rewritten,
+    run_with_interruptions,
+)
 
 TABLES = awkward_tables()
 
@@ -25,7 +35,7 @@ class Shop:
     def __init__(self, spark, space, folder, complete_folder):
         self.spark, self.folder, self.complete_folder = spark, folder, complete_folder
         self.table, self.quarantine = space.table("result"), space.table("quarantine")
-        self.run = StreamRun(space.path("progress"))
+        self.run = StreamRun(space.path("progress"), compact_every=2)
 
     def deliver(self, name, rows):
         directory = Path(self.folder, f"{name}.parquet")
@@ -36,7 +46,10 @@ class Shop:
         return follow(self.spark, self.folder, name)
 
     def play(self, name, start, rows=None):
-        """Deliver a table in thirds and an empty file; stop the stream all through the second."""
+        """Deliver a table in thirds and an empty file; stop the stream all through the second.
+
+        The stream's logs are compacted before the last third arrives.
+        """
         rows = rows or TABLES[name]
         third = len(rows) // 3
         for number, part in enumerate([rows[:third], rows[third:-third], [], rows[-third:]]):
@@ -170,8 +183,8 @@ def test_closed_hours_add_up_with_the_quarantine(spark, shop):
 
 
 def test_an_hour_is_published_when_its_wait_is_over_and_never_revised(spark, shop):
-    def published_after(*visits):
-        shop.deliver("user_connections", visits)
+    def published_after(*arrivals):
+        shop.deliver("user_connections", arrivals)
         stream = shop.follow("user_connections")
         traffic.publish_closed_hours(stream, shop.table, shop.quarantine, shop.run).awaitTermination()
         return {row.hour_start.hour: row.total_visits for row in shop.stored().collect()}
@@ -193,21 +206,151 @@ def test_a_late_visit_joins_two_sessions_and_leaves_other_days_alone(spark, shop
     def arrive(*times):
         shop.deliver("user_connections", [visit(at) for at in times])
         journeys.maintain_sessions(shop.follow("user_connections"), shop.table, shop.run).awaitTermination()
-        return files_of(spark, shop.table)
+        return set(map(Path, read_table(spark, f"{shop.table}_versions").inputFiles()))
 
     before = arrive("2025-12-01 12:00", "2026-01-01 23:40", "2026-01-02 00:40", "2026-02-01 12:00")
-    assert rewritten(before, arrive("2026-01-02 00:10")) == {"2026-01-01", "2026-01-02"}
+    changed = before ^ arrive("2026-01-02 00:10")
+    assert {file.parts[-3] for file in changed} == {"period_day=2026-01-01", "period_day=2026-01-02"}
     assert [row.n_visits for row in shop.stored().orderBy("session_start").collect()] == [1, 3, 1]
 
 
 def test_views_and_purchases_match_whichever_comes_first(spark, shop, awkward_folder):
-    def start(visits):
+    def start(seen):
         catalog = load(spark, awkward_folder, "course_catalog")
         payments = shop.follow("course_orders")
-        return journeys.match_views_to_purchases(visits, payments, catalog, shop.table, shop.run)
+        return journeys.match_views_to_purchases(seen, payments, catalog, shop.table, shop.run)
 
     shop.deliver("course_orders", TABLES["course_orders"][::2])
     shop.play("user_connections", start)
     shop.deliver("course_orders", TABLES["course_orders"][1::2])
     start(shop.follow("user_connections")).awaitTermination()
     shop.assert_stored(sql.PROMPT_PURCHASES)
+
+
+def test_closed_hours_are_the_same_from_unordered_files_in_small_batches(spark, shop, awkward_folder):
+    for first in range(3):
+        shop.deliver("user_connections", TABLES["user_connections"][first::3])
+    closed = queries.stream_closed_hour_traffic(spark, shop.folder, batch_size=1)
+    assert_matches_sql(closed, sql.CLOSED_HOUR_TRAFFIC, awkward_folder)
+
+
+def test_prices_are_read_as_written_however_deep_the_message(spark, shop):
+    # Messages made up for the test; only the first of the three prices fits its format.
+    payload = '{"memo": %s, "order_id": "O", "price": %s, "payment_status": "COMPLETED"}'
+    nested = ("[" * depth + "0" + "]" * depth for depth in (0, 32, 499))
+    payloads = [payload % (memo, price) for memo in nested for price in ("12345678.90", "1e2", "1.500")]
+    shop.deliver("sale_messages", [(n, datetime(2026, 3, 1), text.encode()) for n, text in enumerate(payloads)])
+    mart = queries.stream_mtd_mart(spark, shop.folder)
+    assert_rows(mart.select("daily_sales_count", "daily_revenue"), [(3, Decimal("37037036.70"))])
+
+
+def one_days_change(n):
+    return n, "INSERT", f"O{n}", "U", "A", Decimal(1), "COMPLETED", date(2026, 1, 1), datetime(2026, 1, 1)
+
+
+def one_days_visit(n):
+    return "C", f"U{n}", datetime(2026, 1, 1, n), "MOBILE", "/", datetime(2026, 1, 1, n)
+
+
+@pytest.mark.parametrize(
+    ("start", "source", "row", "log", "n_written"),
+    [
+        (orders.maintain_order_state, "order_changes", one_days_change, "versions", 1),
+        (orders.maintain_leaderboard, "sale_messages", lambda n: sale(n, "2026-01-01"), "sales_versions", 1),
+        (journeys.maintain_sessions, "user_connections", one_days_visit, "versions", 1),
+        (traffic.maintain_trending_pages, "user_connections", one_days_visit, "versions", 4),
+    ],
+)
+def test_a_batch_of_one_row_leaves_the_other_keys_of_its_day_alone(shop, start, source, row, log, n_written):
+    def files_after(numbers):
+        shop.deliver(source, [row(n) for n in numbers])
+        start(shop.follow(source), shop.table, shop.run).awaitTermination()
+        return set(read_table(shop.spark, f"{shop.table}_{log}").inputFiles())
+
+    before, after = files_after(range(1, 20)), files_after([21])
+    assert before < after and shop.spark.read.parquet(*after - before).count() == n_written
+
+
+def test_a_view_matches_only_its_own_users_purchases_again(spark, shop):
+    catalog = spark.createDataFrame([("A", "/")], "course_id string, detail_page string")
+    bought_at = {n: datetime(2026, 1, 1, n, 30) for n in range(22)}
+    sales = [(f"O{n}", f"U{n}", "A", None, "COMPLETED", None, at) for n, at in bought_at.items()]
+    shop.deliver("course_orders", sales)
+    for numbers in (range(20), [21]):
+        shop.deliver("user_connections", [one_days_visit(n) for n in numbers])
+        streams = shop.follow("user_connections"), shop.follow("course_orders")
+        journeys.match_views_to_purchases(*streams, catalog, shop.table, shop.run).awaitTermination()
+    assert read_table(spark, f"{shop.table}_versions").count() == shop.stored().count() == 21
+
+
+def test_published_sales_reach_the_leaderboard_in_their_order(spark, space, shop):
+    def payment(order_id, status, hour):
+        return order_id, "U", "A", Decimal(5), status, date(2026, 1, 1), datetime(2026, 1, 1, hour)
+
+    topic, publisher = FolderTopic(space.path("topic")), StreamRun(space.path("publisher"))
+    first = [payment("O1", "CANCELLED", 9), *(payment(f"O{n}", "COMPLETED", 8) for n in range(1, 5))]
+    for part in (first, [], [payment("O2", "REFUNDED", 10)]):
+        shop.deliver("course_orders", part)
+        run_with_interruptions(
+            lambda: events.publish_sales(shop.follow("course_orders"), topic, publisher).awaitTermination()
+        )
+    offsets = [row.msg_offset for row in topic.read(spark).collect()]
+    assert len(offsets) == len(set(offsets)) == 6
+    orders.maintain_leaderboard(topic.subscribe(spark), shop.table, shop.run).awaitTermination()
+    assert_rows(shop.stored(), [("A", Decimal(10), 2, 1)])
+
+
+def test_kafka_partitions_are_ordered_by_record_time(spark, space, shop):
+    # Records made up for the test: the cancellation has the lower offset, in another partition.
+    payload = '{"order_id": "%s", "course_id": "A", "price": 5, "payment_status": "%s"}'
+    records = [
+        (0, 7, datetime(2026, 1, 1, 8), (payload % ("O1", "COMPLETED")).encode()),
+        (1, 2, datetime(2026, 1, 1, 9), (payload % ("O1", "CANCELLED")).encode()),
+        (1, 7, datetime(2026, 1, 1, 9), (payload % ("O2", "COMPLETED")).encode()),
+    ]
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    spark.createDataFrame(records, schema).write.parquet(space.path("records"))
+    messages = from_kafka_records(spark.readStream.schema(schema).parquet(space.path("records")))
+    orders.maintain_leaderboard(messages, shop.table, shop.run).awaitTermination()
+    assert_rows(shop.stored(), [("A", Decimal(5), 1, 1)])
+
+
+def test_a_message_without_an_offset_stops_the_leaderboard(shop):
+    shop.deliver("sale_messages", [sale(None, "2026-01-01")])
+    with pytest.raises(StreamingQueryException, match="no offset"):
+        orders.maintain_leaderboard(shop.follow("sale_messages"), shop.table, shop.run).awaitTermination()
+
+
+def test_json_visits_are_stored_whole_and_their_users_count_once(spark, space, shop, awkward_folder):
+    source, typed = load(spark, awkward_folder, "user_connections"), space.table("visits")
+    # The last two messages are broken on purpose.
+    payloads = [*(row.payload for row in encode_visits(source).collect()), b"[]", b'{"visit_time": "noon"}']
+    shop.play(
+        "sale_messages",
+        lambda rows: visits.load_visit_messages(rows, typed, shop.table, shop.quarantine, shop.run, "month"),
+        [(offset, datetime(2026, 3, 1), payload) for offset, payload in enumerate(payloads)],
+    )
+    shop.assert_stored(sql.HOURLY_DEVICE_AUDIENCE)
+    assert_rows(read_table(spark, typed).select(VISITS.names), source.select(VISITS.names))
+    assert_rows(shop.set_aside().select("payload", "reason"), zip(payloads[-2:], ["not_object", "bad_time"]))
+
+
+def test_a_closed_day_comes_from_the_source_alone(spark, space, shop):
+    def arrive(*days):
+        shop.deliver("sale_messages", [sale(0, f"2026-01-0{day}") for day in days])
+        messages = shop.follow("sale_messages")
+        run_with_interruptions(
+            lambda: live_mart.feed_live_mart(messages, shop.table, shop.quarantine, shop.run).awaitTermination()
+        )
+
+    source = space.table("source")
+    payments = "\n".join(f"O,U,,{10 * day},COMPLETED,2026-01-0{day}" for day in (1, 2, 3))
+    replace_table(frame_of(spark, ORDERS, payments), source)
+    live_mart.start_live_mart(spark, source, shop.table, date(2026, 1, 1))
+    arrive(1, 2, 2, 3)
+    with pytest.raises(ValueError, match="Close 2026-01-02"):
+        live_mart.close_day(spark, source, shop.table, date(2026, 1, 4))
+    run_with_interruptions(lambda: live_mart.close_day(spark, source, shop.table, date(2026, 1, 3)))
+    arrive(2, 3)
+    totals = shop.stored().orderBy("sale_date").select("fed_by", "mtd_cumulative_revenue").collect()
+    assert totals == [("batch", 10), ("batch", 30), ("stream", 32)]
