@@ -25,6 +25,7 @@ from coursetally.plans.staging import field_queries as fields
 from coursetally.plans.staging import queries as staging
 from coursetally.plans.traffic import queries as traffic
 from coursetally.session import build_session
+from coursetally.sources.workspace import require_shared_warehouse
 from coursetally.streaming.runner import StreamRun
 
 REPORTS = [
@@ -52,6 +53,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is StreamRun:
         parser.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
         parser.add_argument("--interval", help="for example '5 minutes'; without it, catch up and end")
+        parser.add_argument("--batch-size", type=int, help="the most files, or Kafka messages, in one batch")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif get_origin(kind) is Literal:
@@ -89,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {
-        parameter.name: StreamRun(options.checkpoint, options.interval)
+        parameter.name: StreamRun(options.checkpoint, options.interval, options.batch_size)
         if parameter.annotation is StreamRun
         else getattr(options, parameter.name)
         for parameter in _parameters(options.function)
@@ -109,5 +111,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coursetally").setLevel(logging.INFO)
-    settings = _LASTING_CATALOG if options.function in COMMANDS else {}
-    run_command(build_session(settings=settings), options)
+    keeps_tables = options.function in COMMANDS
+    spark = build_session(settings=_LASTING_CATALOG if keeps_tables else {})
+    if keeps_tables:
+        require_shared_warehouse(spark)
+    run_command(spark, options)

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coursetally.jobs import extracts, files, loads, marts, models, orders, traffic
 from coursetally.plans.sales.mart import sales_trend
 from coursetally.sources.csv_files import write_mart_csv
-from coursetally.sources.periods import Grain
+from coursetally.sources.datasets import files_per_batch
+from coursetally.sources.periods import Grain, Partitioning, PeriodTable
 from coursetally.sources.topics import FolderTopic, KafkaTopic, Topic
-from coursetally.sources.warehouse import CatalogTarget, JdbcTarget, Target
+from coursetally.sources.warehouse import CatalogTarget, JdbcTarget, Target, read_table
 from coursetally.streaming import events as event_streams
 from coursetally.streaming import journeys as journey_streams
+from coursetally.streaming import live_mart
 from coursetally.streaming import orders as order_streams
 from coursetally.streaming import traffic as traffic_streams
+from coursetally.streaming import visits as visit_streams
 from coursetally.streaming.runner import StreamRun
 
 # Session settings with these prefixes are handed to the connectors, for example credentials.
@@ -27,12 +30,12 @@ def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in found if key.startswith(prefix)}
 
 
-def topic_at(spark: SparkSession, address: str) -> Topic:
+def topic_at(spark: SparkSession, address: str, batch_size: int | None = None) -> Topic:
     """`kafka://host:port/name` is a Kafka topic; anything else is a folder."""
     parts, options = urlsplit(address), _settings(spark, TOPIC_SETTINGS)
     if parts.scheme == "kafka":
-        return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
-    return FolderTopic(address, options)
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), options, batch_size)
+    return FolderTopic(address, options, batch_size)
 
 
 def _target(spark: SparkSession, table: str, jdbc_url: str | None) -> Target:
@@ -41,8 +44,12 @@ def _target(spark: SparkSession, table: str, jdbc_url: str | None) -> Target:
     return CatalogTarget(table)
 
 
-def _follow(spark: SparkSession, table: str) -> DataFrame:
-    return spark.readStream.table(table)
+def _follow(spark: SparkSession, table: str, run: StreamRun) -> DataFrame:
+    return spark.readStream.options(**files_per_batch(run.batch_size)).table(table)
+
+
+def _subscribe(spark: SparkSession, topic: str, run: StreamRun) -> DataFrame:
+    return topic_at(spark, topic, run.batch_size).subscribe(spark)
 
 
 def register(spark: SparkSession, path: str, table: str):
@@ -62,10 +69,29 @@ def export_mart(spark: SparkSession, mart: str, out: str):
     marts.export_by_date(marts.read_mart(spark, mart), out)
 
 
-def load_marts(spark: SparkSession, tables: list[str]):
+def load_marts(spark: SparkSession, tables: list[str], jdbc_url: str | None = None):
     """Replace warehouse tables by mart CSV files, each given as TABLE=PATH."""
     pairs = (entry.split("=", 1) for entry in tables)
-    return loads.load_marts(spark, {path: table for table, path in pairs})
+    tables_by_file = {path: table for table, path in pairs}
+    return loads.load_marts(spark, tables_by_file, lambda table: _target(spark, table, jdbc_url))
+
+
+def nightly_load(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    mart: str,
+    popularity: str,
+    serving_schema: str,
+    jdbc_url: str | None = None,
+    run_date: date | None = None,
+):
+    """Run the daily refresh and send both marts to the catalog or database that dashboards read."""
+
+    def serving(table: str) -> Target:
+        return _target(spark, f"{serving_schema}.{table}", jdbc_url)
+
+    marts.refresh_and_serve(spark, source, landing, mart, popularity, serving, run_date)
 
 
 def load_dashboard_sales(
@@ -109,6 +135,17 @@ def merge_changes(spark: SparkSession, changes: str, table: str, grain: Grain =
     orders.merge_order_changes(spark.table(changes), table, grain)
 
 
+def apply_change_feed(spark: SparkSession, changes: str, table: str, mart: str, grain: Grain = "month"):
+    """Apply a delivery of the change feed to the stored payments and to their mart together."""
+    orders.apply_change_feed(spark.table(changes), table, mart, grain)
+
+
+def compact(spark: SparkSession, table: str, dated_by: str, grain: Grain, rows_per_file: int = 1_000_000):
+    """Merge the small files of a table that is partitioned by the day or month of a column."""
+    periods = PeriodTable(spark, table, Partitioning(dated_by, grain)).compact(rows_per_file)
+    return f"{len(periods)} {grain}(s) rewritten"
+
+
 def refresh_traffic(spark: SparkSession, source: str, delivery: str, hourly: str, visitors: str):
     """Fold a labelled delivery of visits into the hourly traffic table."""
     traffic.refresh_hourly_traffic(spark.table(source), delivery, hourly, visitors)
@@ -121,61 +158,86 @@ def store_sketches(spark: SparkSession, source: str, catalog: str, delivery: str
 
 def publish_sales(spark: SparkSession, source: str, topic: str, run: StreamRun):
     """Publish every payment of a table to a topic."""
-    return event_streams.publish_sales(_follow(spark, source), topic_at(spark, topic), run)
+    return event_streams.publish_sales(_follow(spark, source, run), topic_at(spark, topic), run)
+
+
+def publish_visits(spark: SparkSession, source: str, topic: str, run: StreamRun):
+    """Publish every visit of a table to a topic."""
+    return visit_streams.publish_visits(_follow(spark, source, run), topic_at(spark, topic), run)
+
+
+def stream_visits(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    hourly: str,
+    quarantine: str,
+    run: StreamRun,
+    grain: Grain = "day",
+):
+    """Load JSON visits into a typed table, and keep hourly views and distinct users per device."""
+    messages = _subscribe(spark, topic, run)
+    return visit_streams.load_visit_messages(messages, table, hourly, quarantine, run, grain)
+
+
+def stream_live_mart(spark: SparkSession, topic: str, mart: str, quarantine: str, run: StreamRun):
+    """Add sale events to the days of a two-feed mart that the nightly job has not closed yet."""
+    return live_mart.feed_live_mart(_subscribe(spark, topic, run), mart, quarantine, run)
 
 
 def follow_orders(spark: SparkSession, topic: str, run: StreamRun, out: str | None = None):
     """Emit the order and course of every sale event, to the console or a Parquet folder."""
     sink = ("parquet", {"path": out}) if out else ("console", {"truncate": "false"})
-    return event_streams.follow_orders(topic_at(spark, topic).subscribe(spark), run, *sink)
+    return event_streams.follow_orders(_subscribe(spark, topic, run), run, *sink)
 
 
 def stream_events(spark: SparkSession, topic: str, table: str, quarantine: str, run: StreamRun):
     """Append sale events to a typed staging table."""
-    return event_streams.append_events(topic_at(spark, topic).subscribe(spark), table, quarantine, run)
+    return event_streams.append_events(_subscribe(spark, topic, run), table, quarantine, run)
 
 
 def stream_distinct_events(
     spark: SparkSession, topic: str, table: str, quarantine: str, run: StreamRun, grain: Grain = "day"
 ):
     """Append each sale event once, however often it is delivered."""
-    messages = topic_at(spark, topic).subscribe(spark)
+    messages = _subscribe(spark, topic, run)
     return event_streams.deduplicate_events(messages, table, quarantine, run, grain)
 
 
 def stream_mart(spark: SparkSession, topic: str, mart: str, quarantine: str, run: StreamRun):
     """Keep the month-to-date mart current from sale events."""
-    return event_streams.maintain_mart(topic_at(spark, topic).subscribe(spark), mart, quarantine, run)
+    return event_streams.maintain_mart(_subscribe(spark, topic, run), mart, quarantine, run)
 
 
 def stream_leaderboard(spark: SparkSession, topic: str, table: str, run: StreamRun, grain: Grain = "day"):
     """Keep the course ranking current from sale events."""
-    return order_streams.maintain_leaderboard(topic_at(spark, topic).subscribe(spark), table, run, grain)
+    return order_streams.maintain_leaderboard(_subscribe(spark, topic, run), table, run, grain)
 
 
 def stream_orders(spark: SparkSession, source: str, table: str, run: StreamRun, grain: Grain = "day"):
     """Keep each order's current state from a table of changes."""
-    return order_streams.maintain_order_state(_follow(spark, source), table, run, grain)
+    return order_streams.maintain_order_state(_follow(spark, source, run), table, run, grain)
 
 
 def stream_traffic(spark: SparkSession, source: str, table: str, run: StreamRun):
     """Keep the number of visits per clock hour."""
-    return traffic_streams.maintain_hourly_traffic(_follow(spark, source), table, run)
+    return traffic_streams.maintain_hourly_traffic(_follow(spark, source, run), table, run)
 
 
 def stream_closed_hours(spark: SparkSession, source: str, table: str, quarantine: str, run: StreamRun):
     """Publish each hour's visits per device once, an hour after its end."""
-    return traffic_streams.publish_closed_hours(_follow(spark, source), table, quarantine, run)
+    visits, stored = _follow(spark, source, run), read_table(spark, source).count()
+    return traffic_streams.publish_closed_hours(visits, table, quarantine, run, backlog=stored)
 
 
 def stream_trending(spark: SparkSession, source: str, table: str, run: StreamRun, grain: Grain = "day"):
     """Keep the three most viewed pages of the last hour, for every quarter hour."""
-    return traffic_streams.maintain_trending_pages(_follow(spark, source), table, run, grain)
+    return traffic_streams.maintain_trending_pages(_follow(spark, source, run), table, run, grain)
 
 
 def stream_sessions(spark: SparkSession, source: str, table: str, run: StreamRun, grain: Grain = "day"):
     """Keep every user's sessions."""
-    return journey_streams.maintain_sessions(_follow(spark, source), table, run, grain)
+    return journey_streams.maintain_sessions(_follow(spark, source, run), table, run, grain)
 
 
 def stream_matches(
@@ -189,7 +251,7 @@ def stream_matches(
 ):
     """Keep the purchases made within an hour of viewing the course."""
     return journey_streams.match_views_to_purchases(
-        _follow(spark, visits), _follow(spark, payments), spark.table(catalog), table, run, grain
+        _follow(spark, visits, run), _follow(spark, payments, run), spark.table(catalog), table, run, grain
     )
 
 
@@ -199,9 +261,13 @@ COMMANDS = [
     files.stage_visit_files,
     files.traffic_and_sales,
     files.course_analytics,
+    files.load_new_sales_files,
+    files.report_loaded_files,
     models.build_sales_models,
     marts.build_mart,
+    marts.build_user_summary,
     marts.daily_refresh,
+    nightly_load,
     marts.backfill_late_sales,
     marts.correct_mart,
     marts.audit_mart,
@@ -214,14 +280,21 @@ COMMANDS = [
     append_activity,
     store_orders,
     merge_changes,
+    apply_change_feed,
+    compact,
     refresh_traffic,
     store_sketches,
     traffic.read_course_reach,
     publish_sales,
+    publish_visits,
+    stream_visits,
     follow_orders,
     stream_events,
     stream_distinct_events,
     stream_mart,
+    live_mart.start_live_mart,
+    stream_live_mart,
+    live_mart.close_day,
     stream_leaderboard,
     stream_orders,
     stream_traffic,

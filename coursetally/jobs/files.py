@@ -9,16 +9,20 @@ from collections.abc import Mapping
 from itertools import permutations
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursetally.operators.evaluation import cached
+from coursetally.functions.columns import filled
+from coursetally.functions.money import total
+from coursetally.operators.evaluation import cached, temporary_scratch
 from coursetally.plans.sales import mart
 from coursetally.plans.sales.popularity import popularity_mart
 from coursetally.plans.staging.sales import stage_sales
 from coursetally.plans.staging.visits import stage_visits
 from coursetally.plans.traffic.hours import busiest_first, hourly_traffic
 from coursetally.schemas import ORDERS, VISITS
-from coursetally.sources.csv_files import Delivery, read_delivery, write_mart_csv
+from coursetally.sources.csv_files import Delivery, delivered_files, read_delivery, write_mart_csv
+from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.warehouse import replace_table
 
 
@@ -39,6 +43,7 @@ def _screen(deliveries: Mapping[str, Delivery], quarantine: str, strict: bool) -
         rejects.write.mode("overwrite").parquet(f"{quarantine}/{name}")
 
 
+@temporary_scratch()
 def stage_sales_files(
     spark: SparkSession, orders_csv: str, table: str, quarantine: str, strict: bool = False
 ) -> None:
@@ -49,6 +54,7 @@ def stage_sales_files(
     replace_table(stage_sales(orders.rows), table)
 
 
+@temporary_scratch()
 def stage_visit_files(
     spark: SparkSession, visits_csv: str, table: str, quarantine: str, strict: bool = False
 ) -> None:
@@ -59,6 +65,7 @@ def stage_visit_files(
     replace_table(stage_visits(visits.rows), table)
 
 
+@temporary_scratch()
 def traffic_and_sales(
     spark: SparkSession,
     visits_csv: str,
@@ -78,6 +85,7 @@ def traffic_and_sales(
     write_mart_csv(mart.ordered_month_to_date(mart.daily_sales(orders.rows)), sales_out)
 
 
+@temporary_scratch()
 def course_analytics(
     spark: SparkSession,
     orders_csv: str,
@@ -93,3 +101,47 @@ def course_analytics(
     with cached(mart.daily_sales(orders.rows)) as daily:
         write_mart_csv(mart.ordered_month_to_date(daily).drop("mtd_cumulative_sales_count"), daily_out)
         write_mart_csv(popularity_mart(daily), popularity_out)
+
+
+@temporary_scratch()
+def load_new_sales_files(spark: SparkSession, folder: str, table: str, quarantine: str, ledger: str) -> int:
+    """Append the payment files that have arrived in a folder since the last run, and return its number.
+
+    Typed rows go to `table` and malformed lines to the table `quarantine`, with their file name.
+    A run ends by entering its files, or a null if there were none, in the table `ledger`. One that
+    stops earlier is made again under the same number, in place of what it had stored.
+    """
+    new, run_no = delivered_files(spark, folder), 1
+    if spark.catalog.tableExists(ledger):
+        loaded = DeliveryLog(ledger).read(spark)
+        new = new.join(loaded, "file_name", "left_anti")
+        run_no += loaded.agg(F.max("run_no")).first()[0] or 0
+    names = [row.file_name for row in new.collect()]
+
+    orders = read_delivery(spark, folder, ORDERS, only=names)
+    DeliveryLog(quarantine).store(orders.rejects, str(run_no))
+    DeliveryLog(table).store(orders.rows_with_file, str(run_no))
+    entries = F.explode_outer(F.lit(names).cast("array<string>")).alias("file_name")
+    DeliveryLog(ledger).store(spark.range(1).select(entries, F.lit(run_no).alias("run_no")), str(run_no))
+    return run_no
+
+
+def report_loaded_files(spark: SparkSession, table: str, quarantine: str, ledger: str) -> DataFrame:
+    """What each file that `load_new_sales_files` has loaded brought, and in which run."""
+    staged = DeliveryLog(table).read(spark).groupBy("file_name").agg(
+        F.count("*").alias("staged_rows"),
+        total("price").alias("total_price"),
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"),
+    )
+    refused = DeliveryLog(quarantine).read(spark).groupBy("file_name")
+    counts = ["staged_rows", "quarantined_lines"]
+    return (
+        DeliveryLog(ledger)
+        .read(spark)
+        .where(filled("file_name"))
+        .join(staged, "file_name", "left")
+        .join(refused.agg(F.count("*").alias("quarantined_lines")), "file_name", "left")
+        .fillna(0, counts)
+        .select("file_name", "run_no", *counts, "total_price", "first_sale_date", "last_sale_date")
+    )

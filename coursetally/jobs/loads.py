@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursetally.functions.columns import too_long
 from coursetally.functions.money import or_zero
 from coursetally.functions.times import time_or_now
-from coursetally.operators.evaluation import cut_lineage, materialize
+from coursetally.operators.evaluation import materialize, temporary_scratch
 from coursetally.operators.joins import lookup
 from coursetally.operators.ordering import with_position
 from coursetally.plans.quality.constraints import repeated_keys
@@ -24,14 +24,23 @@ from coursetally.schemas import (
     VISIT_TEXT_LIMITS,
 )
 from coursetally.sources.csv_files import read_mart_csv
-from coursetally.sources.warehouse import Target, create_table, read_table, replace_table
+from coursetally.sources.warehouse import (
+    CatalogTarget,
+    Target,
+    Warehouse,
+    create_table,
+    read_table,
+    replace_table,
+)
 
 logger = logging.getLogger(__name__)
 
 LOADED, MISSING = "loaded", "missing"
 
 
-def load_marts(spark: SparkSession, tables_by_file: Mapping[str, str]) -> dict[str, str]:
+def load_marts(
+    spark: SparkSession, tables_by_file: Mapping[str, str], warehouse: Warehouse = CatalogTarget
+) -> dict[str, str]:
     """Replace tables by mart CSV files with detected column types, and return each one's status.
 
     A missing file is reported and leaves its table alone. Any other failure raises.
@@ -44,8 +53,7 @@ def load_marts(spark: SparkSession, tables_by_file: Mapping[str, str]) -> dict[s
             logger.warning("%s is missing, so %s stays as it is", path, table)
             statuses[table] = MISSING
             continue
-        # Parsed to the end first, so that a broken record does not cost the old table.
-        replace_table(cut_lineage(rows), table)
+        warehouse(table).recreate(rows, {})
         statuses[table] = LOADED
     return statuses
 
@@ -65,6 +73,7 @@ def load_dense_sales(
     target.recreate(series, COURSE_TEXT_LIMITS)
 
 
+@temporary_scratch()
 def load_visits(visits: DataFrame, target: Target, rejects: str) -> None:
     """Recreate the dashboard's visit table with the first valid row of every connection.
 
@@ -75,16 +84,15 @@ def load_visits(visits: DataFrame, target: Target, rejects: str) -> None:
     reason = F.when(F.col("connection_id").isNull(), "null_key").when(
         too_long(VISIT_TEXT_LIMITS), "too_long"
     )
-    valid = visits.where(reason.isNull())
-    # Most ids occur once and need no choice, so only the contested rows are shuffled and sorted.
-    contested_ids = materialize(repeated_keys(valid, *key).select(key))
-    contested = materialize(lookup(valid, contested_ids, key, "left_semi"))
-    winners = materialize(first_per_connection(contested))
-    losers = lookup(contested, winners, visits.columns, "left_anti")
-
-    rejected = visits.where(reason.isNotNull()).union(losers)
-    replace_table(rejected.withColumn("reason", reason.otherwise("repeated_key")), rejects)
-    accepted = lookup(valid, contested_ids, key, "left_anti").union(winners)
+    # Most ids occur once and need no choice, so only the contested rows are sorted.
+    repeated = repeated_keys(visits, *key).select(*key, F.lit("repeated_key").alias("reason"))
+    tagged = lookup(visits, repeated, key, "left").withColumn("reason", reason.otherwise(F.col("reason")))
+    tagged, is_contested = materialize(tagged), F.col("reason") == "repeated_key"
+    winners = materialize(first_per_connection(tagged.where(is_contested)))
+    losers = lookup(tagged.where(is_contested), winners, tagged.columns, "left_anti")
+
+    replace_table(tagged.where(~is_contested).union(losers), rejects)
+    accepted = tagged.where(F.col("reason").isNull()).union(winners)
     target.recreate(stage_visits(accepted, "connection_hour"), VISIT_TEXT_LIMITS)
 
 

@@ -16,6 +16,7 @@ from coursetally.functions.times import DAY, calendar_day, wall_clock
 from coursetally.jobs.extracts import land, sold_on
 from coursetally.operators.evaluation import cached
 from coursetally.operators.joins import lookup
+from coursetally.plans.journeys.users import user_summary
 from coursetally.plans.quality.audits import mart_differences
 from coursetally.plans.sales import mart as plans
 from coursetally.plans.sales.popularity import popularity_mart
@@ -25,10 +26,13 @@ from coursetally.schemas import SALES_MART
 from coursetally.session import shuffle_partitions
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Partitioning, Period, PeriodTable
-from coursetally.sources.warehouse import read_table, replace_table
+from coursetally.sources.warehouse import Warehouse, read_table, replace_table
 
 BY_MONTH = Partitioning("sale_date", "month")
 
+# The names under which dashboards find the two marts.
+SERVED_MART, SERVED_POPULARITY = "daily_course_sales_mtd", "course_popularity_rank"
+
 
 def open_mart(spark: SparkSession, name: str) -> PeriodTable:
     """The writer's handle on a stored mart, which is created empty if it is absent."""
@@ -62,6 +66,11 @@ def build_mart(spark: SparkSession, source: str, mart: str) -> None:
     open_mart(spark, mart).replace_all(rows)
 
 
+def build_user_summary(spark: SparkSession, visits: str, actions: str, payments: str, mart: str) -> None:
+    """Build the mart with one row per user, replacing the old one."""
+    replace_table(user_summary(*(read_table(spark, name) for name in (visits, actions, payments))), mart)
+
+
 def daily_refresh(
     spark: SparkSession,
     source: str,
@@ -86,6 +95,29 @@ def daily_refresh(
     replace_table(popularity_mart(table.read()), popularity)
 
 
+def serve_marts(spark: SparkSession, mart: str, popularity: str, serving: Warehouse) -> None:
+    """Replace both marts in the warehouse that dashboards read."""
+    serving(SERVED_MART).recreate(read_mart(spark, mart).drop("mtd_cumulative_sales_count"), {})
+    serving(SERVED_POPULARITY).recreate(read_table(spark, popularity).drop("position"), {})
+
+
+def refresh_and_serve(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    mart: str,
+    popularity: str,
+    serving: Warehouse,
+    run_date: date | None = None,
+) -> None:
+    """The nightly job through its last step: `daily_refresh`, and then `serve_marts`.
+
+    A failed load fails the job and leaves that table's old rows; a rerun completes it.
+    """
+    daily_refresh(spark, source, landing, mart, popularity, run_date)
+    serve_marts(spark, mart, popularity, serving)
+
+
 def _in_months(orders: DataFrame, months: Collection[Period]) -> DataFrame:
     """The payments of some months, selected by date ranges that reach the source's scan."""
     day = F.col("sale_date")
@@ -137,6 +169,7 @@ def correct_mart(spark: SparkSession, source: str, changes: str, mart: str) -> N
     """Rebuild the mart's months that changed orders leave or enter.
 
     `source` holds the payments before the changes: only there can an order's old month be found.
+    For one delivery after another, `apply_change_feed` keeps the payments in step as well.
     """
     orders = read_table(spark, source)
     with cached(deciding_changes(read_table(spark, changes))) as deciding:

@@ -1,11 +1,21 @@
 """The warehouse's copy of the payments, kept in step with the source's change feed."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursetally.operators.evaluation import cached
-from coursetally.plans.staging.changes import affected_rows, apply_changes, deciding_changes
+from coursetally.jobs.marts import BY_MONTH, open_mart
+from coursetally.operators.evaluation import cached, materialize, temporary_scratch
+from coursetally.operators.joins import lookup
+from coursetally.plans.sales.mart import sales_mart
+from coursetally.plans.staging.changes import affected_rows, apply_changes, deciding_changes, orders_after
+from coursetally.plans.staging.sales import completed
 from coursetally.schemas import ORDERS
-from coursetally.sources.periods import Grain, Partitioning, PeriodTable
+from coursetally.sources.periods import Grain, Partitioning, PeriodTable, from_texts, to_texts
+from coursetally.sources.warehouse import create_table, read_table
+
+_STALE_MONTHS = "stale_mart_months"
 
 
 def open_orders(spark: SparkSession, name: str, grain: Grain = "month") -> PeriodTable:
@@ -28,3 +38,41 @@ def merge_order_changes(changes: DataFrame, table: str, grain: Grain = "month")
     with cached(deciding_changes(changes)) as deciding:
         periods = stored.partitioning.periods_in(affected_rows(stored.read(), deciding))
         stored.replace(periods, apply_changes(stored.read(periods), deciding))
+
+
+def _not_outdated(changes: DataFrame, memory: str) -> DataFrame:
+    """A delivery's deciding changes, but for those of which the table `memory` knows a later one."""
+    spark, deciding = changes.sparkSession, materialize(deciding_changes(changes))
+    create_table(spark, memory, deciding.select("order_id", "change_id").schema)
+    known = read_table(spark, memory).join(deciding, "order_id", "left_semi")
+    latest = known.groupBy("order_id").agg(F.max("change_id").alias("known_id"))
+    is_outdated = F.coalesce(F.col("change_id") < F.col("known_id"), F.lit(False))
+    current = materialize(deciding.join(latest, "order_id", "left").where(~is_outdated))
+    is_news = ~F.col("change_id").eqNullSafe(F.col("known_id"))
+    current.where(is_news).select("order_id", "change_id").write.insertInto(memory)
+    return current
+
+
+@temporary_scratch()
+def apply_change_feed(changes: DataFrame, table: str, mart: str, grain: Grain = "month") -> None:
+    """Apply one delivery of the change feed to the stored payments and to their month-to-date mart.
+
+    `<table>_changes` remembers each order's latest change, so deliveries may come in any order, or
+    again. Only periods in which a row really changes are rewritten. The payments carry a note of
+    the months that the mart has yet to follow, so after a stop the next run brings both into step.
+    """
+    spark = changes.sparkSession
+    stored, current = open_orders(spark, table, grain), _not_outdated(changes, f"{table}_changes")
+    old = lookup(stored.read(), current.select("order_id"), ["order_id"], "left_semi")
+    both = old.withColumn("gain", F.lit(-1)).union(orders_after(current).withColumn("gain", F.lit(1)))
+    changed = materialize(both.groupBy(ORDERS.names).agg(F.sum("gain").alias("gain")).where("gain <> 0"))
+
+    periods = stored.partitioning.periods_in(changed)
+    stale = from_texts(json.loads(stored.marks.get(_STALE_MONTHS, "[]")))
+    stale |= BY_MONTH.periods_in(completed(changed))
+    merged = stored.partitioning.within(apply_changes(stored.read(periods), current), periods)
+    stored.replace(periods, merged, {_STALE_MONTHS: json.dumps(to_texts(stale))})
+
+    in_stale_months = [day for day in stored.stored_periods() if (day and day.replace(day=1)) in stale]
+    open_mart(spark, mart).replace(stale, sales_mart(stored.read(in_stale_months)))
+    stored.mark({_STALE_MONTHS: "[]"})

@@ -110,3 +110,12 @@ def approx_course_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = load(spark, data_dir, "user_connections")
     traffic.store_audience_sketches(visits, load(spark, data_dir, "course_catalog"), "history", table)
     return traffic.read_course_reach(spark, table)
+
+
+def user_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, logged actions and purchases in one row, stored as a named table."""
+    space = Workspace.create(spark)
+    names = ("user_connections", "activity_log", "course_orders")
+    sources = (register(spark, data_dir, name, space.table(name)) for name in names)
+    marts.build_user_summary(spark, *sources, space.table("user_summary"))
+    return read_table(spark, space.table("user_summary"))

@@ -50,3 +50,32 @@ WHERE length(connection_id) <= 50 AND coalesce(length(user_id), 0) <= 50
 QUALIFY row_number() OVER (
     PARTITION BY connection_id ORDER BY received_at, visit_time, user_id, device, viewed_page) = 1
 """
+
+USER_SUMMARY = """
+WITH users AS (
+    SELECT user_id FROM user_connections UNION SELECT user_id FROM activity_log
+    UNION SELECT user_id FROM course_orders
+), seen AS (
+    SELECT user_id, count(*) AS n, count(DISTINCT visit_time::DATE) AS days,
+           min(visit_time) AS first_visit, max(visit_time) AS last_visit
+    FROM user_connections GROUP BY 1
+), devices AS (
+    SELECT user_id, device AS main_device FROM user_connections WHERE device IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, device) = 1
+), logged AS (
+    SELECT user_id, count(*) FILTER (event_type = 'login') AS n_logins,
+           count(*) FILTER (event_type = 'click_banner') AS n_clicks
+    FROM activity_log GROUP BY 1
+), bought AS (
+    SELECT user_id, count(order_id) AS sales, count(DISTINCT course_id) AS courses, sum(price) AS paid,
+           max(sale_date) AS last_sale_date
+    FROM course_orders WHERE payment_status = 'COMPLETED' GROUP BY 1
+)
+SELECT user_id, coalesce(n, 0) AS n_visits, coalesce(days, 0) AS visit_days, first_visit, last_visit,
+       main_device, coalesce(n_logins, 0) AS logins, coalesce(n_clicks, 0) AS banner_clicks,
+       coalesce(sales, 0) AS sales_count, coalesce(courses, 0) AS courses_bought,
+       coalesce(paid, 0) AS revenue, last_sale_date
+FROM users LEFT JOIN seen USING (user_id) LEFT JOIN devices USING (user_id)
+     LEFT JOIN logged USING (user_id) LEFT JOIN bought USING (user_id)
+WHERE user_id IS NOT NULL
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from coursetally.jobs import files
 from coursetally.sources.csv_files import MalformedInputError
-from tests.support import assert_rows
+from tests.support import assert_rows, run_with_interruptions
 
 ORDERS_CSV = """order_id,user_id,course_id,price,payment_status,sale_date,created_at
 O1,U1,B,500,COMPLETED,2026-01-05,
@@ -100,3 +100,19 @@ def test_an_output_may_not_replace_an_input_or_another_output(spark, paths, tmp_
     with pytest.raises(ValueError, match="paths of their own"):
         files.course_analytics(spark, *paths("orders_csv", daily, "popularity", "quarantine"))
     assert {path.name for path in tmp_path.iterdir()} == {"orders_csv", "visits_csv"}
+
+
+def test_only_new_files_are_loaded_and_each_line_once(spark, space, tmp_path):
+    def load():
+        return files.load_new_sales_files(spark, str(tmp_path), *tables)
+
+    tables = [space.table(name) for name in ("staged", "quarantine", "ledger")]
+    assert load() == 1
+    (tmp_path / "m [1].csv").write_text(ORDERS_CSV + BAD_ORDER)
+    assert load() == 2
+    (tmp_path / "m [1].csv").write_text("overwritten on purpose: a loaded file is not opened again")
+    (tmp_path / "a.csv").write_text(ORDERS_CSV)
+    (tmp_path / "z.csv").write_text(ORDERS_CSV.splitlines()[0])
+    run_with_interruptions(load)
+    report = sorted(files.report_loaded_files(spark, *tables).collect())
+    assert [row[1:5] for row in report] == [(3, 5, 0, 729.5), (2, 5, 1, 729.5), (3, 0, 0, None)]

@@ -78,3 +78,11 @@ def test_appending_twice_continues_the_ids_and_keeps_the_stored_files(spark, spa
     just_now = spark.table(log).where(recently)
     assert [row.log_id for row in just_now.collect()] == [4]
     assert_rows(spark.table(rejects).select("inbox_seq", "reason"), [(5, "too_long")] * 2)
+
+
+def test_whole_visits_are_read_once(spark, space, spread_out):
+    readings = spark.sparkContext.accumulator(0)
+    counted_page = F.udf(lambda page: readings.add(1) or page)("viewed_page")
+    visits = few_visits(spark).withColumns({"received_at": F.col("visit_time"), "viewed_page": counted_page})
+    loads.load_visits(visits, CatalogTarget(space.table("visits")), space.table("rejects"))
+    assert readings.value == few_visits(spark).count()

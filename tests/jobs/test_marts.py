@@ -11,7 +11,7 @@ from coursetally.plans.sales.mart import daily_sales, sales_mart
 from coursetally.plans.sales.popularity import popularity_mart
 from coursetally.schemas import ORDERS, SALES_MART
 from coursetally.sources.periods import read_period_table
-from coursetally.sources.warehouse import read_table, replace_table
+from coursetally.sources.warehouse import CatalogTarget, JdbcTarget, read_table, replace_table
 from tests.examples import clean_orders, dirty_orders
 from tests.support import assert_rows, files_of, frame_of, rewritten, run_with_interruptions
 
@@ -182,3 +182,44 @@ def test_a_mart_with_other_types_is_refused(spark):
     wrong = sales_mart(clean_orders(spark)).drop("course_id").withColumn("daily_revenue", F.lit(1.0))
     with pytest.raises(TypeError, match="course_id is missing.*daily_revenue is double"):
         marts.require_types(wrong, SALES_MART)
+
+
+def test_a_doubled_mart_row_is_surplus(spark, shop):
+    spark.table(shop.mart).where("course_id = 'B'").write.insertInto(shop.mart)
+    findings = marts.audit_mart(spark, shop.source, shop.mart)
+    assert_rows(findings.select("sale_date", "course_id", "finding"), [(date(2026, 1, 15), "B", "surplus")])
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_no_delivery_of_the_change_feed_undoes_another(spark, space, shop, feed, grain):
+    (changes, after), table = feed, space.table("payments")
+    orders.store_orders(clean_orders(spark), table, grain)
+    before = files_of(spark, shop.mart)
+    orders.apply_change_feed(changes.where("change_id = 3"), table, shop.mart, grain)
+    second = changes.where("change_id = 2")
+    run_with_interruptions(lambda: orders.apply_change_feed(second, table, shop.mart, grain))
+    settled = files_of(spark, shop.mart)
+    assert rewritten(before, settled).isdisjoint({"2025-01-01", "2026-01-01"})
+
+    outdated = changes.where("change_id = 1").replace("O12", "O06", "order_id")
+    for delivery in (outdated, changes):
+        orders.apply_change_feed(delivery, table, shop.mart, grain)
+    assert files_of(spark, shop.mart) == settled
+    assert_rows(read_period_table(spark, table), after)
+    assert_rows(marts.read_mart(spark, shop.mart), sales_mart(after))
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_nightly_job_serves_both_marts(spark, space, shop, in_database):
+    def serving(name):
+        if in_database:
+            return JdbcTarget(f"jdbc:derby:memory:{space.database};create=true", name)
+        return CatalogTarget(space.table(name))
+
+    everything = clean_orders(spark).union(frame_of(spark, ORDERS, "O12,U7,A,0.05,COMPLETED,2026-01-15"))
+    replace_table(everything, shop.source)
+    names = shop.source, space.path("landing"), shop.mart, space.table("ranking")
+    run_with_interruptions(lambda: marts.refresh_and_serve(spark, *names, serving, date(2026, 1, 16)))
+    daily, ranking = (serving(name).read(spark) for name in (marts.SERVED_MART, marts.SERVED_POPULARITY))
+    assert_rows(daily, sales_mart(everything).drop("mtd_cumulative_sales_count"))
+    assert_rows(ranking, popularity_mart(daily_sales(everything)).drop("position"))

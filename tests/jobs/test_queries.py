@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, sql_cases
     (queries.extract_recorded_yesterday, sql.RECORDED_YESTERDAY),
     (queries.dense_sales_table_load, sql.DASHBOARD_SALES),
     (queries.connection_table_load, sql.DASHBOARD_VISITS),
+    (queries.user_summary_mart, sql.USER_SUMMARY),
 )
 def test_query_equals_its_sql(spark, folder, query, statement):
     assert_matches_sql(query(spark, folder), statement, folder)

@@ -40,7 +40,9 @@ def test_the_batch_line_and_the_streaming_line_build_the_same_mart(spark, space)
         f"build-mart --source {db}.orders --mart {db}.mart",
         f"daily-refresh --source {db}.orders --landing {root}/landing --mart {db}.mart --popularity {db}.top",
         f"publish-sales --source {db}.orders --topic {root}/topic --checkpoint {root}/publisher",
-        f"stream-mart --topic {root}/topic --mart {db}.live --quarantine {db}.bad --checkpoint {root}/reader",
+        f"stream-mart --topic {root}/topic --mart {db}.live --quarantine {db}.bad --checkpoint {root}/reader"
+        " --batch-size 1",
+        f"compact --table {db}.live --dated-by sale_date --grain month",
     ]:
         main(line.split())
     assert_matches_sql(read_mart(spark, f"{db}.mart"), STORED_MART, folder)
