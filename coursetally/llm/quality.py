@@ -94,8 +94,8 @@ class QualityModel:
         return quality(text.cast("binary"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> list[tuple[bytes, int]]:
-    """The bounded sample, in an order that does not depend on the partitioning."""
+def training_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> list[tuple[bytes, int]]:
+    """The texts and labels that `train` learns from, in an order that no partitioning changes."""
     docs = id_and_text(docs)
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
@@ -127,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     Other and null labels, and null ids, are ignored. Of conflicting labels 0 counts, and of several
     texts under one id a hash picks one. Without any example, every text scores 0.5.
     """
-    examples, random = _examples(docs, labels, settings), np.random.default_rng(settings.seed)
+    examples, random = training_sample(docs, labels, settings), np.random.default_rng(settings.seed)
     shape = 1 << settings.bucket_bits, settings.dimensions
     embeddings = (random.uniform(-1, 1, shape) / settings.dimensions).astype(np.float32)
     output = np.zeros((settings.dimensions, 2), np.float32)
