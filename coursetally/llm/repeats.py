@@ -54,6 +54,11 @@ def _occurs_again(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.
     return earlier, earlier | later
 
 
+def _in_fixed_order(chunk: pa.Table) -> pa.Table:
+    """Places count through a chunk's words, but every reading of a shuffle may order its rows anew."""
+    return chunk.sort_by("text")
+
+
 def _probe(block: int, n_buckets: int, chunk: pa.Table) -> pa.Table:
     """For each bucket: the chunk's distinct fixed blocks, and its rolling probes at most twice each."""
     words = Words.split(chunk["text"])
@@ -172,10 +177,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = 4 << 20
     )
     anchors = probes.groupBy("bucket").applyInArrow(_find_anchors, "chunk long, anchors binary")
     windows = chunks.cogroup(anchors.groupBy("chunk")).applyInArrow(
-        lambda chunk, found: _extend(window, block, n_chunks, chunk, found),
+        lambda chunk, found: _extend(window, block, n_chunks, _in_fixed_order(chunk), found),
         "chunk long, bucket long, windows binary, settled binary",
     )
     repeated = windows.groupBy("bucket").applyInArrow(_compare_windows, "chunk long, places binary")
     return chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(
-        lambda chunk, found: _cut_out(window, chunk, found), _RESULT
+        lambda chunk, found: _cut_out(window, _in_fixed_order(chunk), found), _RESULT
     )

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import count, groupby
 
+import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from coursetally.llm.repeats import remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, words
@@ -49,6 +51,18 @@ def test_small_alphabets_equal_brute_force(spark, window):
     check(spark, [(i, " ".join(chance.choices(vocabulary, k=i % 40))) for i in range(150)], window)
 
 
+def test_rows_may_reach_each_step_in_another_order(spark, monkeypatch):
+    """On a cluster, shuffle blocks arrive as they are fetched."""
+    apply, seeds = PandasCogroupedOps.applyInArrow, count()
+
+    def apply_shuffled(grouped, function, schema):
+        chance = np.random.default_rng(next(seeds))
+        return apply(grouped, lambda left, right: function(left.take(chance.permutation(len(left))), right), schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_shuffled)
+    check(spark, [(i, " ".join(words(i, i) + words(i % 40, 50))) for i in range(60)], 35)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words(spark, rows):
     check(spark, rows, 35)
