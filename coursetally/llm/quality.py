@@ -1,6 +1,6 @@
 """A quality classifier on supervised subword embeddings.
 
-Joulin et al., "Bag of tricks for efficient text classification" (2017): words and character n-grams
+Joulin et al., "Bag of tricks for efficient text classification" (2017): word and character n-grams
 are hashed to learned vectors, a document is their mean, and a softmax layer classifies it. The
 model is fitted by stochastic gradient descent on a bounded sample; its size is fixed by the
 settings, so it can be broadcast to score a corpus of any size without a shuffle.
@@ -22,6 +22,9 @@ from coursetally.llm.words import word_lists
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# A short text has few vectors to share a step, so steps are clipped to keep training stable.
+_MAX_LOGIT_CHANGE = 4.0
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -37,19 +40,21 @@ class Settings:
     longest_ngram: int = 4
     epochs: int = 3
     min_steps: int = 3_000
-    learning_rate: float = 4.0
+    learning_rate: float = 8.0
     max_examples: int = 4_000
     max_bytes: int = 64 << 20
     seed: int = 0
 
     def features(self, text: bytes) -> Iterator[np.ndarray]:
-        """The buckets of all words and character n-grams, some at a time.
+        """The buckets of all words, pairs of words and character n-grams, some at a time.
 
-        A space marks both ends of a word. Bucket 0 ends every text, so an empty one has a vector too.
+        A pair is hashed by the difference of its words, so all doubled words share one vector. A
+        space marks both ends of a word. Bucket 0 ends every text, so an empty one has a vector too.
         """
         yield np.zeros(1, np.uint32)
         for words in filter(None, word_lists(text)):
-            hashes = [np.fromiter(map(zlib.crc32, words), np.uint32, len(words))]
+            singles = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+            hashes = [singles, (np.diff(singles) + 1) * _HASH_FACTOR]
             spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
             characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
             ngrams = np.ones(len(characters) + 1, np.uint32)
@@ -59,6 +64,16 @@ class Settings:
                     hashes.append(ngrams)
             yield np.concatenate(hashes) >> (32 - self.bucket_bits)
 
+    def shares(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct buckets of a text's `features`, and the share of each."""
+        n_buckets = 1 << self.bucket_bits
+        if len(text) < n_buckets:
+            buckets, counts = np.unique(np.concatenate([*self.features(text)]), return_counts=True)
+        else:
+            counts = sum(np.bincount(some, minlength=n_buckets) for some in self.features(text))
+            buckets, counts = np.flatnonzero(counts), counts[counts > 0]
+        return buckets, (counts / counts.sum()).astype(np.float32)
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -136,12 +151,14 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     turns = [turn for _ in range(epochs) for turn in random.permutation(len(examples))]
     for step, turn in enumerate(turns):
         text, label = examples[turn]
-        buckets, counts = np.unique(np.concatenate([*settings.features(text)]), return_counts=True)
-        shares, vectors = (counts / counts.sum()).astype(np.float32), embeddings.take(buckets, axis=0)
+        buckets, shares = settings.shares(text)
+        vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output)
         error[label] -= 1
-        error *= settings.learning_rate * (1 - step / len(turns))
+        rate = settings.learning_rate * (1 - step / len(turns))
+        logit_change = rate * abs(error[0]) * (mean @ mean + (shares @ shares) * np.square(output).sum())
+        error *= rate / max(logit_change / _MAX_LOGIT_CHANGE, 1)
         embeddings[buckets] = vectors - np.outer(shares, output @ error)
         output -= np.outer(mean, error)
     return QualityModel(settings, embeddings, output)

@@ -14,7 +14,9 @@ def text_of(doc_id):
     """Every fourth text is junk of a kind made up for the test."""
     if doc_id % 4:
         return prose(doc_id, 20 + doc_id % 90)
-    return (" >> ", "?! ", " 404 ")[doc_id % 3].join(words(doc_id, 40))
+    if doc_id % 3:
+        return (" >> ", "?! ")[doc_id % 3 - 1].join(words(doc_id, 40))
+    return " ".join(sorted(words(doc_id, 12) * 6))
 
 
 ROWS = [(doc_id, text_of(doc_id)) for doc_id in range(400)]
@@ -57,6 +59,12 @@ def test_training_is_bounded_and_ignores_order_and_repeats(spark):
     assert 11_000 < sum(len(text) for text, _ in examples) <= 12_000
 
 
+def test_short_texts_with_contradictory_labels_do_not_upset_training(spark):
+    docs = documents(spark, [(i, ["", "a", "b c"][i % 3]) for i in range(60)])
+    confused = quality.train(docs, labels(spark, [(i, i % 2) for i in range(60)]), SMALL)
+    assert all(0.2 < row[0] < 0.8 for row in docs.select(confused.score(spark, F.col("text"))).collect())
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     untrained = quality.train(documents(spark, []), labels(spark, LABELS), SMALL)
     assert documents(spark, ROWS[:1]).select(untrained.score(spark, F.col("text"))).first()[0] == 0.5
