@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def readable_text() -> Column:
+    """The `text`; empty if it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, a null text being empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
 
 
 def document_key() -> Column:
     """Tells documents apart that share an id or have none. Only repeated rows share a key."""
-    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(readable_text()))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

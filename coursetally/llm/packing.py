@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetally.llm.documents import id_and_text
 from coursetally.llm.tasks import Batches, blobs, map_batches, offsets_of
 from coursetally.llm.tokens import Vocabulary
 from coursetally.operators.evaluation import materialize
@@ -46,8 +47,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) ->
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(id_and_text(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]:

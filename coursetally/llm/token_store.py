@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coursetally.llm.documents import id_and_text
 from coursetally.llm.grammar import Grammar, compress
 from coursetally.llm.tasks import Batches, blobs, map_batches
 from coursetally.llm.tokens import TOKEN, Vocabulary
@@ -94,7 +95,8 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, shard_tok
     spark = docs.sparkSession
     order = [F.col("doc_id").asc_nulls_last(), "tie"]
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+        id_and_text(docs)
+        .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
         .drop("tie")
