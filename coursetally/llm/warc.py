@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count, groupby
+from string import ascii_uppercase, digits
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -161,30 +162,32 @@ def header(name: str) -> Column:
 
 
 def _record_id(page_key: Column, repeat: Column) -> Column:
-    digits = F.md5(F.concat_ws(":", page_key, repeat))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    hashed = F.md5(F.concat_ws(":", page_key, repeat))
+    return F.regexp_replace(hashed, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _page_key(page_id: str) -> Column:
-    return F.concat_ws(":", page_id, "digest")
+def _base32(hex_digest: str) -> Column:
+    """A SHA-1 in the alphabet of RFC 4648, in which archives customarily give it."""
+    groups = (F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
+    return F.translate(F.concat(*groups), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
 
 
 def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add each page's `record_id` and, if it is a revisit, its `response_id`.
+    """Add each page's `record_id` and, if it is a revisit, the `response` with its `id` and `url`.
 
     Equal payloads are found on their digests. The payloads themselves are shuffled by page.
     """
-    long_enough = pages.where(F.col("size") >= min_revisit_bytes).select("page_id", "digest", "page_key")
-    copies = materialize(long_enough.groupBy("page_id", "digest", "page_key").count())
-    responses = copies.groupBy("digest").agg(F.max("page_id").alias("largest"), F.sum("count").alias("n_rows"))
-    first_of_largest = _record_id(_page_key("largest"), F.lit(1))
-    shared = lookup(copies, responses.where(F.col("n_rows") > 1), ["digest"])
-    shared = shared.select("page_key", first_of_largest.alias("response_id"))
+    by_page = pages.where(F.col("size") >= min_revisit_bytes).groupBy("page_id", "digest", "page_key")
+    copies = materialize(by_page.agg(F.count("*").alias("n_rows"), F.min("url").alias("url")))
+    largest = F.max(F.struct("page_id", "page_key", "url")).alias("largest")
+    responses = copies.groupBy("digest").agg(largest, F.sum("n_rows").alias("n_copies")).where("n_copies > 1")
+    response = F.struct(_record_id(F.col("largest.page_key"), F.lit(1)).alias("id"), "largest.url")
+    shared = lookup(copies, responses, ["digest"]).select("page_key", response.alias("response"))
     repeat = F.row_number().over(Window.partitionBy("page_key").orderBy("url"))
     return (
         pages.join(shared, "page_key", "left")
         .withColumn("record_id", _record_id(F.col("page_key"), repeat))
-        .withColumn("response_id", F.nullif("response_id", "record_id"))
+        .withColumn("response", F.when(F.col("response.id") != F.col("record_id"), F.col("response")))
     )
 
 
@@ -209,16 +212,19 @@ def write_pages(
         payload.alias("payload"),
         F.length(payload).alias("size"),
         F.sha1(payload).alias("digest"),
-    ).withColumn("page_key", _page_key("page_id"))
+    ).withColumn("page_key", F.concat_ws(":", "page_id", "digest"))
 
-    is_revisit = F.col("response_id").isNotNull()
+    is_revisit = F.col("response").isNotNull()
+    moment = F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
-        "WARC-Date": F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
+        "WARC-Date": moment,
         "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
-        "WARC-Refers-To": F.col("response_id"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32("digest")),
+        "WARC-Refers-To": F.col("response.id"),
+        "WARC-Refers-To-Target-URI": F.col("response.url"),
+        "WARC-Refers-To-Date": F.when(is_revisit, moment),
         "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD_PROFILE),
         "Page-ID": F.col("page_id").cast("string"),
         "Content-Type": F.lit("application/http; msgtype=response"),

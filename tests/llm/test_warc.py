@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import io
@@ -50,6 +51,8 @@ def test_round_trip_and_copy_through_the_chunk_table(spark, tmp_path, spread_out
 
     text = b"".join(gzip.decompress(path.read_bytes()) for path in Path(first).glob("*.warc.gz"))
     assert text.count(b"\r\nWARC-Type: revisit\r\n") == 30 and text.count("é".encode() * 500) == 1
+    assert text.count(b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"").digest())) == 2
+    assert text.count(b"WARC-Refers-To-Target-URI: https://example.org/29\r\n") == 30
 
     chunks = warc.read_chunks(warc.find_archives(spark, first), chunk_bytes=4096)
     long_page = chunks.where(warc.header("page-id") == "45").orderBy("chunk_number").collect()
