@@ -9,13 +9,30 @@ class Template(NamedTuple):
     text: str
 
 
-# Family, SPDX identifier, and the names under which notices mention the licence.
+# The Creative Commons licences: family, abbreviation and conditions.
+_COMMONS_VARIANTS = [
+    ("cc-by", "BY", "Attribution"),
+    ("cc-by-sa", "BY-SA", "Attribution-ShareAlike"),
+    ("cc-by-nd", "BY-ND", "Attribution-NoDerivatives"),
+    ("cc-by-nc", "BY-NC", "Attribution-NonCommercial"),
+    ("cc-by-nc", "BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+_COMMONS = [
+    (family, f"CC-{short}-{version}".rstrip("-"), [f"CC {short} {version}", f"Creative Commons {long} {version}"])
+    for family, short, long in _COMMONS_VARIANTS
+    for version in ("", "3.0", "4.0")
+]
+
+# Family, SPDX identifier (less its version if a notice names none), and the names that notices use.
 _NAMES = [
     ("mit", "MIT", ["MIT License", "Expat License"]),
     ("apache", "Apache-2.0", ["Apache License, Version 2.0", "Apache 2.0 license"]),
+    ("bsd", "BSD", ["BSD License", "BSD-style license"]),
     ("bsd", "BSD-2-Clause", ["BSD 2-Clause License", "Simplified BSD License"]),
     ("bsd", "BSD-3-Clause", ["BSD 3-Clause License", "New BSD License"]),
     ("isc", "ISC", ["ISC License"]),
+    ("gpl", "GPL", ["GNU General Public License", "GPL"]),
     ("gpl", "GPL-2.0", ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"]),
     ("gpl", "GPL-3.0", ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"]),
     ("lgpl", "LGPL-2.1", ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"]),
@@ -24,12 +41,7 @@ _NAMES = [
     ("gfdl", "GFDL-1.3", ["GNU Free Documentation License, Version 1.3", "GNU FDL"]),
     ("mpl", "MPL-2.0", ["Mozilla Public License, v. 2.0", "MPL 2.0"]),
     ("epl", "EPL-2.0", ["Eclipse Public License 2.0", "EPL 2.0"]),
-    ("cc-by", "CC-BY-4.0", ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"]),
-    ("cc-by-sa", "CC-BY-SA-4.0", ["Creative Commons Attribution-ShareAlike 4.0 License", "CC BY-SA 4.0"]),
-    ("cc-by-nd", "CC-BY-ND-4.0", ["Creative Commons Attribution-NoDerivatives 4.0 License", "CC BY-ND 4.0"]),
-    ("cc-by-nc", "CC-BY-NC-4.0", ["Creative Commons Attribution-NonCommercial 4.0 License", "CC BY-NC 4.0"]),
-    ("cc-by-nc", "CC-BY-NC-SA-4.0", ["Attribution-NonCommercial-ShareAlike 4.0 License", "CC BY-NC-SA 4.0"]),
-    ("cc-by-nc", "CC-BY-NC-ND-4.0", ["Attribution-NonCommercial-NoDerivatives 4.0 License", "CC BY-NC-ND 4.0"]),
+    *_COMMONS,
     ("public-domain", "CC0-1.0", ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"]),
     ("public-domain", "Unlicense", ["Unlicense"]),
 ]
@@ -39,11 +51,12 @@ _PHRASINGS = [
     "Licensed under {}.",
     "Licensed under the {}.",
     "This work is licensed under a {}.",
-    "This project is released under the {}.",
+    "This project is published under the {}.",
     "Released under {}.",
+    "Released under the {}.",
     "Distributed under the terms of the {}.",
     "Content is available under {} unless otherwise noted.",
-    "License: {}",
+    "Use of this source code is governed by a {}.",
 ]
 
 # Characteristic sentences of the licences themselves and of their standard file headers.
@@ -110,7 +123,12 @@ _WORDINGS = [
 
 TEMPLATES = [
     *_WORDINGS,
-    *(Template(family, licence, f"SPDX-License-Identifier: {licence}") for family, licence, _ in _NAMES),
+    *(Template(family, licence, short) for family, licence, (short, _) in _COMMONS if "." in short),
+    *(
+        Template(family, licence, f"{tag}: {licence}")
+        for family, licence, _ in _NAMES
+        for tag in ("License", "SPDX-License-Identifier")
+    ),
     *(
         Template(family, licence, phrasing.format(name))
         for family, licence, names in _NAMES

@@ -11,6 +11,7 @@ feature and no word of any template.
 
 import json
 import random
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -33,7 +34,7 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)\s*+"
 # Function words of the templates' languages. They say nothing alone, and count only in pairs.
 _STOP_WORDS = (
     "a", "and", "any", "are", "as", "be", "by", "c", "can", "for", "from", "in", "into", "is", "it", "its",
-    "los", "may", "nd", "no", "nor", "not", "of", "or", "sa", "that", "the", "this", "to", "v", "with", "you",
+    "los", "may", "no", "nor", "not", "of", "or", "that", "the", "this", "to", "v", "with", "you",
 )
 
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
@@ -97,7 +98,7 @@ def _examples(
     chance = random.Random(0)
     originals = [(family, text) for family, _, text in templates]
     # Single words of a notice, out of their order, are no notice.
-    scattered = sorted({word for _, text in originals for word in text.split()})
+    scattered = sorted({word for _, text in originals for word in re.findall(r"\w+", text)})
     unrelated = ["", *lookalikes, *(" and ".join(chance.choices(scattered, k=2)) for _ in templates)]
     for family, text in [*originals, *product([UNKNOWN], unrelated)]:
         yield family, text, False
@@ -181,7 +182,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def find_notices(
-    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.7
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.75
 ) -> DataFrame:
     """The paragraphs whose predicted family a template confirms.
 
