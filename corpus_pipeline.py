@@ -5,12 +5,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 A null text counts as empty, ids may be null or repeated, and no documents in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetally.llm import decontamination, packing, pii, quality, queries, simhash
 from coursetally.llm.tokens import Vocabulary
-from coursetally.operators.evaluation import materialize
+from coursetally.operators.evaluation import temporary_scratch
+from coursetally.session import build_session
 from coursetally.sources.datasets import load
 
 
@@ -51,9 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared Parquet and reread."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the last one's rows.
+
+    Every stage writes a Parquet table of its name below `out`, by default a new shared folder, and
+    the next stage reads that. A stage's other intermediate results are freed once it is written.
+    """
+    docs, out = load(spark, sf_dir, "documents"), out or queries.new_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
+        docs = spark.read.parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new shared folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir, options.out)
