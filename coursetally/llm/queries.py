@@ -18,7 +18,8 @@ PACKING_TOKENIZER, SEQUENCE_TOKENS = "word_bpe_49k.json", 2048
 STORE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the folder that all executors share."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -77,7 +78,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared folder, and describe the records read back."""
-    folder, chunk_bytes = _new_folder(spark, "archives"), 32 << 10
+    folder, chunk_bytes = new_folder(spark, "archives"), 32 << 10
     warc.write_pages(load(spark, data_dir, "pages"), folder, min_revisit_bytes=1000, chunk_bytes=chunk_bytes)
     records = warc.summarize_records(warc.read_chunks(warc.written_archives(spark, folder), chunk_bytes))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -103,7 +104,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store in the shared folder, and describe what is read back."""
-    folder = _new_folder(spark, "tokens")
+    folder = new_folder(spark, "tokens")
     token_store.write_tokens(load(spark, data_dir, "documents"), Vocabulary.from_file(STORE_TOKENIZER), folder)
     stored = token_store.read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
