@@ -17,11 +17,11 @@ than 96 bits of two independent hashes.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coursetally.llm.documents import id_and_text
-from coursetally.llm.tasks import blobs, flat_bytes, run_bounds, share_library
+from coursetally.llm.tasks import among, blobs, flat_bytes, run_bounds, share_library
 from coursetally.llm.words import Words, covered, rolling_hashes
 from coursetally.session import shuffle_partitions
 
@@ -39,12 +39,6 @@ def _addresses(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((hashes >> 32) * n_buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
-def _among(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
-    if not len(sorted_values):
-        return np.zeros(len(values), bool)
-    return sorted_values.take(np.searchsorted(sorted_values, values), mode="clip") == values
-
-
 def _occurs_again(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs of a key and a check occur before their place, and which at any other place."""
     order = np.lexsort((checks, keys))
@@ -85,8 +79,8 @@ def _find_anchors(bucket: pa.Table) -> pa.Table:
     data, offsets = flat_bytes(bucket["probes"])
     probes = data.view("<u4")
     ordered, blocks = np.sort(probes), np.unique(_numbers(bucket["blocks"], "<u4"))
-    anchors = blocks[_among(blocks, ordered[1:][ordered[1:] == ordered[:-1]])]
-    hits = np.flatnonzero(_among(probes, anchors))
+    anchors = blocks[among(blocks, ordered[1:][ordered[1:] == ordered[:-1]])]
+    hits = np.flatnonzero(among(probes, anchors))
     addresses = probes[hits].astype("<u8") | bucket["bucket"][0].as_py() << 32
     bounds = np.searchsorted(hits, offsets // probes.itemsize)
     return pa.table({"chunk": bucket["chunk"], "anchors": blobs(addresses, bounds)}).filter(np.diff(bounds) > 0)
@@ -97,7 +91,7 @@ def _extend(window: int, block: int, n_buckets: int, chunk: pa.Table, found: pa.
     words = Words.split(chunk["text"])
     hashes, starts = words.hashes(), words.window_starts(block)
     probes = _addresses(rolling_hashes(hashes, block)[starts], n_buckets)
-    hits = starts[_among(probes, np.sort(_numbers(found["anchors"], "<u8")))]
+    hits = starts[among(probes, np.sort(_numbers(found["anchors"], "<u8")))]
     reach = window - block
     places = words.window_starts(window)
     places = places[covered(hits - reach, reach + 1, len(hashes))[places]]
@@ -169,18 +163,24 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = 4 << 20
     share_library(docs.sparkSession)
     docs, block = id_and_text(docs), (window + 1) // 2
     (size,) = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()
-    n_chunks = max((size or 0) // chunk_bytes + 1, shuffle_partitions(docs.sparkSession))
-    chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))).groupBy("chunk")
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_chunks = ((size or 0) // (chunk_bytes * n_tasks) + 1) * n_tasks
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Every task gets equally many chunks or buckets, which hashing so few would not achieve."""
+        tasks = rows.withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int"))
+        return tasks.repartitionById(n_tasks, F.col("task")).groupBy("task", number)
 
+    chunks = dealt(docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))), "chunk")
     probes = chunks.applyInArrow(
         lambda chunk: _probe(block, n_chunks, chunk), "chunk long, bucket long, blocks binary, probes binary"
     )
-    anchors = probes.groupBy("bucket").applyInArrow(_find_anchors, "chunk long, anchors binary")
-    windows = chunks.cogroup(anchors.groupBy("chunk")).applyInArrow(
+    anchors = dealt(probes, "bucket").applyInArrow(_find_anchors, "chunk long, anchors binary")
+    windows = chunks.cogroup(dealt(anchors, "chunk")).applyInArrow(
         lambda chunk, found: _extend(window, block, n_chunks, _in_fixed_order(chunk), found),
         "chunk long, bucket long, windows binary, settled binary",
     )
-    repeated = windows.groupBy("bucket").applyInArrow(_compare_windows, "chunk long, places binary")
-    return chunks.cogroup(repeated.groupBy("chunk")).applyInArrow(
+    repeated = dealt(windows, "bucket").applyInArrow(_compare_windows, "chunk long, places binary")
+    return chunks.cogroup(dealt(repeated, "chunk")).applyInArrow(
         lambda chunk, found: _cut_out(window, _in_fixed_order(chunk), found), _RESULT
     )

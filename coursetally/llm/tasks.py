@@ -57,6 +57,13 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def among(values: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
+    """Which of the values occur in the sorted ones."""
+    if not len(sorted_values):
+        return np.zeros(len(values), bool)
+    return sorted_values.take(np.searchsorted(sorted_values, values), mode="clip") == values
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
