@@ -4,26 +4,36 @@ Documents and items are joined on seeds, their runs of `min_match` tokens. A pai
 seeds is tiled greedily, and it counts as a leak when the tiles cover enough of the item. Tokens are
 lower-cased runs of letters and digits, or single Chinese and Japanese characters, so case,
 punctuation and line breaks hide nothing.
+
+A benchmark of a checked size is broadcast, and the corpus is then read once and never shuffled.
+A larger one is joined by shuffles, with the same result.
 """
 
 import string
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from coursetally.llm.documents import document_key, id_and_text, without_documents
-from coursetally.llm.tasks import Batches, bounded_batches, map_batches
+from coursetally.llm.documents import document_key, id_and_text, readable_text, without_documents
+from coursetally.llm.tasks import Batches, among, bounded_batches, map_batches, offsets_of, share_library
 from coursetally.llm.tiling import greedy_tiles
 from coursetally.llm.words import Words, rolling_hashes
 from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 
+MIN_MATCH, MIN_COVERAGE = 4, 0.5
+MAX_BROADCAST_BYTES = 8 << 20
+
 _SEPARATORS = bytes(value for value in range(128) if chr(value) not in string.ascii_lowercase + string.digits)
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TILES = pa.list_(pa.struct({"item_start": pa.int64(), "text_start": pa.int64(), "length": pa.int64()}))
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": _TILES}))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -89,55 +99,123 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
             tiles = [greedy_tiles(item, text, min_match) for item, text in both]
             yield batch.select(names).append_column("tiles", pa.array(tiles, _TILES))
 
-    schema = f"{others.schema.toDDL()}, tiles array<struct<item_start: long, text_start: long, length: long>>"
-    return map_batches(pairs, tile, schema)
+    return map_batches(pairs, tile, to_arrow_schema(others.schema).append(pa.field("tiles", _TILES)))
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
-    return id_and_text(docs).select(
-        "doc_id", document_key().alias("document_key"), F.make_valid_utf8("text").alias("text")
-    )
+    return id_and_text(docs).select("doc_id", document_key().alias("document_key"), "text")
+
+
+@dataclass(frozen=True)
+class _Benchmark:
+    """The distinct `items` (`item_id`, `item_key`, `text`), and the stored `index` of their seeds."""
+
+    items: DataFrame
+    index: DataFrame
+    min_match: int
+    min_coverage: float
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, min_match: int, min_coverage: float, max_broadcast_bytes: int) -> Self:
+        if not 0 < min_coverage <= 1:
+            raise ValueError("min_coverage must be above 0 and at most 1.")
+        items = _keyed_texts(rows.select(F.col("item_id").alias("doc_id"), "text")).distinct()
+        items = materialize(items.toDF("item_id", "item_key", "text"))
+        (size,) = items.agg(F.sum(F.octet_length("text") + F.length("item_key"))).first()
+        index = materialize(_seed_index(items, min_match, min_coverage))
+        return cls(items, index, min_match, min_coverage, fits_broadcast=(size or 0) < max_broadcast_bytes)
+
+    def leaks_by_shuffle(self, docs: DataFrame) -> DataFrame:
+        docs, most_covered = _keyed_texts(docs), F.col("uses") * self.min_match + F.col("held")
+        candidates = (
+            _with_seeds(docs, "document_key", self.min_match)
+            .select("document_key", F.explode("seeds").alias("seed"))
+            .join(self.index, "seed")
+            .groupBy("document_key", "item_key", "n_tokens", "held")
+            .agg(F.sum("uses").alias("uses"))
+            .where(most_covered / F.col("n_tokens") >= self.min_coverage)
+        )
+        pairs = (
+            lookup(candidates, self.items.withColumnRenamed("text", "item_text"), ["item_key"])
+            .join(docs, "document_key")
+            .select("doc_id", "document_key", "item_id", "n_tokens", "text", "item_text")
+        )
+        n_covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
+        coverage = (n_covered / F.col("n_tokens")).alias("coverage")
+        leaks = _tiled(pairs, self.min_match).select("doc_id", "document_key", "item_id", coverage, "tiles")
+        return leaks.where(F.col("coverage") >= self.min_coverage)
+
+    def leaks_by_broadcast(self, text: Column) -> Column:
+        """An array of each text's leaks."""
+        spark, index, items = self.items.sparkSession, self.index.toArrow(), self.items.toArrow()
+        share_library(spark)
+        shared = spark.sparkContext.broadcast(_Matcher(index, items, self.min_match, self.min_coverage))
+
+        @F.arrow_udf(from_arrow_type(_LEAKS))
+        def leaks(texts: pa.Array) -> pa.Array:
+            batches = bounded_batches([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
+            return pa.array([found for some in batches for found in shared.value.leaks(some["text"])], _LEAKS)
+
+        return leaks(text)
+
+
+class _Matcher:
+    """A small benchmark and the index of its seeds, as arrays."""
+
+    def __init__(self, index: pa.Table, items: pa.Table, min_match: int, min_coverage: float):
+        self._min_match, self._min_coverage = min_match, min_coverage
+        words, index = _tokens(items["text"]), index.sort_by("seed")
+        self._ids, self._tokens, self._firsts = items["item_id"].to_pylist(), words.hashes(), words.firsts
+        self._seeds, self._uses = index["seed"].to_numpy(), index["uses"].to_numpy()
+        self._owners = pc.index_in(index["item_key"], items["item_key"].combine_chunks()).to_numpy()
+        self._sizes, self._held = np.diff(words.firsts), np.zeros(len(items), np.int64)
+        self._held[self._owners] = index["held"].to_numpy()
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        words, found = _tokens(texts), [[] for _ in range(len(texts))]
+        hashes, starts = words.hashes(), words.window_starts(self._min_match)
+        seeds = rolling_hashes(hashes, self._min_match)[starts].view(np.int64)
+        hits = np.flatnonzero(among(seeds, self._seeds))
+        bounds = np.searchsorted(starts[hits], words.firsts)
+        for text in np.flatnonzero(np.diff(bounds)):
+            own = hashes[words.firsts[text] : words.firsts[text + 1]]
+            for item in self._candidates(np.unique(seeds[hits[bounds[text] : bounds[text + 1]]])):
+                wanted = self._tokens[self._firsts[item] : self._firsts[item + 1]]
+                tiles = greedy_tiles(wanted, own, self._min_match)
+                coverage = sum(tile.length for tile in tiles) / self._sizes[item]
+                if coverage >= self._min_coverage:
+                    found[text].append((self._ids[item], coverage, tiles))
+        return found
+
+    def _candidates(self, seeds: np.ndarray) -> np.ndarray:
+        """The items of which these seeds could cover enough."""
+        firsts, ends = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        offsets = offsets_of(ends - firsts)
+        entries = np.repeat(firsts - offsets[:-1], ends - firsts) + np.arange(offsets[-1])
+        items, owners = np.unique(self._owners[entries], return_inverse=True)
+        most_covered = np.bincount(owners, self._uses[entries]) * self._min_match + self._held[items]
+        return items[most_covered / self._sizes[items] >= self._min_coverage]
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    min_match: int = 4,
-    min_coverage: float = 0.5,
-    max_broadcast_seeds: int = 500_000,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """The pairs of a document and a benchmark item (`item_id`, `text`) whose tiles cover enough of the item.
+    """Each document and benchmark item (`item_id`, `text`) whose tiles cover `min_coverage` of the item.
 
     Returns `doc_id`, `document_key`, `item_id`, the `coverage` of the item's tokens, and the `tiles`
     in tokens. Repeated rows of either table count once. An item of fewer than `min_match` tokens,
-    such as a null one, matches nothing. The benchmark's seeds are broadcast if there are at most
-    `max_broadcast_seeds`; otherwise both sides are shuffled, with the same result.
+    such as a null one, matches nothing. The size of the benchmark only chooses the plan.
     """
-    if not 0 < min_coverage <= 1:
-        raise ValueError("min_coverage must be above 0 and at most 1.")
-    docs = _keyed_texts(docs)
-    items = _keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = items.toDF("item_id", "item_key", "text")
-
-    index = materialize(_seed_index(items, min_match, min_coverage))
-    if index.count() <= max_broadcast_seeds:
-        index = F.broadcast(index)
-    most_covered = F.col("uses") * min_match + F.col("held")
-    candidates = (
-        _with_seeds(docs, "document_key", min_match)
-        .select("document_key", F.explode("seeds").alias("seed"))
-        .join(index, "seed")
-        .groupBy("document_key", "item_key", "n_tokens", "held")
-        .agg(F.sum("uses").alias("uses"))
-        .where(most_covered / F.col("n_tokens") >= min_coverage)
-    )
-    pairs = lookup(candidates, items.withColumnRenamed("text", "item_text"), ["item_key"])
-    pairs = pairs.join(docs, "document_key")
-    tiled = _tiled(pairs.select("doc_id", "document_key", "item_id", "n_tokens", "text", "item_text"), min_match)
-    n_covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
-    coverage = (n_covered / F.col("n_tokens")).alias("coverage")
-    leaks = tiled.select("doc_id", "document_key", "item_id", coverage, "tiles")
-    return leaks.where(F.col("coverage") >= min_coverage).distinct()
+    prepared = _Benchmark.of(benchmark, min_match, min_coverage, max_broadcast_bytes)
+    if not prepared.fits_broadcast:
+        return prepared.leaks_by_shuffle(docs).distinct()
+    found = _keyed_texts(docs).withColumn("leaks", prepared.leaks_by_broadcast(F.col("text")))
+    return found.select("doc_id", "document_key", F.inline_outer("leaks")).dropna(subset="coverage").distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -146,13 +224,23 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     That is the `item_id` with the highest `coverage`, the smallest on a tie; null and 0 for a clean
     document. `options` go to `find_leaks`.
     """
-    worst = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"]
+    worst = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
     leaks = find_leaks(docs, benchmark, **options).groupBy("document_key")
-    leaks = leaks.agg(F.count("*").alias("n_items"), worst.alias("item_id"), F.max("coverage").alias("coverage"))
+    leaks = leaks.agg(F.count("*").alias("n_items"), worst, F.max("coverage").alias("coverage"))
     report = _keyed_texts(docs).join(leaks, "document_key", "left").fillna(0, ["n_items", "coverage"])
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "coverage")
+    contaminated = (F.col("n_items") > 0).alias("contaminated")
+    return report.select("doc_id", contaminated, "n_items", "item_id", "coverage")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    return without_documents(docs, find_leaks(docs, benchmark, **options))
+    prepared = _Benchmark.of(benchmark, min_match, min_coverage, max_broadcast_bytes)
+    if not prepared.fits_broadcast:
+        return without_documents(docs, prepared.leaks_by_shuffle(docs))
+    return docs.where(F.size(prepared.leaks_by_broadcast(readable_text())) == 0)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from coursetally.llm import decontamination
 from coursetally.llm.tiling import greedy_tiles
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 
 def plain_tiles(item, text, min_match):
@@ -28,6 +28,11 @@ def plain_tiles(item, text, min_match):
         item[i : i + length] = text[j : j + length] = [None] * length
 
 
+@pytest.fixture(params=[0, 1 << 20], ids=["shuffle", "broadcast"])
+def plan(request):
+    return {"max_broadcast_bytes": request.param}
+
+
 def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
@@ -39,8 +44,7 @@ def test_tiles_equal_the_plain_algorithm(item, text, min_match):
     assert found == plain_tiles(item, text, min_match)
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [0, 10_000])
-def test_leaks_equal_brute_force_when_items_share_a_phrase(spark, spread_out, max_broadcast_seeds):
+def test_leaks_equal_brute_force_when_items_share_a_phrase(spark, spread_out, plan):
     chance, phrase = random.Random(3), "which of these is true"
     items = [(i, " ".join([phrase, *chance.choices("abcd", k=i % 12)][:: (-1) ** (i // 20)])) for i in range(30)]
     rows = [(i, " ".join([*chance.choices("abcd", k=i % 25), phrase * (i % 2)])) for i in range(50)]
@@ -50,12 +54,12 @@ def test_leaks_equal_brute_force_when_items_share_a_phrase(spark, spread_out, ma
             coverage = sum(tile[2] for tile in plain_tiles(item.split(), text.split(), 3)) / len(item.split())
             expected += [(doc_id, item_id, coverage)] * (coverage >= 0.6)
     docs = documents(spark, rows)
-    found = decontamination.find_leaks(docs, benchmark(spark, items), 3, 0.6, max_broadcast_seeds)
+    found = decontamination.find_leaks(docs, benchmark(spark, items), 3, 0.6, **plan)
     assert 100 < len(expected) < 1000
     assert_rows(found.select("doc_id", "item_id", "coverage"), expected)
 
 
-def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark):
+def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark, plan):
     # A made-up benchmark item.
     parts = ["Which river crosses the old town?", "Name its longest stone bridge.", "Say when Émile built it."]
     item = " ".join(parts)
@@ -69,14 +73,21 @@ def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark):
     clean = [*ODD_ROWS, (3, f"{parts[0]} " * 5)]
     docs = documents(spark, leaking * 2 + clean)
 
-    report = decontamination.contamination_report(docs, items)
+    report = decontamination.contamination_report(docs, items, **plan)
     flagged = [(doc_id, True, 1, doc_id and 1, 1.0) for doc_id, _ in leaking * 2]
     assert_rows(report, flagged + [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean])
-    kept = decontamination.drop_contaminated(docs, items)
+    kept = decontamination.drop_contaminated(docs, items, **plan)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_empty_tables(spark):
-    assert decontamination.find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
-    assert decontamination.drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
+def test_empty_tables(spark, plan):
+    no_docs, no_items = documents(spark, []), benchmark(spark, [])
+    assert decontamination.find_leaks(no_docs, benchmark(spark, [(1, prose(1))]), **plan).collect() == []
+    assert decontamination.drop_contaminated(documents(spark, [(1, prose(1))]), no_items, **plan).count() == 1
+
+
+def test_a_small_benchmark_needs_one_pass_and_no_shuffle_of_the_corpus(spark):
+    docs, items = documents(spark, [(1, prose(1))]), benchmark(spark, [(1, prose(1))])
+    assert "Exchange" not in executed_plan(decontamination.drop_contaminated(docs, items))
+    assert executed_plan(decontamination.find_leaks(docs, items)).count("Arrow") == 1
