@@ -63,7 +63,9 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     most widely shared seeds as long as they alone could not make a leak, which loses none.
     """
     seeds = _with_seeds(items, "item_key", min_match).select(
-        "item_key", (F.size("seeds") + min_match - 1).alias("n_tokens"), F.posexplode("seeds").alias("place", "seed")
+        "item_key",
+        (F.size("seeds") + min_match - 1).alias("n_tokens"),
+        F.posexplode("seeds").alias("place", "seed"),
     )
     seeds = materialize(seeds)
     shared = lookup(seeds, seeds.groupBy("seed").agg(F.count("*").alias("share")), ["seed"])
@@ -215,7 +217,9 @@ def find_leaks(
     if not prepared.fits_broadcast:
         return prepared.leaks_by_shuffle(docs).distinct()
     found = _keyed_texts(docs).withColumn("leaks", prepared.leaks_by_broadcast(F.col("text")))
-    return found.select("doc_id", "document_key", F.inline_outer("leaks")).dropna(subset="coverage").distinct()
+    # A plain `inline` would add a filter on the array, and so compute it twice.
+    leaks = found.select("doc_id", "document_key", F.inline_outer("leaks"))
+    return leaks.dropna(subset="coverage").distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -19,7 +19,11 @@ _COMMONS_VARIANTS = [
     ("cc-by-nc", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 _COMMONS = [
-    (family, f"CC-{short}-{version}".rstrip("-"), [f"CC {short} {version}", f"Creative Commons {long} {version}"])
+    (
+        family,
+        f"CC-{short}-{version}".rstrip("-"),
+        [f"CC {short} {version}", f"Creative Commons {long} {version}"],
+    )
     for family, short, long in _COMMONS_VARIANTS
     for version in ("", "3.0", "4.0")
 ]
@@ -96,7 +100,8 @@ _WORDINGS = [
             family,
             licence,
             "This program is free software: you can redistribute it and/or modify it under the terms of the"
-            f" GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+            f" GNU {name} as published by the Free Software Foundation,"
+            f" either version {version} of the License",
         )
         for family, licence, name, version in [
             ("gpl", "GPL-2.0", "General Public License", "2"),
@@ -106,8 +111,16 @@ _WORDINGS = [
             ("agpl", "AGPL-3.0", "Affero General Public License", "3"),
         ]
     ),
-    Template("mpl", "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    Template("public-domain", "Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "mpl",
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
+    Template(
+        "public-domain",
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+    ),
     Template("public-domain", "LicenseRef-Public-Domain", "This work is dedicated to the public domain."),
     Template("proprietary", "LicenseRef-Proprietary", "All rights reserved."),
     Template("proprietary", "LicenseRef-Proprietary", "Copyright (c) the authors. All rights reserved."),

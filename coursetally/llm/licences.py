@@ -62,7 +62,8 @@ def _ngrams(words: Column) -> Column:
 
     def with_previous(word: Column, place: Column) -> Column:
         previous = F.get(words, place - 1)
-        return F.when(~word.isin(*_STOP_WORDS) | ~previous.isin(*_STOP_WORDS), F.concat(previous, F.lit(" "), word))
+        says_something = ~word.isin(*_STOP_WORDS) | ~previous.isin(*_STOP_WORDS)
+        return F.when(says_something, F.concat(previous, F.lit(" "), word))
 
     singles = F.filter(words, lambda word: ~word.isin(*_STOP_WORDS))
     return F.array_distinct(F.concat(singles, F.array_compact(F.transform(words, with_previous))))
@@ -112,11 +113,16 @@ def _examples(
 def _calibration(held_out: DataFrame) -> tuple[float, float]:
     """The temperature and the bias of the unknown class that give the held-out labels most likelihood."""
     grid = F.lit([[temperature, bias] for temperature, bias in product(_TEMPERATURES, _UNKNOWN_BIASES)])
-    setting = F.col("setting")
-    logits = F.transform("margins", lambda margin, label: margin / setting[0] + (label == 0).cast("int") * setting[1])
-    tried = held_out.withColumn("setting", F.explode(grid)).withColumn("logits", logits)
+    temperature, bias = F.col("setting")[0], F.col("setting")[1]
+
+    def calibrated(margin: Column, label: Column) -> Column:
+        return margin / temperature + F.when(label == 0, bias).otherwise(0)
+
+    tried = held_out.withColumn("setting", F.explode(grid))
+    tried = tried.withColumn("logits", F.transform("margins", calibrated))
     loss = -F.sum(F.log(_softmax(F.col("logits"))[F.col("label")]))
-    return tuple(tried.groupBy("setting").agg(loss.alias("loss")).orderBy("loss", "setting").first()["setting"])
+    best = tried.groupBy("setting").agg(loss.alias("loss")).orderBy("loss", "setting").first()
+    return tuple(best["setting"])
 
 
 def train(
@@ -129,7 +135,8 @@ def train(
     families = [UNKNOWN, *sorted({template.family for template in templates})]
     rows = ((families.index(family), *rest) for family, *rest in _examples(templates, lookalikes, n_variants))
     examples = materialize(_with_ngrams(_table(spark, rows, label="int", text="string", held_out="boolean")))
-    known = materialize(_with_ngrams(_table(spark, templates, family="string", licence="string", text="string")))
+    known = _with_ngrams(_table(spark, templates, family="string", licence="string", text="string"))
+    known = materialize(known)
     vocabulary = sorted({ngram for row in known.select("ngrams").collect() for ngram in row["ngrams"]})
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
@@ -137,7 +144,8 @@ def train(
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
     fitted = regression.fit(examples.where(~F.col("held_out")))
     margins = vector_to_array("rawPrediction").alias("margins")
-    temperature, unknown_bias = _calibration(fitted.transform(examples.where("held_out")).select("label", margins))
+    held_out = fitted.transform(examples.where("held_out")).select("label", margins)
+    temperature, unknown_bias = _calibration(held_out)
 
     intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
     intercepts[0] += unknown_bias
@@ -158,11 +166,12 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
     Also returns `doc_id`, the `paragraph`'s number from 0, and the known `ngrams` in it. Repeated
     rows count once.
     """
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    paragraphs = docs.select("doc_id", numbered)
     features = (
         with_columns_once(paragraphs, words=_words(F.col("text")))
         .where(F.exists("words", lambda word: word.isin(model.known_words)))
-        .select("doc_id", "paragraph", F.xxhash64("text").alias("text_hash"), _ngrams(F.col("words")).alias("all"))
+        .withColumns({"text_hash": F.xxhash64("text"), "all": _ngrams(F.col("words"))})
         .withColumn("ngram", F.explode_outer("all"))
         .join(F.broadcast(model.weights), "ngram")
         .groupBy("doc_id", "paragraph", "text_hash")
@@ -177,7 +186,11 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
     highest = F.array_max("probabilities")
     family = F.element_at(F.lit(model.families), F.array_position("probabilities", highest).cast("int"))
     return scored.select(
-        "doc_id", "paragraph", family.alias("family"), highest.alias("probability"), F.col("features.ngram").alias("ngrams")
+        "doc_id",
+        "paragraph",
+        family.alias("family"),
+        highest.alias("probability"),
+        F.col("features.ngram").alias("ngrams"),
     )
 
 
@@ -198,9 +211,12 @@ def find_notices(
 
     predicted = classify_paragraphs(docs, model).where(F.col("probability") >= min_probability)
     compared = with_columns_once(
-        predicted.join(F.broadcast(model.templates), "family"), closest=F.array_max(F.transform("templates", comparison))
+        predicted.join(F.broadcast(model.templates), "family"),
+        closest=F.array_max(F.transform("templates", comparison)),
+    )
+    notices = compared.select(
+        "doc_id", "paragraph", "family", "probability", "closest.licence", "closest.similarity"
     )
-    notices = compared.select("doc_id", "paragraph", "family", "probability", "closest.licence", "closest.similarity")
     return notices.where(F.col("similarity") >= min_similarity)
 
 
@@ -219,4 +235,6 @@ def scan_documents(docs: DataFrame, model: LicenceModel, **options) -> DataFrame
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
     family = F.coalesce("best.family", F.lit(UNKNOWN)).alias("family")
-    return found.select("doc_id", family, "best.licence", "best.probability", "best.similarity", "n_notices", "licences")
+    return found.select(
+        "doc_id", family, "best.licence", "best.probability", "best.similarity", "n_notices", "licences"
+    )

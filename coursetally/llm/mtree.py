@@ -37,6 +37,10 @@ def _distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points - center, axis=1)
 
 
+def _most_central(points: np.ndarray, members: np.ndarray) -> int:
+    return members[_distances(points[members], points[members].mean(axis=0)).argmin()]
+
+
 def _split(points: np.ndarray, members: np.ndarray, n_groups: int) -> list[np.ndarray]:
     """Equally large groups, by which of two far-apart pivots is nearer. Copies are split like any others."""
     if n_groups == 1:
@@ -64,7 +68,7 @@ def build(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[Page]:
             entries, targets, radii = members, ids[members], np.zeros(len(members))
         else:
             groups = _split(points, members, -(-len(members) // per_entry))
-            entries = [group[_distances(points[group], points[group].mean(axis=0)).argmin()] for group in groups]
+            entries = [_most_central(points, group) for group in groups]
             routed = list(zip(groups, entries))
             targets = np.array([add_page(group, entry, per_entry // page_size) for group, entry in routed])
             radii = np.array([_distances(points[group], points[entry]).max() for group, entry in routed])

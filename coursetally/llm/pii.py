@@ -88,7 +88,9 @@ class Recognizer:
     doubting: Sequence[str]
 
 
-_PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono")
+_PHONE_WORDS = (
+    "phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"
+)
 _NUMBERING_WORDS = ("order", "invoice", "isbn", "serial", "tracking", "sku")
 
 EMAIL = Recognizer(
@@ -157,7 +159,10 @@ SOCIAL_SECURITY_NUMBER = Recognizer(
 LOCAL_PHONE = Recognizer(
     kind="local_phone",
     hint="[0-9]",
-    pattern=r"(?<![\w+(.-]|[0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?!\w|[ .-][0-9])",
+    pattern=(
+        r"(?<![\w+(.-]|[0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])"
+        r"[0-9]{3,4}[ .-][0-9]{4}(?!\w|[ .-][0-9])"
+    ),
     valid=_has_digits(9, 12),
     points=30,
     supporting=_PHONE_WORDS,
@@ -213,13 +218,15 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return F.coalesce(F.when(text.rlike(recognizer.hint), let(proposed, located)).cast(_SPANS), F.array())
 
 
-def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def pii_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """The `kind`, `start`, `end` and `score` of all personal data in a whole text; none in a null one.
 
     Places count code points from 0, the end excluded. Spans of different kinds may overlap. They
     are ordered by start, and then like the recognizers.
     """
-    found = F.concat(*(_confirmed_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
+    found = F.concat(*(_confirmed_spans(text, kind, rank) for rank, kind in enumerate(recognizers)))
     likely = F.filter(F.sort_array(found), lambda span: span["points"] / 100 >= min_score)
     return F.transform(
         likely,
@@ -231,7 +238,7 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with a tag such as `<EMAIL>` for each of its `pii_spans`. Overlapping ones share the first's."""
+    """The text with a tag such as `<EMAIL>` for each of its `pii_spans`; one tag where they overlap."""
 
     def rewrite(wide_text: Column, masked_up_to: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -267,6 +274,7 @@ def mask_pii(docs: DataFrame, length_column: str | None = None, **options) -> Da
     found = with_columns_once(docs.select(F.struct("*").alias("row")), spans=pii_spans(text, **options))
     changed = row.withField("text", F.col("masked"))
     if length_column:
-        changed = changed.withField(length_column, F.length("masked").cast(docs.schema[length_column].dataType))
+        length = F.length("masked").cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
     found = found.withColumn("masked", masked(text, spans))
     return found.select(F.inline(F.array(F.when(F.size(spans) > 0, changed).otherwise(row))))

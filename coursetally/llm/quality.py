@@ -92,7 +92,8 @@ class QualityModel:
         """The probability of label 1 for each whole text. A null text scores like an empty one."""
         share_library(spark)
         # The mean and the output layer are both linear, so the layer is applied to each bucket in advance.
-        settings, shared = self.settings, spark.sparkContext.broadcast((self.embeddings @ self.output).T.copy())
+        bucket_logits = np.ascontiguousarray((self.embeddings @ self.output).T)
+        settings, shared = self.settings, spark.sparkContext.broadcast(bucket_logits)
 
         def logits(text: bytes) -> np.ndarray:
             total, count = np.zeros(2), 0

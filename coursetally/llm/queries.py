@@ -5,8 +5,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetally.llm import decontamination, licences, packing, pii, quality, repeats, search, simhash
-from coursetally.llm import token_store, warc
+from coursetally.llm import (
+    decontamination,
+    licences,
+    packing,
+    pii,
+    quality,
+    repeats,
+    search,
+    simhash,
+    token_store,
+    warc,
+)
 from coursetally.llm.tokens import Vocabulary
 from coursetally.operators.evaluation import materialize
 from coursetally.sources.datasets import load
@@ -34,7 +44,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = load(spark, data_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
@@ -91,7 +102,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     basic = [recognizer.kind for recognizer in pii.BASIC_RECOGNIZERS]
     return pii.find_pii(load(spark, data_dir, "documents")).select(
@@ -105,7 +117,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store in the shared folder, and describe what is read back."""
     folder = new_folder(spark, "tokens")
-    token_store.write_tokens(load(spark, data_dir, "documents"), Vocabulary.from_file(STORE_TOKENIZER), folder)
+    vocabulary = Vocabulary.from_file(STORE_TOKENIZER)
+    token_store.write_tokens(load(spark, data_dir, "documents"), vocabulary, folder)
     stored = token_store.read_documents(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -27,7 +27,9 @@ from coursetally.session import shuffle_partitions
 
 _WINDOW = np.dtype([("key", "<u8"), ("check", "<u4"), ("place", "<u4")])
 _BYTES_PER_ROW = 16
-_RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, text string"
+_RESULT = (
+    "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, text string"
+)
 
 
 def _numbers(column: pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
@@ -83,11 +85,12 @@ def _find_anchors(bucket: pa.Table) -> pa.Table:
     hits = np.flatnonzero(among(probes, anchors))
     addresses = probes[hits].astype("<u8") | bucket["bucket"][0].as_py() << 32
     bounds = np.searchsorted(hits, offsets // probes.itemsize)
-    return pa.table({"chunk": bucket["chunk"], "anchors": blobs(addresses, bounds)}).filter(np.diff(bounds) > 0)
+    answers = pa.table({"chunk": bucket["chunk"], "anchors": blobs(addresses, bounds)})
+    return answers.filter(np.diff(bounds) > 0)
 
 
 def _extend(window: int, block: int, n_buckets: int, chunk: pa.Table, found: pa.Table) -> pa.Table:
-    """For each bucket: the distinct windows that hits extend to. Those that repeat right here are `settled`."""
+    """For each bucket: the distinct windows that hits extend to. Those repeated here are `settled`."""
     words = Words.split(chunk["text"])
     hashes, starts = words.hashes(), words.window_starts(block)
     probes = _addresses(rolling_hashes(hashes, block)[starts], n_buckets)
@@ -137,7 +140,8 @@ def _cut_out(window: int, chunk: pa.Table, found: pa.Table) -> pa.Table:
 
     kept = np.flatnonzero(~removed)
     kept_bounds = np.searchsorted(kept, words.firsts)
-    words_and_gaps = blobs(words.data, np.append(np.column_stack([words.starts, words.ends]), len(words.data)))
+    edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
+    words_and_gaps = blobs(words.data, edges)
     texts = pc.binary_join(pa.ListArray.from_arrays(kept_bounds, words_and_gaps.take(2 * kept)), b" ")
     return pa.table(
         {

@@ -127,10 +127,11 @@ def _links_in_buckets(members: DataFrame, ring: _Ring) -> DataFrame:
                 near = viable[np.bitwise_count(prints[viable] ^ prints[viable + gap]) <= ring.max_distance]
                 _join_trees(roots, near, near + gap)
             linked = np.flatnonzero(prints[roots] != prints)
-            yield pa.record_batch({"a": prints[roots[linked]].view(np.int64), "b": prints[linked].view(np.int64)})
+            signed = prints.view(np.int64)
+            yield pa.record_batch({"a": signed[roots[linked]], "b": signed[linked]})
 
-    together = members.select("bucket", "bits", "fingerprint").repartition("bucket").sortWithinPartitions("bucket")
-    return map_batches(together, link, "a long, b long")
+    together = members.select("bucket", "bits", "fingerprint").repartition("bucket")
+    return map_batches(together.sortWithinPartitions("bucket"), link, "a long, b long")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_size: int = 1024) -> DataFrame:
@@ -138,13 +139,15 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_siz
 
     `bucket_size` only decides when a bucket is split again; no link is lost by it.
     """
-    members = fingerprints.select("fingerprint").distinct().withColumns({"bucket": F.lit(0), "bits": F.col("fingerprint")})
+    distinct = fingerprints.select("fingerprint").distinct()
+    members = distinct.withColumns({"bucket": F.lit(0), "bits": F.col("fingerprint")})
     ring, links = _Ring(64, max_distance), []
     while True:
         members, rest = ring.split(members), ring.without_head()
         if 1 << rest.width <= bucket_size or not rest.bits_in(2):
             break
-        crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > bucket_size).drop("count"))
+        sizes = members.groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_size).drop("count"))
         if crowded.isEmpty():
             break
         links.append(_links_in_buckets(lookup(members, crowded, ["bucket"], "left_anti"), ring))

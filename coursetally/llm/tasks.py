@@ -24,7 +24,9 @@ def share_library(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, _LIBRARY_FOLDER])
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema | str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema | str
+) -> DataFrame:
     share_library(rows.sparkSession)
     return rows.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
 

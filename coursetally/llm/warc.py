@@ -115,7 +115,8 @@ def _records(batches: Batches) -> Iterator[Iterator[dict]]:
 
 def _write_record(stream: pa.NativeFile, chunks: Iterator[dict]) -> None:
     first = next(chunks)
-    writer = warc_format.RecordWriter(stream, dict(first["headers"]), first["http_head"], first["payload_bytes"])
+    headers = dict(first["headers"])
+    writer = warc_format.RecordWriter(stream, headers, first["http_head"], first["payload_bytes"])
     for chunk in chain([first], chunks):
         writer.write(chunk["data"])
     writer.close()
@@ -152,7 +153,8 @@ def write_chunks(chunks: DataFrame, folder: str, archive_bytes: int = 1 << 30) -
     Fails if the folder already has a manifest, or if a record's chunks are missing or repeated.
     """
     together = chunks.repartition("archive", "record_id")
-    _write_in_order(together.sortWithinPartitions("archive", "record_id", "chunk_number"), folder, archive_bytes)
+    in_order = together.sortWithinPartitions("archive", "record_id", "chunk_number")
+    _write_in_order(in_order, folder, archive_bytes)
 
 
 def header(name: str) -> Column:
@@ -168,7 +170,8 @@ def _record_id(page_key: Column, repeat: Column) -> Column:
 
 def _base32(hex_digest: str) -> Column:
     """A SHA-1 in the alphabet of RFC 4648, in which archives customarily give it."""
-    groups = (F.lpad(F.conv(F.substring(hex_digest, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
+    quarters = (F.substring(hex_digest, start, 10) for start in range(1, 40, 10))
+    groups = (F.lpad(F.conv(quarter, 16, 32), 8, "0") for quarter in quarters)
     return F.translate(F.concat(*groups), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
 
 
@@ -263,7 +266,7 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored, payload = records.where(~is_revisit), ["payload_bytes", "payload_digest"]
-    responses = stored.select(F.col("record_id").alias("response_id"), *payload, F.col("page_id").alias("refers_to"))
+    responses = stored.select("record_id", *payload, "page_id").toDF("response_id", *payload, "refers_to")
     responses = responses.where(F.col("response_id").isNotNull()).distinct()
     revisits = lookup(records.where(is_revisit).drop(*payload), responses, ["response_id"], "left")
     return stored.unionByName(revisits, allowMissingColumns=True).drop("response_id")

@@ -8,6 +8,7 @@ from typing import BinaryIO, NamedTuple
 
 _LONGEST_HEAD = 1 << 20
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
+_ESCAPED_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 
 
 class Chunk(NamedTuple):
@@ -87,7 +88,7 @@ class RecordWriter:
         self._missing = payload_bytes
         fields = {name: value for name, value in headers.items() if name.lower() != "content-length"}
         fields["Content-Length"] = len(http_head) + payload_bytes
-        lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items())
+        lines = (f"{name}: {value}".translate(_ESCAPED_LINE_BREAKS) for name, value in fields.items())
         stream.write(self._packer.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + http_head))
 
     def write(self, data: bytes) -> None:

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = ["an", "ber", "co", "dé", "el", "fu", "gar", "hi", "ión", "ko", "lum", "mü", "nor", "pa", "ris", "to"]
+SYLLABLES = "an ber co dé el fu gar hi ión ko lum mü nor pa ris to".split()
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = [

@@ -46,7 +46,8 @@ def test_tiles_equal_the_plain_algorithm(item, text, min_match):
 
 def test_leaks_equal_brute_force_when_items_share_a_phrase(spark, spread_out, plan):
     chance, phrase = random.Random(3), "which of these is true"
-    items = [(i, " ".join([phrase, *chance.choices("abcd", k=i % 12)][:: (-1) ** (i // 20)])) for i in range(30)]
+    letters = [" ".join(chance.choices("abcd", k=i % 12)) for i in range(30)]
+    items = [(i, f"{phrase} {own}" if i < 20 else f"{own} {phrase}") for i, own in enumerate(letters)]
     rows = [(i, " ".join([*chance.choices("abcd", k=i % 25), phrase * (i % 2)])) for i in range(50)]
     expected = []
     for doc_id, text in rows:
@@ -61,7 +62,7 @@ def test_leaks_equal_brute_force_when_items_share_a_phrase(spark, spread_out, pl
 
 def test_reordered_and_respelled_passages_are_caught_among_odd_rows(spark, plan):
     # A made-up benchmark item.
-    parts = ["Which river crosses the old town?", "Name its longest stone bridge.", "Say when Émile built it."]
+    parts = ["Which river crosses the old town?", "Name its oldest stone bridge.", "Say when Émile built it."]
     item = " ".join(parts)
     items = benchmark(spark, [(1, item), (1, item), (2, None), (3, "One"), (None, "春眠不覺曉處處聞啼鳥")])
     leaking = [

@@ -16,7 +16,8 @@ def digits(match):
 
 
 def luhn(numbers):
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(numbers[::-1])) % 10 == 0
+    weighted = (digit * (1 + place % 2) for place, digit in enumerate(reversed(numbers)))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -46,9 +47,10 @@ def spans_of(spark, texts, **options):
 
 def test_basic_spans_equal_plain_regular_expressions(spark):
     chance = random.Random(0)
-    pieces = [*"@._-+ ()é\U0001f600\n", "a", "b.c", "x@y.z", "1", "25", "256", "007", "1.2.", "+1 ", "4242", "0000"]
+    numeric = ["1", "25", "256", "007", "1.2.", "+1 ", "4242", "0000"]
+    pieces = [*"@._-+ ()é\U0001f600\n", "a", "b.c", "x@y.z", *numeric]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(3000)]
-    texts += [" ".join(chance.choices(pieces[-8:], k=6)) for _ in range(1000)]
+    texts += [" ".join(chance.choices(numeric, k=6)) for _ in range(1000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3." + "9" * 30, "0" * 30 + "1.2.3.4"]
     texts += [text for _, text in ODD_ROWS]
     found = [[span[:3] for span in spans if span[0] in PLAIN_RULES] for spans in spans_of(spark, texts)]

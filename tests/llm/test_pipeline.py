@@ -12,7 +12,8 @@ ITEM = prose(5000, 30)
 
 
 def write_tables(spark, folder, rows, labels, items):
-    documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     test_quality.labels(spark, labels).write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

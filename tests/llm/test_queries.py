@@ -36,7 +36,8 @@ def test_nearest_vectors(spark, sample):
     embeddings = run_sql("SELECT vec_id, embedding FROM embeddings", sample)[1]
     vectors = [(vec_id, [math.floor(64 * x) for x in embedding]) for vec_id, embedding in embeddings]
     expected = test_search.brute_force(vectors, [row for row in vectors if row[0] % 20 == 0], 20)
-    check(queries.nearest_vectors(spark, sample), "query_id bigint, rank int, vec_id bigint, score bigint", expected)
+    types = "query_id bigint, rank int, vec_id bigint, score bigint"
+    check(queries.nearest_vectors(spark, sample), types, expected)
 
 
 def test_near_duplicate_groups(spark, sample, rows):
@@ -49,7 +50,8 @@ def test_packed_pieces(spark, sample, rows):
     pieces = test_packing.expected_pieces(rows, Vocabulary.from_file("word_bpe_49k.json"), 2048)
     found = queries.packed_pieces(spark, sample)
     types = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    check(found.drop("sequence_id", "offset"), types, [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    check(found.drop("sequence_id", "offset"), types, expected)
     assert found.dtypes[5:] == [("sequence_id", "bigint"), ("offset", "bigint")]
     assert test_packing.count_sequences(found.collect(), 2048) <= 1.005 * sum(row[3] for row in pieces) / 2048
 
@@ -62,7 +64,7 @@ def test_document_licences(spark, sample, rows):
         "rights reserved": "LicenseRef-Proprietary",
         "MIT License": "MIT",
     }
-    expected = [(doc_id, ",".join(name for mark, name in marks.items() if mark in text)) for doc_id, text in rows]
+    expected = [(i, ",".join(name for mark, name in marks.items() if mark in text)) for i, text in rows]
     assert_rows(queries.document_licences(spark, sample).select("doc_id", "licences"), expected)
 
 
@@ -73,7 +75,8 @@ def test_repeated_passages(spark, sample, rows):
 
 
 def test_quality_scores(spark, sample, rows):
-    found, labels = queries.quality_scores(spark, sample), dict(run_sql("SELECT #1, #2 FROM labels", sample)[1])
+    found = queries.quality_scores(spark, sample)
+    labels = dict(run_sql("SELECT doc_id, quality FROM labels", sample)[1])
     assert [kind for _, kind in found.dtypes] == ["bigint", "boolean", "double", "int"]
     scored = found.collect()
     assert_rows([row[:2] for row in scored], [(i, zlib.crc32(b"%d" % i) % 5 == 0) for i, _ in rows])
@@ -83,7 +86,9 @@ def test_quality_scores(spark, sample, rows):
 
 def test_archived_pages(spark, sample):
     expected = test_warc.expected_records(run_sql("SELECT page_id, url, html FROM pages", sample)[1])
-    types = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+    types = (
+        "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+    )
     check(queries.archived_pages(spark, sample), types, expected)
 
 

@@ -57,7 +57,11 @@ def test_rows_may_reach_each_step_in_another_order(spark, monkeypatch):
 
     def apply_shuffled(grouped, function, schema):
         chance = np.random.default_rng(next(seeds))
-        return apply(grouped, lambda left, right: function(left.take(chance.permutation(len(left))), right), schema)
+
+        def on_shuffled(chunk, found):
+            return function(chunk.take(chance.permutation(len(chunk))), found)
+
+        return apply(grouped, on_shuffled, schema)
 
     monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_shuffled)
     check(spark, [(i, " ".join(words(i, i) + words(i % 40, 50))) for i in range(60)], 35)

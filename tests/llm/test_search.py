@@ -39,7 +39,8 @@ def test_few_rows_and_scores_beyond_doubles(spark, rows):
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
-    values = spark.createDataFrame([([0.5, -0.01, float("nan"), float("-inf"), None, 1e30],)], "x array<float>")
+    components = [0.5, -0.01, float("nan"), float("-inf"), None, 1e30]
+    values = spark.createDataFrame([(components,)], "x array<float>")
     assert values.select(search.quantized(F.col("x"))).first()[0] == [32, -1, None, None, None, None]
 
 

@@ -35,10 +35,11 @@ def near_classes(prints, distance):
 def expected_groups(rows):
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = near_classes({bits for _, bits in printed}, 2)
-    return [
-        (doc_id, bits, min((i for i, other in printed if i is not None and other in groups[bits]), default=None))
-        for doc_id, bits in printed
-    ]
+
+    def smallest_id(group):
+        return min((i for i, bits in printed if i is not None and bits in group), default=None)
+
+    return [(doc_id, bits, smallest_id(groups[bits])) for doc_id, bits in printed]
 
 
 def test_groups_equal_brute_force(spark, spread_out):

@@ -54,5 +54,6 @@ def test_round_trip_in_id_order_with_random_access(spark, space, spread_out):
 
 
 def test_no_documents(spark, space):
-    token_store.write_tokens(documents(spark, []), Vocabulary.from_file("byte_bpe_50k.json"), space.path("none"))
+    vocabulary = Vocabulary.from_file("byte_bpe_50k.json")
+    token_store.write_tokens(documents(spark, []), vocabulary, space.path("none"))
     assert token_store.read_documents(spark, space.path("none")).collect() == []

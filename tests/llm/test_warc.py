@@ -58,7 +58,8 @@ def test_round_trip_and_copy_through_the_chunk_table(spark, tmp_path, spread_out
     long_page = chunks.where(warc.header("page-id") == "45").orderBy("chunk_number").collect()
     for number, row in enumerate(long_page):
         so_far = prose(1, 40_000).encode()[: 4096 * (number + 1)]
-        assert (row["data"], row["sha1_so_far"]) == (so_far[4096 * number :], hashlib.sha1(so_far).hexdigest())
+        assert row["data"] == so_far[4096 * number :]
+        assert row["sha1_so_far"] == hashlib.sha1(so_far).hexdigest()
     warc.write_chunks(chunks.orderBy("sha1_so_far"), second)
     assert_rows(read_back(warc.written_archives(spark, second)), expected_records(PAGES))
 
@@ -96,7 +97,9 @@ def test_folded_headers_in_any_case():
 
 
 # Archives corrupted for the test.
-@pytest.mark.parametrize("broken", [b"<html>", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nhi"])
+@pytest.mark.parametrize(
+    "broken", [b"<html>", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nhi"]
+)
 def test_broken_archives_are_refused(broken):
     with pytest.raises(ValueError, match="record"):
         list(warc_format.read_chunks(io.BytesIO(broken), 10))
