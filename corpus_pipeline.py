@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("out", help="new shared folder for the result of every stage")
     options = parser.parse_args()
     run(build_session("corpus-pipeline"), options.data_dir, options.out)
