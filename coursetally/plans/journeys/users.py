@@ -19,7 +19,8 @@ def user_summary(visits: DataFrame, actions: DataFrame, orders: DataFrame) -> Da
     by_day = visits.groupBy("user_id", day_of("visit_time").alias("day")).agg(
         F.count("*").alias("on_day"), F.min("visit_time").alias("first"), F.max("visit_time").alias("last")
     )
-    by_device = visits.where(filled("device")).groupBy("user_id", "device").agg(F.count("*").alias("on_device"))
+    with_device = visits.where(filled("device"))
+    by_device = with_device.groupBy("user_id", "device").agg(F.count("*").alias("on_device"))
     logged = actions.groupBy("user_id").agg(
         F.count_if(F.col("event_type") == "login").alias("logins"),
         F.count_if(F.col("event_type") == "click_banner").alias("banner_clicks"),
@@ -28,7 +29,9 @@ def user_summary(visits: DataFrame, actions: DataFrame, orders: DataFrame) -> Da
     by_course = (
         orders.withColumns({name: F.when(is_sale, F.col(name)) for name in details})
         .groupBy("user_id", "course_id")
-        .agg(F.count("order_id").alias("sales"), F.sum("price").alias("paid"), F.max("sale_date").alias("sold"))
+        .agg(
+            F.count("order_id").alias("sales"), F.sum("price").alias("paid"), F.max("sale_date").alias("sold")
+        )
     )
 
     most_used = F.when(filled("device"), F.struct(-F.col("on_device"), "device"))

@@ -26,14 +26,16 @@ def _rules(owned: DataFrame, chart: DataFrame, span: int, n_rules: int, min_comm
     Near means within `span` purchases, so a buyer's pairs grow with their purchases, not their square.
     """
     later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + span)).alias("turn")
-    neighbours = owned.join(owned.select("member", later_turns, F.col("set").alias("near")), ["member", "turn"])
+    earlier = owned.select("member", later_turns, F.col("set").alias("near"))
+    neighbours = owned.join(earlier, ["member", "turn"])
     pairs = neighbours.select(F.stack(F.lit(2), "set", "near", "near", "set").alias("set", "suggested"))
     common = pairs.groupBy("set", "suggested").agg(F.count("*").alias("common"))
     place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("common"), "suggested"))
     strongest = common.where(F.col("common") >= min_common).withColumn("place", place)
     # Decimals add up to the same score in any order, so that ties break the same in every run.
     share = (F.col("common") / (F.col("count") + _PRIOR_BUYERS)).cast("decimal(7,6)").alias("confidence")
-    return lookup(strongest.where(F.col("place") <= n_rules), chart, ["set"]).select("set", "suggested", share)
+    kept = strongest.where(F.col("place") <= n_rules)
+    return lookup(kept, chart, ["set"]).select("set", "suggested", share)
 
 
 def _best_sellers(owned: DataFrame, k: int) -> DataFrame:

@@ -97,8 +97,8 @@ class DeliveryLog:
         """
         if not spark.catalog.tableExists(self.name):
             return
-        unfinished = partitioned_table_properties(spark, self.name, self._partition_columns).get(_UNFINISHED_MERGE)
-        if unfinished:
+        properties = partitioned_table_properties(spark, self.name, self._partition_columns)
+        if unfinished := properties.get(_UNFINISHED_MERGE):
             self._publish_merge(spark, json.loads(unfinished))
 
         stored = [values for values in partitions_of(spark, self.name) if values[-1] != without]
@@ -116,7 +116,8 @@ class DeliveryLog:
         arranged = self.partitioning.arrange(rows) if self.partitioning else rows.hint("rebalance")
 
         logger.info("Merging %d partitions of %s", len(replaced), self.name)
-        replace_table(arranged.withColumn(DELIVERY, F.lit(_MERGED + uuid.uuid4().hex)), f"{self.name}_pending")
+        label = _MERGED + uuid.uuid4().hex
+        replace_table(arranged.withColumn(DELIVERY, F.lit(label)), f"{self.name}_pending")
         set_property(spark, self.name, _UNFINISHED_MERGE, json.dumps(replaced))
         self._publish_merge(spark, replaced)
 

@@ -41,14 +41,16 @@ class VersionedTable:
         spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {self.name} AS
                 SELECT {columns} FROM (
-                    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_VERSION} DESC, {_DELETED}) AS age
+                    SELECT *, row_number() OVER (
+                            PARTITION BY {key} ORDER BY {_VERSION} DESC, {_DELETED}) AS age
                     FROM {self.log.name}
                 ) WHERE age = 1 AND NOT {_DELETED}"""
         )
 
     def find(self, wanted: DataFrame, periods: Collection[Period], without: str) -> DataFrame:
         """The rows of some periods that match a row of `wanted` key columns, apart from one delivery."""
-        versions = lookup(self.log.read(wanted.sparkSession, periods, without), wanted, wanted.columns, "semi")
+        logged = self.log.read(wanted.sparkSession, periods, without)
+        versions = lookup(logged, wanted, wanted.columns, "left_semi")
         return self._living(versions).drop(_VERSION, _DELETED)
 
     def write(self, rows: DataFrame, label: str, version: int, deleted: DataFrame | None = None) -> None:

@@ -126,7 +126,8 @@ def replace_table(
         return
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitions} LOCATION :folder", arguments)
+    layout = f"({columns}) USING parquet {partitions}"
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) {layout} LOCATION :folder", arguments)
     if partition_by:
         spark.catalog.recoverPartitions(name)
 
@@ -191,7 +192,8 @@ class JdbcTarget:
         java = spark.sparkContext._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)

@@ -55,12 +55,14 @@ def feed_live_mart(messages: DataFrame, mart: str, quarantine: str, run: StreamR
         if batch.is_applied_to(table):
             return
         set_aside.store(events.set_aside(batch.rows), batch.label)
-        sales = completed(events.well_formed(batch.rows)).where(F.col("sale_date") > calendar_day(closed_through))
+        is_open = F.col("sale_date") > calendar_day(closed_through)
+        sales = completed(events.well_formed(batch.rows)).where(is_open)
         months = BY_MONTH.periods_in(sales)
         daily = plans.add_daily_sales(table.read(months), plans.daily_sales(sales))
         table.replace(months, _with_totals(daily, closed_through), batch.marks)
 
-    return run.each_batch(events.only_bad_payloads(events.decode_events(messages)), add_sales, logs=[set_aside])
+    decoded = events.only_bad_payloads(events.decode_events(messages))
+    return run.each_batch(decoded, add_sales, logs=[set_aside])
 
 
 def close_day(spark: SparkSession, source: str, mart: str, run_date: date | None = None) -> None:
@@ -74,6 +76,7 @@ def close_day(spark: SparkSession, source: str, mart: str, run_date: date | None
         raise ValueError(f"Close {closed_through + DAY} before {yesterday}")
     month = [yesterday.replace(day=1)]
     other_days = table.read(month).where(F.col("sale_date") != yesterday)
-    daily = plans.add_daily_sales(other_days, plans.daily_sales(sold_on(read_table(spark, source), yesterday)))
+    closed_day = plans.daily_sales(sold_on(read_table(spark, source), yesterday))
+    daily = plans.add_daily_sales(other_days, closed_day)
     closed_through = max(closed_through, yesterday)
     table.replace(month, _with_totals(daily, closed_through), {_CLOSED_THROUGH: str(closed_through)})

@@ -116,7 +116,9 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, batch_size: int |
     return read_period_table(spark, table)
 
 
-def stream_closed_hour_traffic(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+def stream_closed_hour_traffic(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None
+) -> DataFrame:
     """Each hour's traffic by device, as published once an hour after its end."""
     space, run = _new_run(spark)
     visits = follow(spark, data_dir, "user_connections", batch_size)

@@ -156,7 +156,8 @@ def maintain_trending_pages(
 
         covered = F.array(*(F.col("period_start") + F.lit(ahead * step) for ahead in range(length // step)))
         needed = touched.select(F.explode(covered).alias("step_start")).distinct()
-        steps = counts.read(batch.spark, by_step.widen(periods, after=length)).join(needed, "step_start", "semi")
+        stored = counts.read(batch.spark, by_step.widen(periods, after=length))
+        steps = stored.join(needed, "step_start", "semi")
         ranked = (
             _views_per(_in_periods(steps, length, step).join(touched, "period_start", "semi"), "period_start")
             .withColumn("position", F.row_number().over(best_first))

@@ -239,7 +239,8 @@ def test_prices_are_read_as_written_however_deep_the_message(spark, shop):
     payload = '{"memo": %s, "order_id": "O", "price": %s, "payment_status": "COMPLETED"}'
     nested = ("[" * depth + "0" + "]" * depth for depth in (0, 32, 499))
     payloads = [payload % (memo, price) for memo in nested for price in ("12345678.90", "1e2", "1.500")]
-    shop.deliver("sale_messages", [(n, datetime(2026, 3, 1), text.encode()) for n, text in enumerate(payloads)])
+    messages = [(offset, datetime(2026, 3, 1), text.encode()) for offset, text in enumerate(payloads)]
+    shop.deliver("sale_messages", messages)
     mart = queries.stream_mtd_mart(spark, shop.folder)
     assert_rows(mart.select("daily_sales_count", "daily_revenue"), [(3, Decimal("37037036.70"))])
 
@@ -338,10 +339,8 @@ def test_json_visits_are_stored_whole_and_their_users_count_once(spark, space, s
 def test_a_closed_day_comes_from_the_source_alone(spark, space, shop):
     def arrive(*days):
         shop.deliver("sale_messages", [sale(0, f"2026-01-0{day}") for day in days])
-        messages = shop.follow("sale_messages")
-        run_with_interruptions(
-            lambda: live_mart.feed_live_mart(messages, shop.table, shop.quarantine, shop.run).awaitTermination()
-        )
+        arguments = shop.follow("sale_messages"), shop.table, shop.quarantine, shop.run
+        run_with_interruptions(lambda: live_mart.feed_live_mart(*arguments).awaitTermination())
 
     source = space.table("source")
     payments = "\n".join(f"O,U,,{10 * day},COMPLETED,2026-01-0{day}" for day in (1, 2, 3))
