@@ -6,6 +6,16 @@ from coursetally.sources.workspace import Workspace
 from tests.awkward import awkward_tables, write_tables
 from tests.support import data_folder
 
+# Tests run thousands of tiny plans and write as many tiny files, so start-up costs are all that counts.
+QUICK_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+CHEAP_SMALL_FILES = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +30,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'} {QUICK_JVM}",
+            **CHEAP_SMALL_FILES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
