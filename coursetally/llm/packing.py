@@ -110,14 +110,22 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 def _with_rank(pieces: DataFrame) -> DataFrame:
     """Add `rank`: a piece's place, from 0 and by `ticket`, among those of its `length`.
 
-    A large share of all pieces is full, so every length is ranked in stripes of its tickets.
+    A large share of all pieces is full, so no task gets a length. Each gets one stripe of all
+    tickets, and for every length a row that says how many pieces lie in the stripes before.
     """
-    stripe_bits = shuffle_partitions(pieces.sparkSession).bit_length() + 2
-    striped = pieces.withColumn("stripe", F.shiftright("ticket", 64 - stripe_bits))
+    n_stripes = shuffle_partitions(pieces.sparkSession)
+    high_half = F.shiftright("ticket", 32) + 2**31
+    striped = pieces.withColumn("stripe", F.shiftright(high_half * n_stripes, 32).cast("int"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
-    stripes = striped.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
-    in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("ticket")) - 1
-    return striped.join(stripes, ["length", "stripe"]).withColumn("rank", F.col("before") + in_stripe)
+    openers = striped.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
+    opener_first = Window.partitionBy("stripe", "length").orderBy(F.asc_nulls_first("ticket"))
+    so_far = opener_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        striped.unionByName(openers, allowMissingColumns=True)
+        .repartitionById(n_stripes, F.col("stripe"))
+        .withColumn("rank", F.sum(F.coalesce("before", F.lit(1))).over(so_far) - 1)
+        .where(F.col("before").isNull())
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
