@@ -7,10 +7,11 @@ questions and events into one timeline, and read the answers off it.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
+from coursetally.functions.times import time_cell
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.joins import lookup
 from coursetally.operators.skew import History, for_each_history
@@ -62,34 +63,41 @@ def join_recent_events(
     """The rows with events of their key from `reach` before their time up to it, both included.
 
     Adds `n_events`, the number of distinct event times in that stretch, and `first_event` and
-    `last_event`. Both ends of each stretch are put on the timeline, where they learn how many events
-    came before them and which one is next to them.
+    `last_event`. With cells as wide as `reach`, a stretch is the tail of one cell followed by the
+    head of the next, so each row asks two cells. Even one cell of one key may be too big for a task.
     """
     rows, events = rows.where(filled(*on, row_time)), events.where(filled(*on, event_time))
     ends = F.stack(F.lit(2), F.col(row_time) - F.lit(reach), F.lit(-1), row_time, F.lit(1))
-    timeline = (
+    timeline = cut_lineage(
         events.select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
         .union(rows.select(*on, ends))
         .distinct()
+        .withColumn("_cell", time_cell("_at", reach))
     )
-    side, at = F.col("_side"), F.col("_at")
+    side, at, cell = F.col("_side"), F.col("_at"), ["_cell", *on]
     event = F.when(side == 0, at)
 
     def ask(entries: DataFrame, history: History) -> DataFrame:
         entries = entries.withColumn("_is_event", (side == 0).cast("int"))
         entries = history.with_running_total(entries, "_is_event", [at, side], "_n_before")
         entries = history.with_previous(entries, event, [at, side], "_earlier")
-        return history.with_previous(entries, event, [at.desc(), side.desc()], "_later")
+        return history.with_previous(entries, event, [at.desc(), side.desc()], "_later").where(side != 0)
+
+    def head_or_tail(of_head: Column, of_tail: Column) -> Column:
+        return F.when(side > 0, of_head).otherwise(of_tail)
 
+    whole_cells = timeline.where(side == 0).groupBy(cell).agg(
+        F.count("*").alias("_n_all"), F.min(at).alias("_first"), F.max(at).alias("_last")
+    )
+    n_seen = head_or_tail(F.col("_n_before"), F.col("_n_all") - F.col("_n_before"))
     answers = (
-        for_each_history(cut_lineage(timeline), on, ask)
-        .where(side != 0)
-        .groupBy(*on, F.when(side > 0, at).otherwise(at + F.lit(reach)).alias(row_time))
+        lookup(for_each_history(timeline, cell, ask), whole_cells, cell)
+        .where(n_seen > 0)
+        .groupBy(*on, head_or_tail(at, at + F.lit(reach)).alias(row_time))
         .agg(
-            F.sum(side * F.col("_n_before")).alias("n_events"),
-            F.min_by("_later", side).alias("first_event"),
-            F.max_by("_earlier", side).alias("last_event"),
+            F.sum(n_seen).alias("n_events"),
+            F.min(head_or_tail(F.col("_first"), F.col("_later"))).alias("first_event"),
+            F.max(head_or_tail(F.col("_earlier"), F.col("_last"))).alias("last_event"),
         )
-        .where(F.col("n_events") > 0)
     )
     return lookup(rows, answers, [row_time, *on])
