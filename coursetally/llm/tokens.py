@@ -63,6 +63,8 @@ class Vocabulary:
         encoder = _encoder(self.definition, self.specials_as_text)
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
+            # Arrow would hold on to the hash tables' memory for the life of the worker.
+            pa.default_memory_pool().release_unused()
             yield batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
