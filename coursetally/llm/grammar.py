@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from coursetally.llm.tasks import offsets_of, run_bounds
+from coursetally.llm.tasks import offsets_of
 from coursetally.llm.tokens import TOKEN
 
 # A pair and its position are sorted as one 64-bit number.
@@ -65,11 +65,13 @@ def _dense_symbols(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(used), (np.cumsum(used) - 1)[tokens]
 
 
-def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of sorted pairs: the indexes of those that deserve a rule, and how often each such pair occurs."""
-    uses = np.diff(run_bounds(pairs))
-    deserving = uses >= MIN_USES
-    return np.flatnonzero(np.repeat(deserving, uses)), uses[deserving]
+def _frequent(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted keys: those whose pair deserves a rule, and how often each such pair occurs."""
+    pairs, span = keys >> _POSITION_BITS, MIN_USES - 1
+    edges = np.flatnonzero(np.diff(pairs[span:] == pairs[:-span], prepend=False, append=False))
+    starts, uses = edges[::2], edges[1::2] - edges[::2] + span
+    offsets = offsets_of(uses)
+    return keys.take(np.repeat(starts - offsets[:-1], uses) + np.arange(offsets[-1])), uses
 
 
 def _even_in_run(places: np.ndarray, followers: np.ndarray) -> np.ndarray:
@@ -88,43 +90,42 @@ def compress(tokens: np.ndarray) -> Grammar:
     if len(tokens) > MAX_SHARD_TOKENS:
         raise ValueError(f"A shard holds at most {MAX_SHARD_TOKENS} tokens.")
     alphabet, symbols = _dense_symbols(tokens)
-    size, symbol_mask = len(symbols), (1 << _SYMBOL_BITS) - 1
+    size, symbol_mask, position_mask = len(symbols), (1 << _SYMBOL_BITS) - 1, (1 << _POSITION_BITS) - 1
     lengths, rules = np.ones(len(alphabet), np.int64), [np.empty((0, 2), np.int64)]
-    # A ring of the places still in use; `size`, also reached as -1, stands for both ends.
-    after, before = np.arange(1, size + 2), np.arange(-1, size)
-    in_use, to_count = np.ones(size, bool), np.ones(size + 1, bool)
+    # A ring of the places still in use; `size`, also reached as -1, stands for both ends. What is
+    # read out of order is kept narrow, so that more of it stays in the processor's cache.
+    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    symbols, in_use, to_count = symbols.astype(np.int32), np.ones(size, bool), np.ones(size + 1, bool)
 
     while True:
         to_count[[before[size], size]] = False
-        places = np.flatnonzero(to_count)
-        keys = ((symbols[places] << _SYMBOL_BITS | symbols[after[places]]) << _POSITION_BITS) | places
-        doubles = np.flatnonzero(symbols[places] == symbols[after[places]])
-        skipped = doubles[~_even_in_run(places[doubles], after[places[doubles]])]
-        to_count[:] = False
-        to_count[places[skipped]] = True
+        counted = np.flatnonzero(to_count)
+        followers = after.take(counted)
+        lefts, rights = symbols.take(counted), symbols.take(followers)
+        keys = ((lefts.astype(np.int64) << _SYMBOL_BITS | rights) << _POSITION_BITS) | counted
+        doubles = np.flatnonzero(lefts == rights)
+        skipped = doubles[~_even_in_run(counted[doubles], followers[doubles])]
         keys[skipped] = -1
         keys.sort()
-        keys = keys[len(skipped) :]
 
-        frequent, uses = _frequent(keys >> _POSITION_BITS)
+        keys, uses = _frequent(keys[len(skipped) :])
         if not len(uses):
             return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], symbols[in_use])
-        keys = keys[frequent]
-        places = keys & ((1 << _POSITION_BITS) - 1)
-        to_count[places] = True
-        priorities = np.zeros(size + 1, np.int32)
-        priorities[places] = own = np.repeat(np.argsort(np.argsort(uses, kind="stable")) + 1, uses)
-        keys = keys[np.flatnonzero((own > priorities[before[places]]) & (own > priorities[after[places]]))]
-
-        chosen, uses = _frequent(keys >> _POSITION_BITS)
-        keys = keys[chosen]
-        pairs = keys[offsets_of(uses)[:-1]] >> _POSITION_BITS
+        places, priorities = keys & position_mask, np.zeros(size + 1, np.int32)
+        priorities[places] = np.repeat(np.argsort(np.argsort(uses, kind="stable")).astype(np.int32) + 1, uses)
+        rivals = np.maximum(priorities.take(before.take(counted)), priorities.take(followers))
+        wins = np.zeros(size, bool)
+        wins[counted] = priorities.take(counted) > rivals
+        to_count = priorities > 0
+        to_count[counted[skipped]] = True
+
+        keys, uses = _frequent(keys.compress(wins.take(places)))
+        pairs, places = keys[offsets_of(uses)[:-1]] >> _POSITION_BITS, keys & position_mask
         rules.append(np.column_stack([pairs >> _SYMBOL_BITS, pairs & symbol_mask]))
-        places = keys & ((1 << _POSITION_BITS) - 1)
-        symbols[places] = np.repeat(len(lengths) + np.arange(len(uses)), uses)
+        symbols[places] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
-        absorbed = after[places]
+        absorbed = after.take(places).astype(np.int64)
         in_use[absorbed] = to_count[absorbed] = False
-        after[places] = followers = after[absorbed]
+        after[places] = followers = after.take(absorbed)
         before[followers] = places
-        to_count[before[places]] = True
+        to_count[before.take(places)] = True

@@ -95,13 +95,11 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, shard_tok
     spark = docs.sparkSession
     order = [F.col("doc_id").asc_nulls_last(), "tie"]
     ordered = (
-        id_and_text(docs)
-        .withColumn("tie", F.xxhash64("text"))
+        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
-        .drop("tie")
     )
-    shards = map_batches(ordered, to_shards, _SHARD).withColumn("part", F.spark_partition_id())
+    shards = map_batches(id_and_text(ordered), to_shards, _SHARD).withColumn("part", F.spark_partition_id())
     shards.write.option("parquet.block.size", 16 << 20).parquet(f"{folder}/shards")
 
     # One row per task, whatever the size of the corpus.
