@@ -6,7 +6,7 @@ where a run of their characters starts, so that no text makes them slow or overf
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -169,9 +169,31 @@ LOCAL_PHONE = Recognizer(
     doubting=_NUMBERING_WORDS,
 )
 
+# How the numbers of Visa, Mastercard, American Express, JCB, UnionPay and Discover begin.
+_ISSUER = "(?=4|5[1-5]|2[2-7]|3[457]|6[025])"
+
+
+def _beside_a_number(pattern: str) -> str:
+    return f"(?<![0-9]){_ISSUER}(?:(?<=[0-9][ -])(?:{pattern})(?![0-9])|(?:{pattern})(?=[ -][0-9]))"
+
+
+# CARD and PHONE take a whole run of numbers, and fail if it includes a neighbour such as an expiry
+# date. These three look inside such runs. Groups of four may be a table, so they need a supporting word.
+LISTED_CARD = replace(
+    CARD, kind="listed_card", pattern=_beside_a_number("[0-9]{15,16}|[0-9]{4}(?:-[0-9]{4}){3}"), points=60
+)
+LISTED_CARD_GROUPS = replace(LISTED_CARD, pattern=_beside_a_number("[0-9]{4}(?: [0-9]{4}){3}"), points=30)
+LISTED_PHONE = replace(
+    PHONE,
+    kind="listed_phone",
+    pattern=r"\+(?=[1-9](?:[ ().-]*+[0-9]){15})(?:[0-9][ ()-]{0,2}+){9}[0-9]++",
+    points=60,
+)
+
 # Under the default threshold no context can remove a span of these.
 BASIC_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*BASIC_RECOGNIZERS, IBAN, IPV6, SOCIAL_SECURITY_NUMBER, LOCAL_PHONE)
+_LISTED = (LISTED_CARD, LISTED_CARD_GROUPS, LISTED_PHONE)
+RECOGNIZERS = (*BASIC_RECOGNIZERS, IBAN, IPV6, SOCIAL_SECURITY_NUMBER, LOCAL_PHONE, *_LISTED)
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:

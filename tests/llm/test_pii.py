@@ -99,3 +99,19 @@ def test_masking_merges_overlaps_and_leaves_other_rows_alone(spark):
 
 def test_no_documents(spark):
     assert spans_of(spark, []) == []
+
+
+def test_values_that_touch_other_numbers_are_masked_but_tables_are_not(spark):
+    # Numbers made up for the test.
+    card, grouped, phone = "4111111111111111", "4111 1111 1111 1111", "+1 (555) 010-0199"
+    masked = {
+        f"{card} {card}": "<LISTED_CARD> <LISTED_CARD>",
+        f"192.0.2.17 {card}.": "<IP> <LISTED_CARD>.",
+        f"{phone} 192.0.2.17": "<LISTED_PHONE> <IP>",
+        f"{phone} {card}": "<LISTED_PHONE> <LISTED_CARD>",
+        f"{grouped.replace(' ', '-')} 12/31": "<LISTED_CARD> 12/31",
+        f"card {grouped} 12/31": "card <LISTED_CARD> 12/31",
+    }
+    clean = [f"{grouped} 1200", "4111111111111112 12345", "+1.2345 6.7890 1.2345 6.7890"]
+    found = pii.mask_pii(documents(spark, [*enumerate([*masked, *clean])]))
+    assert_rows(found.select("doc_id", "text"), [*enumerate([*masked.values(), *clean])])

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import zlib
 from itertools import accumulate
 
@@ -93,12 +94,23 @@ def test_archived_pages(spark, sample):
 
 
 def test_personal_data(spark, sample, rows):
-    expected = []
+    """Every card and phone number of the sample gets a span, also where the basic rules fail on it."""
+
+    def listed(spans):
+        return ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
+
+    shapes, expected = {"card": r"\b\d{16}\b", "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}"}, []
     for doc_id, text in rows:
         spans = test_pii.plain_spans(text)
-        listed = ",".join("%s:%d:%d" % span for span in spans)
+        missed = [
+            (f"listed_{kind}", *match.span())
+            for kind, shape in shapes.items()
+            for match in re.finditer(shape, text)
+            if (kind, *match.span()) not in spans
+            and (kind == "phone" or test_pii.luhn(test_pii.digits(match[0])))
+        ]
         counts = [sum(span[0] == kind for span in spans) for kind in test_pii.PLAIN_RULES]
-        expected.append((doc_id, *counts, sha256(listed), listed))
+        expected.append((doc_id, *counts, sha256(listed(spans)), listed(spans + missed)))
     types = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint"
     check(queries.personal_data(spark, sample), f"{types}, base_sha256 string, spans string", expected)
 
