@@ -37,7 +37,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others with the highest inner product."""
     embeddings = load(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", search.quantized(F.col("embedding"), scale=64).alias("vector"))
-    vectors = materialize(vectors)
     index = materialize(search.build_index(vectors))
     return search.top_k(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 

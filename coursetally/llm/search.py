@@ -1,8 +1,8 @@
 """Exact top-k inner product search over a forest of M-trees.
 
-The vectors are dealt by a hash into shards of bounded size, each with a tree of its own whose pages
+The vectors are dealt at random into shards of bounded size, each with a tree of its own whose pages
 are rows of an ordinary table. Every block of queries searches every tree, and Spark merges the
-answers. Nothing is broadcast, and copies of one vector are spread like any others.
+answers. Nothing is broadcast, and copies and repeated rows are spread like any others.
 """
 
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.llm import mtree
-from coursetally.llm.tasks import share_library
+from coursetally.llm.tasks import share_library, with_tickets
+from coursetally.operators.evaluation import materialize
 from coursetally.session import shuffle_partitions
 
 _PAGE = (
@@ -40,9 +41,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(vectors: DataFrame, name: str, group_size: int) -> tuple[DataFrame, int]:
-    """The rows with a group number as `name`, and the number of groups."""
+    """The rows with a group number as `name` in place of their `ticket`, and the number of groups."""
     n_groups = vectors.count() // group_size + 1
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_groups))), n_groups
+    return vectors.withColumn(name, F.pmod("ticket", F.lit(n_groups))).drop("ticket"), n_groups
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
@@ -74,7 +75,7 @@ def build_index(vectors: DataFrame, shard_size: int = 16_384, page_size: int = 1
         )
 
     share_library(vectors.sparkSession)
-    shards, _ = _dealt(_usable(vectors), "shard", shard_size)
+    shards, _ = _dealt(with_tickets(_usable(vectors)), "shard", shard_size)
     return shards.groupBy("shard").applyInArrow(to_pages, _PAGE)
 
 
@@ -109,6 +110,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 2_048)
     spark = index.sparkSession
     share_library(spark)
     queries = _usable(queries).distinct().withColumn("query_hash", F.xxhash64("vector"))
+    queries = materialize(queries.withColumn("ticket", F.xxhash64("vec_id", "query_hash")))
     blocks, n_blocks = _dealt(queries, "block", block_size)
     (last_shard,) = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()
 

@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from coursetally.operators.evaluation import materialize
+
 Batches = Iterable[pa.RecordBatch]
 
 _LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
@@ -31,6 +34,14 @@ def map_batches(
     return rows.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
+def with_tickets(rows: DataFrame) -> DataFrame:
+    """Add a pseudo-random `ticket` that differs even between repeated rows, to deal them out by.
+
+    A retried task might draw other tickets, so the rows are stored before anything depends on them.
+    """
+    return materialize(rows.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def bounded_batches(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold at most `max_bytes` of `column` plus one value."""
     for batch in batches:

@@ -38,6 +38,14 @@ def test_few_rows_and_scores_beyond_doubles(spark, rows):
     assert_rows(found, brute_force(rows, rows, 5))
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark):
+    rows = [(1, [3, 4])] * 400 + [(0, [1, 1]), (2, [9, 9])]
+    index = materialize(search.build_index(frame(spark, rows), shard_size=50))
+    sizes = index.where("is_leaf").groupBy("shard").agg(F.sum(F.size("targets")))
+    assert max(size for _, size in sizes.collect()) < 100
+    assert_rows(search.top_k(index, frame(spark, rows[-3:]), k=3), brute_force(rows, rows[-3:], 3))
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     components = [0.5, -0.01, float("nan"), float("-inf"), None, 1e30]
     values = spark.createDataFrame([(components,)], "x array<float>")
