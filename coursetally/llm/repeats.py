@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coursetally.llm.documents import id_and_text
-from coursetally.llm.tasks import among, blobs, flat_bytes, run_bounds, share_library
+from coursetally.llm.tasks import among, blobs, flat_bytes, run_bounds, share_library, with_tickets
 from coursetally.llm.words import Words, covered, rolling_hashes
 from coursetally.session import shuffle_partitions
 
@@ -154,6 +154,22 @@ def _cut_out(window: int, chunk: pa.Table, found: pa.Table) -> pa.Table:
     )
 
 
+def deal_into_chunks(docs: DataFrame, chunk_bytes: int, n_tasks: int) -> tuple[DataFrame, int]:
+    """Each `doc_id` and `text` with its `chunk`, and the number of chunks, a multiple of `n_tasks`.
+
+    A hash of a row picks its chunk. Where the repeats of one row alone would overfill theirs, all
+    rows draw tickets instead, which costs a stored copy.
+    """
+    docs = id_and_text(docs).withColumn("ticket", F.xxhash64("doc_id", "text"))
+    row_bytes = F.octet_length("text").cast("long") + _BYTES_PER_ROW
+    alike = docs.groupBy("ticket").agg(F.sum(row_bytes).alias("together"), F.max(row_bytes).alias("each"))
+    size, most_repeated = alike.agg(F.sum("together"), F.max(F.col("together") - F.col("each"))).first()
+    if (most_repeated or 0) > chunk_bytes:
+        docs = with_tickets(docs)
+    n_chunks = ((size or 0) // (chunk_bytes * n_tasks) + 1) * n_tasks
+    return docs.select("doc_id", "text", F.pmod("ticket", F.lit(n_chunks)).alias("chunk")), n_chunks
+
+
 def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Remove every word that lies in `window` consecutive words which also occur anywhere else.
 
@@ -165,17 +181,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = 4 << 20
     `chunk_bytes` is about how much text a task works on at once. It does not change the result.
     """
     share_library(docs.sparkSession)
-    docs, block = id_and_text(docs), (window + 1) // 2
-    (size,) = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()
-    n_tasks = shuffle_partitions(docs.sparkSession)
-    n_chunks = ((size or 0) // (chunk_bytes * n_tasks) + 1) * n_tasks
+    block, n_tasks = (window + 1) // 2, shuffle_partitions(docs.sparkSession)
+    docs, n_chunks = deal_into_chunks(docs, chunk_bytes, n_tasks)
 
     def dealt(rows: DataFrame, number: str) -> GroupedData:
         """Every task gets equally many chunks or buckets, which hashing so few would not achieve."""
         tasks = rows.withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int"))
         return tasks.repartitionById(n_tasks, F.col("task")).groupBy("task", number)
 
-    chunks = dealt(docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))), "chunk")
+    chunks = dealt(docs, "chunk")
     probes = chunks.applyInArrow(
         lambda chunk: _probe(block, n_chunks, chunk), "chunk long, bucket long, blocks binary, probes binary"
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import PandasCogroupedOps
 
-from coursetally.llm.repeats import remove_repeats
+from coursetally.llm.repeats import deal_into_chunks, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import assert_rows, executed_plan
 
@@ -67,6 +67,14 @@ def test_rows_may_reach_each_step_in_another_order(spark, monkeypatch):
     check(spark, [(i, " ".join(words(i, i) + words(i % 40, 50))) for i in range(60)], 35)
 
 
+def test_a_much_repeated_row_is_spread_over_the_chunks(spark):
+    passage = " ".join(words(1, 40))
+    rows = [(None, passage)] * 400 + [(1, f"before {passage} after"), (2, "alone")]
+    chunks, _ = deal_into_chunks(documents(spark, rows), chunk_bytes=20_000, n_tasks=8)
+    assert max(Counter(row["chunk"] for row in chunks.collect()).values()) < 100
+    check(spark, rows, 35, chunk_bytes=20_000)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words(spark, rows):
     check(spark, rows, 35)
