@@ -28,8 +28,13 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def once_each_without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """`without_documents`, and only one of each set of repeated rows, in the same shuffle."""
-    kept = _keyed(docs).join(unwanted.select("document_key"), "document_key", "left_anti")
+    """`without_documents`, and only one of each set of repeated rows, in the same shuffle.
+
+    Every task drops its own repeats before that shuffle. The join is an outer one because Catalyst
+    would move an anti-join ahead of this step, and so send all repeats of a row to one task.
+    """
     others = F.to_json(F.col("row").dropFields("text"))
     repeat = F.row_number().over(Window.partitionBy("document_key").orderBy(others))
-    return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")
+    once = _keyed(docs).withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    marks = unwanted.select("document_key").distinct().withColumn("unwanted", F.lit(True))
+    return once.join(marks, "document_key", "left").where(F.col("unwanted").isNull()).select("row.*")

@@ -1,11 +1,12 @@
 import random
+import re
 
 import pytest
 import xxhash
 
 from coursetally.llm import simhash
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 
 def plain_fingerprint(text):
@@ -75,3 +76,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_repeated_rows_are_thinned_out_before_the_one_shuffle_of_texts(spark, spread_out):
+    kept = simhash.drop_near_duplicates(documents(spark, [(None, prose(1))] * 90 + [(1, prose(2))]))
+    plan = [line for line in executed_plan(kept).splitlines() if re.search("Exchange|Limit|Scan", line)]
+    assert [re.search("Exchange|Final|Partial|Scan", line)[0] for line in plan[:4]] == [
+        "Final", "Exchange", "Partial", "Scan"
+    ]
+    assert_rows(kept.select("doc_id"), [(None,), (1,)])
