@@ -8,10 +8,10 @@ from itertools import accumulate
 
 import pytest
 
-from coursetally.llm import queries
+from coursetally.llm import queries, sql
 from coursetally.llm.tokens import Vocabulary
 from tests.llm import test_packing, test_pii, test_repeats, test_search, test_simhash, test_warc
-from tests.support import assert_rows, data_folder, run_sql
+from tests.support import assert_matches_sql, assert_rows, data_folder, run_sql, sql_cases
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,15 @@ def check(found, types, expected):
     assert_rows(found, expected)
 
 
+@sql_cases(
+    (queries.nearest_vectors, sql.NEAREST_VECTORS),
+    (queries.repeated_passages, sql.REPEATED_PASSAGES),
+    (queries.archived_pages, sql.ARCHIVED_PAGES),
+)
+def test_query_equals_its_sql(spark, sample, query, statement):
+    assert_matches_sql(query(spark, sample), statement, sample)
+
+
 def test_nearest_vectors(spark, sample):
     embeddings = run_sql("SELECT vec_id, embedding FROM embeddings", sample)[1]
     vectors = [(vec_id, [math.floor(64 * x) for x in embedding]) for vec_id, embedding in embeddings]
