@@ -19,7 +19,7 @@ from coursetally.operators.joins import lookup
 from coursetally.plans.journeys.users import user_summary
 from coursetally.plans.quality.audits import mart_differences
 from coursetally.plans.sales import mart as plans
-from coursetally.plans.sales.popularity import popularity_mart
+from coursetally.plans.sales.popularity import by_popularity, course_months, summary_of_months
 from coursetally.plans.staging.changes import affected_rows, apply_changes, deciding_changes
 from coursetally.plans.staging.sales import completed, stage_sales
 from coursetally.schemas import SALES_MART
@@ -71,6 +71,14 @@ def build_user_summary(spark: SparkSession, visits: str, actions: str, payments:
     replace_table(user_summary(*(read_table(spark, name) for name in (visits, actions, payments))), mart)
 
 
+def _refresh_popularity(mart: PeriodTable, popularity: str) -> None:
+    """Rank all courses from their totals in `<popularity>_months`, renewed where the mart has changed."""
+    schema = course_months(mart.read()).schema
+    months = PeriodTable(mart.spark, f"{popularity}_months", Partitioning("month_start", "month"), schema)
+    months.derive(mart, course_months)
+    replace_table(by_popularity(summary_of_months(months.read())), popularity)
+
+
 def daily_refresh(
     spark: SparkSession,
     source: str,
@@ -91,8 +99,7 @@ def daily_refresh(
     other_days = table.read(month).where(F.col("sale_date") != yesterday)
     new_day = plans.daily_sales(stage_sales(extracted))
     table.replace(month, plans.month_to_date(other_days.select(new_day.columns).union(new_day)))
-
-    replace_table(popularity_mart(table.read()), popularity)
+    _refresh_popularity(table, popularity)
 
 
 def serve_marts(spark: SparkSession, mart: str, popularity: str, serving: Warehouse) -> None:

@@ -33,6 +33,24 @@ def course_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def course_months(daily: DataFrame) -> DataFrame:
+    """The sums per course and month from which `summary_of_months` follows."""
+    return daily.groupBy(month_start("sale_date").alias("month_start"), "course_id").agg(
+        total("daily_revenue").alias("revenue"),
+        F.sum("daily_sales_count").alias("sales_count"),
+        F.count("daily_revenue").alias("revenue_days"),
+    )
+
+
+def summary_of_months(months: DataFrame) -> DataFrame:
+    """`course_summary` from `course_months`."""
+    return months.groupBy("course_id").agg(
+        total("revenue").alias("total_revenue"),
+        F.sum("sales_count").alias("total_sales_count"),
+        ratio(F.sum("revenue"), F.sum("revenue_days")).alias("avg_daily_revenue"),
+    )
+
+
 def _best_first() -> list[Column]:
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("course_id")]
 

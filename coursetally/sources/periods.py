@@ -1,10 +1,12 @@
 """Catalog tables partitioned by day or month, of which a job replaces a few periods at a time."""
 
+import hashlib
 import json
 import logging
 import math
 from calendar import monthrange
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate
@@ -20,6 +22,7 @@ from coursetally.operators.joins import lookup
 from coursetally.session import shuffle_partitions
 from coursetally.sources.warehouse import (
     create_table,
+    partition_value,
     partitioned_table_properties,
     partitions_of,
     read_table,
@@ -143,6 +146,28 @@ class PeriodTable:
         """The periods that have a partition, according to the catalog."""
         return from_texts([value for (value,) in partitions_of(self.spark, self.name)])
 
+    def versions(self) -> dict[Period, str]:
+        """A digest of each period's file names, which every write changes. No file is opened."""
+        names = defaultdict(hashlib.sha256)
+        for file in sorted(read_table(self.spark, self.name).inputFiles()):
+            *_, folder, name = file.split("/")
+            (period,) = from_texts([partition_value(folder)])
+            names[period].update(name.encode())
+        return {period: digest.hexdigest()[:16] for period, digest in names.items()}
+
+    def derive(self, source: "PeriodTable", build: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep this table equal to `build(source.read())`, which must work period by period.
+
+        Only periods that were written since the last call are read, whichever job wrote them. Their
+        versions are noted last, so a call that is cut short is simply done again.
+        """
+        current = dict.fromkeys(self.stored_periods(), "") | source.versions()
+        changed = {period for period in current if self.marks.get(str(period)) != current[period]}
+        before = self.versions()
+        self.overwrite(build(source.read(changed)))
+        self._clear(changed & {period for period, _ in before.items() & self.versions().items()})
+        self._record({str(period): current[period] for period in changed})
+
     def replace(
         self, periods: Collection[Period], rows: DataFrame, marks: Mapping[str, str] | None = None
     ) -> None:

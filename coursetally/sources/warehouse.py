@@ -66,11 +66,16 @@ def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({pair})", {"name": name})
 
 
+def partition_value(folder: str) -> str | None:
+    """The value, as text, in a name such as `day=2026-01-31`."""
+    text = unquote(folder.partition("=")[2])
+    return None if text == _NULL_PARTITION else text
+
+
 def partitions_of(spark: SparkSession, name: str) -> list[tuple[str | None, ...]]:
     """The values, as text, of every partition that the catalog knows."""
     listing = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name}).collect()
-    texts = ([unquote(level.partition("=")[2]) for level in row.partition.split("/")] for row in listing)
-    return [tuple(None if text == _NULL_PARTITION else text for text in values) for values in texts]
+    return [tuple(map(partition_value, row.partition.split("/"))) for row in listing]
 
 
 def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str | None]]) -> None:

@@ -66,6 +66,25 @@ def test_the_nightly_job_repairs_one_month_wherever_it_stops(spark, space, shop)
     assert rewritten(before, files_of(spark, shop.mart)) == {"2026-01-01"}
 
 
+def test_the_nightly_ranking_sums_only_months_that_any_job_has_changed(spark, space, shop):
+    ranking, months = space.table("ranking"), space.table("ranking_months")
+
+    def refresh():
+        marts.daily_refresh(spark, shop.source, space.path("landing"), shop.mart, ranking, date(2026, 1, 16))
+        assert_rows(read_table(spark, ranking), popularity_mart(daily_sales(read_table(spark, shop.source))))
+
+    refresh()
+    before = files_of(spark, months)
+    refresh()
+    assert rewritten(before, files_of(spark, months)) == {"2026-01-01"} != set(before)
+
+    # A rebuild that empties every stored month, and brings a new one and undated sales.
+    others = frame_of(spark, ORDERS, "O12,U7,A,5,COMPLETED,2027-07-01 \n O13,U7,B,,COMPLETED")
+    replace_table(others, shop.source)
+    marts.build_mart(spark, shop.source, shop.mart)
+    refresh()
+
+
 def test_a_failed_extract_stops_the_nightly_job(spark, space, shop):
     before = files_of(spark, shop.mart)
     with pytest.raises(AnalysisException):
