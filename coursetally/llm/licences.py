@@ -4,15 +4,16 @@ A multinomial logistic regression on sparse word n-grams names the licence famil
 or `unknown`. Its temperature and the bias of `unknown` are calibrated on held-out examples. A
 prediction counts only if the paragraph also holds most of a template of that family.
 
-Examples are made from the templates, so the model's size does not depend on the corpus and it is
-broadcast. Only paragraphs with a word that the model knows are shuffled; all others have no
-feature and no word of any template.
+Examples are made from the templates, so the model's size does not depend on the corpus and every
+task gets all of it. Paragraphs are classified where they are read, and only confirmed notices are
+shuffled. One without a word that the model knows has no feature and no word of any template.
 """
 
 import json
 import random
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -43,13 +44,20 @@ _UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated `weights` per `ngram` and `intercepts`, in the order of `families`, and the templates."""
+    """Calibrated `weights` per n-gram and `intercepts`, in the order of `families`, and the templates.
+
+    `templates` lists each family's `licence`s with their `ngrams`. All fields are plain values, so
+    `dataclasses.asdict` gives a model that can be stored as JSON and used in another session.
+    """
 
     families: list[str]
     intercepts: list[float]
-    known_words: list[str]
-    weights: DataFrame
-    templates: DataFrame
+    weights: dict[str, list[float]]
+    templates: dict[str, list[dict]]
+
+    @property
+    def known_words(self) -> list[str]:
+        return [ngram for ngram in self.weights if " " not in ngram]
 
 
 def _words(text: Column) -> Column:
@@ -81,11 +89,30 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def _constant(value: list, kind: str) -> Column:
+    """A nested literal. Catalyst parses it once, when it folds constants."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
     """A small table that is built inside the JVM, so that no Python worker is ever started."""
-    text = json.dumps([dict(zip(types, row)) for row in rows])
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+    listed = _constant([dict(zip(types, row)) for row in rows], f"array<struct<{fields}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+
+def _features(ngrams: Column, weights: Mapping[str, list[float]]) -> Column:
+    """Each known `ngram` with its `weights`. Spark searches a map key by key, so many tiny ones are used."""
+    buckets = [{} for _ in weights]
+    for ngram, row in weights.items():
+        buckets[zlib.crc32(ngram.encode()) % len(buckets)][ngram] = row
+    table = _constant(buckets, "array<map<string, array<double>>>")
+
+    def weighted(ngram: Column) -> Column:
+        bucket = table[(F.crc32(ngram.cast("binary")) % len(buckets)).cast("int")]
+        return F.struct(ngram.alias("ngram"), F.try_element_at(bucket, ngram).alias("weights"))
+
+    return F.filter(F.transform(ngrams, weighted), lambda feature: feature["weights"].isNotNull())
 
 
 def _with_ngrams(texts: DataFrame) -> DataFrame:
@@ -136,8 +163,8 @@ def train(
     rows = ((families.index(family), *rest) for family, *rest in _examples(templates, lookalikes, n_variants))
     examples = materialize(_with_ngrams(_table(spark, rows, label="int", text="string", held_out="boolean")))
     known = _with_ngrams(_table(spark, templates, family="string", licence="string", text="string"))
-    known = materialize(known)
-    vocabulary = sorted({ngram for row in known.select("ngrams").collect() for ngram in row["ngrams"]})
+    known = known.select("family", "licence", "ngrams").collect()
+    vocabulary = sorted({ngram for template in known for ngram in template["ngrams"]})
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
     examples = vectorizer.transform(examples)
@@ -149,34 +176,23 @@ def train(
 
     intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
     intercepts[0] += unknown_bias
-    weights = zip(vocabulary, (fitted.coefficientMatrix.toArray().T / temperature).tolist())
-    by_family = known.groupBy("family").agg(F.collect_list(F.struct("licence", "ngrams")).alias("templates"))
-    return LicenceModel(
-        families,
-        intercepts,
-        known_words=[ngram for ngram in vocabulary if " " not in ngram],
-        weights=materialize(_table(spark, weights, ngram="string", weights="array<double>")),
-        templates=by_family,
-    )
+    weights = dict(zip(vocabulary, (fitted.coefficientMatrix.toArray().T / temperature).tolist()))
+    by_family = {}
+    for family, licence, ngrams in known:
+        by_family.setdefault(family, []).append({"licence": licence, "ngrams": ngrams})
+    return LicenceModel(families, intercepts, weights, by_family)
 
 
 def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """The likeliest `family` of every paragraph that has a known word, and its `probability`.
 
-    Also returns `doc_id`, the `paragraph`'s number from 0, and the known `ngrams` in it. Repeated
-    rows count once.
+    Also returns `doc_id`, the `paragraph`'s number from 0, and the known `ngrams` in it. Nothing is
+    shuffled, so a repeated row gives its paragraphs again.
     """
     numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
-    paragraphs = docs.select("doc_id", numbered)
-    features = (
-        with_columns_once(paragraphs, words=_words(F.col("text")))
-        .where(F.exists("words", lambda word: word.isin(model.known_words)))
-        .withColumns({"text_hash": F.xxhash64("text"), "all": _ngrams(F.col("words"))})
-        .withColumn("ngram", F.explode_outer("all"))
-        .join(F.broadcast(model.weights), "ngram")
-        .groupBy("doc_id", "paragraph", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("ngram", "weights"))).alias("features"))
-    )
+    paragraphs = with_columns_once(docs.select("doc_id", numbered), words=_words(F.col("text")))
+    paragraphs = paragraphs.where(F.exists("words", lambda word: word.isin(model.known_words)))
+    features = with_columns_once(paragraphs, features=_features(_ngrams(F.col("words")), model.weights))
     logits = F.aggregate(
         "features.weights",
         F.lit(model.intercepts).cast("array<double>"),
@@ -201,7 +217,7 @@ def find_notices(
 
     Returns `doc_id`, `paragraph`, `family`, `probability`, and the `licence` and `similarity` of the
     family's closest template: the share of its n-grams that the paragraph has. On a tie the longer
-    template wins, and then the later identifier.
+    template wins, and then the later identifier. Repeated rows count once.
     """
 
     def comparison(template: Column) -> Column:
@@ -210,14 +226,16 @@ def find_notices(
         return F.struct(similarity.alias("similarity"), size, template["licence"].alias("licence"))
 
     predicted = classify_paragraphs(docs, model).where(F.col("probability") >= min_probability)
+    listed = "array<struct<licence: string, ngrams: array<string>>>"
+    templates = _table(docs.sparkSession, model.templates.items(), family="string", templates=listed)
     compared = with_columns_once(
-        predicted.join(F.broadcast(model.templates), "family"),
+        predicted.join(F.broadcast(templates), "family"),
         closest=F.array_max(F.transform("templates", comparison)),
     )
     notices = compared.select(
         "doc_id", "paragraph", "family", "probability", "closest.licence", "closest.similarity"
     )
-    return notices.where(F.col("similarity") >= min_similarity)
+    return notices.where(F.col("similarity") >= min_similarity).distinct()
 
 
 def scan_documents(docs: DataFrame, model: LicenceModel, **options) -> DataFrame:

@@ -1,5 +1,8 @@
+import json
 import re
+from dataclasses import asdict
 
+import numpy as np
 import pytest
 
 from coursetally.llm import licences
@@ -65,5 +68,18 @@ def test_odd_rows_and_several_notices_without_python(spark, model):
     assert not re.search("Python|Arrow|Pandas", executed_plan(found))
 
 
+def test_paragraphs_get_the_softmax_of_their_weights_without_a_shuffle(spark, model):
+    found = licences.classify_paragraphs(documents(spark, [(1, "Tous droits réservés, droits")]), model)
+    ngrams = ["tous", "droits", "réservés", "tous droits", "droits réservés"]
+    odds = np.exp(np.sum([model.intercepts, *(model.weights[ngram] for ngram in ngrams)], axis=0))
+    assert_rows(found, [(1, 0, "proprietary", float(odds.max() / odds.sum()), ngrams)])
+    assert not re.search("Exchange|from_json", executed_plan(found))
+
+
+def test_a_model_can_be_stored_as_json(spark, model):
+    restored = licences.LicenceModel(**json.loads(json.dumps(asdict(model))))
+    assert scan(spark, restored, UNSEEN) == scan(spark, model, UNSEEN)
+
+
 def test_no_documents(spark, model):
     assert scan(spark, model, []) == []
