@@ -100,10 +100,11 @@ def match_views_to_purchases(
         views.store(course_views(batch.rows.select(seen.columns), catalog), batch.label)
         bought.store(batch.rows.where(filled("order_id")).select(PURCHASE_KEY), batch.label)
         periods = by_purchase.periods_in(batch.rows, affected_times) - {None}
-        arrived = (log.read_delivery(batch.spark, batch.label).select(_INTEREST) for log in (views, bought))
-        affected = materialize(
-            lookup(bought.read(batch.spark, periods), DataFrame.union(*arrived).distinct(), _INTEREST, "semi")
-        )
+        affected = bought.read(batch.spark, periods)
+        # The first batch, often the largest, has no earlier purchases to set aside.
+        if bought.labels(batch.spark) - {batch.label}:
+            new = (log.read_delivery(batch.spark, batch.label).select(_INTEREST) for log in (views, bought))
+            affected = materialize(lookup(affected, DataFrame.union(*new).distinct(), _INTEREST, "semi"))
         earlier_views = views.read(batch.spark, by_view.widen(periods, before=reach))
         their_views = lookup(earlier_views, affected.select(_INTEREST).distinct(), _INTEREST, "semi")
         matched = prompt_purchases(affected, their_views, reach)
