@@ -222,18 +222,40 @@ def find_leaks(
     return leaks.dropna(subset="coverage").distinct()
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row: `doc_id`, whether it is `contaminated`, by `n_items`, and the worst leak.
+def _worst_first(leak: Column) -> Column:
+    return F.struct((-leak["coverage"]).alias("negated_coverage"), leak["item_id"].alias("item_id"))
+
+
+def contamination_report(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """For every row: `doc_id`, whether it is `contaminated`, by `n_items`, and the worst of `find_leaks`.
 
     That is the `item_id` with the highest `coverage`, the smallest on a tie; null and 0 for a clean
-    document. `options` go to `find_leaks`.
+    document.
     """
-    worst = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id")
-    leaks = find_leaks(docs, benchmark, **options).groupBy("document_key")
-    leaks = leaks.agg(F.count("*").alias("n_items"), worst, F.max("coverage").alias("coverage"))
-    report = _keyed_texts(docs).join(leaks, "document_key", "left").fillna(0, ["n_items", "coverage"])
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return report.select("doc_id", contaminated, "n_items", "item_id", "coverage")
+    prepared = _Benchmark.of(benchmark, min_match, min_coverage, max_broadcast_bytes)
+    if prepared.fits_broadcast:
+        found = id_and_text(docs).withColumn("leaks", prepared.leaks_by_broadcast(F.col("text")))
+        n_items = F.size(F.array_distinct("leaks")).cast("long")
+        worst = F.array_min(F.transform("leaks", _worst_first))
+        report = found.withColumns({"n_items": n_items, "worst": worst})
+    else:
+        leaks = prepared.leaks_by_shuffle(docs).distinct().groupBy("document_key")
+        worst = F.min(_worst_first(F.struct("coverage", "item_id")))
+        leaks = leaks.agg(F.count("*").alias("n_items"), worst.alias("worst"))
+        report = _keyed_texts(docs).join(leaks, "document_key", "left").fillna(0, "n_items")
+    return report.select(
+        "doc_id",
+        (F.col("n_items") > 0).alias("contaminated"),
+        "n_items",
+        "worst.item_id",
+        F.coalesce(-F.col("worst.negated_coverage"), F.lit(0.0)).alias("coverage"),
+    )
 
 
 def drop_contaminated(

@@ -92,3 +92,12 @@ def test_a_small_benchmark_needs_one_pass_and_no_shuffle_of_the_corpus(spark):
     docs, items = documents(spark, [(1, prose(1))]), benchmark(spark, [(1, prose(1))])
     assert "Exchange" not in executed_plan(decontamination.drop_contaminated(docs, items))
     assert executed_plan(decontamination.find_leaks(docs, items)).count("Arrow") == 1
+    report = executed_plan(decontamination.contamination_report(docs, items))
+    assert (report.count("Scan"), report.count("leaks("), report.count("Exchange")) == (1, 1, 0)
+
+
+def test_the_report_names_the_best_covered_item_and_the_smallest_of_a_tie(spark, plan):
+    texts = {1: "a b c d e f x y", 2: "g h i j", 3: "a b c d", 4: "u v w x"}
+    docs = documents(spark, [(1, "a b c d e f g h i j"), (2, "c d e f")])
+    report = decontamination.contamination_report(docs, benchmark(spark, [*texts.items()]), **plan)
+    assert_rows(report, [(1, True, 3, 2, 1.0), (2, True, 1, 1, 0.5)])
