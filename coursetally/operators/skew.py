@@ -7,7 +7,7 @@ therefore told from the others, and only they pay for a parallel sort.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import ColumnOrName
@@ -21,8 +21,8 @@ _BUCKETS = 2**16
 _ONE_IN = 10_000
 
 
-def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, partitioned by key, and those of hot keys if there are any.
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """The condition that a row's key is hot, or None if all keys are ordinary.
 
     An ordinary key is small, or has at most one in 10,000 of the rows. Rows are counted by hash
     bucket, which bounds both the shuffle and the list that is collected; keys that share a bucket
@@ -33,8 +33,15 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > least).collect())
     fair_size = sum(sizes.values()) / _ONE_IN
     hot_buckets = [number for number, size in sizes.items() if size > fair_size]
-    is_hot = bucket.isin(hot_buckets)
-    return rows.where(~is_hot).repartition(*key), rows.where(is_hot) if hot_buckets else None
+    return bucket.isin(hot_buckets) if hot_buckets else None
+
+
+def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, partitioned by key, and those of hot keys if there are any."""
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return rows.repartition(*key), None
+    return rows.where(~is_hot).repartition(*key), rows.where(is_hot)
 
 
 @dataclass(frozen=True)
