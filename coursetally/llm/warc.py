@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetally.llm import warc_format
-from coursetally.llm.tasks import Batches, map_batches
+from coursetally.llm.tasks import Batches, map_batches, with_tickets
 from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
+from coursetally.operators.skew import find_hot_keys
 from coursetally.session import shuffle_partitions
 
 _CHUNKS = pa.schema(
@@ -175,6 +176,15 @@ def _base32(hex_digest: str) -> Column:
     return F.translate(F.concat(*groups), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
 
 
+def _with_page_key(pages: DataFrame) -> DataFrame:
+    """Add a `page_key` that only repeated rows share. The rows of a hot id, or null, each get their own."""
+    marked = pages.withColumn("ticket", F.lit(None).cast("long"))
+    is_hot = find_hot_keys(pages, ["page_id"])
+    if is_hot is not None:
+        marked = marked.where(~is_hot).unionByName(with_tickets(pages.where(is_hot)))
+    return marked.withColumn("page_key", F.concat_ws(":", "page_id", "digest", "ticket")).drop("ticket")
+
+
 def _with_responses(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add each page's `record_id` and, if it is a revisit, the `response` with its `id` and `url`.
 
@@ -215,7 +225,7 @@ def write_pages(
         payload.alias("payload"),
         F.length(payload).alias("size"),
         F.sha1(payload).alias("digest"),
-    ).withColumn("page_key", F.concat_ws(":", "page_id", "digest"))
+    )
 
     is_revisit = F.col("response").isNotNull()
     moment = F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
@@ -234,7 +244,7 @@ def write_pages(
     }
     headers = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    records = _with_responses(pages, min_revisit_bytes).select(
+    records = _with_responses(_with_page_key(pages), min_revisit_bytes).select(
         F.map_filter(headers, lambda _, value: value.isNotNull()).alias("headers"),
         F.format_string(http_head, "size").cast("binary").alias("http_head"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),

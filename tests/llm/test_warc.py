@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,22 @@ def test_a_repeated_row_revisits_itself(spark, space):
     assert records.select("record_id").distinct().count() == 3
 
 
+def test_much_repeated_rows_are_spread_over_the_archives(spark, space, spread_out):
+    rows = PAGES[1:2] * 300 + [(None, None, None)] * 300 + PAGES[:1]
+    warc.write_pages(pages(spark, rows), space.path("warc"))
+    chunks = warc.read_chunks(warc.written_archives(spark, space.path("warc")))
+    assert max(n_records for _, n_records in chunks.groupBy("archive").count().collect()) < 150
+
+    records = warc.summarize_records(chunks).collect()
+    assert len({row["record_id"] for row in records}) == len(rows)
+    assert Counter((row["page_id"], row["record_type"], row["refers_to"]) for row in records) == {
+        (1, "response", None): 1,
+        (1, "revisit", 1): 299,
+        (0, "revisit", 1): 1,
+        (None, "response", None): 300,
+    }
+
+
 def test_no_pages(spark, space):
     warc.write_pages(pages(spark, []), space.path("warc"))
     assert read_back(warc.written_archives(spark, space.path("warc"))).collect() == []
