@@ -22,6 +22,9 @@ from coursetally.session import shuffle_partitions
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
+# Equal pieces are a crowd if they are more than one in so many of all, which bounds the number of crowds.
+_CROWD_ONE_IN = 10_000
+
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
     """Tokenize documents, and cut those longer than `capacity` into full pieces and a remainder.
@@ -107,18 +110,27 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
+def _with_crowd(pieces: DataFrame, n_pieces: int) -> DataFrame:
+    """Add `crowd`: the `ticket` of a much repeated piece, and null for any other."""
+    crowds = pieces.groupBy("ticket").count().where(F.col("count") > n_pieces // _CROWD_ONE_IN + 1)
+    in_crowd = F.col("ticket").isin([crowd["ticket"] for crowd in crowds.collect()])
+    return pieces.withColumn("crowd", F.when(in_crowd, F.col("ticket")))
+
+
 def _with_rank(pieces: DataFrame) -> DataFrame:
-    """Add `rank`: a piece's place, from 0 and by `ticket`, among those of its `length`.
+    """Add `rank`: a piece's place, from 0 and by `crowd` and `ticket`, among those of its `length`.
 
     A large share of all pieces is full, so no task gets a length. Each gets one stripe of all
-    tickets, and for every length a row that says how many pieces lie in the stripes before.
+    tickets, and for every length a row that says how many pieces lie in the stripes before. The
+    pieces of a crowd are interchangeable, so their `serial` numbers deal them over all stripes.
     """
-    n_stripes = shuffle_partitions(pieces.sparkSession)
-    high_half = F.shiftright("ticket", 32) + 2**31
+    n_stripes, cell = shuffle_partitions(pieces.sparkSession), ["stripe", "length", "crowd"]
+    dealt_by = F.when(F.col("crowd").isNull(), F.col("ticket")).otherwise(F.xxhash64("serial"))
+    high_half = F.shiftright(dealt_by, 32) + 2**31
     striped = pieces.withColumn("stripe", F.shiftright(high_half * n_stripes, 32).cast("int"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
-    openers = striped.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
-    opener_first = Window.partitionBy("stripe", "length").orderBy(F.asc_nulls_first("ticket"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("crowd", "stripe")) - F.col("count")
+    openers = striped.groupBy(cell).count().select(*cell, before.alias("before"))
+    opener_first = Window.partitionBy(cell).orderBy(F.asc_nulls_first("ticket"))
     so_far = opener_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         striped.unionByName(openers, allowMissingColumns=True)
@@ -137,9 +149,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     hashable = [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("ticket"))
-    )
+    marks = F.xxhash64(*hashable).alias("ticket"), F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", *marks))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting_length).count().collect())
     if None in histogram:
@@ -149,7 +160,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
     turn = F.col("rank") - F.col("first_rank")
     return (
-        _with_rank(stored)
+        _with_rank(_with_crowd(stored, sum(histogram.values())))
         .join(slots, "length")
         .where((turn >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(

@@ -70,6 +70,18 @@ def test_places_do_not_depend_on_the_partitioning(spark, configure):
     assert_rows(packing.place_pieces(pieces.repartition(5), 16), first)
 
 
+def test_a_much_repeated_piece_is_spread_over_the_tasks(spark, configure):
+    pieces = spark.range(900).select(F.when(F.col("id") >= 600, F.col("id")).alias("id"))
+    pieces = pieces.withColumn("length", F.coalesce(F.col("id") % 7 + 1, F.lit(4)))
+    placed = packing.place_pieces(pieces, 16).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row["task"] for row in placed).values()) < 200
+    assert_rows([row[:2] for row in placed], pieces)
+    assert count_sequences(placed, 16) <= sum(row["length"] for row in placed) / 16 + 1
+
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert_rows(packing.place_pieces(pieces.repartition(5), 16), [row[:-1] for row in placed])
+
+
 @pytest.mark.parametrize("length", [0, 17, None])
 def test_pieces_that_cannot_be_placed_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 16"):
