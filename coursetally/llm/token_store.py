@@ -94,9 +94,11 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, folder: str, shard_tok
 
     spark = docs.sparkSession
     order = [F.col("doc_id").asc_nulls_last(), "tie"]
+    # The repeats of a row are interchangeable, so a part may end between those of two input partitions.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-        .repartitionByRange(shuffle_partitions(spark), *order)
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(spark), *order, "origin")
         .sortWithinPartitions(*order)
     )
     shards = map_batches(id_and_text(ordered), to_shards, _SHARD).withColumn("part", F.spark_partition_id())

@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coursetally.llm import grammar, token_store
@@ -53,6 +54,17 @@ def test_round_trip_in_id_order_with_random_access(spark, space, spread_out):
     assert_rows(found, [(start, end, stream[4 * max(start, 0) : 4 * end]) for start, end in ranges])
 
 
+def test_a_much_repeated_row_is_spread_over_the_parts(spark, space):
+    vocabulary, folder = Vocabulary.from_file("byte_bpe_50k.json"), space.path("tokens")
+    rows = [(None, "the same")] * 800 + [(1, "the first")]
+    token_store.write_tokens(documents(spark, rows, partitions=8), vocabulary, folder)
+
+    parts = spark.read.parquet(f"{folder}/shards").groupBy("part").agg(F.sum(F.size("doc_ids")))
+    assert max(n_documents for _, n_documents in parts.collect()) < 300
+    stored = token_store.read_documents(spark, folder).select("doc_id", "start", "n_tokens")
+    assert_rows(stored, [(1, 0, 3), *((None, 3 * place, 3) for place in range(1, 801))])
+
+
 def test_no_documents(spark, space):
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json")
     token_store.write_tokens(documents(spark, []), vocabulary, space.path("none"))
