@@ -5,6 +5,7 @@ get in each other's way are replaced in one pass, so a shard needs tens of passe
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -32,17 +33,28 @@ class Grammar:
     expansion_lengths: np.ndarray
     symbols: np.ndarray
 
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.concatenate([np.ones(len(self.alphabet), np.int64), self.expansion_lengths])
+
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return offsets_of(self._lengths[self.symbols])
+
+    @cached_property
+    def _sides(self) -> np.ndarray:
+        return np.ascontiguousarray(self.rules.T, np.int64)
+
     def decode(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The tokens from `start` up to `end`. Only symbols that reach into that range are expanded."""
-        n_terminals = len(self.alphabet)
-        lengths = np.concatenate([np.ones(n_terminals, np.int64), self.expansion_lengths])
-        lefts, rights = np.ascontiguousarray(self.rules.T, np.int64)
-        offsets = offsets_of(lengths[self.symbols])
+        n_terminals, lengths, offsets = len(self.alphabet), self._lengths, self._offsets
+        lefts, rights = self._sides
         end = offsets[-1] if end is None else min(end, offsets[-1])
         partial = start > 0 or end < offsets[-1]
 
         tokens = np.empty(max(end - start, 0), TOKEN)
-        symbols, places = self.symbols.astype(np.int64), offsets[:-1] - start
+        covering = slice(np.searchsorted(offsets[1:], start, "right"), np.searchsorted(offsets[:-1], end))
+        symbols, places = self.symbols[covering].astype(np.int64), offsets[covering] - start
         while len(symbols):
             if partial:
                 needed = (places < len(tokens)) & (places + lengths[symbols] > 0)

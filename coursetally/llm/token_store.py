@@ -23,6 +23,7 @@ from coursetally.llm.documents import id_and_text
 from coursetally.llm.grammar import Grammar, compress
 from coursetally.llm.tasks import Batches, blobs, map_batches
 from coursetally.llm.tokens import TOKEN, Vocabulary
+from coursetally.operators.joins import lookup
 from coursetally.session import shuffle_partitions
 
 _PACKED_NUMBERS = ("rules", "expansion_lengths", "symbols")
@@ -40,6 +41,8 @@ _SHARD = pa.schema(
 
 # Ranges find their shards by an equi-join on blocks of so many tokens.
 _LOOKUP_BLOCK_BITS = 18
+# A shard's ranges are decoded in bundles of about so many tokens. Each range counts for some more.
+_BUNDLE_TOKENS, _TOKENS_PER_RANGE = 1 << 20, 16
 
 
 def _packed(grammar: Grammar) -> dict:
@@ -146,40 +149,58 @@ def _by_block(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.where(F.col(start) < F.col(end)).withColumn("block", F.explode(F.sequence(*blocks)))
 
 
+def _bundles(ranges: DataFrame, shards: DataFrame) -> DataFrame:
+    """The distinct `ranges` that reach into each shard. A shard that is much in demand gets several rows."""
+    wanted = ranges.select(F.col("start").cast("long"), F.col("end").cast("long")).distinct()
+    extents = shards.selectExpr("shard_start", "shard_start + n_tokens AS shard_end")
+    first_shared, end_of_shared = F.greatest("start", "shard_start"), F.least("end", "shard_end")
+    overlaps = (
+        lookup(_by_block(wanted, "start", "end"), _by_block(extents, "shard_start", "shard_end"), ["block"])
+        .where(first_shared < end_of_shared)
+        .where(F.shiftright(first_shared, _LOOKUP_BLOCK_BITS) == F.col("block"))
+    )
+    n_bundles = F.ceil(F.sum(end_of_shared - first_shared + _TOKENS_PER_RANGE) / _BUNDLE_TOKENS)
+    demand = overlaps.groupBy("shard_start").agg(n_bundles.alias("n_bundles"))
+    return (
+        lookup(overlaps, demand, ["shard_start"])
+        .groupBy("shard_start", F.pmod(F.xxhash64("start", "end"), "n_bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    )
+
+
+def _decode_bundle(bundle: pa.StructScalar) -> pa.RecordBatch:
+    """What one shard holds of each range."""
+    grammars, (starts, ends) = [*map(_unpacked, bundle["grammars"])], bundle["ranges"].values.flatten()
+    shard_start, step = bundle["shard_start"].as_py(), bundle["grammar_tokens"].as_py()
+
+    def between(start: int, end: int) -> bytes:
+        return b"".join(
+            grammar.decode(max(start - origin, 0), end - origin).tobytes()
+            for origin, grammar in zip(range(shard_start, end, step), grammars)
+            if origin + step > start
+        )
+
+    ids = [*map(between, starts.to_pylist(), ends.to_pylist())]
+    return pa.record_batch({"start": starts, "end": ends, "place": [shard_start] * len(ids), "ids": ids})
+
+
 def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     """The `ids` from each distinct `start` up to `end` in the stream, such as a batch of training windows.
 
-    Only the symbols that a range covers are expanded. What lies outside the stream is left out,
-    and a range with a null end or without any token gives no row.
+    A shard is unpacked once for many ranges, and only the symbols that they cover are expanded. What
+    lies outside the stream is left out, and a range with a null end or without any token gives no row.
     """
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
-            for wanted in batch.to_struct_array():
-                start, end, shard_start, step = (
-                    wanted[name].as_py() for name in ("start", "end", "shard_start", "grammar_tokens")
-                )
-                origins = range(shard_start, end, step)
-                ids = b"".join(
-                    _unpacked(grammar).decode(max(start - origin, 0), end - origin).tobytes()
-                    for origin, grammar in zip(origins, wanted["grammars"])
-                    if origin + step > start
-                )
-                yield pa.record_batch({"start": [start], "end": [end], "place": [shard_start], "ids": [ids]})
+            yield from map(_decode_bundle, batch.to_struct_array())
 
-    shards = _shards(ranges.sparkSession, folder).withColumn("shard_end", F.expr("shard_start + n_tokens"))
-    wanted = ranges.select(F.col("start").cast("long"), F.col("end").cast("long")).distinct()
-    first_shared = F.greatest("start", "shard_start")
-    overlaps = (
-        _by_block(wanted, "start", "end")
-        .join(_by_block(shards, "shard_start", "shard_end"), "block")
-        .where(first_shared < F.least("end", "shard_end"))
-        .where(F.shiftright(first_shared, _LOOKUP_BLOCK_BITS) == F.col("block"))
-        .select("start", "end", "shard_start", "grammar_tokens", "grammars")
-    )
+    shards = _shards(ranges.sparkSession, folder)
+    grammars = shards.select("shard_start", "grammar_tokens", "grammars")
+    bundles = lookup(_bundles(ranges, shards), grammars, ["shard_start"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     return (
-        map_batches(overlaps, decode, "start long, end long, place long, ids binary")
+        map_batches(bundles, decode, "start long, end long, place long, ids binary")
         .groupBy("start", "end")
         .agg(F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"))
     )

@@ -49,6 +49,8 @@ def test_round_trip_in_id_order_with_random_access(spark, space, spread_out):
     stream = b"".join(row["ids"] for row in stored)
     size = len(stream) // 4
     ranges = [(0, 1), (-5, 7), (4990, 17_000), (size - 90_000, size - 80_000), (size - 3, size + 9)]
+    # These ask more of some shards than one bundle holds.
+    ranges += [(start, start + 6000) for start in range(2000, 2700)]
     empty = [(5, 5), (9, 2), (size, size + 1), (None, 4)]
     found = token_store.read_ranges(spark.createDataFrame(ranges * 2 + empty, "start long, end long"), folder)
     assert_rows(found, [(start, end, stream[4 * max(start, 0) : 4 * end]) for start, end in ranges])
@@ -69,3 +71,4 @@ def test_no_documents(spark, space):
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json")
     token_store.write_tokens(documents(spark, []), vocabulary, space.path("none"))
     assert token_store.read_documents(spark, space.path("none")).collect() == []
+    assert token_store.read_ranges(spark.sql("SELECT 0 AS start, 9 AS end"), space.path("none")).isEmpty()
