@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coursetally.functions.columns import ColumnOrName
 from coursetally.operators import ordering
+from coursetally.operators.sizing import deal_out
 
 # A key with no more rows than this session setting is never treated as hot.
 HOT_KEY_ROWS_SETTING = "spark.coursetally.hotKeyRows"
@@ -21,6 +22,19 @@ _BUCKETS = 2**16
 _ONE_IN = 10_000
 
 
+def _weigh_keys(rows: DataFrame, key: Sequence[str]) -> tuple[Column | None, int]:
+    """The result of `find_hot_keys`, and the number of rows with ordinary keys."""
+    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
+    buckets = rows.groupBy(bucket.alias("bucket")).count()
+    sizes = dict(buckets.groupBy(F.when(F.col("count") > least, F.col("bucket"))).sum("count").collect())
+    in_small_buckets = sizes.pop(None, 0)
+    fair_size = sum(sizes.values()) / _ONE_IN
+    hot_buckets = [number for number, size in sizes.items() if size > fair_size]
+    n_ordinary = in_small_buckets + sum(size for size in sizes.values() if size <= fair_size)
+    return bucket.isin(hot_buckets) if hot_buckets else None, n_ordinary
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """The condition that a row's key is hot, or None if all keys are ordinary.
 
@@ -28,20 +42,15 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     bucket, which bounds both the shuffle and the list that is collected; keys that share a bucket
     with a hot one count as hot too.
     """
-    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > least).collect())
-    fair_size = sum(sizes.values()) / _ONE_IN
-    hot_buckets = [number for number, size in sizes.items() if size > fair_size]
-    return bucket.isin(hot_buckets) if hot_buckets else None
+    return _weigh_keys(rows, key)[0]
 
 
 def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, partitioned by key, and those of hot keys if there are any."""
-    is_hot = find_hot_keys(rows, key)
+    """The rows of ordinary keys, by key in tasks of bounded size, and those of hot keys if there are any."""
+    is_hot, n_ordinary = _weigh_keys(rows, key)
     if is_hot is None:
-        return rows.repartition(*key), None
-    return rows.where(~is_hot).repartition(*key), rows.where(is_hot)
+        return deal_out(rows, key, n_ordinary), None
+    return deal_out(rows.where(~is_hot), key, n_ordinary), rows.where(is_hot)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,10 @@
 from collections import Counter
 
-from coursetally.plans.journeys import queries, sql
+import pytest
+from pyspark.sql import functions as F
+
+from coursetally.operators.sizing import TASK_ROWS_SETTING
+from coursetally.plans.journeys import queries, sessions, sql
 from coursetally.plans.traffic.sql import SIGNED_IN_VISITS
 from tests.operators.test_graph import solve_page_rank
 from tests.support import assert_matches_sql, assert_rows, run_sql, sql_cases
@@ -19,6 +23,21 @@ def test_query_equals_its_sql(spark, folder, query, statement):
     assert_matches_sql(query(spark, folder), statement, folder)
 
 
+@pytest.mark.parametrize(("n_visits", "n_shared"), [(10_000, 0), (40_000, 0), (40_000, 3_000)])
+def test_more_visits_make_more_session_tasks_and_not_larger_ones(spark, configure, n_visits, n_shared):
+    configure({TASK_ROWS_SETTING: "1000"})
+    visits = spark.range(-n_shared, n_visits).selectExpr(
+        "if(id < 0, 'shared', string(id div 5)) AS user_id",
+        "TIMESTAMP_NTZ '2026-01-01 12:00:00' AS visit_time",
+        "'/' AS viewed_page",
+    )
+    per_task = Counter()
+    for row in sessions.visit_sessions(visits).withColumn("task", F.spark_partition_id()).collect():
+        per_task["shared" if row.user_id == "shared" else row.task] += row.n_visits
+    assert per_task.pop("shared", 0) == n_shared
+    assert per_task.total() == n_visits and max(per_task.values()) < 1500
+
+
 def test_page_importance_solves_the_walk(spark, folder):
     _, moves = run_sql(sql.PAGE_MOVES, folder)
     _, seen = run_sql(f"SELECT DISTINCT viewed_page FROM ({SIGNED_IN_VISITS})", folder)
