@@ -10,6 +10,7 @@ from coursetally.functions.columns import filled
 from coursetally.functions.money import or_zero
 from coursetally.functions.times import HOUR, cell_start, hour_start, time_cell, wall_clock
 from coursetally.operators.evaluation import cut_lineage, materialize
+from coursetally.operators.sizing import deal_out
 from coursetally.schemas import DEVICE_HOURS
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Grain, Partitioning, PeriodTable
@@ -20,6 +21,7 @@ QUARTER_HOUR = timedelta(minutes=15)
 
 _OPEN_HOURS = Partitioning("hour_start", "month")
 _CLOSED_UP_TO, _DUE_UP_TO, _ROWS_SEEN = "closed_up_to", "due_up_to", "rows_seen"
+_BLOCK_IN_PERIOD_LENGTHS = 24
 
 
 def maintain_hourly_traffic(
@@ -122,6 +124,26 @@ def _views_per(rows: DataFrame, start: str) -> DataFrame:
     return rows.groupBy(start, "viewed_page").agg(F.sum("n_views").alias("n_views"))
 
 
+def _period_views(steps: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
+    """Each page's `n_views` in every sliding period, added up in tasks of bounded size.
+
+    Counts are shuffled by block of time and page, and only then copied to their periods; those at the
+    start of a block also go to the block before. A task gets a range of these keys, so it sees few
+    periods and can drop nearly all their pages from a ranking, while a crowded block is still split.
+    """
+    width = _BLOCK_IN_PERIOD_LENGTHS * length
+    first_period = F.col("step_start") - F.lit(length - step)
+    blocks = F.sequence(time_cell(first_period, width), time_cell("step_start", width))
+    in_blocks, n_copies = steps.withColumn("block", F.explode(blocks)), steps.count() * (length // step)
+    return (
+        _in_periods(deal_out(in_blocks, ["block", "viewed_page"], n_copies, in_ranges=True), length, step)
+        .where(time_cell("period_start", width) == F.col("block"))
+        .groupBy("block", "period_start", "viewed_page")
+        .agg(F.sum("n_views").alias("n_views"))
+        .drop("block")
+    )
+
+
 def maintain_trending_pages(
     visits: DataFrame,
     table: str,
@@ -158,10 +180,12 @@ def maintain_trending_pages(
         needed = touched.select(F.explode(covered).alias("step_start")).distinct()
         stored = counts.read(batch.spark, by_step.widen(periods, after=length))
         steps = stored.join(needed, "step_start", "semi")
+        # Spark would move a semi join with `touched` below the ranking, and shuffle every page for it.
         ranked = (
-            _views_per(_in_periods(steps, length, step).join(touched, "period_start", "semi"), "period_start")
+            _period_views(steps, length, step)
             .withColumn("position", F.row_number().over(best_first))
             .where(F.col("position") <= k)
+            .join(touched, "period_start")
             .select("period_start", "position", "viewed_page", "n_views")
         )
         top.create(batch.spark, ranked.schema)
