@@ -86,58 +86,72 @@ def _frequent(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.take(np.repeat(starts - offsets[:-1], uses) + np.arange(offsets[-1])), uses
 
 
-def _even_in_run(places: np.ndarray, followers: np.ndarray) -> np.ndarray:
+def _even_in_run(places: np.ndarray) -> np.ndarray:
     """Marks every second of the overlapping pairs in runs of one symbol, starting with the first."""
     steps = np.arange(len(places))
-    continues = np.append(False, followers[:-1] == places[1:])[: len(places)]
+    continues = np.diff(places, prepend=-2) == 1
     return (steps - np.maximum.accumulate(np.where(continues, 0, steps))) % 2 == 0
 
 
+def _pair_keys(symbols: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The pairs that start at the `counted` places, each with its place, sorted."""
+    keys = symbols.take(counted).astype(np.int64)
+    keys <<= _SYMBOL_BITS
+    keys |= symbols[1:].take(counted)
+    keys <<= _POSITION_BITS
+    keys |= counted
+    keys.sort()
+    return keys
+
+
 def compress(tokens: np.ndarray) -> Grammar:
     """Replace frequent pairs of neighbours by new symbols until no pair is left that deserves one.
 
     Where two pairs overlap, the more frequent one is replaced. A pair that was too rare once stays
-    so, and only the other ones and those next to a new symbol are counted again.
+    so, whatever its two symbols become part of. The joint between them is closed, and a symbol
+    between two closed joints takes no part in later passes.
     """
     if len(tokens) > MAX_SHARD_TOKENS:
         raise ValueError(f"A shard holds at most {MAX_SHARD_TOKENS} tokens.")
     alphabet, symbols = _dense_symbols(tokens)
     size, symbol_mask, position_mask = len(symbols), (1 << _SYMBOL_BITS) - 1, (1 << _POSITION_BITS) - 1
     lengths, rules = np.ones(len(alphabet), np.int64), [np.empty((0, 2), np.int64)]
-    # A ring of the places still in use; `size`, also reached as -1, stands for both ends. What is
-    # read out of order is kept narrow, so that more of it stays in the processor's cache.
-    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
-    symbols, in_use, to_count = symbols.astype(np.int32), np.ones(size, bool), np.ones(size + 1, bool)
+    # `written` has every symbol at the place of its first token, and -1 elsewhere. The `symbols` still
+    # in play have these places as `origins`, and `is_open` tells of the joint after each.
+    written, symbols = symbols.astype(np.int32), symbols.astype(np.int32)
+    origins = np.arange(size, dtype=np.int32)
+    is_open = origins < size - 1
 
     while True:
-        to_count[[before[size], size]] = False
-        counted = np.flatnonzero(to_count)
-        followers = after.take(counted)
-        lefts, rights = symbols.take(counted), symbols.take(followers)
-        keys = ((lefts.astype(np.int64) << _SYMBOL_BITS | rights) << _POSITION_BITS) | counted
-        doubles = np.flatnonzero(lefts == rights)
-        skipped = doubles[~_even_in_run(counted[doubles], followers[doubles])]
-        keys[skipped] = -1
-        keys.sort()
-
-        keys, uses = _frequent(keys[len(skipped) :])
+        doubles = np.flatnonzero((symbols[:-1] == symbols[1:]) & is_open[:-1])
+        skipped = doubles[~_even_in_run(doubles)]
+        is_open[skipped] = False
+        keys, uses = _frequent(_pair_keys(symbols, np.flatnonzero(is_open)))
         if not len(uses):
-            return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], symbols[in_use])
-        places, priorities = keys & position_mask, np.zeros(size + 1, np.int32)
-        priorities[places] = np.repeat(np.argsort(np.argsort(uses, kind="stable")).astype(np.int32) + 1, uses)
-        rivals = np.maximum(priorities.take(before.take(counted)), priorities.take(followers))
-        wins = np.zeros(size, bool)
-        wins[counted] = priorities.take(counted) > rivals
-        to_count = priorities > 0
-        to_count[counted[skipped]] = True
+            final = written.compress(written >= 0)
+            return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], final)
+
+        ranks = np.empty(len(uses), np.int32)
+        ranks[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
+        places, padded = keys & position_mask, np.zeros(len(symbols) + 2, np.int32)
+        priorities = padded[1:-1]
+        priorities[places] = np.repeat(ranks, uses)
+        wins = priorities > np.maximum(padded[:-2], padded[2:])
+        is_open = priorities > 0
+        is_open[skipped] = True
 
         keys, uses = _frequent(keys.compress(wins.take(places)))
         pairs, places = keys[offsets_of(uses)[:-1]] >> _POSITION_BITS, keys & position_mask
-        rules.append(np.column_stack([pairs >> _SYMBOL_BITS, pairs & symbol_mask]))
-        symbols[places] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
-        lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
-        absorbed = after.take(places).astype(np.int64)
-        in_use[absorbed] = to_count[absorbed] = False
-        after[places] = followers = after.take(absorbed)
-        before[followers] = places
-        to_count[before.take(places)] = True
+        lefts, rights = pairs >> _SYMBOL_BITS, pairs & symbol_mask
+        rules.append(np.column_stack([lefts, rights]))
+        new = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
+        lengths = np.append(lengths, lengths[lefts] + lengths[rights])
+        symbols[places] = written[origins.take(places)] = new
+        written[origins[1:].take(places)] = -1
+
+        is_open[places] = is_open[1:].take(places)
+        in_play = is_open.copy()
+        in_play[1:] |= is_open[:-1]
+        in_play[1:][places] = False
+        kept = np.flatnonzero(in_play)
+        symbols, origins, is_open = symbols.take(kept), origins.take(kept), is_open.take(kept)

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -12,14 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from coursetally.llm.tasks import Batches, blobs, bounded_batches, flat_bytes, offsets_of
+from coursetally.llm.tasks import Batches, among, blobs, bounded_batches, flat_bytes, offsets_of
+from coursetally.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _NEW_WORD_BYTES_AT_ONCE = 16 << 10
+_WORDS_PER_TEXT = 128
 _REMEMBERED_BYTES = 96 << 20
+_BYTES_PER_WORD = 48
 
 # Steps of a tokenizer definition under which nothing before the end of a word depends on what follows.
 _WORDWISE_NORMALIZERS = [
@@ -85,6 +89,25 @@ def _is_wordwise(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict, tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless a text's ids always spell out exactly its bytes."""
+    model, added = definition["model"], definition["added_tokens"]
+    if (
+        definition["normalizer"]
+        or definition["pre_tokenizer"]["type"] != "ByteLevel"
+        or model.get("type") != "BPE"
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or any(byte not in model["vocab"] for byte in ByteLevel.alphabet())
+        or any(token["lstrip"] or not token["content"].isascii() for token in added)
+    ):
+        return None
+    ids = tokenizer.get_vocab()
+    sizes = np.zeros(max(ids.values()) + 1, np.int32)
+    sizes[[*ids.values()]] = [*map(len, ids)]
+    return sizes
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of texts, and the places where a space or line break follows a visible character."""
     cuts = np.zeros(len(data) + 1, bool)
@@ -97,6 +120,74 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _joined(words: pa.Array) -> pa.Array:
+    """The words laid end to end, in texts that `_word_cuts` would cut into the same words again."""
+    data, offsets = flat_bytes(words)
+    breaks = ~among(offsets, _word_cuts(data, offsets[:0]))
+    breaks[::_WORDS_PER_TEXT] = True
+    return blobs(data, offsets[breaks])
+
+
+class _WordCache:
+    """The ids of words in a fixed amount of memory. A word is found by its hash and compared in full."""
+
+    def __init__(self, n_bytes: int):
+        n_words = n_bytes // _BYTES_PER_WORD + 1
+        # Item 2e is the word of entry e and item 2e + 1 its ids. Entry 0 is empty and marks a free slot.
+        self._entries, self._offsets = np.zeros(2 * n_words, np.int32), np.zeros(2 * n_words + 3, np.int32)
+        self._data = np.empty(max(n_bytes - self._entries.nbytes - self._offsets.nbytes, 0), np.uint8)
+        self._size = 1
+
+    def ids_of(self, words: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words; `tokenize` is asked for the unknown ones."""
+        slots = self._slots_of(words)
+        entries = self._entries[slots]
+        unknown, places = np.flatnonzero(entries == 0), np.arange(len(words))
+        places[unknown] = len(words) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        new_ids = tokenize(new_words)
+        ids = pa.concat_arrays([self._items(2 * entries + 1), new_ids]).take(places)
+        self._remember(new_words, new_ids, slots[unknown])
+        return ids
+
+    def _items(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), 2 * self._size, buffers).take(numbers)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """From each word's hash on, the first slot that holds this word or is free."""
+        data, offsets = flat_bytes(words)
+        hashes = Words(data, offsets[:-1], offsets[1:], np.array([0, len(words)])).hashes()
+        slots, searching = (hashes % len(self._entries)).astype(np.int64), np.arange(len(words))
+        while len(searching):
+            entries = self._entries[slots[searching]]
+            differs = pc.not_equal(self._items(2 * entries), words.take(searching))
+            searching = searching[differs.to_numpy(zero_copy_only=False) & (entries > 0)]
+            slots[searching] = (slots[searching] + 1) % len(self._entries)
+        return slots
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        """Store as many as fit. Of words that claim one slot, the others get theirs when they come again."""
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, offsets = flat_bytes(pa.concat_arrays([words, ids]).take(in_turn))
+        if self._room_for(offsets) < len(words):
+            # Frequent words turn up first, so the latest ones are forgotten.
+            self._size = (self._size + 1) // 2
+            self._entries[self._entries >= self._size] = 0
+        count, first = self._room_for(offsets), 2 * self._size
+        offsets, used = offsets[: 2 * count + 1], self._offsets[first]
+        self._data[used : used + offsets[-1]] = data[: offsets[-1]]
+        self._offsets[first : first + len(offsets)] = used + offsets
+        self._entries[slots[:count]] = self._size + np.arange(count)
+        self._size += count
+
+    def _room_for(self, offsets: np.ndarray) -> int:
+        """How many of the entries with these item offsets still fit."""
+        free_bytes = len(self._data) - self._offsets[2 * self._size]
+        free_entries = len(self._offsets) // 2 - self._size
+        return min(int(np.searchsorted(offsets[2::2], free_bytes, "right")), free_entries)
+
+
 class _Encoder:
     """A tokenizer that remembers the ids of the words it has seen, up to a fixed amount of memory."""
 
@@ -106,40 +197,34 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._wordwise = _is_wordwise(json.loads(definition))
-        self._words = self._ids = pa.array([], pa.binary())
+        parsed = json.loads(definition)
+        self._wordwise = _is_wordwise(parsed)
+        self._token_bytes = _token_bytes(parsed, self._tokenizer) if self._wordwise else None
+        self._cache = _WordCache(_REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._wordwise else np.unique(offsets)
         words = pc.dictionary_encode(blobs(data, cuts))
-        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        ids, id_offsets = flat_bytes(self._cache.ids_of(words.dictionary, self._tokenize).take(words.indices))
         return ids.view(TOKEN), id_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        asked_as = pc.index_in(self._words, value_set=distinct_words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(distinct_words), -1)
-        places[asked_as[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-
-        new_words = distinct_words.take(unknown)
-        words = pa.concat_arrays([self._words, new_words])
-        ids = pa.concat_arrays([self._ids, *self._tokenize(new_words)])
-        # Frequent words turn up first, so the latest ones are forgotten.
-        kept = len(words)
-        while words[:kept].nbytes + ids[:kept].nbytes > _REMEMBERED_BYTES:
-            kept //= 2
-        self._words, self._ids = words[:kept], ids[:kept]
-        return ids.take(places)
-
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
-        batch = pa.record_batch({"word": words.cast(pa.string())})
-        for some in bounded_batches([batch], "word", _NEW_WORD_BYTES_AT_ONCE):
-            texts = some["word"].to_numpy(zero_copy_only=False).tolist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            yield blobs(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of([*map(len, ids)]))
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"word": words})], "word", _NEW_WORD_BYTES_AT_ONCE)
+        return pa.concat_arrays([words[:0], *(self._tokenize_some(batch["word"]) for batch in batches)])
+
+    def _tokenize_some(self, words: pa.Array) -> pa.Array:
+        """A text costs the library more than a word does, so words share one if ids can be told apart."""
+        if self._token_bytes is None:
+            return blobs(*self._encode_plainly(words))
+        ids, _ = self._encode_plainly(_joined(words))
+        _, word_offsets = flat_bytes(words)
+        return blobs(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
+
+    def _encode_plainly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of([*map(len, ids)])
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 from hypothesis import given, settings
@@ -34,6 +35,14 @@ def test_repeats_become_nested_rules():
     assert compressed.expansion_lengths.max() > 10_000
 
 
+def test_a_rare_pair_is_not_counted_again_beside_a_new_symbol(monkeypatch):
+    monkeypatch.setattr(grammar, "_frequent", count := Mock(wraps=grammar._frequent))
+    tokens = [token for single in range(2, 1002) for token in (single, 0, 1)]
+    compressed = grammar.compress(np.array(tokens, "<u4"))
+    assert compressed.decode().tolist() == tokens and compressed.rules.tolist() == [[0, 1]]
+    assert sum(len(call.args[0]) for call in count.call_args_list) <= len(tokens) + 1000
+
+
 def test_round_trip_in_id_order_with_random_access(spark, space, spread_out):
     vocabulary, folder = Vocabulary.from_file("byte_bpe_50k.json"), space.path("tokens")
     rows = [*ODD_ROWS, *((i * 37 % 200, prose(i % 50, i)) for i in range(200))]

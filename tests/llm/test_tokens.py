@@ -1,5 +1,7 @@
 import json
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -51,3 +53,35 @@ def test_forgetting_words_and_unknown_definitions_change_nothing(monkeypatch):
         text = json.dumps(definition | {"normalizer": normalizer})
         for texts in (["a b c d e f g h"], ["h g b c q", "a"]):
             assert encoded(Vocabulary(text), texts) == plainly_encoded(Tokenizer.from_str(text), texts)
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts():
+    definition = Vocabulary.from_file("byte_bpe_50k.json").definition
+    encoder = tokens._Encoder(definition, specials_as_text=False)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    text = " ".join(f"wörd{number}," for number in range(5000))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert [[*ids, 0]] == plainly_encoded(Tokenizer.from_str(definition), [text])
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 100
+
+
+def test_ids_that_do_not_spell_out_the_text_stay_with_their_words():
+    definition = json.loads(Vocabulary.from_file("byte_bpe_50k.json").definition)
+    without_nul = {token: number for token, number in definition["model"]["vocab"].items() if token != "Ā"}
+    for change in (
+        {"added_tokens": [token | {"lstrip": True} for token in definition["added_tokens"]]},
+        {"model": definition["model"] | {"vocab": without_nul}},
+    ):
+        text, texts = json.dumps(definition | change), ["a   <|endoftext|> b c\0\0\0 d e", "a e d b"]
+        assert encoded(Vocabulary(text), texts) == plainly_encoded(Tokenizer.from_str(text), texts)
+
+
+@pytest.mark.parametrize("n_bytes", [0, 500, 50_000])
+def test_words_with_one_hash_keep_their_own_ids(monkeypatch, n_bytes):
+    monkeypatch.setattr(tokens.Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    cache = tokens._WordCache(n_bytes)
+    doubled = Mock(wraps=lambda words: pa.array([word * 2 for word in words.to_pylist()], pa.binary()))
+    for turn in range(40):
+        words = [b"w" * (1 + (turn + step) % 20) for step in range(8)]
+        assert cache.ids_of(pa.array(words), doubled).to_pylist() == [word * 2 for word in words]
+    assert (len(doubled.call_args.args[0]) == 0) == (n_bytes == 50_000)
