stream_view_to_purchase: match with fewer reads and shuffles

Symptom: Each batch read its own views and purchases back from the logs it had just written, and shuffled their timeline several times.
Evidence: On 3.0 million visits it read 8,080,062 rows for 3,749,303 of input, the purchase log three times, in 31 stages with 496 MB of shuffle; the largest task held 126 MB.
Fix: Keep only course views in the batch, match from its rows, and read the logs only for earlier batches. Copies and hourly totals are now settled in the timeline's own shuffle, with one sort; hot hours are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 907 s, shuffle 5.34 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 7.24 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 478 -> 277 MB; at 6 GB of input CPU 4513 -> 3060 s, shuffle 32.49 -> 19.02 GB, spill 1.00 -> 0.15 GB, read 34.16 -> 43.80 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 839 -> 445 MB; with hot keys, at 1 GB of input CPU 1023 -> 747 s, shuffle 4.11 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 7.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 512 -> 310 MB.

@@ -7,14 +7,15 @@ questions and events into one timeline, and read the answers off it.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetally.functions.columns import filled
+from coursetally.functions.money import or_zero
 from coursetally.functions.times import time_cell
 from coursetally.operators.evaluation import cut_lineage
 from coursetally.operators.joins import lookup
-from coursetally.operators.skew import History, for_each_history
+from coursetally.operators.skew import History, SharedSort, for_each_history
 
 
 def join_latest_event(
@@ -71,33 +72,53 @@ def join_recent_events(
     timeline = cut_lineage(
         events.select(*on, F.col(event_time).alias("_at"), F.lit(0).alias("_side"))
         .union(rows.select(*on, ends))
-        .distinct()
         .withColumn("_cell", time_cell("_at", reach))
     )
-    side, at, cell = F.col("_side"), F.col("_at"), ["_cell", *on]
+    side, at = F.col("_side"), F.col("_at")
     event = F.when(side == 0, at)
+    is_first_copy = (side == 0) & ~at.eqNullSafe(F.col("_earlier"))
 
     def ask(entries: DataFrame, history: History) -> DataFrame:
-        entries = entries.withColumn("_is_event", (side == 0).cast("int"))
-        entries = history.with_running_total(entries, "_is_event", [at, side], "_n_before")
+        if history.sliced:
+            # Copies change no answer, but would go through every parallel sort.
+            entries = entries.distinct()
+        else:
+            history = SharedSort(history.key)
+            entries = history.with_key_hash(entries)
         entries = history.with_previous(entries, event, [at, side], "_earlier")
-        return history.with_previous(entries, event, [at.desc(), side.desc()], "_later").where(side != 0)
+        entries = entries.withColumn("_counts", is_first_copy.cast("int"))
+        entries = history.with_running_total(entries, "_counts", [at, side], "_n_before").drop("_counts")
+        asked = _with_rest_of_cell(entries.withColumn("_event", event), history).where(side != 0)
+        return asked.select(*on, at, side, "_n_before", "_earlier", "_later", "_n_all", "_first", "_last")
 
     def head_or_tail(of_head: Column, of_tail: Column) -> Column:
         return F.when(side > 0, of_head).otherwise(of_tail)
 
-    whole_cells = timeline.where(side == 0).groupBy(cell).agg(
-        F.count("*").alias("_n_all"), F.min(at).alias("_first"), F.max(at).alias("_last")
-    )
     n_seen = head_or_tail(F.col("_n_before"), F.col("_n_all") - F.col("_n_before"))
+    # Rows with the same key and time get the same answers, of which one per side counts.
+    n_in_head, n_in_tail = (or_zero(F.max(F.when(side == end, n_seen))) for end in (1, -1))
     answers = (
-        lookup(for_each_history(timeline, cell, ask), whole_cells, cell)
+        for_each_history(timeline, ["_cell", *on], ask)
         .where(n_seen > 0)
         .groupBy(*on, head_or_tail(at, at + F.lit(reach)).alias(row_time))
         .agg(
-            F.sum(n_seen).alias("n_events"),
+            (n_in_head + n_in_tail).alias("n_events"),
             F.min(head_or_tail(F.col("_first"), F.col("_later"))).alias("first_event"),
             F.max(head_or_tail(F.col("_earlier"), F.col("_last"))).alias("last_event"),
         )
     )
     return lookup(rows, answers, [row_time, *on])
+
+
+def _with_rest_of_cell(entries: DataFrame, history: History) -> DataFrame:
+    """Add the next event after each entry, and the number, first and last of the events in its cell."""
+    totals = {"_n_all": F.max("_n_before"), "_first": F.min("_event"), "_last": F.max("_event")}
+    if history.sliced:
+        entries = history.with_previous(entries, "_event", [F.desc("_at"), F.desc("_side")], "_later")
+        cells = entries.groupBy(*history.key).agg(*(total.alias(name) for name, total in totals.items()))
+        return lookup(entries, cells, history.key)
+    # An ordinary cell lies in one task already, and in this order.
+    in_order = SharedSort(history.key).window(["_at", "_side"])
+    whole_cell = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: total.over(whole_cell) for name, total in totals.items()}
+    return entries.withColumns({"_later": F.expr("lead(_event) IGNORE NULLS").over(in_order), **columns})

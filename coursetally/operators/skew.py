@@ -20,6 +20,7 @@ _HOT_KEY_ROWS = 2_000
 
 _BUCKETS = 2**16
 _ONE_IN = 10_000
+_KEY_HASH = "_key_hash"
 
 
 def _weigh_keys(rows: DataFrame, key: Sequence[str]) -> tuple[Column | None, int]:
@@ -80,6 +81,27 @@ class History:
         return ordering.by_key(*self.key).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
 
 
+@dataclass(frozen=True)
+class SharedSort(History):
+    """Passes in one task per key that sort only once, as long as they have the same order.
+
+    Spark sorts again for every window that computes the key's hash anew. These take it from a column.
+    """
+
+    sliced: bool = False
+
+    def with_key_hash(self, rows: DataFrame) -> DataFrame:
+        """Add that column, ahead of the first pass."""
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*self.key))
+
+    def window(self, order: Sequence[ColumnOrName]) -> WindowSpec:
+        """For other window functions that are to use the same sort."""
+        return Window.partitionBy(_KEY_HASH, *self.key).orderBy(*order)
+
+    def _rows_up_to(self, offset: int, order: Sequence[ColumnOrName]) -> WindowSpec:
+        return super()._rows_up_to(offset, order).partitionBy(_KEY_HASH, *self.key)
+
+
 def for_each_history(
     rows: DataFrame, key: Sequence[str], work: Callable[[DataFrame, History], DataFrame]
 ) -> DataFrame:

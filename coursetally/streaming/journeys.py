@@ -97,19 +97,22 @@ def match_views_to_purchases(
     matches = VersionedTable(table, by_purchase, PURCHASE_KEY)
 
     def match(batch: Batch) -> None:
-        views.store(course_views(batch.rows.select(seen.columns), catalog), batch.label)
-        bought.store(batch.rows.where(filled("order_id")).select(PURCHASE_KEY), batch.label)
-        periods = by_purchase.periods_in(batch.rows, affected_times) - {None}
-        affected = bought.read(batch.spark, periods)
-        # The first batch, often the largest, has no earlier purchases to set aside.
-        if bought.labels(batch.spark) - {batch.label}:
-            new = (log.read_delivery(batch.spark, batch.label).select(_INTEREST) for log in (views, bought))
-            affected = materialize(lookup(affected, DataFrame.union(*new).distinct(), _INTEREST, "semi"))
-        earlier_views = views.read(batch.spark, by_view.widen(periods, before=reach))
-        their_views = lookup(earlier_views, affected.select(_INTEREST).distinct(), _INTEREST, "semi")
+        viewed = batch.rows.where(filled("visit_time")).select(*_INTEREST, "visit_time")
+        affected = batch.rows.where(filled("order_id")).select(PURCHASE_KEY)
+        views.store(viewed, batch.label)
+        bought.store(affected, batch.label)
+        # The batch's own rows are at hand, so the logs are read only for those of earlier batches.
+        if any(log.labels(batch.spark) - {batch.label} for log in (views, bought)):
+            periods = by_purchase.periods_in(batch.rows, affected_times) - {None}
+            earlier = bought.read(batch.spark, periods, without=batch.label)
+            touched = lookup(earlier, batch.rows.select(_INTEREST).distinct(), _INTEREST, "semi")
+            affected = affected.unionByName(materialize(touched))
+            in_reach = by_view.widen(periods, before=reach)
+            viewed = viewed.unionByName(views.read(batch.spark, in_reach, without=batch.label))
+        their_views = lookup(viewed, affected.select(_INTEREST).distinct(), _INTEREST, "semi")
         matched = prompt_purchases(affected, their_views, reach)
         matches.create(batch.spark, matched.schema)
         matches.write(matched, batch.label, batch.number)
 
-    both = seen.unionByName(purchases(orders), allowMissingColumns=True)
+    both = course_views(seen, catalog).unionByName(purchases(orders), allowMissingColumns=True)
     return run.each_batch(both, match, logs=[views, bought, matches.log])

@@ -10,7 +10,7 @@ from coursetally.operators.lookback import join_latest_event, join_recent_events
 from coursetally.operators.sequences import consecutive_pairs, state_runs
 from coursetally.operators.skew import HOT_KEY_ROWS_SETTING
 from coursetally.operators.spans import cell_spans, merge_spans, presence_levels
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -104,6 +104,23 @@ def test_recent_events_include_both_ends(events, questions):
     assert_rows(join_recent_events(questions, events, ["key"], "asked", "at", reach), expected)
 
 
+def test_recent_events_count_copies_once_and_nulls_never(spark, questions, any_keys_hot):
+    reach, expected = 45 * MINUTE, []
+    for key, asked in QUESTIONS:
+        if moments := {event[0] for event in in_reach(key, asked, reach)}:
+            expected.append((key, asked, len(moments), min(moments), max(moments)))
+    unusable = [(None, EVENTS[0][1], 0, None), ("hot", None, 0, None)]
+    events = spark.createDataFrame(EVENTS + EVENTS[::2] * 2 + unusable, SCHEMA)
+    assert_rows(join_recent_events(questions, events, ["key"], "asked", "at", reach), expected)
+
+
+def test_ordinary_cells_are_answered_with_one_scan_shuffle_and_sort(events, questions, configure):
+    configure({HOT_KEY_ROWS_SETTING: "1000000"})
+    plan = executed_plan(join_recent_events(questions, events, ["key"], "asked", "at", MINUTE))
+    on_cells = [step for step in plan.splitlines() if "_cell" in step]
+    assert [sum(kind in step for step in on_cells) for kind in ("Scan", "Exchange", "Sort [")] == [1, 1, 1]
+
+
 def test_merging_spans_in_two_goes_equals_merging_at_once(events):
     gap, expected = 6 * MINUTE, []
     for key, history in HISTORIES.items():

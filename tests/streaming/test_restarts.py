@@ -21,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     files_of,
+    files_read,
     frame_of,
     rewritten,
     run_with_interruptions,
@@ -284,6 +285,25 @@ def test_a_view_matches_only_its_own_users_purchases_again(spark, shop):
     assert read_table(spark, f"{shop.table}_versions").count() == shop.stored().count() == 21
 
 
+def test_a_batch_is_matched_without_reading_back_its_own_rows(spark, shop):
+    catalog = spark.createDataFrame([("A", "/")], "course_id string, detail_page string")
+
+    def logs_read_for(seen, sales):
+        shop.deliver("user_connections", seen)
+        shop.deliver("course_orders", sales)
+        streams = shop.follow("user_connections"), shop.follow("course_orders")
+        with files_read(spark) as files:
+            journeys.match_views_to_purchases(*streams, catalog, shop.table, shop.run).awaitTermination()
+        return {Path(file).parts[-4:-2] for file in files if f"/{DELIVERY}=" in file}
+
+    first, last, paid_at = visit("2026-01-01 23:40"), visit("2026-01-02 00:10"), datetime(2026, 1, 2, 0, 30)
+    untimed = "C", "U", None, "MOBILE", "/", paid_at
+    sales = [(order_id, "U", "A", None, "COMPLETED", None, paid_at) for order_id in ("O", "O", None)]
+    assert logs_read_for([first, first, untimed], []) == set()
+    assert logs_read_for([last], sales) == {("result_views", "period_day=2026-01-01")}
+    assert_rows(shop.stored(), [("O", "U", "A", paid_at, 2, first[2], last[2])])
+
+
 def test_published_sales_reach_the_leaderboard_in_their_order(spark, space, shop):
     def payment(order_id, status, hour):
         return order_id, "U", "A", Decimal(5), status, date(2026, 1, 1), datetime(2026, 1, 1, hour)

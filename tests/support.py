@@ -6,7 +6,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -111,6 +111,26 @@ def executed_plan(frame: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def files_read(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the input files of every plan that is collected, checkpointed or written in the block."""
+    files = []
+
+    def noted(method):
+        def wrapper(self, *args, **kwargs):
+            files.extend((self._df if isinstance(self, DataFrameWriter) else self).inputFiles())
+            return method(self, *args, **kwargs)
+
+        return wrapper
+
+    actions = {type(spark.range(0)): ("collect", "checkpoint"), DataFrameWriter: ("insertInto", "parquet")}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, noted(getattr(owner, name)))
+        yield files
+
+
 class Interruption(Exception):
     """A stop that a test has provoked."""
 
