stream_visit_topic_load: stop rescanning the topic and the batch

Symptom: Every published batch was read back for its last offset, and the load scanned each decoded batch six times.
Evidence: On 3.0 million visits it read 10,248,019 rows, 3,030,004 of them only for that offset, in 18 stages of which 9 scanned input (790 MB).
Fix: Observe the last offset while the messages are written. Look up stored users and hours only when there are earlier batches, and then take the periods and keys from the batch's hourly totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 932 -> 1057 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 9.55 -> 6.26 GB, longest task 38 -> 51 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4584 -> 4207 s, shuffle 2.00 -> 2.00 GB, spill 0.16 -> 0.11 GB, read 57.59 -> 37.27 GB, longest task 61 -> 55 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 1085 -> 966 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 6.11 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coursetally.schemas import MESSAGES
@@ -73,8 +73,12 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._options(topic=self.name)).save()
 
 
+def _offset_after_last(if_none: int) -> Column:
+    return F.coalesce(F.max("msg_offset") + 1, F.lit(if_none)).alias("next_offset")
+
+
 def _next_offset(messages: DataFrame, if_none: int) -> int:
-    return messages.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(if_none))).first()[0]
+    return messages.agg(_offset_after_last(if_none)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -111,9 +115,10 @@ class FolderTopic:
 
         offset, hidden = F.monotonically_increasing_id() + first_offset, f"/_{uuid.uuid4().hex}"
         messages = payloads.select(offset, F.localtimestamp(), "payload").toDF(*MESSAGES.names)
+        written = Observation()
+        messages = messages.observe(written, _offset_after_last(first_offset))
         messages.write.parquet(f"{self.path}{hidden}/messages")
-        written = spark.read.schema(MESSAGES).parquet(f"{self.path}{hidden}/messages")
         # A batch is named after the offset that follows it.
-        final = f"/batch-{_next_offset(written, first_offset):0{_OFFSET_DIGITS}}-{label}"
+        final = f"/batch-{written.get['next_offset']:0{_OFFSET_DIGITS}}-{label}"
         if not files.rename(root.suffix(hidden), root.suffix(final)):
             raise OSError(f"Could not publish {self.path}{final}")

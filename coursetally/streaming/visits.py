@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursetally.functions.columns import filled
 from coursetally.functions.times import hour_start
+from coursetally.operators.evaluation import materialize
 from coursetally.operators.joins import lookup
 from coursetally.plans.staging import events
 from coursetally.schemas import DEVICE_HOUR_AUDIENCE, VISITS
@@ -24,6 +25,10 @@ def publish_visits(visits: DataFrame, topic: Topic, run: StreamRun) -> Streaming
     return run.each_batch(messages, lambda batch: topic.publish(batch.rows, batch.label), cache=False)
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_HOUR_KEY).sum().toDF(*DEVICE_HOUR_AUDIENCE.names)
+
+
 def load_visit_messages(
     messages: DataFrame, table: str, hourly: str, quarantine: str, run: StreamRun, grain: Grain = "day"
 ) -> StreamingQuery:
@@ -43,22 +48,21 @@ def load_visit_messages(
         stored.store(visits, batch.label)
 
         visits = visits.withColumn("hour_start", hour_start("visit_time"))
-        periods = by_hour.periods_in(visits)
+        counts = visits.select(*_HOUR_KEY, F.lit(1), filled("connection_id").cast("int"), F.lit(0))
         present = visits.where(filled("user_id")).select(*_HOUR_KEY, "user_id").distinct()
         counted.create(batch.spark, present.schema)
-        known = counted.read(batch.spark, periods, without=batch.label)
-        counted.store(lookup(present, known, present.columns, "left_anti"), batch.label)
+        # The first batch, often the largest, has no earlier users or totals to look up.
+        if any(log.labels(batch.spark) - {batch.label} for log in (hours.log, counted)):
+            added = materialize(_add_up(counts))
+            periods = by_hour.periods_in(added)
+            known = counted.read(batch.spark, periods, without=batch.label)
+            present = lookup(present, known, present.columns, "left_anti")
+            counts = hours.find(added.select(_HOUR_KEY), periods, without=batch.label).union(added)
+        counted.store(present, batch.label)
 
         newcomers = counted.read_delivery(batch.spark, batch.label)
-        added = visits.select(*_HOUR_KEY, F.lit(1), filled("connection_id").cast("int"), F.lit(0))
-        totals = (
-            hours.find(visits.select(_HOUR_KEY).distinct(), periods, without=batch.label)
-            .union(added)
-            .union(newcomers.select(*_HOUR_KEY, F.lit(0), F.lit(0), F.lit(1)))
-            .groupBy(_HOUR_KEY)
-            .sum()
-        )
-        hours.write(totals.toDF(*DEVICE_HOUR_AUDIENCE.names), batch.label, batch.number)
+        totals = _add_up(counts.union(newcomers.select(*_HOUR_KEY, F.lit(0), F.lit(0), F.lit(1))))
+        hours.write(totals, batch.label, batch.number)
 
     decoded = events.only_bad_payloads(events.decode_visits(messages))
     return run.each_batch(decoded, load, logs=[stored, set_aside, counted, hours.log])

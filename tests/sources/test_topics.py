@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from coursetally.schemas import MESSAGES
 from coursetally.sources.datasets import follow
 from coursetally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from coursetally.streaming.runner import StreamRun
-from tests.support import assert_rows
+from tests.support import assert_rows, files_read
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder(spark, configure):
@@ -36,3 +37,25 @@ def test_a_table_of_many_files_is_followed_in_batches(spark, space):
     run = StreamRun(space.path("progress"))
     run.each_batch(stream, lambda batch: batches.append(batch.rows.count())).awaitTermination()
     assert batches == [2, 2, 2]
+
+
+def test_a_batch_is_named_after_its_next_offset_without_being_read_back(spark, space):
+    topic = FolderTopic(space.path("topic"))
+    # Payloads made up for the test: copies and nulls.
+    payloads = spark.range(0, 6, 1, 3).select(F.when(F.col("id") < 4, F.lit(b"{}")).alias("payload"))
+    batches = {
+        "a": payloads.where("false"),
+        "b": payloads,
+        "c": payloads.where("length(payload) > 2").orderBy("payload"),
+        "d": payloads.orderBy("payload"),
+    }
+    ends = {}
+    for label, rows in batches.items():
+        with files_read(spark) as files:
+            topic.publish(rows, label)
+        assert files == []
+        offsets = [row.msg_offset for row in topic.read(spark).collect()]
+        ends[label] = max(offsets, default=-1) + 1
+    names = (Path(file).parts[-3].split("-") for file in topic.read(spark).inputFiles())
+    assert {label: int(end) for _, end, label in names} == ends
+    assert len(offsets) == len(set(offsets)) == 12

@@ -11,7 +11,7 @@ from coursetally.plans.staging.events import PUBLISHED_FIELDS, decode_events, en
 from coursetally.schemas import ORDERS, VISITS
 from coursetally.sources.datasets import follow, load
 from coursetally.sources.deliveries import DELIVERY, DeliveryLog
-from coursetally.sources.periods import read_period_table
+from coursetally.sources.periods import Partitioning, read_period_table
 from coursetally.sources.topics import FolderTopic, from_kafka_records
 from coursetally.sources.warehouse import read_table, replace_table
 from coursetally.streaming import events, journeys, live_mart, orders, queries, sql, traffic, visits
@@ -356,6 +356,28 @@ def test_json_visits_are_stored_whole_and_their_users_count_once(spark, space, s
     assert_rows(shop.set_aside().select("payload", "reason"), zip(payloads[-2:], ["not_object", "bad_time"]))
 
 
+def test_stored_hours_are_looked_up_from_a_later_batchs_totals_alone(spark, space, shop, monkeypatch):
+    searched, periods_in = [], Partitioning.periods_in
+
+    def noting_size(partitioning, rows):
+        searched.append(rows.count())
+        return periods_in(partitioning, rows)
+
+    def arrive(*rows):
+        messages = encode_visits(spark.createDataFrame(rows, VISITS)).collect()
+        shop.deliver("sale_messages", [(n, hour, message.payload) for n, message in enumerate(messages)])
+        tables = space.table("visits"), shop.table, shop.quarantine
+        visits.load_visit_messages(shop.follow("sale_messages"), *tables, shop.run).awaitTermination()
+
+    monkeypatch.setattr(Partitioning, "periods_in", noting_size)
+    hour = datetime(2026, 1, 1, 8)
+    usual, untimed, blank = ("C", "U", hour, "TV", "/"), ("C", "U", None, None, "/"), (None,) * 5
+    arrive(usual, usual, untimed, blank)
+    arrive(usual, (None, "", hour, "TV", "/"), untimed, blank, blank)
+    assert_rows(shop.stored(), [(hour, "TV", 4, 3, 2), (None, None, 5, 2, 1)])
+    assert searched == [2]
+
+
 def test_a_closed_day_comes_from_the_source_alone(spark, space, shop):
     def arrive(*days):
         shop.deliver("sale_messages", [sale(0, f"2026-01-0{day}") for day in days])
