@@ -206,10 +206,11 @@ class PeriodTable:
         self._record(marks)
 
     def layout(self) -> DataFrame:
-        """The `n_rows` and `n_files` of every stored `period`."""
-        rows = read_table(self.spark, self.name)
-        files = rows.groupBy(F.col(self.partitioning.column).alias("period"), "_metadata.file_path").count()
-        return files.groupBy("period").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_files"))
+        """The `n_rows` and `n_files` of every stored `period`. Files without rows do not count."""
+        period = F.col(self.partitioning.column).alias("period")
+        # Counting first rows spares grouping every row by the path of its file.
+        n_files = F.count_if(F.col("_metadata.row_index") == 0).alias("n_files")
+        return read_table(self.spark, self.name).groupBy(period).agg(F.count("*").alias("n_rows"), n_files)
 
     def compact(self, rows_per_file: int) -> set[Period]:
         """Rewrite, and return, the periods whose files are more than they need or over twice too large."""
@@ -225,7 +226,8 @@ class PeriodTable:
             first, end = F.get(first_numbers, place - 1), F.get(first_numbers, place)
             number = first + F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), end - first)
             rows = read_table(self.spark, self.name).where(self.partitioning.among(wanted))
-            self._stage_and_publish(wanted, rows.withColumn(_FILE_NUMBER, number))
+            numbered = rows.withColumn(_FILE_NUMBER, number)
+            self._stage_and_publish(wanted, numbered, n_files=sum(wanted.values()))
         return set(wanted)
 
     @property
@@ -252,21 +254,26 @@ class PeriodTable:
         self._record(marks)
 
     def _stage_and_publish(
-        self, periods: Collection[Period], arranged: DataFrame, marks: Mapping[str, str] | None = None
+        self,
+        periods: Collection[Period],
+        arranged: DataFrame,
+        marks: Mapping[str, str] | None = None,
+        n_files: int | None = None,
     ) -> None:
         logger.info("Replacing %d %s(s) of %s", len(periods), self.partitioning.grain, self.name)
         replace_table(arranged, self._pending)
         self._record(marks, publish=to_texts(periods))
-        self._publish(periods)
+        self._publish(periods, n_files)
 
-    def _publish(self, periods: Collection[Period]) -> None:
+    def _publish(self, periods: Collection[Period], n_files: int | None = None) -> None:
         staged = read_table(self.spark, self._pending)
         if _FILE_NUMBER in staged.columns:
-            (last_number,) = staged.agg(F.max(_FILE_NUMBER)).first()
-            self._insert(staged.repartitionById(last_number + 1, F.col(_FILE_NUMBER)))
+            # A compaction empties no period, and knows its number of files unless it was interrupted.
+            n_files = n_files or staged.agg(F.max(_FILE_NUMBER) + 1).first()[0]
+            self._insert(staged.repartitionById(n_files, F.col(_FILE_NUMBER)))
         else:
             self._insert(staged)
-        self._clear(set(periods) - self.partitioning.periods_in(staged, self.partitioning.column))
+            self._clear(set(periods) - self.partitioning.periods_in(staged, self.partitioning.column))
         self._record()
 
     def _clear(self, periods: Collection[Period]) -> None:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from coursetally.sources.deliveries import DeliveryLog
 from coursetally.sources.periods import Partitioning, PeriodTable, read_period_table
-from tests.support import Interruption, assert_rows, files_of, rewritten, run_with_interruptions
+from tests.support import (
+    Interruption,
+    assert_rows,
+    executed_plan,
+    files_of,
+    files_read,
+    rewritten,
+    run_with_interruptions,
+)
 
 BY_MONTH = Partitioning("day", "month")
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
@@ -142,3 +150,25 @@ def test_only_periods_with_too_many_or_too_large_files_are_compacted(spark, reop
     assert_rows(reopen().read(), stored)
     assert str(FEBRUARY) not in rewritten(before, files_of(spark, name))
     assert reopen().compact(rows_per_file=100) == set()
+
+
+def test_a_compaction_reads_its_staged_rows_once(spark, table, rows):
+    BY_MONTH.arrange(rows).write.insertInto(table.name)
+    with files_read(spark) as files:
+        assert table.compact(rows_per_file=100) == {JANUARY, FEBRUARY, None}
+    staged = [file for file in files if "/t_pending" in file]
+    assert staged and len(staged) == len(set(staged))
+    assert_rows(table.read(), ROWS * 2)
+    assert_rows(table.layout(), [(JANUARY, 4, 1), (FEBRUARY, 2, 1), (None, 2, 1)])
+
+
+def test_a_file_read_in_pieces_counts_once_and_an_empty_one_never(spark, space, rows, reopen, configure):
+    table, day = reopen(), F.lit(JANUARY)
+    assert_rows(table.layout(), [])
+    configure({"parquet.block.size": "1024", "spark.sql.files.maxPartitionBytes": "4096"})
+    spark.range(0, 5000, 1, 1).select(day, "id", day).write.insertInto(table.name)
+    rows.where("false").write.mode("append").parquet(space.path(f"tables/t/period_month={JANUARY}"))
+    assert len(files_of(spark, table.name)[str(JANUARY)]) == 2
+    assert table.read().select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(table.layout(), [(JANUARY, 5000, 1)])
+    assert executed_plan(table.layout()).count("Exchange") == 1
